@@ -1,0 +1,148 @@
+"""Upkeep of stored data: late deliveries, quarantine recovery and log compaction."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from airmart.functions import exprs
+from airmart.functions.instants import utc_date
+from airmart.functions.text import literal
+from airmart.operators import curation, marts
+from airmart.schema import CLEAN_FIELDS, ddl
+from airmart.session import materialize
+from airmart.sources import files
+from airmart.sources.raw_log import FINISHED_SUFFIX, RawLog, file_name_of
+from airmart.sources.tables import BATCH
+from airmart.sources.warehouse import BRONZE, CLEAN, REJECTED, Warehouse
+
+COMPACTED_PREFIX = "compacted_"
+COMPACTED_PART_BYTES = 64 * 1024 * 1024
+
+
+class DatedPositions:
+    """Clean positions partitioned by event date and, within a date, by the delivery that brought them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def add_delivery(self, events: DataFrame, delivery: str) -> None:
+        """Add the clean rows of `events`. No stored file is rewritten, except this delivery's own on a repeat."""
+        rows = curation.clean(events).selectExpr(
+            "*", f"{utc_date('observed_at')} AS event_date", f"{literal(delivery)} AS delivery"
+        )
+        files.swap_partitions(rows.hint("rebalance", "event_date"), self.path, "event_date", "delivery")
+
+    def read(self) -> DataFrame:
+        """All positions, with their `event_date` and `delivery`."""
+        return self.spark.read.schema(f"{ddl(CLEAN_FIELDS)}, event_date date, delivery string").parquet(self.path)
+
+    def effect_of(self, delivery: str) -> DataFrame:
+        """Rows and aircraft of each event date without and with a delivery."""
+        return (
+            self.read()
+            .groupBy("event_date", "icao24")
+            .agg(*exprs(f"count_if(delivery != {literal(delivery)}) AS without", "count(*) AS total"))
+            .groupBy("event_date")
+            .agg(
+                *exprs(
+                    "sum(without) AS rows_before",
+                    "sum(total - without) AS rows_added",
+                    "sum(total) AS rows_after",
+                    "count_if(without > 0) AS aircraft_before",
+                    "count(*) AS aircraft_after",
+                    "sum(total - without) > 0 AS touched",
+                )
+            )
+        )
+
+
+class ReconciliationError(Exception):
+    """Raw events don't equal clean plus rejected ones in number."""
+
+
+def recover_quarantine(
+    warehouse: Warehouse,
+    amend: Callable[[DataFrame], DataFrame] = curation.zero_ground_altitude,
+    amendment: str = "ground-altitude",
+) -> DataFrame:
+    """Move the rejected events that pass once `amend` has changed them to the clean table; return all it has moved.
+
+    `amend` must keep every row and column. The rows of each quarantine batch are first added to the clean table,
+    under a label made of that batch and `amendment`, and only then taken out of the quarantine. A run that stopped
+    in between is therefore completed, not doubled, by the next. Rebuild the gold tables afterwards.
+    """
+    clean, rejected = warehouse.table(CLEAN), warehouse.table(REJECTED)
+    suffix = f".{amendment}"
+    amended = amend(rejected.read_labelled().selectExpr("*", "struct(*) AS original"))
+    recovered = curation.clean(amended, keep=[BATCH])
+
+    affected = [label for (label,) in recovered.select(BATCH).distinct().collect()]
+    if affected:
+        relabelled = recovered.withColumn(BATCH, F.concat(BATCH, F.lit(suffix)))
+        clean.put_labelled(relabelled, [label + suffix for label in affected])
+        still_invalid = amended.where(F.col(BATCH).isin(affected)).where(f"{curation.meets()} IS NOT TRUE")
+        rejected.put_labelled(still_invalid.select("original.*"), affected)
+
+    counts = marts.layer_counts(warehouse.read(BRONZE), clean.read(), rejected.read()).first()
+    if counts.raw_events != counts.clean_events + counts.rejected_events:
+        raise ReconciliationError(f"The layers don't add up after recovery: {counts.asDict()}")
+    return clean.read_labelled().where(F.col(BATCH).endswith(suffix)).selectExpr(*CLEAN_FIELDS)
+
+
+def compact_log(
+    source: RawLog, target: RawLog, landings: DataFrame | None = None, part_bytes: int = COMPACTED_PART_BYTES
+) -> DataFrame:
+    """Copy every line of `source`, unparsed, into one file of large parts per landing date in `target`.
+
+    A file landed at its earliest `landed_at` in `landings`, or else when it was last modified. A rerun replaces the
+    compacted files. Returns per date the number of source files, and lines, bytes and parts as found in `target`.
+    """
+    if source.folder.rstrip("/") == target.folder.rstrip("/"):
+        raise ValueError("Compacting a log into its own folder would double every line")
+    lines = source.read()
+    dated_files = materialize(_date_files(lines, landings))
+    days = dated_files.groupBy("landing_date").agg(
+        *exprs("count(DISTINCT file_name) AS source_files", f"greatest(sum(bytes) div {part_bytes}, 1) AS parts")
+    )
+    parts_per_day = {day: parts for day, parts in days.select("landing_date", "parts").collect()}
+
+    # Lines are dealt out by position, not by content, so that even many copies of one line are spread evenly.
+    name = f"concat({literal(COMPACTED_PREFIX)}, landing_date, {literal(FINISHED_SUFFIX)})"
+    dealt = (
+        lines.selectExpr("line_text", "file_path", "monotonically_increasing_id() AS place")
+        .join(dated_files.join(days, "landing_date"), "file_path")
+        .selectExpr("line_text", f"{name} AS file_name", "pmod(xxhash64(place), parts) AS part")
+        .repartition(max(1, 2 * sum(parts_per_day.values())), "file_name", "part")
+    )
+    target.replace(dealt, target.written(f"{COMPACTED_PREFIX}*"))
+    compacted = RawLog(target.spark, target.folder, f"{COMPACTED_PREFIX}*{FINISHED_SUFFIX}")
+    measured = _measure_compacted(compacted.read() if parts_per_day else lines)
+    return days.drop("parts").join(measured, "landing_date")
+
+
+def _date_files(lines: DataFrame, landings: DataFrame | None) -> DataFrame:
+    sized = (
+        lines.groupBy("file_path", "modified_at")
+        .agg(*exprs("sum(octet_length(line_text)) AS bytes"))
+        .selectExpr("*", f"{file_name_of('file_path')} AS file_name")
+    )
+    landed_at = "min(modified_at) OVER (PARTITION BY file_name)"
+    if landings is not None:
+        sized = sized.join(landings.groupBy("file_name").agg(*exprs("min(landed_at) AS landed_at")), "file_name", "left")
+        landed_at = f"coalesce(landed_at, {landed_at})"
+    return sized.selectExpr("file_path", "file_name", "bytes", f"{utc_date(landed_at)} AS landing_date")
+
+
+def _measure_compacted(lines: DataFrame) -> DataFrame:
+    day = rf"date(regexp_extract(file_path, r'{COMPACTED_PREFIX}([^/]+)\{FINISHED_SUFFIX}/[^/]+$'))"
+    # Lines are told apart by their SHA-256, so that the shuffle carries 32 bytes of each.
+    return lines.groupBy(*exprs(f"{day} AS landing_date")).agg(
+        *exprs(
+            "count(*) AS line_count",
+            "count(DISTINCT unhex(sha2(line_text, 256))) AS distinct_lines",
+            "sum(octet_length(line_text)) AS line_bytes",
+            "count(DISTINCT file_path) AS output_files",
+        )
+    )
