@@ -21,8 +21,8 @@ def literals(values: Iterable[str]) -> str:
 
 
 def trim_spaces(text: str) -> str:
-    """Remove outer space separators. Tabs and line breaks stay."""
-    return f"btrim({text}, {literal(SPACE_SEPARATORS)})"
+    """Remove outer space separators. Tabs and line breaks stay. ASCII text takes the much cheaper plain trim."""
+    return f"IF(octet_length({text}) = length({text}), trim({text}), btrim({text}, {literal(SPACE_SEPARATORS)}))"
 
 
 def strip_white_space(text: str) -> str:

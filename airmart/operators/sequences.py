@@ -1,10 +1,11 @@
 """Ordered computations per key that stay parallel when one key holds much of the data.
 
 A plain window sends all rows of a key to one task. Here a key's rows are cut into slices of their order. Windows
-run within slices, and only one or two rows per slice meet in a second, small window that carries values across the
+run within slices, and one summary row per slice goes on to a second, small window that carries values across the
 cuts. The results equal those of the plain window for every slice width.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -32,10 +33,15 @@ class Ordering:
     position: str
     slice_width: int
 
+    @property
+    def slice_keys(self) -> list[str]:
+        """The columns that name a slice. Its number comes first, so that a hot key doesn't tie in every sort."""
+        return ["_slice", *self.keys]
+
     @property
     def within_slice(self) -> str:
         """The window over the rows of a slice."""
-        return f"PARTITION BY {', '.join(self.keys)}, _slice ORDER BY _position"
+        return f"PARTITION BY {', '.join(self.slice_keys)} ORDER BY _position"
 
     @property
     def across_slices(self) -> str:
@@ -56,19 +62,12 @@ def by_offset(*keys: str) -> Ordering:
 
 def with_previous(rows: DataFrame, ordering: Ordering) -> DataFrame:
     """Add the struct `previous`: the non-key columns of the key's preceding row, or null for its first row."""
-    local = _sliced(rows, ordering).selectExpr(
-        "*",
-        f"lag(_row) OVER ({ordering.within_slice}) AS _lagged",
-        f"lead(_position) OVER ({ordering.within_slice}) IS NULL AS _closes",
-    )
-    inner = local.where("_lagged IS NOT NULL").selectExpr(*ordering.keys, "_row.*", "_lagged AS previous")
-    opening = (
-        local.where("_lagged IS NULL OR _closes")
-        .selectExpr("*", f"lag(_row) OVER ({ordering.across_slices}, _position) AS previous")
-        .where("_lagged IS NULL")
-        .selectExpr(*ordering.keys, "_row.*", "previous")
-    )
-    return inner.union(opening)
+    values = _values(rows, ordering)
+    sliced = _sliced(rows, ordering)
+    inner = _lagged(sliced, values, ordering.within_slice).where("_follows")
+    edges = sliced.groupBy(*ordering.slice_keys).agg(*exprs(*_edges(values)))
+    opening = edges.selectExpr("*", "_first.*", f"lag(_last) OVER ({ordering.across_slices}) AS previous")
+    return inner.select(*rows.columns, "previous").union(opening.select(*rows.columns, "previous"))
 
 
 def with_runs(rows: DataFrame, ordering: Ordering, starts_run: str) -> DataFrame:
@@ -77,16 +76,13 @@ def with_runs(rows: DataFrame, ordering: Ordering, starts_run: str) -> DataFrame
     Adds `previous` as in `with_previous`; `run_no`, the number of runs started up to and including the row;
     `run_start`, the position at which the last of them started; and `row_no`, which counts the key's rows from 1.
     """
-    within, across = ordering.within_slice, ordering.across_slices
-    local = (
-        _sliced(rows, ordering)
-        .selectExpr("*", "_row.*", f"lag(_row) OVER ({within}) AS previous", f"row_number() OVER ({within}) AS _no")
-        .selectExpr("*", f"IF(_no > 1 AND ({starts_run}), _position, NULL) AS _start")
+    values, within, across = _values(rows, ordering), ordering.within_slice, ordering.across_slices
+    local = _lagged(_sliced(rows, ordering), values, within).selectExpr(
+        "*", f"IF(_follows AND ({starts_run}), _position, NULL) AS _start"
     )
-    slices = local.groupBy(*ordering.keys, "_slice").agg(
+    slices = local.groupBy(*ordering.slice_keys).agg(
         *exprs(
-            "min_by(_row, _position) AS _first",
-            "max_by(_row, _position) AS _last",
+            *_edges(values),
             "min(_position) AS _position",
             "count(*) AS _rows",
             "count(_start) AS _inner_runs",
@@ -97,8 +93,7 @@ def with_runs(rows: DataFrame, ordering: Ordering, starts_run: str) -> DataFrame
         slices.selectExpr("*", "_first.*", f"lag(_last) OVER ({across}) AS previous")
         .selectExpr("*", f"IF({starts_run}, _position, NULL) AS _start")
         .selectExpr(
-            *ordering.keys,
-            "_slice",
+            *ordering.slice_keys,
             "previous AS _carried_row",
             f"sum(_rows) OVER ({across} {_SO_FAR}) - _rows AS _carried_rows",
             f"sum(_inner_runs + int(_start IS NOT NULL)) OVER ({across} {_SO_FAR}) - _inner_runs AS _carried_runs",
@@ -106,11 +101,14 @@ def with_runs(rows: DataFrame, ordering: Ordering, starts_run: str) -> DataFrame
         )
     )
     counted = local.selectExpr(
-        "*", f"count(_start) OVER ({within} {_SO_FAR}) AS _runs", f"max(_start) OVER ({within} {_SO_FAR}) AS _since"
+        "*",
+        f"row_number() OVER ({within}) AS _no",
+        f"count(_start) OVER ({within} {_SO_FAR}) AS _runs",
+        f"max(_start) OVER ({within} {_SO_FAR}) AS _since",
     )
-    return counted.join(carried, [*ordering.keys, "_slice"]).selectExpr(
+    return counted.join(carried, ordering.slice_keys).selectExpr(
         *rows.columns,
-        "coalesce(previous, _carried_row) AS previous",
+        "IF(_follows, previous, _carried_row) AS previous",
         "_carried_runs + _runs AS run_no",
         "coalesce(_since, _carried_start) AS run_start",
         "_carried_rows + _no AS row_no",
@@ -119,24 +117,45 @@ def with_runs(rows: DataFrame, ordering: Ordering, starts_run: str) -> DataFrame
 
 def with_running(rows: DataFrame, ordering: Ordering, merge: Literal["sum", "max"], value: str, name: str) -> DataFrame:
     """Add the column `name`: the sum or maximum of the column `value` over the key's earlier rows, else null."""
-    sliced = _sliced(rows, ordering).selectExpr(*ordering.keys, "_slice", "_position", "_row.*")
+    sliced = _sliced(rows, ordering)
     carried = (
-        sliced.groupBy(*ordering.keys, "_slice")
+        sliced.groupBy(*ordering.slice_keys)
         .agg(*exprs(f"{merge}({value}) AS _total"))
-        .selectExpr(*ordering.keys, "_slice", f"{merge}(_total) OVER ({ordering.across_slices} {_BEFORE}) AS _carried")
+        .selectExpr(*ordering.slice_keys, f"{merge}(_total) OVER ({ordering.across_slices} {_BEFORE}) AS _carried")
     )
     local = sliced.selectExpr("*", f"{merge}({value}) OVER ({ordering.within_slice} {_BEFORE}) AS _local")
     both = {"sum": "coalesce(_carried + _local, _carried, _local)", "max": "greatest(_carried, _local)"}[merge]
-    return local.join(carried, [*ordering.keys, "_slice"]).selectExpr(*rows.columns, f"{both} AS {name}")
+    return local.join(carried, ordering.slice_keys).selectExpr(*rows.columns, f"{both} AS {name}")
+
+
+def _values(rows: DataFrame, ordering: Ordering) -> list[str]:
+    return [name for name in rows.columns if name not in ordering.keys]
 
 
 def _sliced(rows: DataFrame, ordering: Ordering) -> DataFrame:
-    """Shuffle rows to their slices. Packed in `_row`, they look the same to both levels, which share the shuffle."""
-    values = [name for name in rows.columns if name not in ordering.keys]
-    return rows.selectExpr(
-        *ordering.keys,
-        f"struct({', '.join(values)}) AS _row",
-        f"{ordering.position} AS _position",
-        # Were the slice nullable, a join on it would push a null test, and so a second parse of times, into the scan.
-        f"coalesce({ordering.position} div {ordering.slice_width}, 0) AS _slice",
-    ).repartition(*ordering.keys, "_slice")
+    """Shuffle rows to their slices, once for both levels.
+
+    Spark reuses a shuffle only if its readers want the same columns and rows. The generator after it keeps each
+    level's own projections and filters from being pushed below it.
+    """
+    # Were the slice nullable, a join on it would push a null test, and so a second parse of times, into the scan.
+    numbered = rows.selectExpr("*", f"coalesce({ordering.position} div {ordering.slice_width}, 0) AS _slice")
+    return (
+        numbered.repartition(*ordering.slice_keys)
+        .selectExpr(*ordering.slice_keys, f"stack(1, {', '.join(_values(rows, ordering))}) AS ({', '.join(_values(rows, ordering))})")
+        .selectExpr("*", f"{ordering.position} AS _position")
+    )
+
+
+def _lagged(sliced: DataFrame, values: Sequence[str], window: str) -> DataFrame:
+    """Add `_follows`, which tells whether the slice has an earlier row, and that row as `previous`."""
+    lags = ", ".join(f"lag({name}) OVER ({window}) AS {name}" for name in values)
+    return sliced.selectExpr("*", f"lag(_position) OVER ({window}) IS NOT NULL AS _follows", f"struct({lags}) AS previous")
+
+
+def _edges(values: Sequence[str]) -> list[str]:
+    """Aggregates for a slice's `_first` and `_last` row. Taken column by column, numbers need no sort."""
+    return [
+        f"struct({', '.join(f'{pick}({name}, _position) AS {name}' for name in values)}) AS {edge}"
+        for edge, pick in (("_first", "min_by"), ("_last", "max_by"))
+    ]
