@@ -1,13 +1,4 @@
-"""Scalar building blocks.
+"""Scalar building blocks from `Column` to `Column`.
 
-Each function takes and returns Spark SQL expression text, ready for `selectExpr`, `where` or `exprs`. They use
-built-in functions only, and give the same result in every session time zone.
+They use built-in functions only, and give the same result in every session time zone.
 """
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def exprs(*expressions: str) -> list[Column]:
-    """Turn SQL expressions into columns, for methods such as `agg` that don't take text."""
-    return [F.expr(expression) for expression in expressions]

@@ -1,6 +1,7 @@
 """Parsing, formatting and UTC arithmetic of instants."""
 
-from airmart.functions.text import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 MICROS = 1_000_000
 MINUTE_S = 60
@@ -12,55 +13,60 @@ ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
 _OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+_USUAL_LENGTHS = (len("2000-01-01T00:00:00+00:00"), len("2000-01-01T00:00:00.000000+00:00"))
 
 
-def try_instant(text: str) -> str:
+def try_instant(text: Column) -> Column:
     """The instant that ISO-8601 text names, in UTC if it has no offset; null for any other text.
 
-    A bare cast would accept "2026" or "10:30" and assume the session's zone. The first branch takes the usual
-    spelling without a pattern match or a zone lookup.
+    A bare cast would accept "2026" or "10:30" and assume the session's zone. It also spends most of its time on
+    looking up the offset, which the first branch avoids for the usual spelling.
     """
-    return rf"""try_cast(CASE
-        WHEN endswith({text}, '+00:00') AND octet_length({text}) >= 25 AND substring({text}, 11, 1) = 'T'
-            THEN replace({text}, '+00:00', 'Z')
-        WHEN {text} RLIKE r'^\s*{_DATE}{_TIME}{_OFFSET}\s*$'
-            THEN regexp_replace({text}, r'([T ]\d\d:\d\d)(?=[Z+-])', '$1:00')
-        WHEN {text} RLIKE r'^\s*{_DATE}({_TIME})?\s*$'
-            THEN concat(string(try_cast({text} AS TIMESTAMP_NTZ)), 'Z')
-    END AS TIMESTAMP_LTZ)"""
+    is_usual = text.endswith("+00:00") & F.octet_length(text).isin(*_USUAL_LENGTHS) & (F.instr(text, "T") == 11)
+    with_seconds = F.regexp_replace(text, r"([T ]\d\d:\d\d)(?=[Z+-])", "$1:00")
+    return (
+        F.when(is_usual, _as_utc(F.substring_index(text, "+", 1)))
+        .when(text.rlike(rf"^\s*{_DATE}{_TIME}{_OFFSET}\s*$"), with_seconds.try_cast("timestamp_ltz"))
+        .when(text.rlike(rf"^\s*{_DATE}({_TIME})?\s*$"), _as_utc(text))
+    )
 
 
-def instant(text: str) -> str:
+def instant(text: Column) -> Column:
     """Like `try_instant`, but text that names no instant fails the job. Null stays null."""
-    failure = f"raise_error(concat('Not an ISO-8601 instant: ', {text}))"
-    return f"coalesce({try_instant(text)}, IF({text} IS NULL, NULL, {failure}))"
+    failure = F.raise_error(F.concat(F.lit("Not an ISO-8601 instant: "), text))
+    return F.coalesce(try_instant(text), F.when(text.isNotNull(), failure))
 
 
-def iso_text(timestamp: str) -> str:
+def iso_text(timestamp: Column | str) -> Column:
     """ISO-8601 text with an offset, to the microsecond."""
-    return f"date_format({timestamp}, {literal(ISO_FORMAT)})"
+    return F.date_format(timestamp, ISO_FORMAT)
 
 
-def period_number(timestamp: str, seconds: int) -> str:
+def period_number(timestamp: Column | str, seconds: int) -> Column:
     """The number of whole periods of `seconds` between the epoch and the instant; negative before 1970."""
-    return f"floor(unix_seconds({timestamp}) / {seconds})"
+    return F.floor(F.unix_seconds(timestamp) / seconds)
 
 
-def period_start(number: str, seconds: int) -> str:
+def period_start(number: Column, seconds: int) -> Column:
     """The instant at which the period with that number begins."""
-    return f"timestamp_seconds(({number}) * {seconds})"
+    return F.timestamp_seconds(number * seconds)
 
 
-def utc_date(timestamp: str) -> str:
+def utc_date(timestamp: Column | str) -> Column:
     """The UTC calendar date of an instant."""
-    return f"date_from_unix_date(int({period_number(timestamp, DAY_S)}))"
+    return F.date_from_unix_date(period_number(timestamp, DAY_S).cast("int"))
 
 
-def micros_between(earlier: str, later: str) -> str:
+def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """The elapsed microseconds, as a whole number that sums exactly."""
-    return f"(unix_micros({later}) - unix_micros({earlier}))"
+    return F.unix_micros(later) - F.unix_micros(earlier)
 
 
-def seconds_between(earlier: str, later: str) -> str:
+def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """The elapsed seconds, with their fraction."""
-    return f"({micros_between(earlier, later)} / {MICROS})"
+    return micros_between(earlier, later) / MICROS
+
+
+def _as_utc(wall_clock: Column) -> Column:
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01'")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall_clock.try_cast("timestamp_ntz")))

@@ -1,61 +1,87 @@
 """Strict reading of JSON objects, on top of Spark's forgiving parser."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from airmart.functions.text import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
-_PARSER_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'broken')"
+# What `marked_fields` puts in front of every name and every string.
+STRING_MARK = " "
 
+_PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
 
-def _let(name: str, value: str, body: str) -> str:
-    """Evaluate `value` once and use it as `name` in `body`."""
-    return f"transform(array({value}), {name} -> {body})[0]"
 
+def parse_object(text: Column, data_type: str) -> Column:
+    """Read text as a struct or map type. Anything but exactly one JSON object that fits the type fails the job."""
+    failure = F.concat_ws(": ", F.lit("Malformed or incompatible JSON"), text)
+    return _parse(text, data_type, F.raise_error(failure))
 
-def _parse(text: str, data_type: str, otherwise: str) -> str:
-    # from_json stops after the first value and ignores what follows. Inside a list with a known tail, two objects
-    # glued together or trailing junk become syntax errors instead of silently lost data.
-    wrapped = f"""concat('{{"items":[', {text}, ',null]}}')"""
-    parsed = f"from_json({wrapped}, 'items array<{data_type}>, broken string', {_PARSER_OPTIONS})"
-    whole = "parsed.broken IS NULL AND size(parsed.items) = 2 AND get(parsed.items, 0) IS NOT NULL"
-    return _let("parsed", parsed, f"IF({whole}, parsed.items[0], {otherwise})")
 
+def try_parse_object(text: Column, data_type: str) -> Column:
+    """Like `parse_object`, but other text gives null."""
+    return _parse(text, data_type, None)
 
-def try_parse_object(text: str, data_type: str) -> str:
-    """Read text as a struct or map type; null unless it is exactly one JSON object that fits the type."""
-    return _parse(text, data_type, "NULL")
 
+def to_object(columns: Iterable[str]) -> Column:
+    """One JSON object from the columns, with nulls written out.
 
-def parse_object(text: str, data_type: str) -> str:
-    """Like `try_parse_object`, but other text fails the job."""
-    return _parse(text, data_type, f"raise_error(concat('Malformed or incompatible JSON: ', coalesce({text}, 'null')))")
+    NaN and the infinities become quoted words, which keeps the text valid JSON. They are read back as numbers.
+    """
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
-def to_object(columns: Iterable[str]) -> str:
-    """One JSON object from the columns, with nulls written out."""
-    return f"to_json(struct({', '.join(columns)}), map('ignoreNullFields', 'false'))"
+def without_repeats(fields: Column) -> Column:
+    """A parsed map in which a name that came twice keeps only its last value."""
 
+    def last_entries(parsed: Column) -> Column:
+        names, count = F.map_keys(parsed), F.size(parsed)
 
-def last_entries(parsed_map: str) -> str:
-    """The entries of a parsed object, keeping only the last value of a name that comes twice."""
-    is_last = "NOT array_contains(slice(entries.key, place + 2, size(entries)), entry.key)"
-    return _let(
-        "entries",
-        f"map_entries({parsed_map})",
-        f"IF(size(array_distinct(entries.key)) = size(entries), entries, filter(entries, (entry, place) -> {is_last}))",
-    )
+        def is_last(entry: Column, index: Column) -> Column:
+            return ~F.array_contains(F.slice(names, index + 2, count), entry["key"])
 
+        repeats = F.size(F.array_distinct(names)) < count
+        return F.when(repeats, F.map_from_entries(F.filter(F.map_entries(parsed), is_last))).otherwise(parsed)
 
-def typed_fields(text: str) -> str:
-    """The top-level fields of a JSON object as `array<struct<name, json_type, text>>`; null for other text.
+    return _let(fields, last_entries)
 
-    `text` is meaningful for strings only. Read as a map of strings, "1" and 1 would look alike, so every string
-    token gets a leading "s" first. The first character of a value then tells its type.
+
+def marked_fields(text: Column) -> Column:
+    """The top-level fields of a JSON object as a map of texts that keep their `json_type`; null for other text.
+
+    Read as strings, "1" and 1 would look alike, so every name and string gets a leading `STRING_MARK` first. Once
+    escaped backslashes and quotes are spelled as code points, each remaining quote opens or closes a string, and
+    the mark does no harm after one that closes.
     """
-    marked = f"""regexp_replace({text}, {literal(_STRING_TOKEN)}, '"s$1"')"""
-    json_type = """CASE coalesce(substring(field.value, 1, 1), 'n')
-        WHEN 's' THEN 'string' WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
-        WHEN '[' THEN 'array' WHEN '{' THEN 'object' ELSE 'number' END"""
-    described = f"struct(substring(field.key, 2) AS name, {json_type} AS json_type, substring(field.value, 2) AS text)"
-    return f"transform({last_entries(try_parse_object(marked, 'map<string,string>'))}, field -> {described})"
+    for old, new in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '"' + STRING_MARK)):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return without_repeats(try_parse_object(text, "map<string,string>"))
+
+
+def json_type(marked_value: Column) -> Column:
+    """The JSON type of a value in `marked_fields`, told by its first character."""
+    return (
+        F.when(marked_value.isNull(), "null")
+        .when(marked_value.startswith(STRING_MARK), "string")
+        .when(marked_value.isin("true", "false"), "boolean")
+        .when(marked_value.startswith("["), "array")
+        .when(marked_value.startswith("{"), "object")
+        .otherwise("number")
+    )
+
+
+def _parse(text: Column, data_type: str, otherwise: Column | None) -> Column:
+    # from_json stops after the first value and ignores what follows. Inside a list with a known tail, two objects
+    # glued together or trailing junk become syntax errors instead of silently lost data.
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+
+    def only_item(parsed: Column) -> Column:
+        items = parsed["items"]
+        item = F.get(items, 0)
+        return F.when(parsed["broken"].isNull() & (F.size(items) == 2) & item.isNotNull(), item).otherwise(otherwise)
+
+    return _let(F.from_json(wrapped, f"items array<{data_type}>, broken string", _PARSER_OPTIONS), only_item)
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` evaluated once however often `body` uses it."""
+    return F.get(F.transform(F.array(value), body), 0)

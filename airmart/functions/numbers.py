@@ -1,41 +1,55 @@
 """Range tests, rounding, and sums that don't depend on the order of their terms."""
 
+import math
 
-def between(value: str, bounds: tuple[float, float]) -> str:
-    """Inclusive range test: false for NaN and infinities, null for null."""
-    low, high = bounds
-    return f"({value} >= {low}D AND {value} <= {high}D)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+# From here on, a double has no hundredths left to round.
+_ROUNDABLE_BELOW = 1e13
 
-def is_finite(value: str) -> str:
+
+def is_finite(value: Column | str) -> Column:
     """False for NaN and infinities, null for null."""
-    return f"(abs({value}) < double('Infinity'))"
+    return F.abs(value) < math.inf
+
+
+def finite_or(value: Column, default: float) -> Column:
+    """The value, or `default` in place of null, NaN and infinities."""
+    return F.when(is_finite(value), value).otherwise(default)
+
+
+def or_zero(value: Column | str) -> Column:
+    """The value, or 0 in place of null."""
+    return F.coalesce(value, F.lit(0))
 
 
-def clamp(value: str, low: float, high: float) -> str:
+def clamp(value: Column | str, low: float, high: float) -> Column:
     """Bring a non-null value within the bounds."""
-    return f"least(greatest({value}, {low}), {high})"
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def two_decimals(value: str) -> str:
+def two_decimals(value: Column) -> Column:
     """Round to two decimals, halves away from zero, without the per-row BigDecimal of the built-in function."""
-    return f"IF(abs({value}) < 1e13, signum({value}) * floor(abs({value}) * 100 + 0.5D) / 100, {value})"
+    size = F.abs(value)
+    return F.when(size < _ROUNDABLE_BELOW, F.signum(value) * F.floor(size * 100 + 0.5) / 100).otherwise(value)
 
 
-def hundredths(value: str) -> str:
+def hundredths(value: Column) -> Column:
     """The value in hundredths, free of binary noise.
 
     Readings with two decimals become whole numbers. Their sums are exact, so a mean comes out the same however
     the rows are split over tasks and batches.
     """
-    return f"(rint({value} * 1e10) / 1e8)"
+    return F.rint(value * 1e10) / 1e8
 
 
-def mean_of_hundredths(total: str, count: str, *, rounded: bool) -> str:
+def mean_of_hundredths(total: Column, count: Column, *, rounded: bool) -> Column:
     """The mean in original units from a sum of `hundredths`; if `rounded`, to two decimals with halves up."""
-    return f"(round({total} / {count}) / 100)" if rounded else f"({total} / {count} / 100)"
+    mean = total / count
+    return (F.round(mean) if rounded else mean) / 100
 
 
-def rounded_percent(part: str, whole: str) -> str:
+def rounded_percent(part: Column, whole: Column) -> Column:
     """A share in percent to two decimals with halves up; null if the whole is 0."""
-    return f"(round(try_divide(1e4 * {part}, {whole})) / 100)"
+    return F.round(F.try_divide(part * 1e4, whole)) / 100

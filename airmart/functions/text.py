@@ -1,35 +1,35 @@
-"""Literals and the kinds of trimming that telemetry text needs."""
+"""The kinds of trimming that telemetry text needs."""
 
-from collections.abc import Iterable
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The Unicode space separators (category Zs).
-SPACE_SEPARATORS = (
-    " \u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u202f\u205f\u3000"
-)
+SPACE_SEPARATORS = " \u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u202f\u205f\u3000"
 # Those, and the tabs, line breaks and record separators.
 WHITE_SPACE = SPACE_SEPARATORS + "\t\n\v\f\r\x1c\x1d\x1e\x1f\x85\u2028\u2029"
 
 
-def literal(value: str) -> str:
-    """Quote a Python string as a SQL literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def trim_spaces(text: Column | str) -> Column:
+    """Remove outer space separators. Tabs and line breaks stay. ASCII text takes the much cheaper plain trim."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.trim(text)).otherwise(F.btrim(text, F.lit(SPACE_SEPARATORS)))
 
 
-def literals(values: Iterable[str]) -> str:
-    """Quote strings as a comma-separated list, for `IN (...)` or `array(...)`."""
-    return ", ".join(map(literal, values))
+def strip_white_space(text: Column | str) -> Column:
+    """Remove all outer white space."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def trim_spaces(text: str) -> str:
-    """Remove outer space separators. Tabs and line breaks stay. ASCII text takes the much cheaper plain trim."""
-    return f"IF(octet_length({text}) = length({text}), trim({text}), btrim({text}, {literal(SPACE_SEPARATORS)}))"
+def null_if_empty(text: Column | str) -> Column:
+    """Turn empty text into null."""
+    return F.nullif(text, F.lit(""))
 
 
-def strip_white_space(text: str) -> str:
-    """Remove all outer white space."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+def has_content(line: Column | str) -> Column:
+    """Tell whether a log line holds more than spaces and tabs."""
+    return F.rlike(line, F.lit(r"[^ \t]"))
 
 
-def has_content(line: str) -> str:
-    """Tell whether a log line holds more than spaces and tabs."""
-    return f"{line} RLIKE r'[^ \\t]'"
+def fingerprint(value: Column | str) -> Column:
+    """The 32 bytes of a value's SHA-256, which tell long values apart without shuffling them."""
+    return F.unhex(F.sha2(value, 256))

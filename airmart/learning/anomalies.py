@@ -1,24 +1,23 @@
 """Anomaly scores for readings that are each in range but don't go together, such as taxiing at 800 km/h."""
 
-from itertools import product
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
+
+from airmart.functions.conditions import is_true
+from airmart.functions.numbers import clamp, finite_or, is_finite
+from airmart.scratch import materialize
 
-from airmart.functions import exprs
-from airmart.functions.numbers import clamp, is_finite
-from airmart.session import materialize
+# The sides of a cell. Clean values fill at most 21 x 29 x 21 cells for each of the six states of the ground flag
+# and the climb reading, which bounds the broadcast model.
+ALTITUDE_STEP_M = 1000
+SPEED_STEP_KMH = 50
+CLIMB_STEP_MS = 4
+STEEPEST_CLIMB_MS = 40
 
-# Clean values fill at most 21 x 29 x 21 cells for each of the six states of the ground flag and the climb reading.
-_AXES = {
-    "altitude_step": "floor(baro_altitude_m / 1000)",
-    "speed_step": "floor(speed_kmh / 50)",
-    "climb_step": f"IF({is_finite('vertical_rate')}, floor({clamp('vertical_rate', -40, 40)} / 4 + 0.5), 0)",
-}
-_STATES = {
-    "ground_flag": "coalesce(int(on_ground), -1)",
-    "climb_known": f"{is_finite('vertical_rate')} IS TRUE",
-}
+_AXES = ("altitude_step", "speed_step", "climb_step")
+_CELL = [*_AXES, "ground_flag", "climb_known"]
+_NO_FLAG = -1
 
 
 def anomaly_scores(positions: DataFrame, flagged_share: float = 0.002) -> DataFrame:
@@ -28,10 +27,18 @@ def anomaly_scores(positions: DataFrame, flagged_share: float = 0.002) -> DataFr
     decimal logarithm: 3 means among the rarest thousandth. `is_anomaly` marks the rarest `flagged_share`. Positions
     compete only with those that lack the same readings, so a missing flag or climb rate is no anomaly in itself.
     """
-    cell = [*_AXES, *_STATES]
-    placed = positions.selectExpr("*", *(f"{value} AS {name}" for name, value in (_AXES | _STATES).items()))
-    model = materialize(_rarity(placed.groupBy(*cell).count()))
-    return placed.join(F.broadcast(model), cell, "left").selectExpr(
+    climb = clamp(finite_or(col("vertical_rate"), 0), -STEEPEST_CLIMB_MS, STEEPEST_CLIMB_MS)
+    placed = positions.withColumns(
+        {
+            "altitude_step": F.floor(col("baro_altitude_m") / ALTITUDE_STEP_M),
+            "speed_step": F.floor(col("speed_kmh") / SPEED_STEP_KMH),
+            "climb_step": F.floor(climb / CLIMB_STEP_MS + 0.5),
+            "ground_flag": F.coalesce(col("on_ground").cast("int"), F.lit(_NO_FLAG)),
+            "climb_known": is_true(is_finite("vertical_rate")),
+        }
+    )
+    model = materialize(_rarity(placed.groupBy(*_CELL).count()))
+    return placed.join(F.broadcast(model), _CELL, "left").select(
         "icao24",
         "observed_at",
         "baro_altitude_m",
@@ -39,26 +46,25 @@ def anomaly_scores(positions: DataFrame, flagged_share: float = 0.002) -> DataFr
         "vertical_rate",
         "on_ground",
         "rarity",
-        "log10(1 / rarity) AS anomaly_score",
-        f"rarity <= {flagged_share} AS is_anomaly",
+        F.log10(1 / col("rarity")).alias("anomaly_score"),
+        (col("rarity") <= flagged_share).alias("is_anomaly"),
     )
 
 
 def _rarity(cells: DataFrame) -> DataFrame:
     # Each cell lends density to its neighbours, so that the fringe of a crowd isn't taken for an outlier.
-    offsets = ", ".join(f"array{offset}" for offset in product((-1, 0, 1), repeat=len(_AXES)))
-    steps_away = " + ".join(f"abs(offset[{place}])" for place in range(len(_AXES)))
-    peers = "PARTITION BY ground_flag < 0, climb_known"
+    lent = cells.withColumn("steps_away", F.lit(0))
+    for axis in _AXES:
+        lent = lent.withColumn("step", F.explode(F.lit([-1, 0, 1]))).withColumns(
+            {axis: col(axis) + col("step"), "steps_away": col("steps_away") + F.abs("step")}
+        )
+    peers = Window.partitionBy(col("ground_flag") == _NO_FLAG, "climb_known")
     return (
-        cells.selectExpr("*", f"explode(array({offsets})) AS offset")
-        .selectExpr(
-            *(f"{axis} + offset[{place}] AS {axis}" for place, axis in enumerate(_AXES)),
-            *_STATES,
-            "count",
-            f"{steps_away} AS steps_away",
+        lent.groupBy(*_CELL)
+        .agg(
+            F.sum(col("count") * F.pow(0.5, "steps_away")).alias("density"),
+            F.sum(F.when(col("steps_away") == 0, col("count"))).alias("own"),
         )
-        .groupBy(*_AXES, *_STATES)
-        .agg(*exprs("sum(count * pow(0.5, steps_away)) AS density", "sum(count) FILTER (WHERE steps_away = 0) AS own"))
-        .where("own IS NOT NULL")
-        .selectExpr(*_AXES, *_STATES, f"sum(own) OVER ({peers} ORDER BY density) / sum(own) OVER ({peers}) AS rarity")
+        .where(col("own").isNotNull())
+        .select(*_CELL, (F.sum("own").over(peers.orderBy("density")) / F.sum("own").over(peers)).alias("rarity"))
     )

@@ -1,14 +1,16 @@
 """The expected traffic of a day, hour by hour, as the yardstick for feed alerts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from airmart.functions import exprs
 from airmart.functions.instants import HOUR_S, period_number, period_start
-from airmart.functions.text import literals
+from airmart.functions.numbers import or_zero
 from airmart.schema import ALTITUDE_BANDS
-from airmart.session import materialize
+from airmart.scratch import materialize
 
-# How much a day weighs against the day after it: 1 averages all days, 0 repeats yesterday.
+HOURS_PER_DAY = 24
+# How much a day weighs against the day after it: 1 averages all days, 0 repeats yesterday. The first wins a tie.
 DECAYS = (0.75, 1.0, 0.5, 0.25, 0.0)
 
 
@@ -18,41 +20,51 @@ def forecast_hourly_traffic(positions: DataFrame, memory_days: int = 56) -> Data
     The forecast is an exponentially weighted mean of the same hour on up to `memory_days` earlier days. The decay
     is the one that would have forecast those earlier days best; the forecast day itself has no say.
     """
-    counts = materialize(
-        positions.groupBy(*exprs(f"{period_number('observed_at', HOUR_S)} AS hour_no", "altitude_band")).agg(
-            *exprs("count(DISTINCT icao24) AS aircraft")
-        )
-    )
-    newest = counts.selectExpr("coalesce(max(hour_no), 0)").first()[0]
-    horizon_from = newest - 23
-
-    # Quiet hours count as 0, but only from the first traffic on: before that, the feed just didn't exist.
-    hours = (
-        counts.where(f"hour_no >= {horizon_from - 24 * memory_days}")
-        .selectExpr("min(hour_no) AS oldest")
-        .where("oldest IS NOT NULL")
-        .selectExpr(f"explode(sequence(least(oldest, {horizon_from}), {newest})) AS hour_no")
-        .selectExpr("hour_no", f"explode(array({literals(ALTITUDE_BANDS)})) AS altitude_band")
+    hours = positions.groupBy(period_number("observed_at", HOUR_S).alias("hour_no"), "altitude_band")
+    counts = materialize(hours.agg(F.count_distinct("icao24").alias("aircraft")))
+    horizon_from = counts.agg(or_zero(F.max("hour_no"))).first()[0] - HOURS_PER_DAY + 1
+    series = _series(counts, horizon_from, memory_days)
+    decay = _best_decay(series.where(col("hour_no") < horizon_from))
+    return series.where(col("hour_no") >= horizon_from).select(
+        period_start(col("hour_no"), HOUR_S).alias("hour_start"),
+        "altitude_band",
+        col("actual").alias("actual_aircraft"),
+        or_zero(F.try_element_at("past", F.lit(-1))).alias("naive_aircraft"),
+        _smoothed(F.lit(decay)).alias("forecast_aircraft"),
     )
-    earlier_days = """PARTITION BY altitude_band, pmod(hour_no, 24) ORDER BY hour_no
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
-    series = (
-        hours.join(counts, ["hour_no", "altitude_band"], "left")
-        .selectExpr("hour_no", "altitude_band", "coalesce(aircraft, 0) AS actual")
-        .selectExpr("*", f"collect_list(actual) OVER ({earlier_days}) AS past")
+
+
+def _series(counts: DataFrame, horizon_from: int, memory_days: int) -> DataFrame:
+    """The `actual` count of each hour and band, with those of the same hour on earlier days as its `past`.
+
+    Quiet hours count as 0, but only from the first traffic on: before that, the feed just didn't exist.
+    """
+    hour_numbers = F.sequence(F.least("oldest", F.lit(horizon_from)), F.lit(horizon_from + HOURS_PER_DAY - 1))
+    same_hour = Window.partitionBy("altitude_band", F.pmod("hour_no", F.lit(HOURS_PER_DAY))).orderBy("hour_no")
+    return (
+        counts.where(col("hour_no") >= horizon_from - HOURS_PER_DAY * memory_days)
+        .agg(F.min("hour_no").alias("oldest"))
+        .where(col("oldest").isNotNull())
+        .select(F.explode(hour_numbers).alias("hour_no"))
+        .withColumn("altitude_band", F.explode(F.lit(list(ALTITUDE_BANDS))))
+        .join(counts, ["hour_no", "altitude_band"], "left")
+        .withColumn("actual", or_zero("aircraft"))
+        .withColumn("past", F.collect_list("actual").over(same_hour.rowsBetween(Window.unboundedPreceding, -1)))
     )
-    backtest = series.where(f"hour_no < {horizon_from} AND size(past) > 1")
-    errors = backtest.selectExpr(*(f"coalesce(avg(abs(actual - {_smoothed(decay)})), 0)" for decay in DECAYS)).first()
-    best = DECAYS[errors.index(min(errors))]
-    return series.where(f"hour_no >= {horizon_from}").selectExpr(
-        f"{period_start('hour_no', HOUR_S)} AS hour_start",
-        "altitude_band",
-        "actual AS actual_aircraft",
-        "coalesce(try_element_at(past, -1), 0) AS naive_aircraft",
-        f"{_smoothed(best)} AS forecast_aircraft",
+
+
+def _best_decay(history: DataFrame) -> float:
+    errors = dict(
+        history.where(F.size("past") > 1)
+        .withColumn("decay", F.explode(F.lit(list(DECAYS))))
+        .groupBy("decay")
+        .agg(F.avg(F.abs(col("actual") - _smoothed(col("decay")))))
+        .collect()
     )
+    return min(DECAYS, key=lambda decay: errors.get(decay, 0))
 
 
-def _smoothed(decay: float) -> str:
-    total, weight = (f"aggregate(past, 0D, (so_far, seen) -> {decay}D * so_far + {term})" for term in ("seen", "1"))
-    return f"coalesce(try_divide({total}, {weight}), 0)"
+def _smoothed(decay: Column) -> Column:
+    total = F.aggregate("past", F.lit(0.0), lambda so_far, seen: decay * so_far + seen)
+    weight = F.aggregate("past", F.lit(0.0), lambda so_far, _: decay * so_far + 1)
+    return or_zero(F.try_divide(total, weight))

@@ -4,94 +4,110 @@ from collections.abc import Mapping
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from airmart.functions import exprs
+from airmart.functions.conditions import is_true
 from airmart.functions.instants import DAY_S, MICROS
-from airmart.functions.numbers import clamp, is_finite
+from airmart.functions.numbers import clamp, finite_or, is_finite, or_zero
 from airmart.operators import curation
 from airmart.operators.points import points
 from airmart.schema import SPEED_RANGE_KMH
-from airmart.session import materialize
+from airmart.scratch import materialize
 
 TREE_DEPTH = 7
 # No leaf may hold a smaller share of the training rows, which keeps a few wrong labels from getting their own.
 MIN_LEAF_SHARE = 0.002
 
-# Features, on the grid that training cells use. An unknown climb rate is a feature itself and drops no row.
-_ALTITUDE_AND_CLIMB = {
-    "altitude": "rint(baro_altitude_m / 100)",
-    "climb": f"IF({is_finite('vertical_rate')}, rint({clamp('vertical_rate', -30, 30)} / 2), 0)",
-    "climb_known": f"IF({is_finite('vertical_rate')}, 1, 0)",
-}
-_GROUND_FEATURES = {**_ALTITUDE_AND_CLIMB, "speed": "rint(speed_kmh / 20)"}
-_SPEED_FEATURES = {**_ALTITUDE_AND_CLIMB, "ground": "coalesce(double(on_ground), 0.5D)"}
+# The sides of a training cell. The tree may split between any two steps of a feature.
+ALTITUDE_STEP_M = 100
+SPEED_STEP_KMH = 20
+CLIMB_STEP_MS = 2
+STEEPEST_CLIMB_MS = 30
+_MAX_STEPS = 256
 
 
 def predict_on_ground(positions: DataFrame) -> DataFrame:
     """The chance of being on the ground, for points without the flag ('missing') and the newest day's ('holdout')."""
     track = materialize(points(positions, "baro_altitude_m", "speed_kmh", "vertical_rate", "on_ground"))
-    recent = _is_recent(track)
+    missing, recent = col("on_ground").isNull(), _is_recent(track)
     return _fit_and_predict(
-        training=track.where(f"on_ground IS NOT NULL AND NOT {recent}"),
-        wanted=track.where(f"on_ground IS NULL OR {recent}"),
-        features=_GROUND_FEATURES,
-        label="double(on_ground)",
+        training=track.where(~missing & ~recent),
+        wanted=track.where(missing | recent),
+        features={**_altitude_and_climb(), "speed": F.rint(col("speed_kmh") / SPEED_STEP_KMH)},
+        label=col("on_ground").cast("double"),
         bounds=(0, 1),
-    ).selectExpr(
+    ).select(
         "icao24",
         "observed_at",
-        "IF(on_ground IS NULL, 'missing', 'holdout') AS role",
+        _role(missing),
         "on_ground",
-        "prediction AS ground_probability",
-        "prediction >= 0.5 AS predicted_on_ground",
+        col("prediction").alias("ground_probability"),
+        (col("prediction") >= 0.5).alias("predicted_on_ground"),
     )
 
 
 def estimate_missing_velocity(events: DataFrame) -> DataFrame:
     """Estimated speeds for events rejected only for their velocity ('missing') and the newest day's ('holdout')."""
-    other_rules = {name: rule for name, rule in curation.RULES.items() if name != "invalid_velocity"}
-    flagged = events.selectExpr("*", f"{curation.breaks('invalid_velocity')} AS missing")
-    rows = curation.clean(flagged, keep=["missing"], rules=other_rules)
-    recent = _is_recent(rows.where("NOT missing"))
+    other_rules = {name: rule for name, rule in curation.standard_rules().items() if name != "invalid_velocity"}
+    flagged = events.withColumn("missing", curation.breaks("invalid_velocity"))
+    rows, missing = curation.clean(flagged, keep=["missing"], rules=other_rules), col("missing")
+    recent = _is_recent(rows.where(~missing))
     return _fit_and_predict(
-        training=rows.where(f"NOT missing AND NOT {recent}"),
-        wanted=rows.where(f"missing OR {recent}"),
-        features=_SPEED_FEATURES,
-        label="speed_kmh",
+        training=rows.where(~missing & ~recent),
+        wanted=rows.where(missing | recent),
+        features={**_altitude_and_climb(), "ground": F.coalesce(col("on_ground").cast("double"), F.lit(0.5))},
+        label=col("speed_kmh"),
         bounds=SPEED_RANGE_KMH,
-    ).selectExpr(
+    ).select(
         "icao24",
         "observed_at",
-        "IF(missing, 'missing', 'holdout') AS role",
-        "IF(missing, NULL, speed_kmh) AS speed_kmh",
-        "prediction AS estimated_speed_kmh",
+        _role(missing),
+        F.when(~missing, col("speed_kmh")).alias("speed_kmh"),
+        col("prediction").alias("estimated_speed_kmh"),
     )
 
 
-def _is_recent(rows: DataFrame) -> str:
-    """SQL that tells whether a row is less than a day older than the newest of `rows`."""
-    newest = rows.selectExpr("coalesce(max(unix_micros(observed_at)), 0)").first()[0]
-    return f"((unix_micros(observed_at) > {newest - DAY_S * MICROS}) IS TRUE)"
+def _altitude_and_climb() -> dict[str, Column]:
+    """Features that both models use. An unknown climb rate is a feature itself and drops no row."""
+    climb = clamp(finite_or(col("vertical_rate"), 0), -STEEPEST_CLIMB_MS, STEEPEST_CLIMB_MS)
+    return {
+        "altitude": F.rint(col("baro_altitude_m") / ALTITUDE_STEP_M),
+        "climb": F.rint(climb / CLIMB_STEP_MS),
+        "climb_known": is_true(is_finite("vertical_rate")),
+    }
+
+
+def _is_recent(rows: DataFrame) -> Column:
+    """Whether a row is less than a day older than the newest of `rows`."""
+    micros = F.unix_micros("observed_at")
+    newest = rows.agg(or_zero(F.max(micros))).first()[0]
+    return is_true(micros > newest - DAY_S * MICROS)
+
+
+def _role(missing: Column) -> Column:
+    return F.when(missing, "missing").otherwise("holdout").alias("role")
 
 
 def _fit_and_predict(
-    training: DataFrame, wanted: DataFrame, features: Mapping[str, str], label: str, bounds: tuple[float, float]
+    training: DataFrame, wanted: DataFrame, features: Mapping[str, Column], label: Column, bounds: tuple[float, float]
 ) -> DataFrame:
     """Add a regression tree's `prediction` to `wanted`; without training rows it is the middle of `bounds`.
 
     Under squared error, a cell weighted by its rows and labelled with their mean trains the same tree as the rows.
     """
-    on_grid = [f"double({value}) AS {name}" for name, value in features.items()]
+    on_grid = {name: feature.cast("double") for name, feature in features.items()}
     vector = array_to_vector(F.array(*features))
-    cells = materialize(training.groupBy(*exprs(*on_grid)).agg(*exprs("count(*) AS weight", f"avg({label}) AS label")))
+    cells = materialize(
+        training.withColumns(on_grid).groupBy(*features).agg(F.count("*").alias("weight"), F.avg(label).alias("label"))
+    )
     if cells.isEmpty():
         return wanted.withColumn("prediction", F.lit(sum(bounds) / 2))
 
     learner = DecisionTreeRegressor(
-        weightCol="weight", maxDepth=TREE_DEPTH, maxBins=256, minWeightFractionPerNode=MIN_LEAF_SHARE, seed=0
+        weightCol="weight", maxDepth=TREE_DEPTH, maxBins=_MAX_STEPS, minWeightFractionPerNode=MIN_LEAF_SHARE, seed=0
     )
     model = learner.fit(cells.withColumn("features", vector))
-    predicted = model.transform(wanted.selectExpr("*", *on_grid).withColumn("features", vector))
-    return predicted.withColumn("prediction", F.expr(clamp("prediction", *bounds)))
+    predicted = model.transform(wanted.withColumns(on_grid).withColumn("features", vector))
+    return predicted.withColumn("prediction", clamp("prediction", *bounds))

@@ -5,10 +5,11 @@ import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from airmart.functions import exprs
-from airmart.functions.numbers import is_finite
-from airmart.session import materialize
+from airmart.functions.numbers import is_finite, or_zero
+from airmart.scratch import materialize
 
 # Each feature, and the column that reports its centre.
 FEATURES = {
@@ -20,8 +21,6 @@ FEATURES = {
 CELL_SIDE = 0.1
 SETTLED_WITHIN = 0.02
 
-_AXES = [f"z{place}" for place in range(len(FEATURES))]
-
 
 def cluster_regimes(positions: DataFrame, regimes: int = 5, seed: int = 0) -> DataFrame:
     """One row per regime, by rising altitude: its centre, its rows and their squared scaled distances from it.
@@ -29,31 +28,26 @@ def cluster_regimes(positions: DataFrame, regimes: int = 5, seed: int = 0) -> Da
     Centres are found on weighted cells, then moved by exact k-means steps over all rows until they settle.
     """
     rows = positions.where(is_finite("vertical_rate"))
-    count, mean, deviation = rows.selectExpr(
-        "count(*)", *(f"array({', '.join(f'{statistic}({name})' for name in FEATURES)})" for statistic in ("avg", "stddev_pop"))
+    count, mean, deviation = rows.agg(
+        F.count("*"), F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))
     ).first()
     if not count:
-        return _report(positions, np.empty((0, len(FEATURES))), np.empty(0, np.int64), np.empty(0))
+        return _report(np.empty((0, len(FEATURES))), _assign(rows, np.zeros((1, len(FEATURES)))))
 
-    scaled = rows.selectExpr(
+    scaled = rows.select(
         *(
-            f"({name} - {middle}D) / {spread}D AS {axis}" if spread else f"0D AS {axis}"
-            for name, axis, middle, spread in zip(FEATURES, _AXES, mean, deviation, strict=True)
+            ((col(name) - middle) / spread if spread else F.lit(0.0)).alias(name)
+            for name, middle, spread in zip(FEATURES, mean, deviation, strict=True)
         )
     )
-    centres = _initial_centres(scaled, regimes, seed)
-    while True:
-        centres = centres[np.argsort(centres[:, 0], kind="stable")]
-        sizes, within, means = _assign(scaled, centres)
-        if np.linalg.norm(means - centres, axis=1).max() <= SETTLED_WITHIN:
-            return _report(positions, centres * deviation + mean, sizes, within)
-        centres = means
+    centres, totals = _settle(scaled, _initial_centres(scaled, regimes, seed))
+    return _report(centres * deviation + mean, totals)
 
 
 def _initial_centres(scaled: DataFrame, regimes: int, seed: int) -> np.ndarray:
     cells = materialize(
-        scaled.groupBy(*exprs(*(f"floor({axis} / {CELL_SIDE}) AS cell_{axis}" for axis in _AXES))).agg(
-            *exprs("count(*) AS weight", f"array({', '.join(f'avg({axis})' for axis in _AXES)}) AS mean")
+        scaled.groupBy(*(F.floor(col(name) / CELL_SIDE).alias(f"cell_{name}") for name in FEATURES)).agg(
+            F.count("*").alias("weight"), F.array(*map(F.avg, FEATURES)).alias("mean")
         )
     )
     learner = KMeans(k=regimes, seed=seed, weightCol="weight", tol=SETTLED_WITHIN / 2, maxIter=100)
@@ -62,30 +56,43 @@ def _initial_centres(scaled: DataFrame, regimes: int, seed: int) -> np.ndarray:
     return np.array(centres + centres[-1:] * (regimes - len(centres)))
 
 
-def _assign(scaled: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Give each row to its nearest centre; return each centre's row count, squared distances and mean."""
-    distances = [
-        " + ".join(f"pow({axis} - {value}D, 2)" for axis, value in zip(_AXES, centre, strict=True)) + f" AS d{place}"
-        for place, centre in enumerate(centres)
-    ]
-    places = range(len(centres))
-    totals = (
-        scaled.selectExpr("*", *distances)
-        .selectExpr("*", f"least({', '.join(f'd{place}' for place in places)}) AS nearest")
-        .groupBy(*exprs(f"CASE nearest {' '.join(f'WHEN d{place} THEN {place}' for place in places)} END AS place"))
-        .agg(*exprs("count(*)", "sum(nearest)", *(f"avg({axis})" for axis in _AXES)))
+def _settle(scaled: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, DataFrame]:
+    """Move each centre to the mean of its rows until none moves far. Every such step lowers the cost, so it ends."""
+    while True:
+        centres = centres[np.argsort(centres[:, 0], kind="stable")]
+        totals, means = materialize(_assign(scaled, centres)), centres.copy()
+        for regime, mean in totals.select("regime", "mean").collect():
+            means[regime - 1] = mean
+        if not (np.linalg.norm(means - centres, axis=1) > SETTLED_WITHIN).any():
+            return centres, totals
+        centres = means
+
+
+def _assign(scaled: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Give each row to its nearest centre, the first on a tie, and sum up the rows of each."""
+    distances = F.array(
+        *(
+            sum(F.pow(col(name) - value, 2) for name, value in zip(FEATURES, centre, strict=True))
+            for centre in centres.tolist()
+        )
+    )
+    return (
+        scaled.withColumn("distances", distances)
+        .withColumn("nearest", F.array_min("distances"))
+        .groupBy(F.array_position("distances", col("nearest")).cast("int").alias("regime"))
+        .agg(
+            F.count("*").alias("position_events"),
+            F.sum("nearest").alias("within_ss"),
+            F.array(*map(F.avg, FEATURES)).alias("mean"),
+        )
     )
-    sizes, within, means = np.zeros(len(centres), np.int64), np.zeros(len(centres)), centres.copy()
-    for place, size, squares, *mean in totals.collect():
-        sizes[place], within[place], means[place] = size, squares, mean
-    return sizes, within, means
 
 
-def _report(positions: DataFrame, centres: np.ndarray, sizes: np.ndarray, within: np.ndarray) -> DataFrame:
-    columns = {
-        "regime": np.arange(1, len(centres) + 1, dtype=np.int32),
-        **dict(zip(FEATURES.values(), centres.T, strict=True)),
-        "position_events": sizes,
-        "within_ss": within,
-    }
-    return positions.sparkSession.createDataFrame(pa.table(columns))
+def _report(centres: np.ndarray, totals: DataFrame) -> DataFrame:
+    columns = dict(zip(FEATURES.values(), centres.T, strict=True))
+    numbered = pa.table({"regime": np.arange(1, len(centres) + 1, dtype=np.int32), **columns})
+    return (
+        totals.sparkSession.createDataFrame(numbered)
+        .join(totals, "regime", "left")
+        .select(*numbered.column_names, *(or_zero(name).alias(name) for name in ("position_events", "within_ss")))
+    )

@@ -4,21 +4,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from airmart.functions import exprs
-from airmart.sources.event_json import ADDITIVE_FIELDS
+from airmart.schema import ADDITIVE_FIELDS
 
 
 def usage(bronze: DataFrame, rejected: DataFrame) -> DataFrame:
     """How many bronze and rejected rows have a value for each additive field, and how many bronze rows lack one."""
-    fields = f"explode({ADDITIVE_FIELDS}) AS (field_name, value)"
+    fields = F.explode(ADDITIVE_FIELDS).alias("field_name", "value")
     return (
-        bronze.selectExpr(fields, "true AS in_bronze")
-        .union(rejected.selectExpr(fields, "false"))
-        .where("value IS NOT NULL")
+        bronze.select(fields, F.lit(True).alias("in_bronze"))
+        .union(rejected.select(fields, F.lit(False)))
+        .where(col("value").isNotNull())
         .groupBy("field_name")
-        .agg(*exprs("count_if(in_bronze) AS bronze_rows", "count_if(NOT in_bronze) AS rejected_rows"))
-        .withColumn("bronze_null_rows", bronze.selectExpr("count(*)").scalar() - F.col("bronze_rows"))
+        .agg(F.count_if("in_bronze").alias("bronze_rows"), F.count_if(~col("in_bronze")).alias("rejected_rows"))
+        .withColumn("bronze_null_rows", bronze.agg(F.count("*")).scalar() - col("bronze_rows"))
     )
 
 

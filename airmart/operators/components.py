@@ -5,10 +5,12 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from airmart.functions import exprs
-from airmart.session import materialize, ship_with_tasks
+from airmart.scratch import materialize
+from airmart.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -19,9 +21,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """Label each `node` of the undirected `links` (`a`, `b`) with a `component`, the id of one of its members.
 
     In each pass every node merges into the neighbour with the least hash, which shrinks the graph by a constant
-    factor whatever its shape; a chain of any length takes logarithmically many passes. A pass uses only a
-    pre-aggregated minimum and joins, so no task gathers the neighbours of a hub. Passes are stored, and repeat until
-    a count shows that at most `links_per_task` links are left. One task settles that remainder.
+    factor whatever its shape; a chain of any length takes logarithmically many passes. A pass is a pre-aggregated
+    minimum and joins of stored tables, whose skewed partitions adaptive execution splits, so no task gathers the
+    neighbours of a hub. Passes repeat until a count shows that at most `links_per_task` links are left. One task
+    settles that remainder.
     """
     merges = []
     for seed in count():
@@ -36,24 +39,37 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         merges.append(links.coalesce(1).mapInArrow(_settle, merges[0].schema))
     labels = merges.pop()
     for merged_into in reversed(merges):
-        onward = labels.selectExpr("node AS component", "component AS final")
-        labels = merged_into.join(onward, "component", "left").selectExpr("node", "nvl(final, component) AS component")
+        onward = merged_into.join(labels.toDF("component", "final"), "component", "left")
+        labels = onward.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
+def with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the `component` of each row's `node`. A node without links is a component of its own."""
+    labelled = rows.join(connected_components(links), "node", "left")
+    return labelled.select(*rows.columns, F.coalesce("component", "node").alias("component"))
+
+
 def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    winner = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    winner = F.when(rank("a") <= rank("b"), col("a")).otherwise(col("b"))
     return (
-        links.selectExpr("explode(array(a, b)) AS node", f"{winner} AS candidate")
+        links.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("candidate"))
         .groupBy("node")
-        .agg(*exprs(f"min_by(candidate, xxhash64({seed}, candidate)) AS component"))
+        .agg(F.min_by("candidate", rank("candidate")).alias("component"))
     )
 
 
 def _contract(links: DataFrame, merged_into: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         links = links.join(merged_into.toDF(end, f"new_{end}"), end)
-    return links.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+    return (
+        links.where(col("new_a") != col("new_b"))
+        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+        .distinct()
+    )
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

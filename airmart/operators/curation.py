@@ -1,76 +1,95 @@
 """Validation: split raw events into clean positions and a quarantine. Works on batches and streams alike."""
 
 from collections.abc import Mapping, Sequence
+from functools import cache
+from types import MappingProxyType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from airmart import schema
+from airmart.functions.conditions import all_of, is_true
 from airmart.functions.instants import instant
-from airmart.functions.numbers import between, is_finite, two_decimals
-from airmart.functions.text import literal, trim_spaces
-
-AIRCRAFT_ID = f"lower({trim_spaces('icao24')})"
-
-# What an event must meet, under the name of the fault it has otherwise, in the order in which faults are reported.
-# A condition that is null is not met.
-RULES = {
-    "missing_observed_at": "observed_at IS NOT NULL",
-    "missing_icao24": f"{trim_spaces('icao24')} != ''",
-    "invalid_longitude": between("longitude", schema.LONGITUDE_RANGE),
-    "invalid_latitude": between("latitude", schema.LATITUDE_RANGE),
-    "invalid_velocity": between("velocity", schema.VELOCITY_RANGE_MS),
-    "invalid_altitude": between("baro_altitude", schema.ALTITUDE_RANGE_M),
-}
-
-_DERIVED_COLUMNS = {
-    "observed_at": instant("observed_at"),
-    "icao24": AIRCRAFT_ID,
-    "callsign": f"nullif({trim_spaces('callsign')}, '')",
-    "baro_altitude_m": "baro_altitude",
-    "speed_kmh": two_decimals(f"velocity * {schema.KMH_PER_MS}D"),
-    "altitude_band": f"""CASE
-        WHEN on_ground THEN 'ground'
-        WHEN baro_altitude < {schema.MEDIUM_FROM_M} THEN 'low'
-        WHEN baro_altitude < {schema.CRUISE_FROM_M} THEN 'medium'
-        ELSE 'cruise' END""",
-}
-
-
-def meets(rules: Mapping[str, str] = RULES) -> str:
-    """SQL that is true for events that meet all rules. Its range tests reach the Parquet scan."""
-    return "(" + " AND ".join(f"({condition})" for condition in rules.values()) + ")"
-
-
-def breaks(name: str, rules: Mapping[str, str] = RULES) -> str:
-    """SQL that tells whether an event breaks the named rule; never null."""
-    return f"(({rules[name]}) IS NOT TRUE)"
+from airmart.functions.numbers import is_finite, two_decimals
+from airmart.functions.text import null_if_empty, trim_spaces
+
+# What an event must meet, under the name of the fault that it has otherwise. A condition that is null is not met.
+Rules = Mapping[str, Column]
+
+
+@cache
+def standard_rules() -> Rules:
+    """The six rules of valid telemetry, in the order in which faults are reported."""
+    return MappingProxyType(
+        {
+            "missing_observed_at": col("observed_at").isNotNull(),
+            "missing_icao24": trim_spaces("icao24") != "",
+            "invalid_longitude": col("longitude").between(*schema.LONGITUDE_RANGE),
+            "invalid_latitude": col("latitude").between(*schema.LATITUDE_RANGE),
+            "invalid_velocity": col("velocity").between(*schema.VELOCITY_RANGE_MS),
+            "invalid_altitude": col("baro_altitude").between(*schema.ALTITUDE_RANGE_M),
+        }
+    )
+
+
+def is_valid(rules: Rules | None = None) -> Column:
+    """True for events that meet all rules, else false or null. The range tests reach a Parquet scan."""
+    return all_of((rules or standard_rules()).values())
+
+
+def breaks(rule_name: str) -> Column:
+    """Whether an event breaks the named standard rule; never null."""
+    return ~is_true(standard_rules()[rule_name])
+
+
+def aircraft_id() -> Column:
+    """An event's `icao24` without the padding and case in which reports of one aircraft differ."""
+    return F.lower(trim_spaces("icao24"))
+
+
+def is_airborne(on_ground: str = "on_ground") -> Column:
+    """An aircraft counts as airborne unless it says that it is on the ground."""
+    return ~is_true(on_ground)
 
 
 def to_positions(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Convert events to the clean columns, followed by those in `keep`, without validating them."""
-    return events.selectExpr(*(f"{_DERIVED_COLUMNS.get(name, name)} AS {name}" for name in schema.CLEAN_FIELDS), *keep)
+    return events.select(*_position_columns(), *keep)
 
 
-def clean(events: DataFrame, keep: Sequence[str] = (), rules: Mapping[str, str] = RULES) -> DataFrame:
+def clean(events: DataFrame, keep: Sequence[str] = (), rules: Rules | None = None) -> DataFrame:
     """The valid events as typed, normalised positions. Repeats stay; an unparsable time fails the job."""
-    return to_positions(events.where(meets(rules)), keep)
+    return to_positions(events.where(is_valid(rules)), keep)
 
 
-def quarantine(events: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
+def quarantine(events: DataFrame, rules: Rules | None = None) -> DataFrame:
     """Exactly the events that `clean` leaves out, unchanged, with all their faults in `rejection_reason`."""
-    faults = ", ".join(f"IF({breaks(name, rules)}, {literal(name)}, NULL)" for name in rules)
-    return events.where(f"{meets(rules)} IS NOT TRUE").selectExpr("*", f"concat_ws('; ', {faults}) AS rejection_reason")
-
-
-def outcome_counts(events: DataFrame) -> DataFrame:
-    """One row with the number of raw events, and of those that `clean` and `quarantine` would take."""
-    return events.selectExpr("count(*) AS raw_events", f"count_if({meets()}) AS clean_events").selectExpr(
-        "*", "raw_events - clean_events AS rejected_events"
-    )
+    faults = [F.when(~is_true(rule), name) for name, rule in (rules or standard_rules()).items()]
+    return events.where(~is_true(is_valid(rules))).withColumn("rejection_reason", F.concat_ws("; ", *faults))
 
 
 def zero_ground_altitude(events: DataFrame) -> DataFrame:
     """Count a missing or negative altitude as 0 for aircraft on the ground, where barometers often read so."""
-    unreliable = f"baro_altitude IS NULL OR (baro_altitude < 0 AND {is_finite('baro_altitude')})"
-    return events.withColumn("baro_altitude", F.expr(f"IF(on_ground AND ({unreliable}), 0D, baro_altitude)"))
+    altitude = col("baro_altitude")
+    unreliable = altitude.isNull() | ((altitude < 0) & is_finite(altitude))
+    return events.withColumn("baro_altitude", F.when(col("on_ground") & unreliable, 0.0).otherwise(altitude))
+
+
+@cache
+def _position_columns() -> tuple[Column, ...]:
+    altitude = col("baro_altitude")
+    derived = {
+        "observed_at": instant(col("observed_at")),
+        "icao24": aircraft_id(),
+        "callsign": null_if_empty(trim_spaces("callsign")),
+        "baro_altitude_m": altitude,
+        "speed_kmh": two_decimals(col("velocity") * schema.KMH_PER_MS),
+        "altitude_band": (
+            F.when(col("on_ground"), "ground")
+            .when(altitude < schema.MEDIUM_FROM_M, "low")
+            .when(altitude < schema.CRUISE_FROM_M, "medium")
+            .otherwise("cruise")
+        ),
+    }
+    return tuple(derived[name].alias(name) if name in derived else col(name) for name in schema.CLEAN_FIELDS)

@@ -1,50 +1,54 @@
 """Diagnosis of rejected events: which rules fail, for which aircraft and where. Functions take raw events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from airmart.functions import exprs
 from airmart.functions.instants import DAY_S, MICROS, micros_between, seconds_between, try_instant
-from airmart.operators.curation import AIRCRAFT_ID, RULES, breaks, clean, quarantine
-from airmart.operators.sequences import by_time, with_running
+from airmart.functions.json_text import to_object
+from airmart.functions.numbers import or_zero
+from airmart.functions.text import null_if_empty
+from airmart.operators import points
+from airmart.operators.curation import aircraft_id, breaks, clean, quarantine, standard_rules
+from airmart.operators.frames import stack
+from airmart.operators.sequences import SO_FAR, look_back
+from airmart.operators.skew import salted_join
+from airmart.operators.tracks import along_tracks
 from airmart.schema import CONTACT_GAP_S, EVENT_FIELDS
-from airmart.sources.event_json import EVENT_AS_JSON, decode_events
+from airmart.scratch import materialize
+from airmart.sources.event_json import decode_events
 
-_HAS_ID = RULES["missing_icao24"]
 
-# Aggregates that count the events breaking each rule, in a column named after the rule.
-FAILURES_PER_RULE = tuple(f"count_if({breaks(name)}) AS {name}" for name in RULES)
+def failures_per_rule() -> list[Column]:
+    """Aggregates for the `raw_events`, and for those that break each rule in a column named after it."""
+    return [F.count("*").alias("raw_events"), *(F.count_if(breaks(name)).alias(name) for name in standard_rules())]
 
 
 def failures_by_rule(counts: DataFrame) -> DataFrame:
-    """Turn the columns of `FAILURES_PER_RULE` into rows of `rule_name` and positive `failed_events`."""
-    others = [name for name in counts.columns if name not in RULES]
-    return counts.unpivot(others, list(RULES), "rule_name", "failed_events").where("failed_events > 0")
+    """Turn the rule columns of `failures_per_rule` into rows of `rule_name` and positive `failed_events`."""
+    rules = list(standard_rules())
+    others = [name for name in counts.columns if name not in rules]
+    return counts.unpivot(others, rules, "rule_name", "failed_events").where(col("failed_events") > 0)
 
 
 def rejection_reason_counts(events: DataFrame) -> DataFrame:
     """Events and aircraft per combination of broken rules, with the number of combinations that occur."""
-    reasons = (
-        quarantine(events)
-        .groupBy("rejection_reason")
-        .agg(*exprs("count(*) AS rejected_events", f"count(DISTINCT nullif({AIRCRAFT_ID}, '')) AS aircraft_count"))
-    )
+    aircraft_count = F.count_distinct(null_if_empty(aircraft_id()))
+    reasons = quarantine(events).groupBy("rejection_reason")
+    counts = reasons.agg(F.count("*").alias("rejected_events"), aircraft_count.alias("aircraft_count"))
     # Six rules make at most 63 combinations.
-    gathered = reasons.selectExpr("collect_list(struct(*)) AS reasons")
-    return gathered.selectExpr("inline(reasons)", "bigint(size(reasons)) AS distinct_reasons")
+    gathered = counts.agg(F.collect_list(F.struct("*")).alias("reasons"), F.count("*").alias("distinct_reasons"))
+    return gathered.select(F.inline("reasons"), "distinct_reasons")
 
 
 def top_faulty_aircraft(events: DataFrame, places: int = 20) -> DataFrame:
     """The aircraft that break each rule most often. Each task sends on only its own leaders."""
-    counts = (
-        events.where(_HAS_ID)
-        .groupBy(*exprs(f"{AIRCRAFT_ID} AS aircraft"))
-        .agg(*exprs("count(*) AS raw_events", *FAILURES_PER_RULE))
-    )
-    place = "row_number() OVER (PARTITION BY rule_name ORDER BY failed_events DESC, aircraft)"
+    counts = events.where(~breaks("missing_icao24")).groupBy(aircraft_id().alias("aircraft")).agg(*failures_per_rule())
+    place = F.row_number().over(Window.partitionBy("rule_name").orderBy(F.desc("failed_events"), "aircraft"))
     return (
         failures_by_rule(counts)
-        .selectExpr("rule_name", f"{place} AS place", "aircraft AS icao24", "failed_events", "raw_events")
-        .where(f"place <= {places}")
+        .select("rule_name", place.alias("place"), col("aircraft").alias("icao24"), "failed_events", "raw_events")
+        .where(col("place") <= places)
     )
 
 
@@ -53,16 +57,17 @@ def stale_aircraft(events: DataFrame, max_age_s: int = DAY_S) -> DataFrame:
 
     `rejected_since` is 0 for those that fell silent, and positive for those that now send only invalid events.
     """
-    last_valid = clean(events).groupBy("icao24").agg(*exprs("max(observed_at) AS last_valid_at"))
-    stale = last_valid.withColumn("now", last_valid.selectExpr("max(last_valid_at)").scalar()).where(
-        f"{micros_between('last_valid_at', 'now')} > {max_age_s * MICROS}"
-    )
-    rejected = quarantine(events).selectExpr(f"{AIRCRAFT_ID} AS icao24", f"{try_instant('observed_at')} AS rejected_at")
-    return (
-        stale.join(rejected, "icao24", "left")
-        .groupBy(*exprs("icao24", "last_valid_at", f"{seconds_between('last_valid_at', 'now')} AS age_s"))
-        .agg(*exprs("count_if(rejected_at > last_valid_at) AS rejected_since"))
+    last_valid = materialize(clean(events).groupBy("icao24").agg(F.max("observed_at").alias("last_valid_at")))
+    now = last_valid.agg(F.max("last_valid_at")).scalar()
+    stale = last_valid.withColumn("age_s", seconds_between("last_valid_at", now)).where(col("age_s") > max_age_s)
+
+    rejections = materialize(
+        quarantine(events)
+        .groupBy(aircraft_id().alias("icao24"), try_instant(col("observed_at")).alias("rejected_at"))
+        .count()
     )
+    since = salted_join(rejections, stale, ["icao24"]).where(col("rejected_at") > col("last_valid_at"))
+    return stack([stale, since]).groupBy(*stale.columns).agg(or_zero(F.sum("count")).alias("rejected_since"))
 
 
 def last_known_positions(events: DataFrame, max_age_s: int = CONTACT_GAP_S) -> DataFrame:
@@ -70,27 +75,33 @@ def last_known_positions(events: DataFrame, max_age_s: int = CONTACT_GAP_S) -> D
 
     This as-of join merges both sides into one timeline and carries the newest position forward along it.
     """
-    lost = events.where(f"{_HAS_ID} AND ({breaks('invalid_longitude')} OR {breaks('invalid_latitude')})").selectExpr(
-        f"{try_instant('observed_at')} AS observed_at", f"{AIRCRAFT_ID} AS icao24"
-    )
-    known = clean(events).selectExpr(
-        "observed_at", "icao24", "struct(observed_at, callsign, origin_country, longitude, latitude) AS fix"
+    lost = (
+        events.where(~breaks("missing_icao24") & (breaks("invalid_longitude") | breaks("invalid_latitude")))
+        .select(try_instant(col("observed_at")).alias("observed_at"), aircraft_id().alias("icao24"))
+        .where(col("observed_at").isNotNull())
     )
+    known = clean(events).select(*points.GRAIN, F.struct(*points.deciding_columns("latitude")).alias("state"))
+    fix = F.when(col("state").isNotNull(), F.struct("observed_at", "state.longitude", "state.latitude"))
     timeline = (
-        known.unionByName(lost.where("observed_at IS NOT NULL"), allowMissingColumns=True)
-        .groupBy("observed_at", "icao24")
-        .agg(*exprs("struct(max(fix) AS fix, count_if(fix IS NULL) AS rejected_events) AS moment"))
+        stack([known, lost])
+        .groupBy(*points.GRAIN)
+        .agg(F.max("state").alias("state"), F.count_if(col("state").isNull()).alias("rejected_events"))
+        .select(*points.GRAIN, "rejected_events", fix.alias("fix"))
     )
-    fresh = f"{micros_between('fix.observed_at', 'observed_at')} <= {max_age_s * MICROS}"
+    ordering = along_tracks(timeline, max_age_s)
+    newest_fix = F.last("fix", ignorenulls=True).over(ordering.within_slice.rowsBetween(*SO_FAR))
+    is_fresh = micros_between("known.observed_at", "observed_at") <= max_age_s * MICROS
     return (
-        with_running(timeline, by_time(events.sparkSession, "icao24", "observed_at"), "max", "moment", "before")
-        .where("moment.rejected_events > 0")
-        .selectExpr("icao24", "observed_at", "moment.rejected_events", "coalesce(moment.fix, before.fix) AS fix")
-        .selectExpr(
-            "* EXCEPT (fix)",
-            f"IF({fresh}, fix.observed_at, NULL) AS known_at",
-            f"IF({fresh}, fix.longitude, NULL) AS known_longitude",
-            f"IF({fresh}, fix.latitude, NULL) AS known_latitude",
+        look_back(timeline, ordering, max_age_s, known=newest_fix)
+        .where(col("rejected_events") > 0)
+        .withColumn("known", F.when(is_fresh, col("known")))
+        .select(
+            "icao24",
+            "observed_at",
+            "rejected_events",
+            col("known.observed_at").alias("known_at"),
+            col("known.longitude").alias("known_longitude"),
+            col("known.latitude").alias("known_latitude"),
         )
     )
 
@@ -100,17 +111,24 @@ def sample_quarantine(events: DataFrame, size: int = 20, seed: int = 0) -> DataF
 
     Each row draws an exponential waiting time from a hash, and the earliest win. The copies of a row hash alike,
     so they draw together: the k-th earliest of n copies waits 1 / (n - k + 1) of a fresh draw longer than the one
-    before. That gives every copy its exact chance without spelling out copies that could no longer win.
+    before. That gives every copy its exact chance without spelling out copies that could no longer win. Each task
+    sends on only its own winners.
     """
-    rows = quarantine(events).groupBy(*exprs("rejection_reason", f"{EVENT_AS_JSON} AS line_text")).count()
-    uniform = f"(shiftrightunsigned(xxhash64({seed}, line_text, k), 11) + 0.5D) / {2**53}"
-    wait = f"aggregate(sequence(1L, copy), 0D, (total, k) -> total - ln({uniform}) / (count - k + 1))"
+    rejected, copies = quarantine(events), col("count")
+
+    def wait_for_copy(waited: Column, k: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "line_text", k), 11) + 0.5) / 2**53
+        return waited - F.log(uniform) / (copies - k + 1)
+
+    earliest_first = Window.partitionBy("rejection_reason").orderBy("wait", "line_text")
     drawn = (
-        rows.selectExpr("*", f"explode(sequence(1L, least(count, {size}))) AS copy")
-        .selectExpr("rejection_reason", "line_text", f"{wait} AS wait")
-        .selectExpr("*", "row_number() OVER (PARTITION BY rejection_reason ORDER BY wait, line_text) AS sample_no")
-        .where(f"sample_no <= {size}")
+        rejected.groupBy("rejection_reason", to_object(EVENT_FIELDS).alias("line_text"))
+        .count()
+        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
+        .withColumn("wait", F.aggregate(F.sequence(F.lit(1), "copy_no"), F.lit(0.0), wait_for_copy))
+        .withColumn("sample_no", F.row_number().over(earliest_first))
+        .where(col("sample_no") <= size)
     )
-    totals = quarantine(events).groupBy("rejection_reason").agg(*exprs("count(*) AS reason_events"))
+    totals = rejected.groupBy("rejection_reason").agg(F.count("*").alias("reason_events"))
     labels = ("rejection_reason", "sample_no", "reason_events")
-    return decode_events(drawn.join(totals, "rejection_reason"), keep=labels).selectExpr(*labels, *EVENT_FIELDS)
+    return decode_events(drawn.join(totals, "rejection_reason"), keep=labels).select(*labels, *EVENT_FIELDS)

@@ -1,65 +1,73 @@
 """Schema audits of archived log lines. Unlike a build, they report bad lines instead of failing on them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from airmart.functions import exprs
-from airmart.functions.json_text import typed_fields
-from airmart.functions.text import has_content, literal, literals
+from airmart.functions.conditions import all_of
+from airmart.functions.instants import try_instant
+from airmart.functions.json_text import STRING_MARK, json_type, marked_fields
+from airmart.functions.text import has_content
 from airmart.schema import EVENT_FIELDS
 
 _JSON_TYPES = {"string": "string", "double": "number", "boolean": "boolean"}
 _EVENT_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?\z"
-_EVENT_FIELD_NAMES = literals(EVENT_FIELDS)
 
 
 def compatibility_check(archive: DataFrame) -> DataFrame:
     """Judge each file as 'breaking', 'additive' or 'compatible' with the event schema, and count why."""
-    expected = " ".join(f"WHEN {literal(name)} THEN {literal(_JSON_TYPES[kind])}" for name, kind in EVENT_FIELDS.items())
-    real_time = f"field.text RLIKE {literal(_EVENT_TIME)} AND try_cast(field.text AS TIMESTAMP_LTZ) IS NOT NULL"
-    misfit = f"""field.json_type != 'null' AND (
-        field.json_type != CASE field.name {expected} ELSE field.json_type END
-        OR (field.name = 'observed_at' AND NOT ({real_time})))"""
+    fields, marked_names = col("fields"), {name: STRING_MARK + name for name in EVENT_FIELDS}
+    # The generator keeps the parse apart from the checks, so that it runs once and they are compiled.
+    lines = archive.select(
+        "file_name",
+        "line_no",
+        has_content("line_text").alias("judged"),
+        F.explode(F.array(marked_fields(col("line_text")))).alias("fields"),
+    ).withColumns({name: F.try_element_at(fields, F.lit(marked)) for name, marked in marked_names.items()})
+
+    time = _unmarked(col("observed_at"))
+    has_real_time = time.isNull() | (time.rlike(_EVENT_TIME) & try_instant(time).isNotNull())
+    well_typed = all_of(json_type(col(name)).isin(_JSON_TYPES[kind], "null") for name, kind in EVENT_FIELDS.items())
+    verdict = (
+        F.when(col("first_bad_line").isNotNull(), "breaking")
+        .when(col("additive_lines") > 0, "additive")
+        .otherwise("compatible")
+    )
     return (
-        archive.selectExpr(
-            "file_name", "line_no", f"{has_content('line_text')} AS judged", f"{typed_fields('line_text')} AS fields"
-        )
-        .selectExpr(
-            "*",
-            "judged AND fields IS NULL AS malformed",
-            f"exists(fields, field -> {misfit}) AS incompatible",
-            f"exists(fields, field -> field.name NOT IN ({_EVENT_FIELD_NAMES})) AS additive",
+        lines.withColumns(
+            {
+                "malformed": col("judged") & fields.isNull(),
+                "incompatible": ~(well_typed & has_real_time),
+                "additive": F.size(F.array_except(F.map_keys(fields), F.lit(list(marked_names.values())))) > 0,
+            }
         )
         .groupBy("file_name")
         .agg(
-            *exprs(
-                "count_if(judged) AS line_count",
-                "count_if(malformed) AS malformed_lines",
-                "count_if(incompatible) AS incompatible_lines",
-                "count_if(additive) AS additive_lines",
-                "min(line_no) FILTER (WHERE malformed OR incompatible) AS first_bad_line",
-            )
-        )
-        .selectExpr(
-            "*",
-            """CASE WHEN first_bad_line IS NOT NULL THEN 'breaking'
-                    WHEN additive_lines > 0 THEN 'additive'
-                    ELSE 'compatible' END AS verdict""",
+            F.count_if("judged").alias("line_count"),
+            F.count_if("malformed").alias("malformed_lines"),
+            F.count_if("incompatible").alias("incompatible_lines"),
+            F.count_if("additive").alias("additive_lines"),
+            F.min(F.when(col("malformed") | col("incompatible"), col("line_no"))).alias("first_bad_line"),
         )
+        .withColumn("verdict", verdict)
     )
 
 
 def schema_drift(archive: DataFrame) -> DataFrame:
     """Every top-level field and JSON type in the lines that are JSON objects, with when it came and went."""
     return (
-        archive.selectExpr("file_name", "landed_at", f"inline({typed_fields('line_text')})")
-        .groupBy(*exprs("name AS field_name", "json_type"))
+        archive.select("file_name", "landed_at", F.explode(marked_fields(col("line_text"))))
+        .groupBy(col("key").alias("field_name"), json_type(col("value")).alias("json_type"))
         .agg(
-            *exprs(
-                "count(*) AS line_count",
-                "count(DISTINCT file_name) AS file_count",
-                "min(landed_at) AS first_landed_at",
-                "max(landed_at) AS last_landed_at",
-            )
+            F.count("*").alias("line_count"),
+            F.count_distinct("file_name").alias("file_count"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
         )
-        .selectExpr("*", f"field_name IN ({_EVENT_FIELD_NAMES}) AS contracted")
+        .withColumn("field_name", _unmarked(col("field_name")))
+        .withColumn("contracted", col("field_name").isin(*EVENT_FIELDS))
     )
+
+
+def _unmarked(text: Column) -> Column:
+    return F.substr(text, F.lit(len(STRING_MARK) + 1))

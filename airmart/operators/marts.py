@@ -5,68 +5,82 @@ One position is one activity row (`activity`), and merged activity (`merge_activ
 mart functions therefore serve a single scan, a stored roll-up and state that grows batch by batch.
 """
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from airmart.functions import exprs
-from airmart.functions.numbers import hundredths, mean_of_hundredths, rounded_percent
-from airmart.schema import CLEAN_FIELDS
+from airmart.functions.numbers import hundredths, mean_of_hundredths, or_zero, rounded_percent
+from airmart.operators import curation
+from airmart.operators.frames import side_by_side, stack
+from airmart.schema import CLEAN_FIELDS, COUNTRY_MART_FIELDS
 
 # The finest grain that any gold table needs.
 ACTIVITY_GRAIN = ("icao24", "origin_country", "altitude_band")
 LAYER_COUNTS = ("raw_events", "clean_events", "rejected_events")
-
-# Structs compare field by field, so the greatest is the newest position, with ties settled by the other columns.
-POSITION = f"struct({', '.join(CLEAN_FIELDS)})"
-
-# Each measure's value for one position, and the aggregate that merges it.
-_MEASURES = {
-    "position_events": ("1L", "sum"),
-    "airborne_events": ("IF(on_ground, 0L, 1L)", "sum"),
-    "altitude_total": (hundredths("baro_altitude_m"), "sum"),
-    "speed_total": (hundredths("speed_kmh"), "sum"),
-    "latest_event_at": ("observed_at", "max"),
-    "latest": (POSITION, "max"),
+COVERAGE = ("distinct_aircraft", "countries", "altitude_bands")
+
+# Each measure of activity, and the aggregate that merges it.
+MEASURES = {
+    "position_events": F.sum,
+    "airborne_events": F.sum,
+    "altitude_total": F.sum,
+    "speed_total": F.sum,
+    "latest_event_at": F.max,
+    "latest": F.max,
 }
 # The measures that the country and altitude marts need; the latest-state mart needs only `latest`.
-TOTALS = tuple(name for name in _MEASURES if name != "latest")
+TOTALS = tuple(name for name in MEASURES if name != "latest")
+
+
+def position() -> Column:
+    """A clean row as a struct. The greatest is the newest position, with ties settled by the other columns."""
+    return F.struct(*CLEAN_FIELDS)
+
 
+def activity(positions: DataFrame, *dimensions: Column | str) -> DataFrame:
+    """One activity row per clean position, with any further `dimensions`."""
+    return positions.select(*ACTIVITY_GRAIN, *dimensions, *_measures_of_a_position())
 
-def activity(positions: DataFrame, *dimensions: str) -> DataFrame:
-    """One activity row per clean position, with any further `dimensions` given as SQL."""
-    measures = (f"{value} AS {name}" for name, (value, _) in _MEASURES.items())
-    return positions.selectExpr(*ACTIVITY_GRAIN, *dimensions, *measures)
+
+def merged_measures(rows: DataFrame) -> list[Column]:
+    """The aggregates that merge those measures of activity which `rows` has."""
+    return [merge(name).alias(name) for name, merge in MEASURES.items() if name in rows.columns]
 
 
 def merge_activity(rows: DataFrame, *grain: str) -> DataFrame:
-    """Reduce activity to one row per value of `grain`, keeping the measures that it has."""
-    return rows.groupBy(*grain).agg(*exprs(*_merged_measures(rows)))
+    """Reduce activity to one row per value of `grain`."""
+    return rows.groupBy(*grain).agg(*merged_measures(rows))
+
+
+def roll_up(positions: DataFrame) -> DataFrame:
+    """Clean positions reduced to all that the gold tables need of them."""
+    return merge_activity(activity(positions), *ACTIVITY_GRAIN)
 
 
-def summarise(rows: DataFrame, *keys: str, rounded: bool) -> DataFrame:
-    """The measures of activity per group, with its exact `aircraft_count` and its means.
+def group_totals(rows: DataFrame, *keys: str) -> DataFrame:
+    """The merged measures of activity per group, with the group's exact `aircraft_count`.
 
     Spark merges per aircraft before it merges per group, so a dominant group is spread over all tasks.
     """
-    totals = rows.groupBy(*keys).agg(*exprs("count(DISTINCT icao24) AS aircraft_count", *_merged_measures(rows)))
-    return totals.selectExpr(
-        "*",
-        f"{mean_of_hundredths('altitude_total', 'position_events', rounded=rounded)} AS avg_altitude_m",
-        f"{mean_of_hundredths('speed_total', 'position_events', rounded=rounded)} AS avg_speed_kmh",
+    return rows.groupBy(*keys).agg(F.count_distinct("icao24").alias("aircraft_count"), *merged_measures(rows))
+
+
+def with_means(totals: DataFrame, *, rounded: bool) -> DataFrame:
+    """Add `avg_altitude_m` and `avg_speed_kmh` to merged measures."""
+    events = col("position_events")
+    return totals.withColumns(
+        {
+            "avg_altitude_m": mean_of_hundredths(col("altitude_total"), events, rounded=rounded),
+            "avg_speed_kmh": mean_of_hundredths(col("speed_total"), events, rounded=rounded),
+        }
     )
 
 
 def country_airspace(rows: DataFrame) -> DataFrame:
     """Aircraft, events, mean altitude and speed, airborne events and freshness per origin country."""
-    return summarise(rows, "origin_country", rounded=True).selectExpr(
-        "origin_country",
-        "aircraft_count",
-        "position_events",
-        "avg_altitude_m",
-        "avg_speed_kmh",
-        "airborne_events",
-        "latest_event_at",
-    )
+    return with_means(group_totals(rows, "origin_country"), rounded=True).select(*COUNTRY_MART_FIELDS)
 
 
 def busiest_countries_first(mart: DataFrame) -> DataFrame:
@@ -76,8 +90,8 @@ def busiest_countries_first(mart: DataFrame) -> DataFrame:
 
 def altitude_distribution(rows: DataFrame) -> DataFrame:
     """Events, aircraft and mean speed per altitude band. An aircraft counts in every band it visited."""
-    totals = summarise(rows, "altitude_band", rounded=True)
-    return totals.selectExpr("altitude_band", "position_events", "aircraft_count", "avg_speed_kmh")
+    totals = with_means(group_totals(rows, "altitude_band"), rounded=True)
+    return totals.select("altitude_band", "position_events", "aircraft_count", "avg_speed_kmh")
 
 
 def busiest_bands_first(mart: DataFrame) -> DataFrame:
@@ -87,35 +101,48 @@ def busiest_bands_first(mart: DataFrame) -> DataFrame:
 
 def latest_state(rows: DataFrame) -> DataFrame:
     """The newest position of every aircraft. Each task sends on one candidate per aircraft, however many it read."""
-    return rows.groupBy("icao24").agg(F.expr("max(latest) AS latest")).select("latest.*")
+    return rows.groupBy("icao24").agg(F.max("latest").alias("latest")).select("latest.*")
 
 
 def layer_counts(bronze: DataFrame, clean: DataFrame, rejected: DataFrame) -> DataFrame:
     """One row with the number of raw, clean and rejected events."""
-    counted = [
-        layer.selectExpr(*(f"{'count(*)' if name == own else '0L'} AS {name}" for name in LAYER_COUNTS))
-        for layer, own in zip((bronze, clean, rejected), LAYER_COUNTS, strict=True)
-    ]
-    return merge_layer_counts(counted[0].union(counted[1]).union(counted[2]))
+    layers = zip((bronze, clean, rejected), LAYER_COUNTS, strict=True)
+    return merge_layer_counts(stack(layer.agg(F.count("*").alias(name)) for layer, name in layers))
 
 
 def merge_layer_counts(counts: DataFrame) -> DataFrame:
     """Add up rows of `layer_counts`."""
-    return counts.selectExpr(*(f"sum({name}) AS {name}" for name in LAYER_COUNTS))
+    return counts.agg(*(F.sum(name).alias(name) for name in LAYER_COUNTS))
 
 
-def run_summary(counts: DataFrame, rows: DataFrame) -> DataFrame:
-    """One row with the `layer_counts`, the coverage of the activity `rows` and the acceptance rate."""
-    coverage = merge_activity(rows, *ACTIVITY_GRAIN).selectExpr(
-        "count(DISTINCT icao24) AS distinct_aircraft",
-        "count(DISTINCT origin_country) AS countries",
-        "count(DISTINCT altitude_band) AS altitude_bands",
-    )
-    figures = counts.unionByName(coverage, allowMissingColumns=True)
-    return figures.selectExpr(*(f"max({name}) AS {name}" for name in figures.columns)).selectExpr(
-        "*", f"{rounded_percent('clean_events', 'raw_events')} AS acceptance_rate_pct"
-    )
+def run_summary(counts: DataFrame, rolled_up: DataFrame) -> DataFrame:
+    """One row with the `layer_counts`, the coverage of a `roll_up` and the acceptance rate."""
+    return _as_summary(side_by_side([counts, rolled_up.agg(*_coverage())]))
+
+
+def run_summary_of_events(events: DataFrame) -> DataFrame:
+    """The `run_summary` that storing these raw events would give, from one pass over their values."""
+    accepted = roll_up(curation.clean(events)).agg(or_zero(F.sum("position_events")).alias("clean_events"), *_coverage())
+    figures = side_by_side([events.agg(F.count("*").alias("raw_events")), accepted])
+    return _as_summary(figures.withColumn("rejected_events", col("raw_events") - col("clean_events")))
 
 
-def _merged_measures(rows: DataFrame) -> list[str]:
-    return [f"{merge}({name}) AS {name}" for name, (_, merge) in _MEASURES.items() if name in rows.columns]
+def _coverage() -> list[Column]:
+    return [F.count_distinct(key).alias(name) for key, name in zip(ACTIVITY_GRAIN, COVERAGE, strict=True)]
+
+
+def _as_summary(figures: DataFrame) -> DataFrame:
+    rate = rounded_percent(col("clean_events"), col("raw_events"))
+    return figures.select(*LAYER_COUNTS, *COVERAGE, rate.alias("acceptance_rate_pct"))
+
+
+@cache
+def _measures_of_a_position() -> tuple[Column, ...]:
+    return (
+        F.lit(1).cast("long").alias("position_events"),
+        curation.is_airborne().cast("long").alias("airborne_events"),
+        hundredths(col("baro_altitude_m")).alias("altitude_total"),
+        hundredths(col("speed_kmh")).alias("speed_total"),
+        col("observed_at").alias("latest_event_at"),
+        position().alias("latest"),
+    )

@@ -1,17 +1,19 @@
 """Health of the incoming feeds: acceptance, lateness, field contents and coverage. Functions take raw events."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from airmart.functions import exprs
+from airmart.functions.conditions import is_true
 from airmart.functions.instants import DAY_S, HOUR_S, MICROS, micros_between, period_number, period_start, utc_date
-from airmart.functions.numbers import is_finite
-from airmart.functions.text import literal, literals
-from airmart.operators.curation import clean, meets
-from airmart.operators.sequences import by_time, with_running
+from airmart.functions.numbers import is_finite, or_zero
+from airmart.operators.curation import clean, is_valid
+from airmart.operators.frames import stack
+from airmart.operators.sequences import by_time, with_max_before
 from airmart.schema import EVENT_FIELDS
+from airmart.scratch import materialize
 
 # Each class of delay, with the seconds that it stays below. Anything beyond is 'later'.
 DELAY_CLASSES = {"early": 0, "under_10m": 600, "under_1h": HOUR_S, "under_1d": DAY_S}
@@ -19,60 +21,58 @@ DELAY_CLASSES = {"early": 0, "under_10m": 600, "under_1h": HOUR_S, "under_1d": D
 
 def acceptance_rate_alerts(events: DataFrame, baseline_hours: int = 24, max_drop_points: int = 5) -> DataFrame:
     """The acceptance rate per landing hour, with an alert where it falls well below that of the hours before."""
-    hourly = events.groupBy(*exprs(f"{period_number('landed_at', HOUR_S)} AS landed")).agg(
-        *exprs("count(*) AS raw", f"count_if({meets()}) AS accepted")
-    )
-    # Both rates are fractions; multiplied out in decimals, the comparison is exact and can't overflow.
-    dropped = f"""100 * (CAST(accepted_before AS DECIMAL(19)) * raw_events
-                       - CAST(clean_events AS DECIMAL(19)) * raw_before)
-                  > {max_drop_points} * CAST(raw_events AS DECIMAL(19)) * raw_before"""
-    return (
-        hourly.selectExpr("*", f"explode(sequence(landed, landed + {baseline_hours})) AS hour_no")
+    landed = col("landed")
+    is_own, is_earlier = landed == col("hour_no"), landed < col("hour_no")
+    hours = (
+        events.groupBy(period_number("landed_at", HOUR_S).alias("landed"))
+        .agg(F.count("*").alias("raw"), F.count_if(is_valid()).alias("accepted"))
+        .withColumn("hour_no", F.explode(F.sequence(landed, landed + baseline_hours)))
         .groupBy("hour_no")
         .agg(
-            *exprs(
-                "sum(raw) FILTER (WHERE landed = hour_no) AS raw_events",
-                "sum(accepted) FILTER (WHERE landed = hour_no) AS clean_events",
-                "sum(raw) FILTER (WHERE landed < hour_no) AS raw_before",
-                "sum(accepted) FILTER (WHERE landed < hour_no) AS accepted_before",
-            )
-        )
-        .where("raw_events IS NOT NULL")
-        .selectExpr(
-            f"{period_start('hour_no', HOUR_S)} AS hour_start",
-            "raw_events",
-            "clean_events",
-            "100D * clean_events / raw_events AS acceptance_rate_pct",
-            "100D * accepted_before / raw_before AS baseline_pct",
-            f"({dropped}) IS TRUE AS alert",
+            F.sum(F.when(is_own, col("raw"))).alias("raw_events"),
+            F.sum(F.when(is_own, col("accepted"))).alias("clean_events"),
+            F.sum(F.when(is_earlier, col("raw"))).alias("raw_before"),
+            F.sum(F.when(is_earlier, col("accepted"))).alias("clean_before"),
         )
+        .where(col("raw_events").isNotNull())
+    )
+    # Both rates are fractions; multiplied out in decimals, the comparison is exact and can't overflow.
+    raw, accepted, raw_before, accepted_before = (
+        col(name).cast("decimal(19)") for name in ("raw_events", "clean_events", "raw_before", "clean_before")
+    )
+    dropped = 100 * (accepted_before * raw - accepted * raw_before) > max_drop_points * raw * raw_before
+    return hours.select(
+        period_start(col("hour_no"), HOUR_S).alias("hour_start"),
+        "raw_events",
+        "clean_events",
+        (100.0 * col("clean_events") / col("raw_events")).alias("acceptance_rate_pct"),
+        (100.0 * col("clean_before") / col("raw_before")).alias("baseline_pct"),
+        is_true(dropped).alias("alert"),
     )
 
 
 def arrival_lateness(events: DataFrame) -> DataFrame:
     """Clean events per source and class of delay, and how many came after a newer event of their aircraft."""
-    arrivals = clean(events, keep=["landed_at"])
-    landings = arrivals.groupBy("icao24", "landed_at").agg(
-        *exprs("struct(max(observed_at) AS newest, min(observed_at) AS oldest) AS span")
+    arrivals, landing = clean(events, keep=["landed_at"]), ["icao24", "landed_at"]
+    landings = materialize(
+        arrivals.groupBy(*landing).agg(F.max("observed_at").alias("newest"), F.min("observed_at").alias("oldest"))
     )
     # Only the few landings that hold an overtaken event are joined back to the events.
-    overtaken = (
-        with_running(landings, by_time(events.sparkSession, "icao24", "landed_at"), "max", "span", "before")
-        .where("before.newest > span.oldest")
-        .selectExpr("icao24", "landed_at", "before.newest AS newest_before")
+    overtaken = materialize(
+        with_max_before(landings, by_time(events.sparkSession, *landing), "newest", "newest_before")
+        .where(col("newest_before") > col("oldest"))
+        .select(*landing, "newest_before")
     )
-    delay = micros_between("observed_at", "landed_at")
-    classes = " ".join(f"WHEN delay < {limit * MICROS} THEN {literal(name)}" for name, limit in DELAY_CLASSES.items())
+    delay = col("delay")
+    classes = (F.when(delay < limit * MICROS, name) for name, limit in DELAY_CLASSES.items())
     return (
-        arrivals.join(overtaken, ["icao24", "landed_at"], "left")
-        .selectExpr("*", f"{delay} AS delay", f"CASE {classes} ELSE 'later' END AS delay_class")
-        .groupBy("source", "delay_class")
+        arrivals.join(overtaken, landing, "left")
+        .withColumn("delay", micros_between("observed_at", "landed_at"))
+        .groupBy("source", F.coalesce(*classes, F.lit("later")).alias("delay_class"))
         .agg(
-            *exprs(
-                "count(*) AS position_events",
-                f"max(delay) / {MICROS} AS max_delay_s",
-                "count_if(newest_before > observed_at) AS out_of_order_events",
-            )
+            F.count("*").alias("position_events"),
+            (F.max(delay) / MICROS).alias("max_delay_s"),
+            F.count_if(col("newest_before") > col("observed_at")).alias("out_of_order_events"),
         )
     )
 
@@ -80,40 +80,37 @@ def arrival_lateness(events: DataFrame) -> DataFrame:
 def field_profile(events: DataFrame) -> DataFrame:
     """Nulls, exact distinct values and numeric range of every event field per landing day, in one scan."""
     numeric = [name for name, kind in EVENT_FIELDS.items() if kind == "double"]
-    cells = ", ".join(
-        f"{literal(name)}, " + (f"string(NULL), {name}" if name in numeric else f"string({name}), double(NULL)")
-        for name in EVENT_FIELDS
-    )
+    cells = []
+    for name in EVENT_FIELDS:
+        text, number = (F.lit(None), col(name)) if name in numeric else (col(name).cast("string"), F.lit(None))
+        cells += [F.lit(name), text, number]
     values = (
-        events.selectExpr("*", f"{utc_date('landed_at')} AS landing_date")
-        .selectExpr("landing_date", f"stack({len(EVENT_FIELDS)}, {cells}) AS (field_name, text, number)")
+        events.withColumn("landing_date", utc_date("landed_at"))
+        .select("landing_date", F.stack(F.lit(len(EVENT_FIELDS)), *cells).alias("field_name", "text", "number"))
         .groupBy("landing_date", "field_name", "text", "number")
         .count()
     )
-    missing, finite = "text IS NULL AND number IS NULL", is_finite("number")
+    rows, finite = col("count"), is_finite("number")
+    missing = col("text").isNull() & col("number").isNull()
     return values.groupBy("landing_date", "field_name").agg(
-        *exprs(
-            "sum(count) AS row_count",
-            f"sum(IF({missing}, count, 0)) AS null_rows",
-            f"count_if(NOT ({missing})) AS distinct_values",
-            f"sum(IF(NOT {finite}, count, 0)) FILTER (WHERE field_name IN ({literals(numeric)})) AS non_finite_rows",
-            f"min(number) FILTER (WHERE {finite}) AS min_value",
-            f"max(number) FILTER (WHERE {finite}) AS max_value",
-        )
+        F.sum(rows).alias("row_count"),
+        or_zero(F.sum(F.when(missing, rows))).alias("null_rows"),
+        F.count_if(~missing).alias("distinct_values"),
+        F.when(col("field_name").isin(numeric), or_zero(F.sum(F.when(~finite, rows)))).alias("non_finite_rows"),
+        F.min(F.when(finite, col("number"))).alias("min_value"),
+        F.max(F.when(finite, col("number"))).alias("max_value"),
     )
 
 
 def feed_coverage(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Per aircraft, its clean events in each feed as `<feed>_events`, and its distinct instants over all feeds."""
-    labelled = [events.selectExpr(*EVENT_FIELDS, f"{literal(feed)} AS feed") for feed, events in feeds.items()]
+    labelled = stack(events.select(*EVENT_FIELDS, F.lit(feed).alias("feed")) for feed, events in feeds.items())
     return (
-        clean(reduce(DataFrame.union, labelled), keep=["feed"])
+        clean(labelled, keep=["feed"])
         .groupBy("icao24")
         .agg(
-            *exprs(
-                *(f"count_if(feed = {literal(feed)}) AS {feed}_events" for feed in feeds),
-                "count(DISTINCT observed_at) AS distinct_instants",
-                "max(observed_at) AS latest_event_at",
-            )
+            *(F.count_if(col("feed") == feed).alias(f"{feed}_events") for feed in feeds),
+            F.count_distinct("observed_at").alias("distinct_instants"),
+            F.max("observed_at").alias("latest_event_at"),
         )
     )

@@ -1,43 +1,48 @@
 """Structure that emerges from linking clean positions: airfields and fleets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from airmart.functions import exprs
 from airmart.functions.numbers import hundredths, mean_of_hundredths
-from airmart.operators.components import connected_components
-from airmart.session import materialize
+from airmart.operators.components import with_component
+from airmart.operators.skew import salted_join
+from airmart.scratch import materialize
 
 CELLS_PER_DEGREE = 100
 _COLUMNS = 360 * CELLS_PER_DEGREE
 
-# Half of a cell's eight neighbours; the other half reach it from their side.
+# Half of a cell's eight neighbours, as steps east and north; the other half reach it from their side.
 _FORWARD_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
 def discover_airfields(positions: DataFrame) -> DataFrame:
     """Patches of touching hundredth-degree cells with ground positions, each named after its least cell."""
-    column = f"int(pmod(floor(longitude * {CELLS_PER_DEGREE}) + {_COLUMNS // 2}, {_COLUMNS}) - {_COLUMNS // 2})"
+    x, y = col("x"), col("y")
     visits = materialize(
         positions.where("on_ground")
-        .groupBy(*exprs(f"{column} AS x", f"int(floor(latitude * {CELLS_PER_DEGREE})) AS y", "icao24"))
-        .agg(*exprs("count(*) AS events", f"sum({hundredths('baro_altitude_m')}) AS altitude_total"))
-        .selectExpr("*", f"{_cell_id('x', 'y')} AS node")
+        .groupBy(
+            _wrapped(F.floor(col("longitude") * CELLS_PER_DEGREE)).alias("x"),
+            F.floor(col("latitude") * CELLS_PER_DEGREE).alias("y"),
+            "icao24",
+        )
+        .agg(F.count("*").alias("events"), F.sum(hundredths(col("baro_altitude_m"))).alias("altitude_total"))
+        .withColumn("node", _cell_id(x, y))
     )
     cells = visits.select("node", "x", "y").distinct()
-    around = ", ".join(_cell_id(f"x + {east}", f"y + {north}") for east, north in _FORWARD_NEIGHBOURS)
-    touches = cells.selectExpr("node AS a", f"explode(array({around})) AS b").join(cells.selectExpr("node AS b"), "b")
+    around = F.array(*(_cell_id(_wrapped(x + east), y + north) for east, north in _FORWARD_NEIGHBOURS))
+    neighbours = cells.select(col("node").alias("a"), F.explode(around).alias("b"))
+    touches = materialize(neighbours.join(cells.select(col("node").alias("b")), "b", "left_semi"))
     return (
-        _with_component(visits, touches)
+        with_component(visits, touches)
         .groupBy("component")
         .agg(
-            *exprs(
-                "min_by(x, node) AS cell_x",
-                "min_by(y, node) AS cell_y",
-                "count(DISTINCT node) AS cells",
-                "sum(events) AS ground_events",
-                "count(DISTINCT icao24) AS aircraft_count",
-                f"{mean_of_hundredths('sum(altitude_total)', 'sum(events)', rounded=False)} AS avg_altitude_m",
-            )
+            F.min_by(x, "node").cast("int").alias("cell_x"),
+            F.min_by(y, "node").cast("int").alias("cell_y"),
+            F.count_distinct("node").alias("cells"),
+            F.sum("events").alias("ground_events"),
+            F.count_distinct("icao24").alias("aircraft_count"),
+            mean_of_hundredths(F.sum("altitude_total"), F.sum("events"), rounded=False).alias("avg_altitude_m"),
         )
         .drop("component")
     )
@@ -45,26 +50,27 @@ def discover_airfields(positions: DataFrame) -> DataFrame:
 
 def fleet_groups(positions: DataFrame) -> DataFrame:
     """Each aircraft's likely fleet: all aircraft that a chain of shared callsigns leads to."""
-    uses = materialize(positions.selectExpr("icao24 AS node", "callsign").distinct())
+    uses = materialize(positions.select(col("icao24").alias("node"), "callsign").distinct())
+    named = uses.where(col("callsign").isNotNull()).withColumnRenamed("node", "a")
     # Linking a callsign's users to one of them connects the same aircraft as linking every pair would.
-    anchors = uses.groupBy("callsign").agg(*exprs("min(node) AS b"))
-    links = uses.join(anchors, "callsign").where("node != b").selectExpr("node AS a", "b")
-    members = materialize(_with_component(uses, links))
+    anchors = named.groupBy("callsign").agg(F.min("a").alias("b"))
+    links = materialize(salted_join(named, anchors, ["callsign"]).where(col("a") != col("b")).select("a", "b"))
+
+    members = materialize(with_component(uses, links))
     fleets = members.groupBy("component").agg(
-        *exprs(
-            "min(node) AS fleet_id",
-            "count(DISTINCT node) AS fleet_aircraft",
-            "count(DISTINCT callsign) AS fleet_callsigns",
-        )
+        F.min("node").alias("fleet_id"),
+        F.count_distinct("node").alias("fleet_aircraft"),
+        F.count_distinct("callsign").alias("fleet_callsigns"),
     )
-    return members.selectExpr("node AS icao24", "component").distinct().join(fleets, "component").drop("component")
+    aircraft = members.select(col("node").alias("icao24"), "component").distinct()
+    return salted_join(aircraft, fleets, ["component"]).drop("component")
 
 
-def _cell_id(x: str, y: str) -> str:
-    """A number that sorts cells by x, then y, and wraps x around the globe."""
-    return f"(pmod({x} + {_COLUMNS // 2}, {_COLUMNS}) * {_COLUMNS}L + {y})"
+def _wrapped(x: Column) -> Column:
+    """A column of cells, continued across longitude 180."""
+    return F.pmod(x + _COLUMNS // 2, F.lit(_COLUMNS)) - _COLUMNS // 2
 
 
-def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
-    labelled = rows.join(connected_components(links), "node", "left")
-    return labelled.selectExpr(*rows.columns, "coalesce(component, node) AS component")
+def _cell_id(x: Column, y: Column) -> Column:
+    """A number that sorts cells by x, then y."""
+    return x * _COLUMNS + y

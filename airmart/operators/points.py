@@ -1,13 +1,13 @@
 """Points: clean positions at their declared grain, one state per aircraft and instant."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from airmart.functions import exprs
 from airmart.schema import CLEAN_FIELDS
 
-# The instant comes first because it seldom ties, which makes the sorts behind these aggregations cheap.
-_GRAIN = ("observed_at", "icao24")
-_STATE = [name for name in CLEAN_FIELDS if name not in _GRAIN]
+# The instant comes first because events are stored roughly in time order, which makes sorting by it cheap.
+GRAIN = ("observed_at", "icao24")
+_STATE = [name for name in CLEAN_FIELDS if name not in GRAIN]
 
 
 def deduplicate(positions: DataFrame) -> DataFrame:
@@ -15,20 +15,21 @@ def deduplicate(positions: DataFrame) -> DataFrame:
     # Counting per variant first spreads even a huge group of conflicting reports over all tasks.
     variants = positions.groupBy(*CLEAN_FIELDS).count()
     return (
-        variants.groupBy(*_GRAIN)
-        .agg(*exprs(f"max(struct({', '.join(_STATE)})) AS state", "sum(count) AS copies", "count(*) AS variants"))
-        .selectExpr(*_GRAIN, "state.*", "copies", "variants")
+        variants.groupBy(*GRAIN)
+        .agg(F.max(F.struct(*_STATE)).alias("state"), F.sum("count").alias("copies"), F.count("*").alias("variants"))
+        .select(*GRAIN, "state.*", "copies", "variants")
     )
 
 
-def points(positions: DataFrame, *columns: str) -> DataFrame:
-    """The rows of `deduplicate`, reduced to `icao24`, `observed_at` and `columns`.
+def deciding_columns(*columns: str) -> list[str]:
+    """The columns that settle which values of `columns` a point gets. Those after the last of them have no say."""
+    return _STATE[: max(map(_STATE.index, columns)) + 1]
+
 
-    Columns after the last wanted one can't change the outcome, so they are neither read nor shuffled.
-    """
-    deciding = _STATE[: max(map(_STATE.index, columns)) + 1]
+def points(positions: DataFrame, *columns: str) -> DataFrame:
+    """The rows of `deduplicate`, reduced to `icao24`, `observed_at` and `columns`. Copies merge before the shuffle."""
     return (
-        positions.groupBy(*_GRAIN)
-        .agg(*exprs(f"max(struct({', '.join(deciding)})) AS state"))
-        .selectExpr("icao24", "observed_at", *(f"state.{name}" for name in columns))
+        positions.groupBy(*GRAIN)
+        .agg(F.max(F.struct(*deciding_columns(*columns))).alias("state"))
+        .select("icao24", "observed_at", *(f"state.{name}" for name in columns))
     )

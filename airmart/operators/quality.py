@@ -6,128 +6,116 @@ Spark query, so a failure never keeps another check from running.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from airmart import schema
-from airmart.functions.numbers import between
-from airmart.functions.text import literal, literals
+from airmart.operators.frames import side_by_side, stack
 from airmart.sources.warehouse import ALTITUDE_MART, BRONZE, CLEAN, COUNTRY_MART, LATEST_MART, REJECTED, RUN_SUMMARY
 
 PASS, FAIL = "PASS", "FAIL"
 
-METRIC_FIELDS = {
-    "raw_events": "bigint",
-    "clean_events": "bigint",
-    "rejected_events": "bigint",
-    "distinct_aircraft": "bigint",
-    "countries": "bigint",
-    "altitude_bands": "bigint",
-    "acceptance_rate_pct": "double",
-}
-
-_ON_THE_GLOBE = f"{between('longitude', schema.LONGITUDE_RANGE)} AND {between('latitude', schema.LATITUDE_RANGE)}"
-
-# What the gates need to know of each table. In the range and band counts, null passes and NaN fails.
-_FIGURES = {
-    BRONZE: {"raw_rows": "count(*)"},
-    REJECTED: {"rejected_rows": "count(*)"},
-    CLEAN: {
-        "clean_rows": "count(*)",
-        "without_id": "count_if(icao24 IS NULL OR icao24 = '')",
-        "off_the_globe": f"count_if(NOT ({_ON_THE_GLOBE}))",
-        "bad_speeds": f"count_if(NOT {between('speed_kmh', schema.SPEED_RANGE_KMH)})",
-        "bad_altitudes": f"count_if(NOT {between('baro_altitude_m', schema.ALTITUDE_RANGE_M)})",
-        "unknown_bands": f"count_if(altitude_band NOT IN ({literals(schema.ALTITUDE_BANDS)}))",
-    },
-    COUNTRY_MART: {"country_rows": "count(*)"},
-    ALTITUDE_MART: {"band_rows": "count(*)"},
-    LATEST_MART: {"latest_rows": "count(*)", "latest_aircraft": "count(DISTINCT icao24)"},
-    RUN_SUMMARY: {"metrics": f"max(struct({', '.join(METRIC_FIELDS)}))"},
-}
 _MART_SIZES = {COUNTRY_MART: "country_rows", ALTITUDE_MART: "band_rows", LATEST_MART: "latest_rows"}
 
-# The release gates in report order, each with its failure count.
-GATES = {
-    "silver_has_events": "bigint(clean_rows = 0)",
-    "icao24_present": "without_id",
-    "valid_coordinates": "off_the_globe",
-    "valid_speed": "bad_speeds",
-    "valid_altitude": "bad_altitudes",
-    "raw_events_reconciled": "abs(raw_rows - clean_rows - rejected_rows)",
-    "latest_state_unique": "latest_rows - latest_aircraft",
-    "altitude_band_known": "unknown_bands",
-    "gold_marts_have_rows": f"bigint(least({', '.join(_MART_SIZES.values())}) = 0)",
-}
-
 
 def release_evidence(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row on the warehouse `tables`: the overall `status`, the `checks`, `metrics` and `mart_row_counts`."""
-    measured = _union(
-        [tables[table].selectExpr(*(f"{sql} AS {name}" for name, sql in own.items())) for table, own in _FIGURES.items()]
-    )
-    figures = measured.selectExpr(*(f"max({name}) AS {name}" for name in measured.columns))
-    checks = ", ".join(
-        f"struct({literal(name)} AS name, {_status(failures)} AS status, {failures} AS failed_rows)"
-        for name, failures in GATES.items()
-    )
-    return figures.selectExpr(
-        f"{_status(' + '.join(GATES.values()))} AS status",
-        f"array({checks}) AS checks",
+    gates = _gates()
+    checks = [
+        F.struct(F.lit(name).alias("name"), _status(failures), failures.alias("failed_rows"))
+        for name, failures in gates.items()
+    ]
+    return side_by_side(tables[table].agg(*figures) for table, figures in _figures().items()).select(
+        _status(sum(gates.values())),
+        F.array(*checks).alias("checks"),
         "metrics",
-        f"map({', '.join(f'{literal(mart)}, {size}' for mart, size in _MART_SIZES.items())}) AS mart_row_counts",
+        F.map_from_arrays(F.lit(list(_MART_SIZES)), F.array(*_MART_SIZES.values())).alias("mart_row_counts"),
     )
 
 
-@dataclass(frozen=True)
+def _figures() -> dict[str, list[Column]]:
+    """What the gates need to know of each table. In the range and band counts, null passes and NaN fails."""
+    rows = F.count("*")
+    on_the_globe = col("longitude").between(*schema.LONGITUDE_RANGE) & col("latitude").between(*schema.LATITUDE_RANGE)
+    return {
+        BRONZE: [rows.alias("raw_rows")],
+        REJECTED: [rows.alias("rejected_rows")],
+        CLEAN: [
+            rows.alias("clean_rows"),
+            F.count_if(col("icao24").isNull() | (col("icao24") == "")).alias("without_id"),
+            F.count_if(~on_the_globe).alias("off_the_globe"),
+            F.count_if(~col("speed_kmh").between(*schema.SPEED_RANGE_KMH)).alias("bad_speeds"),
+            F.count_if(~col("baro_altitude_m").between(*schema.ALTITUDE_RANGE_M)).alias("bad_altitudes"),
+            F.count_if(~col("altitude_band").isin(*schema.ALTITUDE_BANDS)).alias("unknown_bands"),
+        ],
+        COUNTRY_MART: [rows.alias("country_rows")],
+        ALTITUDE_MART: [rows.alias("band_rows")],
+        LATEST_MART: [rows.alias("latest_rows"), F.count_distinct("icao24").alias("latest_aircraft")],
+        RUN_SUMMARY: [F.max(F.struct(*schema.SUMMARY_FIELDS)).alias("metrics")],
+    }
+
+
+def _gates() -> dict[str, Column]:
+    """The release gates in report order, each with its failure count in terms of `_figures`."""
+    return {
+        "silver_has_events": (col("clean_rows") == 0).cast("long"),
+        "icao24_present": col("without_id"),
+        "valid_coordinates": col("off_the_globe"),
+        "valid_speed": col("bad_speeds"),
+        "valid_altitude": col("bad_altitudes"),
+        "raw_events_reconciled": F.abs(col("raw_rows") - col("clean_rows") - col("rejected_rows")),
+        "latest_state_unique": col("latest_rows") - col("latest_aircraft"),
+        "altitude_band_known": col("unknown_bands"),
+        "gold_marts_have_rows": (F.least(*_MART_SIZES.values()) == 0).cast("long"),
+    }
+
+
+@dataclass(frozen=True, eq=False)
 class ColumnTest:
     """A test of one column. `failures` is an aggregate over its rows or, if `per_value`, its values and `count`s."""
 
     column: str
     name: str
-    failures: str
+    failures: Column
     per_value: bool = False
 
 
 def not_null(column: str) -> ColumnTest:
     """Fails once for each row that has no value."""
-    return ColumnTest(column, "not_null", f"count_if({column} IS NULL)")
+    return ColumnTest(column, "not_null", F.count_if(col(column).isNull()))
 
 
 def unique(column: str) -> ColumnTest:
     """Fails once for each non-null value that occurs more than once."""
-    return ColumnTest(column, "unique", f"count_if({column} IS NOT NULL AND count > 1)", per_value=True)
+    return ColumnTest(column, "unique", F.count_if(col(column).isNotNull() & (col("count") > 1)), per_value=True)
 
 
 def accepted_values(column: str, values: Sequence[str]) -> ColumnTest:
     """Fails once for each distinct non-null value that isn't listed."""
-    return ColumnTest(column, "accepted_values", f"count_if({column} NOT IN ({literals(values)}))", per_value=True)
+    return ColumnTest(column, "accepted_values", F.count_if(~col(column).isin(*values)), per_value=True)
 
 
 def column_test_results(models: Mapping[str, DataFrame], tests: Mapping[str, Sequence[ColumnTest]]) -> DataFrame:
     """One row per model and test, with its `failures` and `status`."""
-    passes: dict[tuple[str, str | None], list[ColumnTest]] = {}
+    passes: dict[tuple[str, str | None], list[Column]] = {}
     for model, own in tests.items():
         for test in own:
-            passes.setdefault((model, test.column if test.per_value else None), []).append(test)
+            outcome = F.struct(
+                F.lit(model).alias("model"),
+                F.lit(test.column).alias("column_name"),
+                F.lit(test.name).alias("test_name"),
+                test.failures.alias("failures"),
+            )
+            passes.setdefault((model, test.column if test.per_value else None), []).append(outcome)
 
     results = []
-    for (model, counted_column), group in passes.items():
+    for (model, counted_column), outcomes in passes.items():
         rows = models[model].groupBy(counted_column).count() if counted_column else models[model]
-        outcomes = ", ".join(
-            f"struct({literal(test.column)} AS column_name, {literal(test.name)} AS test_name,"
-            f" {test.failures} AS failures)"
-            for test in group
-        )
-        measured = rows.selectExpr(f"array({outcomes}) AS outcomes")
-        results.append(measured.selectExpr(f"{literal(model)} AS model", "inline(outcomes)"))
-    return _union(results).selectExpr("*", f"{_status('failures')} AS status")
-
-
-def _status(failures: str) -> str:
-    return f"IF({failures} = 0, {literal(PASS)}, {literal(FAIL)})"
+        results.append(rows.agg(F.array(*outcomes).alias("outcomes")))
+    return stack(results).select(F.inline("outcomes")).select("*", _status(col("failures")))
 
 
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+def _status(failures: Column) -> Column:
+    return F.when(failures == 0, PASS).otherwise(FAIL).alias("status")

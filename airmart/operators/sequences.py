@@ -1,58 +1,77 @@
 """Ordered computations per key that stay parallel when one key holds much of the data.
 
-A plain window sends all rows of a key to one task. Here a key's rows are cut into slices of their order. Windows
-run within slices, and one summary row per slice goes on to a second, small window that carries values across the
-cuts. The results equal those of the plain window for every slice width.
+A plain window sends all rows of a key to one task. Here a key's rows are cut into *slices* of their order, and
+windows run within slices. What a row needs from beyond its slice reaches it in one of three ways:
+
+- `look_back` copies the rows just before a cut into the next slice, for windows of limited reach.
+- `gather_edges` brings the first and last rows of a key's slices together, for neighbours at any distance.
+- `with_earlier_slices` carries one aggregate per slice forward, for running totals.
+
+Results equal those of the plain window for every slice width.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from airmart.functions import exprs
-from airmart.functions.instants import DAY_S, MICROS
+from airmart.functions.instants import DAY_S, HOUR_S
+from airmart.functions.numbers import or_zero
 from airmart.session import SHUFFLE_PARTITIONS
 
-MAX_SLICE_S = 900
-OFFSETS_PER_SLICE = 65_536
+SLICE = "slice_no"
+MAX_SLICE_S = 2 * HOUR_S
+OFFSETS_PER_SLICE = 32_768
 
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+BEFORE = (Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
 class Ordering:
-    """Rows with equal, non-null `keys` follow each other by the bigint expression `position`, which must not tie.
+    """Rows with equal, non-null `keys` follow each other by the integer or timestamp column `by`, which never ties.
 
-    A slice spans `slice_width` positions, which bounds the rows that a window ever holds.
+    A slice spans `slice_width` units or seconds of that column.
     """
 
     keys: tuple[str, ...]
-    position: str
+    by: str
     slice_width: int
 
     @property
     def slice_keys(self) -> list[str]:
-        """The columns that name a slice. Its number comes first, so that a hot key doesn't tie in every sort."""
-        return ["_slice", *self.keys]
+        """The columns that name a slice."""
+        return [*self.keys, SLICE]
 
     @property
-    def within_slice(self) -> str:
+    def within_slice(self) -> WindowSpec:
         """The window over the rows of a slice."""
-        return f"PARTITION BY {', '.join(self.slice_keys)} ORDER BY _position"
+        return Window.partitionBy(*self.slice_keys).orderBy(self.by)
 
     @property
-    def across_slices(self) -> str:
-        """The window over the rows that stand for a key's slices."""
-        return f"PARTITION BY {', '.join(self.keys)} ORDER BY _slice"
+    def across_slices(self) -> WindowSpec:
+        """The window over rows that each stand for one of a key's slices."""
+        return Window.partitionBy(*self.keys).orderBy(SLICE)
+
+    def slice_number(self, ahead: int = 0) -> Column:
+        """The slice of a row, or of the place that lies `ahead` of it."""
+        return F.floor((col(self.by).cast("long") + ahead) / self.slice_width)
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add the column `SLICE`."""
+        return rows.withColumn(SLICE, self.slice_number())
 
-def by_time(spark: SparkSession, key: str, timestamp: str) -> Ordering:
-    """Order by an instant, in slices so short that one day of one key can occupy every shuffle partition."""
-    seconds = min(MAX_SLICE_S, max(1, DAY_S // int(spark.conf.get(SHUFFLE_PARTITIONS))))
-    return Ordering((key,), f"unix_micros({timestamp})", seconds * MICROS)
+    def previous_row(self, rows: DataFrame) -> Column:
+        """The non-key columns of the preceding row in the slice, as a struct; null for the first."""
+        return F.lag(F.struct(*(name for name in rows.columns if name not in self.keys))).over(self.within_slice)
+
+
+def by_time(spark: SparkSession, key: str, timestamp: str, min_slice_s: int = 1) -> Ordering:
+    """Order by an instant, in slices so short that a week of one key can occupy every shuffle partition."""
+    seconds = min(MAX_SLICE_S, 7 * DAY_S // int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return Ordering((key,), timestamp, max(seconds, min_slice_s))
 
 
 def by_offset(*keys: str) -> Ordering:
@@ -60,102 +79,66 @@ def by_offset(*keys: str) -> Ordering:
     return Ordering(keys, "message_offset", OFFSETS_PER_SLICE)
 
 
-def with_previous(rows: DataFrame, ordering: Ordering) -> DataFrame:
-    """Add the struct `previous`: the non-key columns of the key's preceding row, or null for its first row."""
-    values = _values(rows, ordering)
-    sliced = _sliced(rows, ordering)
-    inner = _lagged(sliced, values, ordering.within_slice).where("_follows")
-    edges = sliced.groupBy(*ordering.slice_keys).agg(*exprs(*_edges(values)))
-    opening = edges.selectExpr("*", "_first.*", f"lag(_last) OVER ({ordering.across_slices}) AS previous")
-    return inner.select(*rows.columns, "previous").union(opening.select(*rows.columns, "previous"))
+def look_back(rows: DataFrame, ordering: Ordering, reach: int, **windowed: Column) -> DataFrame:
+    """Add `SLICE` and columns computed over `ordering.within_slice`, whose windows see at least `reach` back."""
+    own_slice = ordering.slice_number()
+    copies = rows.withColumn(SLICE, F.explode(F.sequence(own_slice, ordering.slice_number(ahead=reach))))
+    return copies.withColumns(windowed).where(col(SLICE) == own_slice)
 
 
-def with_runs(rows: DataFrame, ordering: Ordering, starts_run: str) -> DataFrame:
-    """Number the runs of each key. `starts_run` is a SQL condition on a row and its `previous`.
+def gather_edges(sliced: DataFrame, on_edge: Column) -> DataFrame:
+    """Move the rows `on_edge`, which must be few per slice, into one common slice of their key."""
+    return sliced.withColumn(SLICE, F.when(~on_edge, col(SLICE)))
 
-    Adds `previous` as in `with_previous`; `run_no`, the number of runs started up to and including the row;
-    `run_start`, the position at which the last of them started; and `row_no`, which counts the key's rows from 1.
-    """
-    values, within, across = _values(rows, ordering), ordering.within_slice, ordering.across_slices
-    local = _lagged(_sliced(rows, ordering), values, within).selectExpr(
-        "*", f"IF(_follows AND ({starts_run}), _position, NULL) AS _start"
-    )
-    slices = local.groupBy(*ordering.slice_keys).agg(
-        *exprs(
-            *_edges(values),
-            "min(_position) AS _position",
-            "count(*) AS _rows",
-            "count(_start) AS _inner_runs",
-            "max(_start) AS _inner_start",
-        )
-    )
-    carried = (
-        slices.selectExpr("*", "_first.*", f"lag(_last) OVER ({across}) AS previous")
-        .selectExpr("*", f"IF({starts_run}, _position, NULL) AS _start")
-        .selectExpr(
-            *ordering.slice_keys,
-            "previous AS _carried_row",
-            f"sum(_rows) OVER ({across} {_SO_FAR}) - _rows AS _carried_rows",
-            f"sum(_inner_runs + int(_start IS NOT NULL)) OVER ({across} {_SO_FAR}) - _inner_runs AS _carried_runs",
-            f"coalesce(_start, max(coalesce(_inner_start, _start)) OVER ({across} {_BEFORE})) AS _carried_start",
-        )
-    )
-    counted = local.selectExpr(
-        "*",
-        f"row_number() OVER ({within}) AS _no",
-        f"count(_start) OVER ({within} {_SO_FAR}) AS _runs",
-        f"max(_start) OVER ({within} {_SO_FAR}) AS _since",
-    )
-    return counted.join(carried, ordering.slice_keys).selectExpr(
-        *rows.columns,
-        "IF(_follows, previous, _carried_row) AS previous",
-        "_carried_runs + _runs AS run_no",
-        "coalesce(_since, _carried_start) AS run_start",
-        "_carried_rows + _no AS row_no",
-    )
 
-
-def with_running(rows: DataFrame, ordering: Ordering, merge: Literal["sum", "max"], value: str, name: str) -> DataFrame:
-    """Add the column `name`: the sum or maximum of the column `value` over the key's earlier rows, else null."""
-    sliced = _sliced(rows, ordering)
-    carried = (
-        sliced.groupBy(*ordering.slice_keys)
-        .agg(*exprs(f"{merge}({value}) AS _total"))
-        .selectExpr(*ordering.slice_keys, f"{merge}(_total) OVER ({ordering.across_slices} {_BEFORE}) AS _carried")
+def consecutive_pairs(rows: DataFrame, ordering: Ordering, condition: Column) -> DataFrame:
+    """The rows that meet a `condition` on themselves and their key's `previous` row, however far back that is."""
+    previous = ordering.previous_row(rows)
+    local = ordering.sliced(rows).withColumns(
+        {"previous": previous, "closes_slice": F.lead(ordering.by).over(ordering.within_slice).isNull()}
+    )
+    on_edge = col("previous").isNull() | col("closes_slice")
+    return (
+        gather_edges(local.where(on_edge | condition), on_edge)
+        .select(*rows.columns, F.coalesce("previous", previous).alias("previous"))
+        .where(col("previous").isNotNull() & condition)
     )
-    local = sliced.selectExpr("*", f"{merge}({value}) OVER ({ordering.within_slice} {_BEFORE}) AS _local")
-    both = {"sum": "coalesce(_carried + _local, _carried, _local)", "max": "greatest(_carried, _local)"}[merge]
-    return local.join(carried, ordering.slice_keys).selectExpr(*rows.columns, f"{both} AS {name}")
-
-
-def _values(rows: DataFrame, ordering: Ordering) -> list[str]:
-    return [name for name in rows.columns if name not in ordering.keys]
 
 
-def _sliced(rows: DataFrame, ordering: Ordering) -> DataFrame:
-    """Shuffle rows to their slices, once for both levels.
+def with_earlier_slices(
+    sliced: DataFrame, ordering: Ordering, per_slice: Column, merge: Callable[[str], Column], name: str
+) -> DataFrame:
+    """Add the column `name`: the `merge` of the aggregate `per_slice` over the key's earlier slices, else null.
 
-    Spark reuses a shuffle only if its readers want the same columns and rows. The generator after it keeps each
-    level's own projections and filters from being pushed below it.
+    `sliced` is read twice, so it should be stored or cached.
     """
-    # Were the slice nullable, a join on it would push a null test, and so a second parse of times, into the scan.
-    numbered = rows.selectExpr("*", f"coalesce({ordering.position} div {ordering.slice_width}, 0) AS _slice")
+    totals = sliced.groupBy(*ordering.slice_keys).agg(per_slice.alias(name))
+    carried = totals.withColumn(name, merge(name).over(ordering.across_slices.rowsBetween(*BEFORE)))
+    return sliced.join(carried, ordering.slice_keys)
+
+
+def with_max_before(rows: DataFrame, ordering: Ordering, value: str, name: str) -> DataFrame:
+    """Add the column `name`: the greatest `value` among the key's earlier rows, else null. Reads `rows` twice."""
+    in_slice = F.max(value).over(ordering.within_slice.rowsBetween(*BEFORE))
+    carried = with_earlier_slices(ordering.sliced(rows), ordering, F.max(value), F.max, name)
+    return carried.select(*rows.columns, F.greatest(col(name), in_slice).alias(name))
+
+
+def medians(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    """The exact `median` of the integer column `ordering.by` for each key. Here values may tie."""
+    values = ordering.sliced(rows.groupBy(*ordering.keys, ordering.by).count())
+    slices = values.groupBy(*ordering.slice_keys).agg(F.sum("count").alias("size"))
+    placed = slices.select(
+        *ordering.slice_keys,
+        or_zero(F.sum("size").over(ordering.across_slices.rowsBetween(*BEFORE))).alias("in_earlier_slices"),
+        F.sum("size").over(Window.partitionBy(*ordering.keys)).alias("total"),
+    )
+    smaller = col("in_earlier_slices") + or_zero(F.sum("count").over(ordering.within_slice.rowsBetween(*BEFORE)))
+    lower_middle = F.max(F.when(2 * col("smaller") < col("total"), col(ordering.by)))
+    upper_middle = F.max(F.when(2 * col("smaller") <= col("total"), col(ordering.by)))
     return (
-        numbered.repartition(*ordering.slice_keys)
-        .selectExpr(*ordering.slice_keys, f"stack(1, {', '.join(_values(rows, ordering))}) AS ({', '.join(_values(rows, ordering))})")
-        .selectExpr("*", f"{ordering.position} AS _position")
+        values.join(placed, ordering.slice_keys)
+        .withColumn("smaller", smaller)
+        .groupBy(*ordering.keys)
+        .agg(((lower_middle + upper_middle) / 2).alias("median"))
     )
-
-
-def _lagged(sliced: DataFrame, values: Sequence[str], window: str) -> DataFrame:
-    """Add `_follows`, which tells whether the slice has an earlier row, and that row as `previous`."""
-    lags = ", ".join(f"lag({name}) OVER ({window}) AS {name}" for name in values)
-    return sliced.selectExpr("*", f"lag(_position) OVER ({window}) IS NOT NULL AS _follows", f"struct({lags}) AS previous")
-
-
-def _edges(values: Sequence[str]) -> list[str]:
-    """Aggregates for a slice's `_first` and `_last` row. Taken column by column, numbers need no sort."""
-    return [
-        f"struct({', '.join(f'{pick}({name}, _position) AS {name}' for name in values)}) AS {edge}"
-        for edge, pick in (("_first", "min_by"), ("_last", "max_by"))
-    ]

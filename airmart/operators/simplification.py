@@ -1,17 +1,23 @@
 """Track simplification with a guaranteed error: Douglas-Peucker on the time-synchronised distance."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
+from airmart.functions.conditions import is_true
 from airmart.functions.geo import EARTH_RADIUS_KM
+from airmart.functions.instants import MICROS
 from airmart.operators.points import points
-from airmart.operators.sequences import with_runs
-from airmart.operators.tracks import along_tracks, step_within
+from airmart.operators.sequences import BEFORE, SO_FAR
+from airmart.operators.tracks import along_tracks
 from airmart.schema import CONTACT_GAP_S
+from airmart.scratch import materialize
 from airmart.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -29,34 +35,57 @@ def simplify_tracks(
 ) -> DataFrame:
     """The points to keep so that interpolating in time puts every dropped point within `tolerance_km`.
 
-    A silence longer than `max_gap_s` starts a new track. An aircraft's points are thinned in pieces of
+    A silence longer than `max_gap_s` starts a new track. An aircraft's points are thinned in pieces of about
     `points_per_piece`, so a task never holds an endless track; each cut costs at most two more kept points.
     """
-    track = points(positions, "longitude", "latitude")
-    pieces = (
-        with_runs(track, along_tracks(positions), f"NOT {step_within(max_gap_s)}")
-        .selectExpr(
+    in_piece, longest = Window.partitionBy("icao24", "piece_no").orderBy("micros"), 2 * points_per_piece
+    after_silence = ~is_true(col("micros") - F.lag("micros").over(in_piece) <= max_gap_s * MICROS)
+    last_start = F.max(F.when(col("after_silence"), col("micros"))).over(in_piece.rowsBetween(*SO_FAR))
+    lines = (
+        _in_pieces(points(positions, "longitude", "latitude"), max_gap_s, points_per_piece)
+        .withColumns({"after_silence": after_silence, "place": F.row_number().over(in_piece)})
+        .withColumn("track_start", F.coalesce("carried_start", last_start))
+        .sortWithinPartitions("icao24", "piece_no", "micros")
+        .select(
             "icao24",
-            "unix_micros(observed_at) AS micros",
-            "run_start",
+            "micros",
+            "track_start",
             "longitude",
             "latitude",
-            f"(row_no - 1) div {points_per_piece} AS piece",
-            f"micros = run_start OR (row_no - 1) % {points_per_piece} = 0 AS opens",
+            (col("after_silence") | (col("place") % longest == 0)).alias("opens"),
         )
-        .repartition("icao24", "piece")
-        .sortWithinPartitions("icao24", "micros")
     )
-    thin = partial(_thin, tolerance_km=tolerance_km, longest=points_per_piece)
-    return pieces.mapInArrow(thin, pieces.schema).selectExpr(
+    return lines.mapInArrow(partial(_thin, tolerance_km=tolerance_km, longest=longest), lines.schema).select(
         "icao24",
-        "timestamp_micros(micros) AS observed_at",
-        "timestamp_micros(run_start) AS track_start",
+        F.timestamp_micros("micros").alias("observed_at"),
+        F.timestamp_micros("track_start").alias("track_start"),
         "longitude",
         "latitude",
     )
 
 
+def _in_pieces(track: DataFrame, max_gap_s: int, points_per_piece: int) -> DataFrame:
+    """Add `micros` and, beyond an aircraft's first piece, `piece_no` and the `carried_start` of the point's track."""
+    ordering = along_tracks(track)
+    # A slice no longer than the gap holds no silence, so tracks can be told from the ends of slices alone.
+    ordering = replace(ordering, slice_width=min(ordering.slice_width, max_gap_s))
+    sliced = ordering.sliced(materialize(track)).withColumn("micros", F.unix_micros("observed_at"))
+    across = ordering.across_slices
+    after_silence = ~is_true(col("first") - F.lag("last").over(across) <= max_gap_s * MICROS)
+    later_slices = (
+        sliced.groupBy(*ordering.slice_keys)
+        .agg(F.min("micros").alias("first"), F.max("micros").alias("last"), F.count("*").alias("points"))
+        .withColumn("start", F.when(after_silence, col("first")))
+        .select(
+            *ordering.slice_keys,
+            F.floor(F.sum("points").over(across.rowsBetween(*BEFORE)) / points_per_piece).alias("piece_no"),
+            F.max("start").over(across.rowsBetween(*SO_FAR)).alias("carried_start"),
+        )
+        .where(col("piece_no") > 0)
+    )
+    return sliced.join(materialize(later_slices), ordering.slice_keys, "left")
+
+
 def _thin(batches: Iterator[pa.RecordBatch], tolerance_km: float, longest: int) -> Iterator[pa.RecordBatch]:
     for lines in _whole_lines(batches):
         coordinates = [lines[name].to_numpy() for name in ("micros", "longitude", "latitude")]

@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from airmart.functions import exprs
 from airmart.functions.instants import utc_date
 
 # 2^15 registers give a standard error of 0.6% in at most 32 KiB.
@@ -16,44 +17,41 @@ KEYS_TRACKED = 2000
 
 
 def aircraft_sketches(positions: DataFrame) -> DataFrame:
-    """One mergeable HyperLogLog `sketch` of the aircraft, and the exact event count, per day and country."""
+    """One mergeable HyperLogLog `sketch` of the aircraft, and the exact number of `events`, per day and country."""
     # Reducing to aircraft first keeps a task from holding, and shuffling, a sketch for every group it meets.
     return (
-        positions.groupBy(*exprs(f"{utc_date('observed_at')} AS event_date", "origin_country", "icao24"))
+        positions.groupBy(utc_date("observed_at").alias("event_date"), "origin_country", "icao24")
         .count()
         .groupBy("event_date", "origin_country")
-        .agg(*exprs("sum(count) AS events", f"hll_sketch_agg(icao24, {HLL_LOG_REGISTERS}) AS sketch"))
+        .agg(F.sum("count").alias("events"), F.hll_sketch_agg("icao24", HLL_LOG_REGISTERS).alias("sketch"))
     )
 
 
 def estimate_aircraft(sketches: DataFrame) -> DataFrame:
     """Distinct aircraft per day and country, per day, per country and in all, from any rows of `aircraft_sketches`."""
+    grains = F.lit(["day_country", "day", "country", "total"])
     return (
         sketches.cube("event_date", "origin_country")
         .agg(
-            *exprs(
-                "elt(int(grouping_id()) + 1, 'day_country', 'day', 'country', 'total') AS grain",
-                "sum(events) AS position_events",
-                "hll_sketch_estimate(hll_union_agg(sketch)) AS approx_aircraft",
-            )
+            F.get(grains, F.grouping_id().cast("int")).alias("grain"),
+            F.sum("events").alias("position_events"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_aircraft"),
         )
-        .selectExpr("grain", "event_date", "origin_country", "position_events", "approx_aircraft")
+        .select("grain", "event_date", "origin_country", "position_events", "approx_aircraft")
     )
 
 
 def band_quantiles(positions: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 75, 95, 99)) -> DataFrame:
     """Percentiles of speed and altitude in each altitude band."""
-    measures = ["speed_kmh", "baro_altitude_m"]
-    shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
-    estimates = (f"percentile_approx({name}, array({shares}), {QUANTILE_ACCURACY}) AS {name}" for name in measures)
+    measures, shares = ["speed_kmh", "baro_altitude_m"], [percentile / 100 for percentile in percentiles]
+    estimates = (F.percentile_approx(name, shares, QUANTILE_ACCURACY).alias(name) for name in measures)
+    by_percentile = F.inline(F.arrays_zip(F.lit(list(percentiles)), "estimates")).alias("percentile", "approx_value")
     return (
         positions.groupBy("altitude_band")
-        .agg(*exprs("count(*) AS position_events", *estimates))
+        .agg(F.count("*").alias("position_events"), *estimates)
         .unpivot(["altitude_band", "position_events"], measures, "measure", "estimates")
-        .selectExpr(
-            "*", f"inline(arrays_zip(array({', '.join(map(str, percentiles))}), estimates)) AS (percentile, approx_value)"
-        )
-        .selectExpr("altitude_band", "measure", "percentile", "position_events", "approx_value")
+        .select("*", by_percentile)
+        .select("altitude_band", "measure", "percentile", "position_events", "approx_value")
     )
 
 
@@ -62,16 +60,17 @@ def hot_keys(messages: DataFrame, min_share: float = 0.02) -> DataFrame:
     if min_share < 0.01:
         raise ValueError(f"Shares below 1% are lost in the error of the summary, so {min_share} is too low")
     listed_from = 0.9 * min_share
-    leaders = f"approx_top_k(hex(message_key), {int(2 / listed_from)}, {KEYS_TRACKED})"
+    # The summary takes no binary values, and hex digits keep apart keys that are not valid UTF-8.
+    leaders = F.call_function("approx_top_k", F.hex("message_key"), F.lit(int(2 / listed_from)), F.lit(KEYS_TRACKED))
     return (
         messages.groupBy("partition_id")
-        .agg(*exprs("count(*) AS partition_messages", f"{leaders} AS leaders"))
-        .selectExpr("partition_id", "partition_messages", "inline(leaders)")
-        .where(f"item IS NOT NULL AND count >= {listed_from}D * partition_messages")
-        .selectExpr(
+        .agg(F.count("*").alias("partition_messages"), leaders.alias("leaders"))
+        .select("partition_id", "partition_messages", F.inline("leaders"))
+        .where(col("item").isNotNull() & (col("count") >= listed_from * col("partition_messages")))
+        .select(
             "partition_id",
-            "make_valid_utf8(string(unhex(item))) AS message_key",
-            "count AS approx_messages",
+            F.make_valid_utf8(F.unhex("item").cast("string")).alias("message_key"),
+            col("count").alias("approx_messages"),
             "partition_messages",
         )
     )

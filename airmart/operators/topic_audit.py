@@ -1,44 +1,47 @@
 """Audits of the topic and its consumers."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from airmart.functions import exprs
 from airmart.functions.json_text import try_parse_object
-from airmart.operators.sequences import OFFSETS_PER_SLICE, by_offset, with_previous
-from airmart.sources.topic import message_key
+from airmart.functions.numbers import or_zero
+from airmart.functions.text import fingerprint
+from airmart.operators.frames import stack
+from airmart.operators.sequences import OFFSETS_PER_SLICE, by_offset, consecutive_pairs
+from airmart.sources.topic import MESSAGE_POSITION, message_key
 
 
 def partition_audit(messages: DataFrame) -> DataFrame:
     """Load, offset gaps, repeated values, wrong keys and clock reversals of each partition."""
-    right_key = message_key("icao24")
-    # Values are told apart by their SHA-256, so that the shuffle carries 32 bytes of each.
+    reported = try_parse_object(col("message_value").cast("string"), "struct<icao24 string>")
+    count, first, last = F.count("*"), F.min("message_offset"), F.max("message_offset")
     contents = (
-        messages.selectExpr("*", f"inline(array({try_parse_object('string(message_value)', 'struct<icao24 string>')}))")
+        messages.select("*", F.inline(F.array(reported)))
         .groupBy("partition_id")
         .agg(
-            *exprs(
-                "count(*) AS messages",
-                "sum(octet_length(message_value)) AS value_bytes",
-                "min(message_offset) AS first_offset",
-                "max(message_offset) AS last_offset",
-                "max(message_offset) - min(message_offset) + 1 - count(*) AS skipped_offsets",
-                "count(*) - count(DISTINCT unhex(sha2(message_value, 256))) AS repeated_values",
-                f"count_if(message_key IS DISTINCT FROM {right_key}) AS wrong_keys",
-            )
+            count.alias("messages"),
+            F.sum(F.octet_length("message_value")).alias("value_bytes"),
+            first.alias("first_offset"),
+            last.alias("last_offset"),
+            (last - first - (count - 1)).alias("skipped_offsets"),
+            (count - F.count_distinct(fingerprint("message_value"))).alias("repeated_values"),
+            F.count_if(~col("message_key").eqNullSafe(message_key(col("icao24")))).alias("wrong_keys"),
         )
     )
+    clock = messages.select(*MESSAGE_POSITION, "sent_at")
     reversals = (
-        with_previous(messages.select("partition_id", "message_offset", "sent_at"), by_offset("partition_id"))
+        consecutive_pairs(clock, by_offset("partition_id"), col("sent_at") < col("previous.sent_at"))
         .groupBy("partition_id")
-        .agg(*exprs("count_if(sent_at < previous.sent_at) AS time_reversals"))
+        .agg(count.alias("time_reversals"))
     )
-    return contents.join(reversals, "partition_id")
+    return contents.join(reversals, "partition_id", "left").withColumn("time_reversals", or_zero("time_reversals"))
 
 
 def current_positions(commits: DataFrame) -> DataFrame:
     """Each group's `committed_offset` per partition: its latest commit, even one that went back."""
-    latest = "max(struct(committed_at, committed_offset)).committed_offset AS committed_offset"
-    return commits.groupBy("group_id", "partition_id").agg(*exprs(latest))
+    latest = F.max(F.struct("committed_at", "committed_offset"))
+    return commits.groupBy("group_id", "partition_id").agg(latest["committed_offset"].alias("committed_offset"))
 
 
 def consumer_lag(messages: DataFrame, commits: DataFrame, block_size: int = OFFSETS_PER_SLICE) -> DataFrame:
@@ -47,48 +50,47 @@ def consumer_lag(messages: DataFrame, commits: DataFrame, block_size: int = OFFS
     Messages are summed once per block of offsets. A group takes the blocks after its position whole, and looks at
     single messages only in the block that holds it, so the work doesn't multiply by the number of groups.
     """
-    numbered = messages.selectExpr(
-        "partition_id", "message_offset", "sent_at", f"message_offset div {block_size} AS block"
+    numbered = messages.select(*MESSAGE_POSITION, "sent_at", F.floor(col("message_offset") / block_size).alias("block"))
+    blocks = numbered.groupBy("partition_id", "block").agg(
+        F.count("*").alias("unread"), F.min("sent_at").alias("sent_at")
     )
-    blocks = numbered.groupBy("partition_id", "block").agg(*exprs("count(*) AS unread", "min(sent_at) AS sent_at"))
 
-    pair = ["group_id", "partition_id"]
-    partition_ids = messages.selectExpr("collect_set(partition_id)").scalar()
+    pair, own_block = ["group_id", "partition_id"], col("own_block")
     positions = (
         commits.select("group_id")
         .distinct()
-        .withColumn("partition_ids", partition_ids)
-        .selectExpr("group_id", "explode(partition_ids) AS partition_id")
+        .withColumn("partition_ids", messages.agg(F.collect_set("partition_id")).scalar())
+        .select("group_id", F.explode("partition_ids").alias("partition_id"))
         .join(current_positions(commits), pair, "left")
-        .selectExpr("*", f"committed_offset div {block_size} AS own_block")
+        .withColumn("own_block", F.floor(col("committed_offset") / block_size))
     )
-    whole = positions.join(blocks, "partition_id").where("own_block IS NULL OR block > own_block")
-    partial = (
+    whole_blocks = positions.join(blocks, "partition_id").where(own_block.isNull() | (col("block") > own_block))
+    single_messages = (
         positions.join(numbered.withColumnRenamed("block", "own_block"), ["partition_id", "own_block"])
-        .where("message_offset >= committed_offset")
-        .selectExpr("*", "1L AS unread")
+        .where(col("message_offset") >= col("committed_offset"))
+        .withColumn("unread", F.lit(1))
     )
     return (
-        positions.unionByName(whole, allowMissingColumns=True)
-        .unionByName(partial, allowMissingColumns=True)
+        stack([positions, whole_blocks, single_messages])
         .groupBy(*pair, "committed_offset")
-        .agg(*exprs("coalesce(sum(unread), 0) AS unread_messages", "min(sent_at) AS oldest_unread_at"))
+        .agg(or_zero(F.sum("unread")).alias("unread_messages"), F.min("sent_at").alias("oldest_unread_at"))
     )
 
 
 def reconcile(messages: DataFrame, lines: DataFrame) -> DataFrame:
     """The texts of which the topic and the `line_text`s drained from it hold different numbers of copies."""
+    in_topic, in_log = col("topic_copies"), col("log_copies")
+    finding = (
+        F.when(in_log == 0, "not_in_log")
+        .when(in_topic == 0, "not_in_topic")
+        .when(in_log > in_topic, "extra_copies")
+        .otherwise("missing_copies")
+    )
     return (
-        messages.selectExpr("string(message_value) AS event_text", "true AS in_topic")
-        .union(lines.selectExpr("line_text", "false"))
+        messages.select(col("message_value").cast("string").alias("event_text"), F.lit(True).alias("is_message"))
+        .union(lines.select("line_text", F.lit(False)))
         .groupBy("event_text")
-        .agg(*exprs("count_if(in_topic) AS topic_copies", "count_if(NOT in_topic) AS log_copies"))
-        .where("topic_copies != log_copies")
-        .selectExpr(
-            "*",
-            """CASE WHEN log_copies = 0 THEN 'not_in_log'
-                    WHEN topic_copies = 0 THEN 'not_in_topic'
-                    WHEN log_copies > topic_copies THEN 'extra_copies'
-                    ELSE 'missing_copies' END AS finding""",
-        )
+        .agg(F.count_if("is_message").alias("topic_copies"), F.count_if(~col("is_message")).alias("log_copies"))
+        .where(in_topic != in_log)
+        .withColumn("finding", finding)
     )

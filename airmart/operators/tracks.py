@@ -1,213 +1,139 @@
-"""What each aircraft did over time. Every function takes clean positions and works on their points."""
-
-from pyspark.sql import DataFrame
-
-from airmart.functions import exprs
-from airmart.functions.geo import degree_column, degree_row, distance_km, wrap_longitude
-from airmart.functions.instants import (
-    DAY_S,
-    HOUR_S,
-    MICROS,
-    MINUTE_S,
-    micros_between,
-    period_number,
-    period_start,
-    seconds_between,
-    utc_date,
-)
+"""What each aircraft did over time. Every function takes clean positions and works on their points.
+
+A *step* leads from an aircraft's `previous` point to the current one.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
+
+from airmart.functions.conditions import is_true
+from airmart.functions.geo import distance_km, place, wrap_longitude
+from airmart.functions.instants import HOUR_S, MICROS, MINUTE_S, micros_between, period_number, period_start
 from airmart.operators.points import points
-from airmart.operators.sequences import Ordering, by_time, with_previous, with_running, with_runs
+from airmart.operators.sequences import SO_FAR, Ordering, by_time, consecutive_pairs, gather_edges, look_back
 from airmart.schema import CONTACT_GAP_S, SPEED_RANGE_KMH
-from airmart.session import materialize
 
-# A step leads from the `previous` point to this one.
-STEP_MICROS = micros_between("previous.observed_at", "observed_at")
-STEP_KM = distance_km("previous.longitude", "previous.latitude", "longitude", "latitude")
 
+def along_tracks(rows: DataFrame, reach_s: int = 1) -> Ordering:
+    """The order of each aircraft's points, in slices no shorter than windows look back."""
+    return by_time(rows.sparkSession, "icao24", "observed_at", min_slice_s=reach_s)
+
+
+def steps(track: DataFrame, max_gap_s: int) -> DataFrame:
+    """Add to points their `previous` point and `in_contact`, which tells whether it is at most `max_gap_s` older.
 
-def along_tracks(rows: DataFrame) -> Ordering:
-    """The order of each aircraft's points."""
-    return by_time(rows.sparkSession, "icao24", "observed_at")
+    Without contact, `previous` means nothing.
+    """
+    ordering = along_tracks(track, max_gap_s)
+    linked = look_back(track, ordering, max_gap_s, previous=ordering.previous_row(track))
+    return linked.withColumn("in_contact", is_true(step_micros() <= max_gap_s * MICROS))
 
 
-def step_within(seconds: int) -> str:
-    """SQL that tells whether the point has a predecessor at most that long before it; never null."""
-    return f"(({STEP_MICROS} <= {seconds * MICROS}) IS TRUE)"
+def step_micros() -> Column:
+    """The duration of a step."""
+    return micros_between("previous.observed_at", "observed_at")
 
 
-def steps(positions: DataFrame, *columns: str) -> DataFrame:
-    """Each point with `columns`, and the aircraft's `previous` point."""
-    return with_previous(points(positions, *columns), along_tracks(positions))
+def step_km() -> Column:
+    """The length of a step."""
+    return distance_km(place("previous"), place())
 
 
 def position_jumps(positions: DataFrame, min_km: float = 5, max_kmh: float = SPEED_RANGE_KMH[1]) -> DataFrame:
     """Points more than `min_km` from their predecessor that no aircraft could have reached in the time."""
-    return (
-        steps(positions, "longitude", "latitude")
-        .where("previous IS NOT NULL")
-        .selectExpr(
-            "icao24",
-            "observed_at",
-            "previous.observed_at AS previous_at",
-            f"{STEP_KM} AS distance_km",
-            f"distance_km / ({STEP_MICROS} / {HOUR_S * MICROS}) AS implied_speed_kmh",
-        )
-        .where(f"distance_km > {min_km} AND implied_speed_kmh > {max_kmh}")
+    distance = step_km()
+    speed = distance / (step_micros() / (HOUR_S * MICROS))
+    track = points(positions, "longitude", "latitude")
+    return consecutive_pairs(track, along_tracks(track), (distance > min_km) & (speed > max_kmh)).select(
+        "icao24",
+        "observed_at",
+        col("previous.observed_at").alias("previous_at"),
+        distance.alias("distance_km"),
+        speed.alias("implied_speed_kmh"),
     )
 
 
 def callsign_history(positions: DataFrame) -> DataFrame:
-    """The periods during which each aircraft kept one callsign. Points without a callsign don't end a period."""
-    named = points(positions, "callsign").where("callsign IS NOT NULL")
-    numbered = with_runs(named, along_tracks(positions), "callsign IS DISTINCT FROM previous.callsign")
-    # The point that opens a period also joins the one before, as a guest that only tells when it ended.
-    periods = "IF(callsign != previous.callsign, array(run_no, run_no - 1), array(run_no))"
-    return (
-        numbered.selectExpr("*", f"explode({periods}) AS period")
-        .selectExpr("*", "period != run_no AS guest", "IF(guest, previous.callsign, callsign) AS period_callsign")
-        .groupBy("icao24", "period", "period_callsign")
+    """The periods during which each aircraft kept one callsign. Points without a callsign don't end a period.
+
+    Periods are found in pieces within slices. Only the first and last piece of a slice can continue another.
+    """
+    named = points(positions, "callsign").where(col("callsign").isNotNull())
+    ordering = along_tracks(named)
+    in_order = ordering.within_slice
+    changed = col("callsign") != F.lag("callsign").over(in_order)
+    pieces = (
+        ordering.sliced(named)
+        .withColumns({"changed": changed, "next_at": F.lead("observed_at").over(in_order)})
+        .withColumn("piece_no", F.count_if("changed").over(in_order.rowsBetween(*SO_FAR)))
+        .groupBy(*ordering.slice_keys, "piece_no", "callsign")
         .agg(
-            *exprs(
-                "min(observed_at) AS valid_from",
-                "max(observed_at) FILTER (WHERE guest) AS valid_to",
-                "max(observed_at) FILTER (WHERE NOT guest) AS last_seen_at",
-                "count_if(NOT guest) AS points",
-            )
+            F.min("observed_at").alias("observed_at"),
+            F.max_by("next_at", "observed_at").alias("next_at"),
+            F.max("observed_at").alias("last_seen_at"),
+            F.count("*").alias("points"),
         )
-        .selectExpr("icao24", "valid_from", "valid_to", "period_callsign AS callsign", "last_seen_at", "points")
     )
-
-
-def flight_legs(positions: DataFrame, max_gap_s: int = CONTACT_GAP_S) -> DataFrame:
-    """Each aircraft's airborne legs. A ground point or a longer silence ends a leg."""
-    flown = _flown(max_gap_s)
-    track = points(positions, "longitude", "latitude", "baro_altitude_m", "speed_kmh", "on_ground")
+    opens_slice, closes_slice = col("piece_no") == 0, col("next_at").isNull()
+    period_opened_at = F.max(F.when(~col("continues"), col("observed_at"))).over(in_order.rowsBetween(*SO_FAR))
     return (
-        with_runs(track, along_tracks(positions), f"on_ground IS NOT TRUE AND NOT {flown}")
-        .where("on_ground IS NOT TRUE")
-        .groupBy(*exprs("icao24", "run_no AS leg_no"))
-        .agg(
-            *exprs(
-                "min(observed_at) AS started_at",
-                "max(observed_at) AS ended_at",
-                "count(*) AS points",
-                f"sum(IF({flown}, {STEP_KM}, 0D)) AS distance_km",
-                "max(baro_altitude_m) AS max_altitude_m",
-                "max(speed_kmh) AS max_speed_kmh",
-            )
+        gather_edges(pieces, opens_slice | closes_slice)
+        .withColumns(
+            {
+                "continues": opens_slice & is_true(~changed),
+                "next_at": F.coalesce("next_at", F.lead("observed_at").over(in_order)),
+            }
         )
-    )
-
-
-def daily_activity(positions: DataFrame, max_gap_s: int = CONTACT_GAP_S) -> DataFrame:
-    """Time in the air, distance flown and callsigns used per aircraft and day. A step counts on the day it ends."""
-    flown = _flown(max_gap_s)
-    return (
-        steps(positions, "callsign", "longitude", "latitude", "on_ground")
-        .groupBy(*exprs("icao24", f"{utc_date('observed_at')} AS event_date"))
+        .withColumn("valid_from", period_opened_at)
+        .groupBy(*ordering.slice_keys, "valid_from", "callsign")
         .agg(
-            *exprs(
-                "count(*) AS points",
-                "count(DISTINCT callsign) AS callsigns",
-                f"sum(IF({flown}, {STEP_MICROS}, 0)) / {MICROS} AS airborne_s",
-                f"sum(IF({flown}, {STEP_KM}, 0D)) AS distance_km",
-            )
+            F.max_by("next_at", "last_seen_at").alias("valid_to"),
+            F.max("last_seen_at").alias("last_seen_at"),
+            F.sum("points").alias("points"),
         )
+        .select("icao24", "valid_from", "valid_to", "callsign", "last_seen_at", "points")
     )
 
 
 def band_transitions(positions: DataFrame, max_gap_s: int = CONTACT_GAP_S) -> DataFrame:
     """Steps from band to band. Those that stay in a band give the time spent there."""
     return (
-        steps(positions, "altitude_band")
-        .where(step_within(max_gap_s))
-        .groupBy(*exprs("previous.altitude_band AS from_band", "altitude_band AS to_band"))
+        steps(points(positions, "altitude_band"), max_gap_s)
+        .where("in_contact")
+        .groupBy(col("previous.altitude_band").alias("from_band"), col("altitude_band").alias("to_band"))
         .agg(
-            *exprs(
-                "count(*) AS step_count",
-                "count(DISTINCT icao24) AS aircraft_count",
-                f"sum(double({STEP_MICROS})) / {MICROS} AS total_s",
-            )
-        )
-    )
-
-
-def takeoffs_and_landings(positions: DataFrame, max_gap_s: int = CONTACT_GAP_S) -> DataFrame:
-    """Changes of the ground flag, placed where the aircraft was on the ground. Points without a flag are skipped."""
-    place = ("longitude", "latitude", "callsign")
-    flagged = points(positions, *place, "on_ground").where("on_ground IS NOT NULL")
-    return (
-        with_previous(flagged, along_tracks(positions))
-        .where(f"on_ground != previous.on_ground AND {step_within(max_gap_s)}")
-        .selectExpr(
-            "icao24",
-            "observed_at AS moved_at",
-            "IF(on_ground, 'landing', 'takeoff') AS movement",
-            *(f"IF(on_ground, {name}, previous.{name}) AS {name}" for name in place),
-        )
-    )
-
-
-def route_flows(positions: DataFrame, max_flight_s: int = DAY_S) -> DataFrame:
-    """Flights between one-degree places: a take-off whose next movement is a landing. The median is exact."""
-    movements = materialize(takeoffs_and_landings(positions).drop("callsign"))
-    duration = micros_between("previous.moved_at", "moved_at")
-    flights = materialize(
-        with_previous(movements, by_time(positions.sparkSession, "icao24", "moved_at"))
-        .where(f"previous.movement = 'takeoff' AND movement = 'landing' AND {duration} <= {max_flight_s * MICROS}")
-        .selectExpr(
-            f"""struct(
-                {degree_column("previous.longitude")} AS from_lon, {degree_row("previous.latitude")} AS from_lat,
-                {degree_column("longitude")} AS to_lon, {degree_row("latitude")} AS to_lat
-            ) AS route""",
-            "icao24",
-            f"{duration} AS duration",
+            F.count("*").alias("step_count"),
+            F.count_distinct("icao24").alias("aircraft_count"),
+            (F.sum(step_micros().cast("double")) / MICROS).alias("total_s"),
         )
     )
-    totals = flights.groupBy("route").agg(*exprs("count(*) AS flights", "count(DISTINCT icao24) AS aircraft_count"))
-
-    # Ranking the durations in slices finds the middle ones without gathering a busy route in one task.
-    by_duration = Ordering(("route",), "duration", MICROS)
-    ranked = with_running(flights.groupBy("route", "duration").count(), by_duration, "sum", "count", "shorter")
-    middle = [f"max(duration) FILTER (WHERE coalesce(shorter, 0) < (flights + {step}) div 2)" for step in (1, 2)]
-    return (
-        ranked.join(totals, "route")
-        .groupBy("route", "flights", "aircraft_count")
-        .agg(*exprs(f"({' + '.join(middle)}) / {2 * MICROS} AS median_duration_s"))
-        .selectExpr("route.*", "flights", "aircraft_count", "median_duration_s")
-    )
 
 
 def resample(positions: DataFrame, max_gap_s: int = 300) -> DataFrame:
     """Tracks on a one-minute grid, interpolated between points at most `max_gap_s` apart, never extrapolated."""
     # Each point answers for the minutes after its predecessor, up to and including its own instant.
     last = period_number("observed_at", MINUTE_S)
-    first = f"""CASE
-        WHEN {step_within(max_gap_s)} THEN {period_number("previous.observed_at", MINUTE_S)} + 1
-        WHEN observed_at = {period_start(last, MINUTE_S)} THEN {last} END"""
-    eastward = wrap_longitude("longitude - previous.longitude")
-    estimates = {
-        "longitude": wrap_longitude(f"previous.longitude + share * {eastward}"),
-        "latitude": "previous.latitude + share * (latitude - previous.latitude)",
-        "baro_altitude_m": "previous.baro_altitude_m + share * (baro_altitude_m - previous.baro_altitude_m)",
-    }
+    first = F.when(col("in_contact"), period_number("previous.observed_at", MINUTE_S) + 1).when(
+        col("observed_at") == period_start(last, MINUTE_S), last
+    )
+
+    def between(name: str, change: Column) -> Column:
+        return col(f"previous.{name}") + col("share") * change
+
+    change = {name: col(name) - col(f"previous.{name}") for name in ("longitude", "latitude", "baro_altitude_m")}
+    estimates = {name: between(name, change[name]) for name in change}
+    estimates["longitude"] = wrap_longitude(between("longitude", wrap_longitude(change["longitude"])))
+    interpolated = col("minute_at") != col("observed_at")
     return (
-        steps(positions, *estimates)
-        .selectExpr("*", f"explode(IF({first} <= {last}, sequence({first}, {last}), NULL)) AS minute_no")
-        .selectExpr(
-            "*",
-            f"{period_start('minute_no', MINUTE_S)} AS minute_at",
-            "minute_at != observed_at AS interpolated",
-            f"{micros_between('previous.observed_at', 'minute_at')} / {STEP_MICROS} AS share",
-        )
-        .selectExpr(
+        steps(points(positions, *estimates), max_gap_s)
+        .withColumn("minute_no", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .withColumn("minute_at", period_start(col("minute_no"), MINUTE_S))
+        .withColumn("share", micros_between("previous.observed_at", "minute_at") / step_micros())
+        .select(
             "icao24",
             "minute_at",
-            *(f"IF(interpolated, {estimate}, {name}) AS {name}" for name, estimate in estimates.items()),
-            "interpolated",
+            *(F.when(interpolated, estimate).otherwise(col(name)).alias(name) for name, estimate in estimates.items()),
+            interpolated.alias("interpolated"),
         )
     )
-
-
-def _flown(max_gap_s: int) -> str:
-    return f"({step_within(max_gap_s)} AND on_ground IS NOT TRUE AND previous.on_ground IS NOT TRUE)"

@@ -1,72 +1,71 @@
 """Traffic over time and space. Every function takes clean positions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from airmart.functions import exprs
-from airmart.functions.geo import degree_column, degree_row
+from airmart.functions.conditions import is_true
+from airmart.functions.geo import degree_cell, place
 from airmart.functions.instants import HOUR_S, MICROS, MINUTE_S, period_number, period_start
-from airmart.functions.numbers import mean_of_hundredths
+from airmart.functions.numbers import mean_of_hundredths, or_zero
 from airmart.operators import marts
+from airmart.operators.curation import is_airborne
 from airmart.operators.points import points
 from airmart.operators.proximity import nearby_pairs
-from airmart.schema import CONTACT_GAP_S
-from airmart.session import materialize
+from airmart.schema import CONTACT_GAP_S, COUNTRY_MART_FIELDS
+from airmart.scratch import materialize
+
+# How many times the vertical limit of an encounter one layer of the search is thick.
+LIMITS_PER_LAYER = 4
 
 
 def country_airspace_hourly(positions: DataFrame) -> DataFrame:
     """The country mart per hour, with the change in aircraft since the clock hour before."""
-    activity = marts.activity(positions, f"{period_number('observed_at', HOUR_S)} AS hour_no")
-    hour_before = "PARTITION BY origin_country ORDER BY hour_no RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
-    return marts.summarise(activity, "hour_no", "origin_country", rounded=False).selectExpr(
-        f"{period_start('hour_no', HOUR_S)} AS hour_start",
-        "origin_country",
-        "aircraft_count",
-        "position_events",
-        "avg_altitude_m",
-        "avg_speed_kmh",
-        "airborne_events",
-        "latest_event_at",
-        f"aircraft_count - coalesce(max(aircraft_count) OVER ({hour_before}), 0) AS aircraft_change",
+    activity = marts.activity(positions, period_number("observed_at", HOUR_S).alias("hour_no"))
+    hour_before = Window.partitionBy("origin_country").orderBy("hour_no").rangeBetween(-1, -1)
+    return marts.with_means(marts.group_totals(activity, "hour_no", "origin_country"), rounded=False).select(
+        period_start(col("hour_no"), HOUR_S).alias("hour_start"),
+        *COUNTRY_MART_FIELDS,
+        (col("aircraft_count") - or_zero(F.max("aircraft_count").over(hour_before))).alias("aircraft_change"),
     )
 
 
 def country_band_totals(positions: DataFrame) -> DataFrame:
     """Countries crossed with bands, with subtotals and a grand total. The cube multiplies a roll-up, not events."""
+    grains = F.lit(["country_band", "country", "band", "total"])
     return (
-        marts.merge_activity(marts.activity(positions), *marts.ACTIVITY_GRAIN)
-        .withColumnRenamed("position_events", "events")
+        marts.roll_up(positions)
         .cube("origin_country", "altitude_band")
         .agg(
-            *exprs(
-                "elt(int(grouping_id()) + 1, 'country_band', 'country', 'band', 'total') AS grain",
-                "sum(events) AS position_events",
-                "count(DISTINCT icao24) AS aircraft_count",
-                f"{mean_of_hundredths('sum(speed_total)', 'sum(events)', rounded=False)} AS avg_speed_kmh",
-            )
+            F.get(grains, F.grouping_id().cast("int")).alias("grain"),
+            F.sum("position_events").alias("position_events"),
+            F.count_distinct("icao24").alias("aircraft_count"),
+            mean_of_hundredths(F.sum("speed_total"), F.sum("position_events"), rounded=False).alias("avg_speed_kmh"),
         )
-        .selectExpr("grain", "origin_country", "altitude_band", "position_events", "aircraft_count", "avg_speed_kmh")
+        .select("grain", "origin_country", "altitude_band", "position_events", "aircraft_count", "avg_speed_kmh")
     )
 
 
 def density_grid(positions: DataFrame) -> DataFrame:
     """Events, aircraft and mean speed per one-degree cell and altitude band."""
-    cell = (f"{degree_column('longitude')} AS cell_lon", f"{degree_row('latitude')} AS cell_lat")
-    keys = ("cell_lon", "cell_lat", "altitude_band")
-    totals = marts.summarise(marts.activity(positions, *cell), *keys, rounded=False)
-    return totals.selectExpr(*keys, "position_events", "aircraft_count", "avg_speed_kmh")
+    cell, keys = degree_cell(place()), ("cell_lon", "cell_lat", "altitude_band")
+    activity = marts.activity(positions, cell.longitude.alias("cell_lon"), cell.latitude.alias("cell_lat"))
+    totals = marts.with_means(marts.group_totals(activity, *keys), rounded=False)
+    return totals.select(*keys, "position_events", "aircraft_count", "avg_speed_kmh")
 
 
 def airspace_as_of_hour(positions: DataFrame, max_age_s: int = CONTACT_GAP_S) -> DataFrame:
     """For every full hour, each aircraft's newest position that is less than `max_age_s` (at most an hour) old."""
     if not 0 < max_age_s <= HOUR_S:
         raise ValueError(f"max_age_s must be between 1 and {HOUR_S}, not {max_age_s}")
-    until_hour = f"pmod(-unix_micros(observed_at), {HOUR_S * MICROS})"
+    micros = F.unix_micros("observed_at")
+    until_hour = F.pmod(-micros, F.lit(HOUR_S * MICROS))
     shown = ("observed_at", "callsign", "longitude", "latitude", "baro_altitude_m", "speed_kmh", "altitude_band")
     return (
-        positions.where(f"({until_hour} < {max_age_s * MICROS}) IS TRUE")
-        .groupBy(*exprs(f"timestamp_micros(unix_micros(observed_at) + {until_hour}) AS as_of", "icao24"))
-        .agg(*exprs(f"max({marts.POSITION}) AS newest"))
-        .selectExpr("as_of", "icao24", *(f"newest.{name}" for name in shown))
+        positions.where(is_true(until_hour < max_age_s * MICROS))
+        .groupBy(F.timestamp_micros(micros + until_hour).alias("as_of"), "icao24")
+        .agg(F.max(marts.position()).alias("newest"))
+        .select("as_of", "icao24", *(f"newest.{name}" for name in shown))
     )
 
 
@@ -74,52 +73,59 @@ def rolling_active_aircraft(positions: DataFrame) -> DataFrame:
     """Per country and hour, the exact aircraft of the trailing 24 hours, the new ones and all so far.
 
     An hour in which an aircraft is seen adds it to the count from when its earlier sighting expires, and takes it
-    out 24 hours on. Running sums of these changes replace 24 overlapping distinct counts.
+    out 24 hours on. Running sums of these changes replace 24 overlapping distinct counts. Each window holds at most
+    one row per hour.
     """
-    sightings = positions.selectExpr("origin_country", "icao24", f"{period_number('observed_at', HOUR_S)} AS seen")
-    changes = """array(
-        struct(seen AS hour_no, 0 AS change, int(seen_before IS NULL) AS debut),
-        struct(greatest(seen, seen_before + 24) AS hour_no, 1 AS change, int(NULL) AS debut),
-        struct(seen + 24 AS hour_no, -1 AS change, int(NULL) AS debut))"""
-    so_far = "PARTITION BY origin_country ORDER BY hour_no"
+
+    def entry(hour_no: Column, change: int, debut: Column | None = None) -> Column:
+        return F.struct(hour_no.alias("hour_no"), F.lit(change).alias("change"), F.lit(debut).cast("int").alias("debut"))
+
+    seen, seen_before = col("seen"), col("seen_before")
+    entries = F.array(
+        entry(seen, 0, debut=seen_before.isNull()), entry(F.greatest(seen, seen_before + 24), 1), entry(seen + 24, -1)
+    )
+    so_far = Window.partitionBy("origin_country").orderBy("hour_no")
     return (
-        sightings.distinct()
-        .selectExpr("*", "lag(seen) OVER (PARTITION BY icao24, origin_country ORDER BY seen) AS seen_before")
-        .selectExpr("origin_country", f"inline({changes})")
+        positions.select("origin_country", "icao24", period_number("observed_at", HOUR_S).alias("seen"))
+        .distinct()
+        .withColumn("seen_before", F.lag("seen").over(Window.partitionBy("icao24", "origin_country").orderBy("seen")))
+        .select("origin_country", F.inline(entries))
         .groupBy("origin_country", "hour_no")
-        .agg(*exprs("sum(change) AS change", "sum(debut) AS new_aircraft"))
-        .selectExpr(
+        .agg(F.sum("change").alias("change"), F.sum("debut").alias("new_aircraft"))
+        .select(
             "origin_country",
-            f"{period_start('hour_no', HOUR_S)} AS hour_start",
-            f"sum(change) OVER ({so_far}) AS active_24h",
+            period_start(col("hour_no"), HOUR_S).alias("hour_start"),
+            F.sum("change").over(so_far).alias("active_24h"),
             "new_aircraft",
-            f"sum(new_aircraft) OVER ({so_far}) AS aircraft_to_date",
+            F.sum("new_aircraft").over(so_far).alias("aircraft_to_date"),
         )
-        .where("new_aircraft IS NOT NULL")
+        .where(col("new_aircraft").isNotNull())
     )
 
 
 def close_encounters(positions: DataFrame, within_km: float = 9.26, within_m: float = 300) -> DataFrame:
     """Pairs of airborne aircraft whose newest points of one minute are closer than both limits."""
+    coordinates = ("longitude", "latitude", "baro_altitude_m")
     newest = materialize(
-        points(positions, "longitude", "latitude", "baro_altitude_m", "on_ground")
-        .where("on_ground IS NOT TRUE")
-        .groupBy(*exprs(f"{period_number('observed_at', MINUTE_S)} AS minute_no", "icao24"))
-        .agg(*exprs(*(f"max_by({name}, observed_at) AS {name}" for name in ("longitude", "latitude", "baro_altitude_m"))))
+        points(positions, *coordinates, "on_ground")
+        .where(is_airborne())
+        .groupBy(period_number("observed_at", MINUTE_S).alias("minute_no"), "icao24")
+        .agg(*(F.max_by(name, "observed_at").alias(name) for name in coordinates))
     )
     # Each pair is found once, by its lower aircraft, which therefore looks only at its own layer and upward.
-    layer, reach = (f"floor((baro_altitude_m + {above}) / {2 * within_m})" for above in (0, within_m))
-    lower = newest.selectExpr("*", f"explode(sequence({layer}, {reach})) AS layer")
-    upper = newest.selectExpr("*", f"{layer} AS layer")
-    gap = "b.baro_altitude_m - a.baro_altitude_m"
+    own, above = (F.floor((col("baro_altitude_m") + up) / (LIMITS_PER_LAYER * within_m)) for up in (0, within_m))
+    lower = newest.withColumn("layer", F.explode(F.sequence(own, above)))
+    upper = newest.withColumn("layer", own)
+    gap = col("b.baro_altitude_m") - col("a.baro_altitude_m")
+    a_is_lower = (gap > 0) | ((gap == 0) & (col("a.icao24") < col("b.icao24")))
     return (
         nearby_pairs(lower, upper, ["minute_no", "layer"], within_km)
-        .where(f"{gap} < {within_m} AND ({gap} > 0 OR ({gap} = 0 AND a.icao24 < b.icao24))")
-        .selectExpr(
-            f"{period_start('minute_no', MINUTE_S)} AS minute_at",
-            "least(a.icao24, b.icao24) AS icao24_a",
-            "greatest(a.icao24, b.icao24) AS icao24_b",
+        .where(a_is_lower & (gap < within_m))
+        .select(
+            period_start(col("a.minute_no"), MINUTE_S).alias("minute_at"),
+            F.least("a.icao24", "b.icao24").alias("icao24_a"),
+            F.greatest("a.icao24", "b.icao24").alias("icao24_b"),
             "distance_km",
-            f"{gap} AS altitude_gap_m",
+            gap.alias("altitude_gap_m"),
         )
     )

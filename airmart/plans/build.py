@@ -8,12 +8,14 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airmart.operators import curation, marts
 from airmart.session import concurrently
 from airmart.sources.csv_files import write_csv
 from airmart.sources.event_json import decode_with_additive_fields
 from airmart.sources.raw_log import RawLog
+from airmart.sources.tables import BASE_BATCH
 from airmart.sources.warehouse import (
     ALTITUDE_MART,
     BRONZE,
@@ -51,9 +53,10 @@ def load_events(events: DataFrame, warehouse: Warehouse) -> None:
 
 def rebuild_gold(warehouse: Warehouse) -> None:
     """Replace the marts and the run summary with those of the stored bronze and silver tables."""
-    layers = [warehouse.read(name) for name in _LAYERS]
-    warehouse.replace({ACTIVITY: roll_up(warehouse.read(CLEAN)), LAYER_COUNTS: marts.layer_counts(*layers)})
-    warehouse.replace(gold_tables(warehouse.read(ACTIVITY), warehouse.read(LAYER_COUNTS)))
+    bronze, clean, rejected = map(warehouse.read, _LAYERS)
+    # Under the newest label, the totals are also those from which a stream goes on.
+    label = max(warehouse.table(ACTIVITY).labels(), default=BASE_BATCH)
+    _publish_gold(warehouse, marts.roll_up(clean), marts.layer_counts(bronze, clean, rejected), label)
 
 
 def build_warehouse(log: RawLog, warehouse: Warehouse, export_dir: str | None = None) -> None:
@@ -77,25 +80,17 @@ def refresh_gold(warehouse: Warehouse, label: str) -> None:
     bronze, clean, rejected = (warehouse.table(name).read(label) for name in _LAYERS)
     activity = warehouse.table(ACTIVITY).with_batch_before(marts.activity(clean), label)
     counts = warehouse.table(LAYER_COUNTS).with_batch_before(marts.layer_counts(bronze, clean, rejected), label)
-    warehouse.put(
-        {ACTIVITY: marts.merge_activity(activity, *marts.ACTIVITY_GRAIN), LAYER_COUNTS: marts.merge_layer_counts(counts)},
-        label,
-    )
-    warehouse.replace(gold_tables(warehouse.table(ACTIVITY).read(label), warehouse.table(LAYER_COUNTS).read(label)))
-
-
-def roll_up(positions: DataFrame) -> DataFrame:
-    """Clean positions reduced to all that the gold tables need of them."""
-    return marts.merge_activity(marts.activity(positions), *marts.ACTIVITY_GRAIN)
+    rolled_up = marts.merge_activity(activity, *marts.ACTIVITY_GRAIN)
+    _publish_gold(warehouse, rolled_up, marts.merge_layer_counts(counts), label)
 
 
-def gold_tables(activity: DataFrame, counts: DataFrame) -> dict[str, DataFrame]:
+def gold_tables(rolled_up: DataFrame, counts: DataFrame) -> dict[str, DataFrame]:
     """The three marts and the run summary, by name."""
     return {
-        COUNTRY_MART: marts.country_airspace(activity),
-        ALTITUDE_MART: marts.altitude_distribution(activity),
-        LATEST_MART: marts.latest_state(activity),
-        RUN_SUMMARY: marts.run_summary(counts, activity).selectExpr("*", "current_timestamp() AS completed_at"),
+        COUNTRY_MART: marts.country_airspace(rolled_up),
+        ALTITUDE_MART: marts.altitude_distribution(rolled_up),
+        LATEST_MART: marts.latest_state(rolled_up),
+        RUN_SUMMARY: marts.run_summary(counts, rolled_up).withColumn("completed_at", F.current_timestamp()),
     }
 
 
@@ -118,3 +113,8 @@ def export_tables(gold: Mapping[str, DataFrame], export_dir: str) -> None:
 def export_name(table: str) -> str:
     """The name of a gold table's export."""
     return table.partition(".")[2]
+
+
+def _publish_gold(warehouse: Warehouse, rolled_up: DataFrame, counts: DataFrame, label: str) -> None:
+    warehouse.put({ACTIVITY: rolled_up, LAYER_COUNTS: counts}, label)
+    warehouse.replace(gold_tables(warehouse.table(ACTIVITY).read(label), warehouse.table(LAYER_COUNTS).read(label)))

@@ -4,11 +4,12 @@ import json
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from airmart.functions.text import literal
-from airmart.operators.quality import FAIL, METRIC_FIELDS, release_evidence
-from airmart.schema import ddl
+from airmart.operators.quality import FAIL, release_evidence
+from airmart.schema import SUMMARY_FIELDS, ddl
 from airmart.sources import files
 from airmart.sources.warehouse import PUBLISHED, Warehouse
 
@@ -17,7 +18,7 @@ EVIDENCE_SCHEMA = f"""
     generated_at timestamp,
     status string,
     checks array<struct<name string, status string, failed_rows bigint>>,
-    metrics struct<{ddl(METRIC_FIELDS)}>,
+    metrics struct<{ddl(SUMMARY_FIELDS)}>,
     mart_row_counts map<string, bigint>"""
 
 
@@ -51,22 +52,23 @@ def read_evidence(spark: SparkSession, report_dir: str) -> DataFrame:
 
 def gate_results(evidence: DataFrame) -> DataFrame:
     """One row per gate: `name`, `status` and `failed_rows`."""
-    return evidence.selectExpr("inline(checks)")
+    return evidence.select(F.inline("checks"))
 
 
 def evidence_entries(evidence: DataFrame) -> DataFrame:
     """The whole evidence as rows of `section`, `name`, `status` and `value`."""
 
-    def entry(section: str, name: str, status: str = "NULL", value: str = "NULL") -> str:
-        return f"struct('{section}' AS section, {name} AS name, string({status}) AS status, double({value}) AS value)"
+    def entry(section: str, name: Column, status: Column | None = None, value: Column | None = None) -> Column:
+        fields = F.struct(F.lit(section), name, F.lit(status), F.lit(value))
+        return fields.cast("struct<section string, name string, status string, value double>")
 
-    sections = (
-        f"array({entry('release', literal('status'), 'status')})",
-        f"transform(checks, gate -> {entry('check', 'gate.name', 'gate.status', 'gate.failed_rows')})",
-        f"array({', '.join(entry('metric', literal(name), value=f'metrics.{name}') for name in METRIC_FIELDS)})",
-        f"transform(map_entries(mart_row_counts), mart -> {entry('mart', 'mart.key', value='mart.value')})",
+    entries = F.concat(
+        F.array(entry("release", F.lit("status"), col("status"))),
+        F.transform("checks", lambda gate: entry("check", gate["name"], gate["status"], gate["failed_rows"])),
+        F.array(*(entry("metric", F.lit(name), value=col(f"metrics.{name}")) for name in SUMMARY_FIELDS)),
+        F.transform(F.map_entries("mart_row_counts"), lambda mart: entry("mart", mart["key"], value=mart["value"])),
     )
-    return evidence.selectExpr(f"inline(concat({', '.join(sections)}))")
+    return evidence.select(F.inline(entries))
 
 
 def _as_markdown(evidence: dict) -> str:

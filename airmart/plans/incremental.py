@@ -3,15 +3,20 @@
 A batch is all events that landed on one UTC date. Run these jobs once a date is complete.
 """
 
-from collections.abc import Iterator
-from datetime import UTC, date, datetime, time, timedelta
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from airmart.functions.instants import utc_date
+from airmart.functions.instants import DAY_S, period_start, utc_date
+from airmart.functions.numbers import or_zero
 from airmart.operators import curation, marts
-from airmart.schema import CLEAN_FIELDS, ddl
-from airmart.session import concurrently, scratch_dir
+from airmart.schema import CLEAN_FIELDS, COUNTRY_MART_FIELDS
+from airmart.scratch import temporary_dir
+from airmart.session import concurrently
 from airmart.sources.tables import BatchTable, KeyedTable
 
 _LABEL_PREFIX = "day-"
@@ -20,7 +25,7 @@ _LABEL_PREFIX = "day-"
 class LatestStateMart:
     """The newest valid position of each aircraft, with when and how often a batch wrote it."""
 
-    SCHEMA = f"{ddl(CLEAN_FIELDS)}, inserted_on date, changed_on date, versions bigint"
+    FIELDS = {**CLEAN_FIELDS, "inserted_on": "date", "changed_on": "date", "versions": "bigint"}
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -28,88 +33,104 @@ class LatestStateMart:
 
     def catch_up(self, events: DataFrame) -> None:
         """Merge the batches in `events` that follow the last finished one, oldest first."""
-        for day, activity in _pending_batches(events, self._table.labels(), ("icao24",), ("latest",)):
-            self._merge(day, activity)
+        for day, candidates in _pending_batches(events, self._table.labels(), ["icao24"], ["latest"]):
+            self._merge(day, candidates)
 
     def read(self) -> DataFrame:
         """The current mart."""
         return self._read_before(None)
 
     def _merge(self, day: date, candidates: DataFrame) -> None:
-        stored = self._read_before(_label(day)).selectExpr(
-            "icao24", f"{marts.POSITION} AS stored", "inserted_on", "versions"
-        )
+        stored = self._read_before(_label(day))
+        stored = stored.select("icao24", marts.position().alias("stored"), "inserted_on", "versions")
         changes = (
             candidates.join(stored, "icao24", "left")
-            .where("stored IS NULL OR latest > stored")
-            .selectExpr(
+            .where(col("stored").isNull() | (col("latest") > col("stored")))
+            .select(
                 "latest.*",
-                f"coalesce(inserted_on, DATE'{day}') AS inserted_on",
-                f"DATE'{day}' AS changed_on",
-                "coalesce(versions, 0) + 1 AS versions",
+                F.coalesce("inserted_on", "batch_date").alias("inserted_on"),
+                col("batch_date").alias("changed_on"),
+                (or_zero("versions") + 1).alias("versions"),
             )
         )
         self._table.upsert(changes, _label(day))
 
     def _read_before(self, label: str | None) -> DataFrame:
         rows = self._table.read_before(label)
-        return _no_rows(self.spark, self.SCHEMA) if rows is None else rows
+        return _no_rows(self.spark, self.FIELDS) if rows is None else rows
 
 
 class CountryMartHistory:
     """The country mart as published after each batch.
 
-    The state holds mergeable measures per country and aircraft, which keeps distinct counts and means exact.
+    Each version carries the exact totals behind its means, and the next adds to them. A second table gains the
+    aircraft that each batch shows under a country for the first time, which keeps distinct counts exact.
     """
 
-    SCHEMA = """batch_date date, origin_country string, aircraft_count bigint, position_events bigint,
-        avg_altitude_m double, avg_speed_kmh double, airborne_events bigint, latest_event_at timestamp"""
-    _GRAIN = ("origin_country", "icao24")
+    FIELDS = {"batch_date": "date", **COUNTRY_MART_FIELDS}
+    _SIGHTING = ("origin_country", "icao24")
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._state = BatchTable(spark, f"{path}/state")
+        self._sightings = BatchTable(spark, f"{path}/sightings")
         self._versions = BatchTable(spark, f"{path}/versions")
 
     def catch_up(self, events: DataFrame) -> None:
-        """Apply and publish the batches in `events` that follow the last published one, oldest first."""
-        for day, activity in _pending_batches(events, self._versions.labels(), self._GRAIN, marts.TOTALS):
-            label = _label(day)
-            self._state.put(marts.merge_activity(self._state.with_batch_before(activity, label), *self._GRAIN), label)
-            mart = marts.country_airspace(self._state.read(label))
-            self._versions.put(mart.selectExpr(f"DATE'{day}' AS batch_date", "*"), label)
+        """Apply and publish the batches in `events` that follow the last finished one, oldest first."""
+        finished = set(self._sightings.labels()) & set(self._versions.labels())
+        for day, activity in _pending_batches(events, finished, self._SIGHTING, marts.TOTALS):
+            self._apply(day, activity)
 
     def read(self) -> DataFrame:
         """All published versions."""
-        return self._versions.read() if self._versions.labels() else _no_rows(self.spark, self.SCHEMA)
+        if not self._versions.labels():
+            return _no_rows(self.spark, self.FIELDS)
+        return self._versions.read().select(*self.FIELDS)
+
+    def _apply(self, day: date, activity: DataFrame) -> None:
+        label = _label(day)
+        # As a struct, a sighting also matches when its country is null.
+        new = activity.select(F.struct(*self._SIGHTING).alias("sighting"))
+        if earlier := self._sightings.labels(before=label):
+            new = new.join(self._sightings.read(*earlier), "sighting", "left_anti")
+        added = activity.unionByName(
+            new.select("sighting.origin_country", F.lit(1).alias("aircraft_count")), allowMissingColumns=True
+        )
+        totals = (
+            self._versions.with_batch_before(added, label)
+            .groupBy("origin_country")
+            .agg(F.sum("aircraft_count").alias("aircraft_count"), *marts.merged_measures(activity))
+        )
+        version = marts.with_means(totals, rounded=True).withColumn("batch_date", F.lit(day))
+        concurrently(self.spark, partial(self._sightings.put, new, label), partial(self._versions.put, version, label))
 
 
 def _pending_batches(
-    events: DataFrame, finished: list[str], grain: tuple[str, ...], measures: tuple[str, ...]
+    events: DataFrame, finished: Iterable[str], grain: Sequence[str], measures: Sequence[str]
 ) -> Iterator[tuple[date, DataFrame]]:
     """Each landing date after the `finished` ones, with its activity. One pass reduces all of these dates."""
     spark = events.sparkSession
-    if finished:
-        first_pending = date.fromisoformat(finished[-1].removeprefix(_LABEL_PREFIX)) + timedelta(days=1)
-        events = events.where(f"landed_at >= TIMESTAMP'{datetime.combine(first_pending, time(), UTC)}'")
-    dated = events.selectExpr("*", f"{utc_date('landed_at')} AS batch_date")
+    if last_label := max(finished, default=None):
+        last_day = F.unix_date(F.lit(date.fromisoformat(last_label.removeprefix(_LABEL_PREFIX)))).cast("long")
+        events = events.where(col("landed_at") >= period_start(last_day + 1, DAY_S))
+    dated = events.withColumn("batch_date", utc_date("landed_at"))
     activity = marts.activity(curation.clean(dated, keep=["batch_date"]), "batch_date")
-    reduced = marts.merge_activity(activity.select("batch_date", *grain, *measures), "batch_date", *grain)
+    reduced = marts.merge_activity(activity.select("batch_date", *grain, *measures), *grain, "batch_date")
 
-    staged = f"{scratch_dir(spark, 'batches')}/activity"
-    days, _ = concurrently(
-        spark,
-        dated.select("batch_date").distinct().collect,
-        lambda: reduced.write.partitionBy("batch_date").parquet(staged),
-    )
-    batches = spark.read.schema(reduced.schema).parquet(staged)
-    for (day,) in sorted(days):
-        yield day, batches.where(f"batch_date = DATE'{day}'").drop("batch_date")
+    with temporary_dir(spark, "batches") as staged:
+        days, _ = concurrently(
+            spark,
+            dated.select("batch_date").distinct().collect,
+            lambda: reduced.write.mode("append").partitionBy("batch_date").parquet(staged),
+        )
+        batches = spark.read.schema(reduced.schema).parquet(staged)
+        for (day,) in sorted(days):
+            yield day, batches.where(col("batch_date") == day)
 
 
 def _label(day: date) -> str:
     return f"{_LABEL_PREFIX}{day}"
 
 
-def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.range(0).selectExpr(f"CAST(NULL AS struct<{schema}>) AS absent").select("absent.*")
+def _no_rows(spark: SparkSession, fields: dict[str, str]) -> DataFrame:
+    return spark.range(1).select(*(F.lit(None).cast(kind).alias(name) for name, kind in fields.items())).limit(0)

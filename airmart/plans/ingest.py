@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from airmart.session import materialize
+from airmart.scratch import materialize
 from airmart.sources.event_json import encode_lines
 from airmart.sources.raw_log import DIRECT_PREFIX, FINISHED_SUFFIX, TOPIC_PREFIX, RawLog
 from airmart.sources.topic import Topic, encode_messages, message_lines

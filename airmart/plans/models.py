@@ -1,9 +1,10 @@
 """The analytics models that analysts build on the published clean table, and their declared tests."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airmart.operators import marts
-from airmart.operators.quality import accepted_values, column_test_results, not_null, unique
+from airmart.operators.quality import ColumnTest, accepted_values, column_test_results, not_null, unique
 from airmart.schema import ALTITUDE_BANDS, CLEAN_FIELDS
 from airmart.sources.warehouse import CLEAN, Warehouse
 
@@ -12,16 +13,19 @@ LATEST_STATE = "int_aircraft_latest_state"
 COUNTRY_AIRSPACE = "mart_country_airspace"
 ALTITUDE_DISTRIBUTION = "mart_altitude_distribution"
 
-MODEL_TESTS = {
-    STAGING: (not_null("observed_at"), not_null("icao24"), not_null("origin_country")),
-    LATEST_STATE: (not_null("icao24"), unique("icao24")),
-    COUNTRY_AIRSPACE: (not_null("origin_country"), not_null("aircraft_count")),
-    ALTITUDE_DISTRIBUTION: (
-        not_null("altitude_band"),
-        accepted_values("altitude_band", ALTITUDE_BANDS),
-        not_null("position_events"),
-    ),
-}
+
+def declared_tests() -> dict[str, list[ColumnTest]]:
+    """What each model promises its readers."""
+    return {
+        STAGING: [not_null("observed_at"), not_null("icao24"), not_null("origin_country")],
+        LATEST_STATE: [not_null("icao24"), unique("icao24")],
+        COUNTRY_AIRSPACE: [not_null("origin_country"), not_null("aircraft_count")],
+        ALTITUDE_DISTRIBUTION: [
+            not_null("altitude_band"),
+            accepted_values("altitude_band", ALTITUDE_BANDS),
+            not_null("position_events"),
+        ],
+    }
 
 
 def build_models(warehouse: Warehouse) -> None:
@@ -31,7 +35,7 @@ def build_models(warehouse: Warehouse) -> None:
     activity = marts.activity(staging)
     warehouse.replace(
         {
-            _table(LATEST_STATE): marts.latest_state(activity).selectExpr("*", "1L AS latest_rank"),
+            _table(LATEST_STATE): marts.latest_state(activity).withColumn("latest_rank", F.lit(1).cast("long")),
             _table(COUNTRY_AIRSPACE): marts.country_airspace(activity),
             _table(ALTITUDE_DISTRIBUTION): marts.altitude_distribution(activity),
         }
@@ -41,13 +45,14 @@ def build_models(warehouse: Warehouse) -> None:
 def read_model(warehouse: Warehouse, model: str) -> DataFrame:
     """The rows of a built model. Staging reads through to the clean table, which must exist."""
     if model == STAGING:
-        return warehouse.read(CLEAN).selectExpr(*CLEAN_FIELDS)
+        return warehouse.read(CLEAN).select(*CLEAN_FIELDS)
     return warehouse.read(_table(model))
 
 
 def model_test_results(warehouse: Warehouse) -> DataFrame:
     """The outcome of every declared test on the built models."""
-    return column_test_results({model: read_model(warehouse, model) for model in MODEL_TESTS}, MODEL_TESTS)
+    tests = declared_tests()
+    return column_test_results({model: read_model(warehouse, model) for model in tests}, tests)
 
 
 def _table(model: str) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airmart.operators import networks, sketches, traffic
 from airmart.queries.curated import clean_positions
-from airmart.session import materialize
+from airmart.scratch import materialize
 
 
 def country_airspace_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airmart.operators import log_audit, sketches, topic_audit
-from airmart.sources.dataset import consumer_commits, raw_log_lines, topic_messages
+from airmart.sources.dataset import consumer_commits, for_parsing, raw_log_lines, topic_messages
 from airmart.sources.raw_log import TOPIC_PREFIX, finished_lines
 
 
 def log_compatibility_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which raw files would break a build, and which only add fields."""
-    return log_audit.compatibility_check(raw_log_lines(spark, data_dir))
+    return log_audit.compatibility_check(for_parsing(raw_log_lines(spark, data_dir)))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field and JSON type in the raw files, with when it first and last appeared."""
-    return log_audit.schema_drift(raw_log_lines(spark, data_dir))
+    return log_audit.schema_drift(for_parsing(raw_log_lines(spark, data_dir)))
 
 
 def reconcile_topic_and_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,46 +1,45 @@
-"""Feeding stored tables to streaming jobs, delivery by delivery.
+"""Feeding stored tables to jobs as a topic, a stream or a raw folder, delivery by delivery.
 
 The job is started anew after each delivery, so every delivery but the first is also a restart from its checkpoint.
+The copy that it read is gone afterwards.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from airmart.session import scratch_dir
+from airmart.scratch import temporary_dir
 from airmart.sources import dataset
 from airmart.sources.inbox import Inbox, deliveries
 from airmart.sources.raw_log import RawLog
 from airmart.sources.topic import TableTopic
 
 
-def replay_messages(
-    spark: SparkSession, data_dir: str, job: Callable[[TableTopic], object], count: int = 2
-) -> TableTopic:
-    """Deliver `topic_messages` to a new topic in offset order, and return that topic."""
-    topic = TableTopic(spark, scratch_dir(spark, "topic"))
-    for messages in deliveries(dataset.topic_messages(spark, data_dir), "message_offset", count):
-        topic.append(messages)
-        job(topic)
-    return topic
+def replay_messages(spark: SparkSession, data_dir: str, job: Callable[[TableTopic], object], count: int = 2) -> None:
+    """Deliver `topic_messages` to a new topic in offset order."""
+    with temporary_dir(spark, "topic") as folder:
+        topic = TableTopic(spark, folder)
+        for messages in deliveries(dataset.topic_messages(spark, data_dir), col("message_offset"), count):
+            topic.append(messages)
+            job(topic)
 
 
 def replay_events(spark: SparkSession, data_dir: str, job: Callable[[DataFrame], object], count: int = 2) -> None:
     """Deliver `state_events` as a stream, in the order in which they landed."""
-    inbox = Inbox(spark, scratch_dir(spark, "inbox"), dataset.STATE_EVENT_SCHEMA)
-    for events in deliveries(dataset.state_events(spark, data_dir), "unix_micros(landed_at)", count):
-        inbox.append(events)
-        job(inbox.stream())
-
-
-def replay_log(
-    spark: SparkSession, data_dir: str, job: Callable[[RawLog], object] | None = None, count: int = 1
-) -> RawLog:
-    """Lay `raw_log_lines` out in a new raw folder, whole files at a time, and return that log."""
-    log = RawLog(spark, scratch_dir(spark, "raw"))
-    archive = dataset.raw_log_lines(spark, data_dir)
-    for lines in deliveries(archive, "bigint(hash(file_name))", count):
-        log.restore(lines)
-        if job:
-            job(log)
-    return log
+    with temporary_dir(spark, "inbox") as folder:
+        inbox = Inbox(spark, folder, dataset.STATE_EVENT_SCHEMA)
+        for events in deliveries(dataset.state_events(spark, data_dir), col("landed_at"), count):
+            inbox.append(events)
+            job(inbox.stream())
+
+
+def replay_log[T](spark: SparkSession, data_dir: str, job: Callable[[RawLog], T], count: int = 1) -> T:
+    """Lay `raw_log_lines` out in a new raw folder, whole files at a time. Returns the job's last result."""
+    with temporary_dir(spark, "raw") as folder:
+        log = RawLog(spark, folder)
+        for lines in deliveries(dataset.raw_log_lines(spark, data_dir), F.hash("file_name"), count):
+            log.restore(lines)
+            result = job(log)
+        return result

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airmart.queries.replay import replay_events, replay_log, replay_messages
-from airmart.session import scratch_dir
+from airmart.scratch import scratch_dir
 from airmart.sources.topic import event_stream
 from airmart.sources.warehouse import Warehouse
 from airmart.streaming import live_tables

@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airmart.functions import exprs
 from airmart.functions.instants import instant
-from airmart.functions.json_text import parse_object
-from airmart.functions.text import literal
+from airmart.operators.frames import stack
 from airmart.plans import ingest
 from airmart.queries.replay import replay_messages
-from airmart.schema import EVENT_FIELDS
-from airmart.session import scratch_dir
+from airmart.schema import ADDITIVE_FIELDS, EVENT_FIELDS
+from airmart.scratch import scratch_dir
 from airmart.sources import dataset
-from airmart.sources.event_json import ADDITIVE_FIELDS, decode_events, decode_with_additive_fields
+from airmart.sources.event_json import decode_events, decode_with_additive_fields
 from airmart.sources.raw_log import RawLog
 from airmart.sources.snapshots import snapshot_events
 from airmart.sources.topic import EVENT_IDENTITY, TableTopic, decode_messages
@@ -43,9 +41,8 @@ def drain_topic_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the topic into a raw log across a restart; return its events with the names of their extra fields."""
     log, group = _new_log(spark), _new_group(spark, DEFAULT_GROUP)
     replay_messages(spark, data_dir, lambda topic: drain_topic(topic, group, log))
-    return decode_with_additive_fields(log.read()).selectExpr(
-        *EVENT_FIELDS, f"array_join(sort_array(map_keys({ADDITIVE_FIELDS})), ',') AS extra_fields"
-    )
+    extra_fields = F.array_join(F.sort_array(F.map_keys(ADDITIVE_FIELDS)), ",")
+    return decode_with_additive_fields(log.read()).select(*EVENT_FIELDS, extra_fields.alias("extra_fields"))
 
 
 def drain_topic_capped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,26 +53,21 @@ def drain_topic_capped(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_topic_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart the warehouse's consumer group from `consumer_commits`, and return the messages it had left unread."""
     log, group = _new_log(spark), _new_group(spark, DEFAULT_GROUP)
-    commits = dataset.consumer_commits(spark, data_dir)
-    replay_messages(spark, data_dir, lambda topic: resume_from_commits(topic, commits, group, log), count=1)
+    resume_from_commits(dataset.archived_topic(spark, data_dir), dataset.consumer_commits(spark, data_dir), group, log)
     return group.receipts(spark).read()
 
 
 def replay_topic_to_new_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a raw log under a new consumer group, and compare it with the first group's log per aircraft."""
     consumers = {name: (_new_group(spark, name), _new_log(spark)) for name in ("original", "replay")}
-    topic = replay_messages(spark, data_dir, lambda topic: drain_topic(topic, *consumers["original"]), count=1)
-    drain_topic(topic, *consumers["replay"])
-    drain_topic(topic, *consumers["original"])
+    for name in ("original", "replay", "original"):
+        drain_topic(dataset.archived_topic(spark, data_dir), *consumers[name])
 
-    identity = f"inline(array({parse_object('line_text', EVENT_IDENTITY)}))"
-    original, replay = (
-        log.read().selectExpr(f"{literal(name)} AS log_name", identity) for name, (_, log) in consumers.items()
-    )
+    lines = stack(log.read().withColumn("log_name", F.lit(name)) for name, (_, log) in consumers.items())
     return (
-        original.union(replay)
+        decode_events(lines, ["log_name"], EVENT_IDENTITY)
         .groupBy("log_name", "icao24")
-        .agg(*exprs("count(*) AS line_count", "count(DISTINCT observed_at) AS distinct_times"))
+        .agg(F.count("*").alias("line_count"), F.count_distinct("observed_at").alias("distinct_times"))
     )
 
 
@@ -90,15 +82,15 @@ def _new_group(spark: SparkSession, name: str) -> ConsumerGroup:
 def _through_log(events: DataFrame) -> DataFrame:
     log = _new_log(events.sparkSession)
     ingest.land_events(events, log)
-    return decode_events(log.read())
+    return log.read_events()
 
 
 def _through_topic(events: DataFrame) -> DataFrame:
     topic = TableTopic(events.sparkSession, f"{scratch_dir(events.sparkSession, 'topic')}/messages")
     ingest.publish_events(events, topic)
     decoded = decode_messages(topic.read(), keep=["message_key"])
-    return decoded.selectExpr("string(message_key) AS message_key", *EVENT_FIELDS)
+    return decoded.select(F.col("message_key").cast("string"), *EVENT_FIELDS)
 
 
 def _with_instants(events: DataFrame) -> DataFrame:
-    return events.withColumn("observed_at", F.expr(instant("observed_at")))
+    return events.withColumn("observed_at", instant(F.col("observed_at")))

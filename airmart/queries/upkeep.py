@@ -1,11 +1,12 @@
 """Changing stored tables without rebuilding them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airmart.functions.instants import DAY_S, period_number, period_start
-from airmart.plans import build, incremental, maintenance
+from airmart.plans import build, compaction, incremental, repairs
 from airmart.queries.replay import replay_log
-from airmart.session import scratch_dir
+from airmart.scratch import scratch_dir
 from airmart.sources.dataset import raw_log_lines, state_events
 from airmart.sources.raw_log import RawLog
 from airmart.sources.warehouse import Warehouse
@@ -28,10 +29,10 @@ def incremental_country_airspace(spark: SparkSession, data_dir: str) -> DataFram
 def backfill_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the last landing day to a clean table stored by event date, and return what that did to each date."""
     events = state_events(spark, data_dir)
-    last_day = events.selectExpr(f"coalesce({period_number('max(landed_at)', DAY_S)}, 0)").first()[0]
-    is_late = f"landed_at >= {period_start(f'{last_day}L', DAY_S)}"
-    table = maintenance.DatedPositions(spark, scratch_dir(spark, "dated-positions"))
-    table.add_delivery(events.where(f"NOT {is_late}"), "history")
+    last_day = events.agg(period_number(F.max("landed_at"), DAY_S)).first()[0]
+    is_late = F.col("landed_at") >= period_start(F.lit(last_day).cast("long"), DAY_S)
+    table = repairs.DatedPositions(spark, scratch_dir(spark, "dated-positions"))
+    table.add_delivery(events.where(~is_late), "history")
     table.add_delivery(events.where(is_late), "late")
     return table.effect_of("late")
 
@@ -40,10 +41,10 @@ def recover_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept missing and negative altitudes on the ground, and return the rows this moves out of the quarantine."""
     warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
     build.load_events(state_events(spark, data_dir), warehouse)
-    return maintenance.recover_quarantine(warehouse)
+    return repairs.recover_quarantine(warehouse)
 
 
 def compact_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw files as few large ones per landing date, and return what each date holds."""
-    target = RawLog(spark, scratch_dir(spark, "compacted"))
-    return maintenance.compact_log(replay_log(spark, data_dir), target, landings=raw_log_lines(spark, data_dir))
+    target, landings = RawLog(spark, scratch_dir(spark, "compacted")), raw_log_lines(spark, data_dir)
+    return replay_log(spark, data_dir, lambda log: compaction.compact_log(log, target, landings))

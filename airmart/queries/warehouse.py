@@ -11,7 +11,7 @@ from airmart.plans import build, gates, models, release
 from airmart.queries.curated import clean_positions
 from airmart.queries.replay import replay_log, replay_messages
 from airmart.schema import CLEAN_FIELDS, EVENT_FIELDS, ddl
-from airmart.session import materialize, scratch_dir
+from airmart.scratch import materialize, scratch_dir
 from airmart.sources import dataset
 from airmart.sources.csv_files import read_csv
 from airmart.sources.warehouse import BRONZE, CLEAN, COUNTRY_MART, LATEST_MART, REJECTED, RUN_SUMMARY, Warehouse
@@ -22,14 +22,14 @@ logger = logging.getLogger(__name__)
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every finished raw file into bronze, and return the stored events."""
     warehouse = new_site(spark).warehouse
-    build.load_bronze(replay_log(spark, data_dir), warehouse)
-    return warehouse.read(BRONZE).selectExpr(*EVENT_FIELDS)
+    replay_log(spark, data_dir, lambda log: build.load_bronze(log, warehouse))
+    return warehouse.read(BRONZE).select(*EVENT_FIELDS)
 
 
 def carry_additive_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and split the raw files, and return how far each field beyond the event schema was carried."""
     warehouse = new_site(spark).warehouse
-    build.load_bronze(replay_log(spark, data_dir), warehouse)
+    replay_log(spark, data_dir, lambda log: build.load_bronze(log, warehouse))
     build.split_bronze(warehouse)
     return additive_fields.usage(warehouse.read(BRONZE), warehouse.read(REJECTED))
 
@@ -37,7 +37,7 @@ def carry_additive_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and export the whole warehouse from the raw files, and return its stored run summary."""
     site = new_site(spark)
-    build.build_warehouse(replay_log(spark, data_dir), site.warehouse, site.export_dir)
+    replay_log(spark, data_dir, lambda log: build.build_warehouse(log, site.warehouse, site.export_dir))
     return site.warehouse.read(RUN_SUMMARY).drop("completed_at")
 
 
@@ -52,8 +52,9 @@ def check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the gold tables of `state_events` as CSV, and return the latest-state export read back."""
     events, export_dir = dataset.state_events(spark, data_dir), new_site(spark).export_dir
-    activity = materialize(build.roll_up(curation.clean(events)))
-    build.export_tables(build.gold_tables(activity, curation.outcome_counts(events)), export_dir)
+    clean = curation.clean(events)
+    counts = marts.layer_counts(events, clean, curation.quarantine(events))
+    build.export_tables(build.gold_tables(materialize(marts.roll_up(clean)), counts), export_dir)
     return read_csv(spark, export_dir, build.export_name(LATEST_MART), ddl(CLEAN_FIELDS))
 
 

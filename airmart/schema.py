@@ -18,6 +18,9 @@ EVENT_FIELDS = {
     "source": "string",
 }
 
+# The map in which bronze and the quarantine carry the fields that newer producers add.
+ADDITIVE_FIELDS = "additive_fields"
+
 # A validated position. The column order also settles ties between reports of one aircraft at one instant.
 CLEAN_FIELDS = {
     "observed_at": "timestamp",
@@ -35,6 +38,28 @@ CLEAN_FIELDS = {
     "source": "string",
 }
 
+# A row of the country mart.
+COUNTRY_MART_FIELDS = {
+    "origin_country": "string",
+    "aircraft_count": "bigint",
+    "position_events": "bigint",
+    "avg_altitude_m": "double",
+    "avg_speed_kmh": "double",
+    "airborne_events": "bigint",
+    "latest_event_at": "timestamp",
+}
+
+# The figures of the run summary.
+SUMMARY_FIELDS = {
+    "raw_events": "bigint",
+    "clean_events": "bigint",
+    "rejected_events": "bigint",
+    "distinct_aircraft": "bigint",
+    "countries": "bigint",
+    "altitude_bands": "bigint",
+    "acceptance_rate_pct": "double",
+}
+
 # Inclusive bounds of valid telemetry.
 LONGITUDE_RANGE = (-180, 180)
 LATITUDE_RANGE = (-90, 90)

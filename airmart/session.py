@@ -1,35 +1,34 @@
-"""Session set-up, shared scratch space and concurrent job submission."""
+"""Session set-up and concurrent job submission."""
 
 import sys
-import tempfile
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from airmart.sources import files
-
-CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
 
-# Results don't depend on these settings; any session will do.
+# These only save time; the jobs give the same results in any session.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Loading ICU's case tables takes seconds in every JVM, and transponder addresses don't need them.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A release compiles more classes than the default of 100, and each micro-batch needs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Loading ICU's case tables takes a second in every JVM, and transponder addresses don't need them.
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session tuned for these jobs. Leave `master` out under spark-submit."""
-    builder = SparkSession.builder.appName("airmart").config(map=SESSION_SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("airmart").config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -38,28 +37,17 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder that every executor can reach. It is removed when the application exits.
-
-    The folder lies in `spark.checkpoint.dir`. Only a local session may leave that setting out.
-    """
-    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        shared = f"file://{tempfile.gettempdir()}"
-    return files.make_temporary_folder(spark, shared, f"airmart-{purpose}-{uuid.uuid4().hex}")
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table, which cuts their lineage and outlives any executor.
-
-    The planner also learns the table's real size, so it broadcasts the table only if that size allows.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_dir(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, fill in those of the settings that the session leaves open."""
+    open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in open_settings:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in open_settings:
+            spark.conf.unset(name)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

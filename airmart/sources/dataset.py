@@ -1,16 +1,19 @@
 """The landed input tables: one folder that holds `<name>.parquet` for each of them."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airmart.schema import EVENT_FIELDS, ddl
 from airmart.sources import files
-from airmart.sources.topic import COMMIT_SCHEMA, MESSAGE_SCHEMA
+from airmart.sources.topic import COMMIT_SCHEMA, MESSAGE_SCHEMA, TableTopic
 
 STATE_EVENT_SCHEMA = f"{ddl(EVENT_FIELDS)}, squawk string, landed_at timestamp"
 LOG_LINE_SCHEMA = "file_name string, line_no bigint, landed_at timestamp, line_text string"
 SNAPSHOT_SCHEMA = "snapshot_id bigint, fetched_at timestamp, payload string"
 
-SPREAD_BELOW_BYTES_PER_CORE = 16 * 1024 * 1024
+# Spark doesn't split a scan into smaller pieces than this.
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def state_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,21 +28,32 @@ def consumer_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retained messages of the event topic."""
-    return _read_json_texts(spark, f"{data_dir}/topic_messages.parquet", MESSAGE_SCHEMA)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{data_dir}/topic_messages.parquet")
+
+
+def archived_topic(spark: SparkSession, data_dir: str) -> TableTopic:
+    """`topic_messages` as a topic to read from. The braces make a pattern, without which a stream takes no file."""
+    return TableTopic(spark, f"{data_dir}/{{topic_messages.parquet}}")
 
 
 def raw_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of the raw folder: one row per line of each file, finished or not."""
-    return _read_json_texts(spark, f"{data_dir}/raw_log_lines.parquet", LOG_LINE_SCHEMA)
+    return spark.read.schema(LOG_LINE_SCHEMA).parquet(f"{data_dir}/raw_log_lines.parquet")
 
 
 def api_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses of the position service, one per fetch."""
-    return _read_json_texts(spark, f"{data_dir}/api_snapshots.parquet", SNAPSHOT_SCHEMA)
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{data_dir}/api_snapshots.parquet")
+
 
+def for_parsing(texts: DataFrame) -> DataFrame:
+    """Spread a scan of JSON texts over all cores if its files are too small for Spark to do so.
 
-def _read_json_texts(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a table of JSON texts, spreading it if it is too small to give every core a row group to parse."""
-    rows = spark.read.schema(schema).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if files.size_in_bytes(spark, path) < cores * SPREAD_BELOW_BYTES_PER_CORE else rows
+    JSON compresses so well that a few megabytes of it keep one core busy for seconds.
+    """
+    spark = texts.sparkSession
+    cores, paths = spark.sparkContext.defaultParallelism, texts.inputFiles()
+    if len(paths) >= cores:
+        return texts
+    splits = sum(files.size_in_bytes(spark, unquote(path)) for path in paths) / SMALLEST_SPLIT_BYTES
+    return texts.repartition(cores) if splits < cores / 2 else texts

@@ -1,45 +1,45 @@
 """Events as JSON objects, the format of both log lines and message values."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from airmart.functions.json_text import last_entries, parse_object, to_object
-from airmart.functions.text import literals
-from airmart.schema import EVENT_FIELDS, ddl
-
-ADDITIVE_FIELDS = "additive_fields"
-
-# NaN and the infinities are written as quoted words, which keeps every line valid JSON, and read back as numbers.
-EVENT_AS_JSON = to_object(EVENT_FIELDS)
+from airmart.functions.json_text import parse_object, to_object, without_repeats
+from airmart.schema import ADDITIVE_FIELDS, EVENT_FIELDS, ddl
 
 
 def encode_lines(events: DataFrame) -> DataFrame:
     """One `line_text` per event, holding exactly the event fields."""
-    return events.selectExpr(f"{EVENT_AS_JSON} AS line_text")
+    return events.select(to_object(EVENT_FIELDS).alias("line_text"))
 
 
-def decode_events(rows: DataFrame, text: str = "line_text", keep: Sequence[str] = ()) -> DataFrame:
-    """Parse the JSON in the expression `text` into the event fields, followed by the columns in `keep`.
+def decode_events(lines: DataFrame, keep: Sequence[str] = (), fields: Sequence[str] = tuple(EVENT_FIELDS)) -> DataFrame:
+    """Parse each `line_text` into the event `fields`, followed by the columns in `keep`.
 
     Fields are matched by exact name and absent ones are null. Anything but one JSON object with fitting types fails
     the job. The parse sits in a generator so that later filters can't be pushed into it and repeat it per field.
     """
-    event = parse_object(text, f"struct<{ddl(EVENT_FIELDS)}>")
-    return rows.selectExpr(f"inline(array({event}))", *keep)
+    event = parse_object(col("line_text"), f"struct<{ddl({name: EVENT_FIELDS[name] for name in fields})}>")
+    return lines.select(F.inline(F.array(event)), *keep)
 
 
 def decode_with_additive_fields(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Like `decode_events` on `line_text`, with all other top-level fields in the map `additive_fields`.
+    """Like `decode_events`, with all other top-level fields in the map `additive_fields`.
 
     Strings are stored decoded and other values as JSON text. A map needs no pass to discover the names, keeps apart
     names that differ only in case, and lets a running stream take on new fields.
     """
-    # A line with no more commas than its filled event fields need has no room for another field.
-    filled = " + ".join(f"int({name} IS NOT NULL)" for name in EVENT_FIELDS)
-    commas = "octet_length(line_text) - octet_length(replace(line_text, ',', ''))"
-    everything = "from_json(line_text, 'map<string,string>')"
-    others = f"map_filter({everything}, (name, value) -> name NOT IN ({literals(EVENT_FIELDS)}))"
-    additive = f"IF({commas} < {filled}, map(), map_from_entries({last_entries(others)}))"
-    events = decode_events(lines, keep=["line_text", *keep])
-    return events.selectExpr(*EVENT_FIELDS, f"{additive} AS {ADDITIVE_FIELDS}", *keep)
+    return decode_events(lines, keep=["line_text", *keep]).select(*EVENT_FIELDS, _additive_fields(), *keep)
+
+
+@cache
+def _additive_fields() -> Column:
+    line = col("line_text")
+    others = F.map_filter(F.from_json(line, "map<string,string>"), lambda name, _: ~name.isin(*EVENT_FIELDS))
+    # A line with no more commas than its filled event fields need has no room for another, and isn't parsed again.
+    filled = sum(col(name).isNotNull().cast("int") for name in EVENT_FIELDS)
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(commas >= filled, without_repeats(others)).otherwise(F.create_map()).alias(ADDITIVE_FIELDS)

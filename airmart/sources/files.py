@@ -6,11 +6,17 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's `FileSystem` and `Path` for a location."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for listing thousands of folders, for each of which Spark would otherwise start a task."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
 def require_plain_name(name: str) -> None:
     """Refuse a name that could leave its folder, or that a path or glob pattern would have to escape."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", name):
@@ -19,25 +25,25 @@ def require_plain_name(name: str) -> None:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names, without their folders, of the files and folders that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(status.getPath().getName() for status in file_system.globStatus(location) or [])
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file, such as a report."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
@@ -45,16 +51,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Make a folder that must not exist yet, and have it removed when the application exits."""
-    path = f"{parent.rstrip('/')}/{name}"
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location) or not file_system.mkdirs(location):
-        raise OSError(f"Cannot make a new folder at {path}")
-    file_system.deleteOnExit(location)
-    return path
-
-
 def swap_partitions(rows: DataFrame, root: str, *columns: str, file_format: str = "parquet") -> None:
     """Write the partitions of `root` that `rows` has data for, and leave all others alone.
 

@@ -1,8 +1,12 @@
 """Parquet folders that feed streams, and replay of stored history through them."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_CUT_ACCURACY = 100
 
 
 @dataclass(frozen=True)
@@ -26,12 +30,16 @@ class Inbox:
         return self.spark.readStream.schema(self.schema).parquet(self.path)
 
 
-def deliveries(history: DataFrame, order: str, count: int) -> list[DataFrame]:
-    """Cut `history` into up to `count` consecutive, similarly large ranges of the non-null bigint `order`."""
+def deliveries(history: DataFrame, order: Column, count: int) -> list[DataFrame]:
+    """Cut `history` into up to `count` consecutive, similarly large ranges of a non-null integer or timestamp."""
     if count <= 1:
         return [history]
-    shares = ", ".join(f"{part / count}D" for part in range(1, count))
-    cuts = sorted(set(history.selectExpr(f"percentile_approx({order}, array({shares}), 100)").first()[0] or []))
-    above = ["true", *(f"{order} > {cut}" for cut in cuts)]
-    up_to = [*(f"{order} <= {cut}" for cut in cuts), "true"]
-    return [history.where(f"{low} AND {high}") for low, high in zip(above, up_to, strict=True)]
+    shares = [part / count for part in range(1, count)]
+    quantiles = history.select(F.percentile_approx(order.cast("long"), shares, _CUT_ACCURACY)).first()[0]
+    if not quantiles:
+        return [history]
+    # In the column's own type, the bounds reach the scan, and each delivery reads only its row groups.
+    data_type = history.select(order).schema[0].dataType
+    cuts = [F.lit(quantile).cast(data_type) for quantile in sorted(set(quantiles))]
+    between = [(order > low) & (order <= high) for low, high in pairwise(cuts)]
+    return [history.where(condition) for condition in (order <= cuts[0], *between, order > cuts[-1])]

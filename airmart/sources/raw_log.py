@@ -7,16 +7,26 @@ folder of parts, `file_name=<name>.jsonl/`, so that many tasks can share a long
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-
-from airmart.functions.text import has_content, literal
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
+from pyspark.sql.streaming import DataStreamReader
+
+from airmart.functions.text import has_content
+from airmart.schema import EVENT_FIELDS, ddl
+from airmart.session import default_settings
 from airmart.sources import files
 
 FINISHED_SUFFIX = ".jsonl"
 DIRECT_PREFIX = "direct_"
 TOPIC_PREFIX = "topic_"
 
+# A restored file is split into parts of this many lines, so that no task has to write a huge one alone.
+LINES_PER_PART = 200_000
+
 _FOLDER_PREFIX = "file_name="
+# By default a stream ignores files that are a week older than the newest, and with them any late delivery.
+_ANY_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -31,14 +41,21 @@ class RawLog:
         """Every non-blank `line_text`, with its `file_path` and `modified_at`. Fails if no file matches."""
         return self._lines(self.spark.read)
 
+    def read_events(self) -> DataFrame:
+        """The event fields of every line, by Spark's own JSON scan.
+
+        It is faster than `decode_events` but overlooks junk after an object, so it suits logs that Spark wrote.
+        """
+        return self._load(self.spark.read.format("json").schema(ddl(EVENT_FIELDS)).option("mode", "FAILFAST"))
+
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """Like `read`, as a stream that takes each file once, when it appears."""
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
         return self._lines(reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader)
 
     def write(self, lines: DataFrame, name: str) -> None:
         """Store `line_text` as the file `name`, replacing an earlier file of that name once all of it is written."""
-        self.replace(lines.selectExpr("line_text", f"{literal(name)} AS file_name"), [name])
+        self.replace(lines.withColumn("file_name", F.lit(name)), [name])
 
     def replace(self, lines: DataFrame, names: Collection[str]) -> None:
         """Make each of the files `names` hold just the lines that carry it as their `file_name`."""
@@ -47,8 +64,8 @@ class RawLog:
     def restore(self, archive: DataFrame) -> None:
         """Lay archived lines (`file_name`, `line_no`, `line_text`) out as the files they came from."""
         lines = (
-            archive.selectExpr("url_encode(file_name) AS file_name", "line_no", "line_text")
-            .hint("rebalance", "file_name")
+            archive.select(F.url_encode("file_name").alias("file_name"), "line_no", "line_text")
+            .repartition("file_name", F.floor(col("line_no") / LINES_PER_PART))
             .sortWithinPartitions("file_name", "line_no")
         )
         files.swap_partitions(lines.drop("line_no"), self.folder, "file_name", file_format="text")
@@ -58,26 +75,29 @@ class RawLog:
         folders = files.names_matching(self.spark, f"{self.folder}/{_FOLDER_PREFIX}{pattern}")
         return [folder.removeprefix(_FOLDER_PREFIX) for folder in folders]
 
-    def _lines(self, reader) -> DataFrame:
-        either_kind = f"{self.folder}/{{,{_FOLDER_PREFIX}}}{self.pattern}"
-        return (
-            reader.text(either_kind, lineSep="\n", recursiveFileLookup=True)
-            .selectExpr("value AS line_text", "_metadata.file_path", "_metadata.file_modification_time AS modified_at")
-            .where(has_content("line_text"))
+    def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        lines = self._load(reader.format("text").option("lineSep", "\n")).select(
+            col("value").alias("line_text"),
+            "_metadata.file_path",
+            col("_metadata.file_modification_time").alias("modified_at"),
         )
+        return lines.where(has_content("line_text"))
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        either_kind = f"{self.folder}/{{,{_FOLDER_PREFIX}}}{self.pattern}"
+        with default_settings(self.spark, files.listing_settings(self.spark)):
+            return reader.option("recursiveFileLookup", True).load(either_kind)
 
 
-def file_name_of(file_path: str) -> str:
-    """SQL for the name of the log file that a `file_path` belongs to."""
-    path = f"url_decode(replace({file_path}, '+', '%2B'))"
-    folder = f"regexp_extract({path}, '/{_FOLDER_PREFIX}([^/]+)/[^/]+$')"
+def file_name_of(file_path: Column) -> Column:
+    """The name of the log file that a `file_path` belongs to."""
+    path = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    folder = F.regexp_extract(path, f"/{_FOLDER_PREFIX}([^/]+)/[^/]+$", 1)
     # A folder's name is escaped once by `restore` and once more by Spark.
-    return f"IF({folder} = '', substring_index({path}, '/', -1), url_decode(url_decode({folder})))"
+    return F.when(folder == "", F.substring_index(path, "/", -1)).otherwise(F.url_decode(F.url_decode(folder)))
 
 
 def finished_lines(archive: DataFrame, prefix: str = "") -> DataFrame:
     """The non-blank archived lines of the finished files whose names start with `prefix`."""
-    return archive.where(
-        f"startswith(file_name, {literal(prefix)}) AND endswith(file_name, {literal(FINISHED_SUFFIX)})"
-        f" AND {has_content('line_text')}"
-    )
+    name = col("file_name")
+    return archive.where(name.startswith(prefix) & name.endswith(FINISHED_SUFFIX) & has_content("line_text"))

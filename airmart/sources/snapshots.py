@@ -1,10 +1,12 @@
 """Responses of the live position service."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from airmart.functions.instants import iso_text
 from airmart.functions.json_text import parse_object
-from airmart.functions.text import literal, strip_white_space
+from airmart.functions.text import null_if_empty, strip_white_space
 from airmart.schema import EVENT_FIELDS
 
 # Where each event field stands in a state vector.
@@ -28,25 +30,27 @@ def snapshot_events(snapshots: DataFrame, source: str = "live") -> DataFrame:
 
     A payload without states gives no events. A malformed payload or a short vector fails the job.
     """
-    payload = parse_object("payload", "struct<states array<array<string>>>")
-    failure = "raise_error(concat('State vector is too short: ', coalesce(to_json(vector), 'null')))"
-    vectors = f"transform({payload}.states, vector -> IF(size(vector) >= {VECTOR_LENGTH}, vector, {failure}))"
-
-    fields = {name: _element(name) for name in VECTOR_POSITIONS}
-    fields["callsign"] = strip_white_space(f"nullif({fields['callsign']}, '')")
-    fields["observed_at"] = "observed_at"
-    fields["source"] = literal(source)
+    vectors = parse_object(col("payload"), "struct<states array<array<string>>>")["states"]
+    fields = {name: _field(col("vector"), name) for name in VECTOR_POSITIONS}
+    fields["callsign"] = strip_white_space(null_if_empty(fields["callsign"]))
     return (
-        snapshots.selectExpr(f"{iso_text('fetched_at')} AS observed_at", "payload")
-        .selectExpr("observed_at", f"explode({vectors}) AS state")
-        .selectExpr(*(f"{fields[name]} AS {name}" for name in EVENT_FIELDS))
+        snapshots.select(iso_text("fetched_at").alias("observed_at"), "payload")
+        .select("observed_at", F.explode(F.transform(vectors, _complete)).alias("vector"))
+        .withColumns({**fields, "source": F.lit(source)})
+        .select(*EVENT_FIELDS)
     )
 
 
-def _element(name: str) -> str:
-    text, kind = f"state[{VECTOR_POSITIONS[name]}]", EVENT_FIELDS[name]
-    if kind == "string":
+def _complete(vector: Column) -> Column:
+    failure = F.concat_ws(": ", F.lit("State vector is too short"), F.to_json(vector))
+    return F.when(F.size(vector) >= VECTOR_LENGTH, vector).otherwise(F.raise_error(failure))
+
+
+def _field(vector: Column, name: str) -> Column:
+    text, data_type = F.get(vector, VECTOR_POSITIONS[name]), EVENT_FIELDS[name]
+    if data_type == "string":
         return text
     # The parser hands over non-finite numbers in quotes.
-    value = f"""try_cast(replace({text}, '"', '') AS {kind})"""
-    return f"coalesce({value}, IF({text} IS NULL, NULL, raise_error(concat('Incompatible {name}: ', {text}))))"
+    value = F.replace(text, F.lit('"')).try_cast(data_type)
+    failure = F.raise_error(F.concat(F.lit(f"Incompatible {name}: "), text))
+    return F.coalesce(value, F.when(text.isNotNull(), failure))

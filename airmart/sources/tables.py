@@ -2,8 +2,9 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 from pyspark.sql.types import StructType
 
 from airmart.sources import files
@@ -26,10 +27,11 @@ class BatchTable:
         self.path = path
         self._schema: StructType | None = None
 
-    def labels(self) -> list[str]:
-        """The labels of the finished batches, in order."""
+    def labels(self, before: str | None = None) -> list[str]:
+        """The labels of the finished batches in order, all or just those that sort `before` another."""
         folders = files.names_matching(self.spark, f"{self.path}/{BATCH}=*")
-        return [folder.removeprefix(f"{BATCH}=") for folder in folders]
+        labels = (folder.removeprefix(f"{BATCH}=") for folder in folders)
+        return [label for label in labels if before is None or label < before]
 
     def put(self, rows: DataFrame, label: str) -> None:
         """Add `rows` as one batch, in place of an earlier batch with that label."""
@@ -58,8 +60,8 @@ class BatchTable:
 
     def with_batch_before(self, rows: DataFrame, label: str) -> DataFrame:
         """`rows` and the last batch that sorts before `label`, if any: a state that a retry finds unchanged."""
-        earlier = [other for other in self.labels() if other < label]
-        return rows.unionByName(self.read(earlier[-1])) if earlier else rows
+        earlier = self.labels(before=label)
+        return rows.unionByName(self.read(earlier[-1]), allowMissingColumns=True) if earlier else rows
 
 
 class KeyedTable:
@@ -92,7 +94,7 @@ class KeyedTable:
             self._batches.put(changes, label)
         else:
             history = self._batches.read_labelled(*live).unionByName(changes.withColumn(BATCH, F.lit(label)))
-            self._batches.put(self._newest(history).where(f"NOT {DELETED}"), label + self._WHOLE)
+            self._batches.put(self._newest(history).where(~col(DELETED)), label + self._WHOLE)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -107,13 +109,13 @@ class KeyedTable:
         if not live:
             return None
         rows = self._newest(self._batches.read_labelled(*live)) if len(live) > 1 else self._batches.read(*live)
-        return rows.where(f"NOT {DELETED}").drop(DELETED)
+        return rows.where(~col(DELETED)).drop(DELETED)
 
     def _live_batches(self, before: str | None) -> list[str]:
-        labels = [label for label in self._batches.labels() if before is None or label < before]
+        labels = self._batches.labels(before)
         last_whole = max((label for label in labels if label.endswith(self._WHOLE)), default="")
         return [label for label in labels if label >= last_whole]
 
     def _newest(self, history: DataFrame) -> DataFrame:
-        age = F.expr(f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {BATCH} DESC)")
-        return history.withColumn("_age", age).where("_age = 1").drop("_age", BATCH)
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
+        return history.withColumn("_age", age).where(col("_age") == 1).drop("_age", BATCH)

@@ -4,38 +4,50 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
-
-from airmart.functions.json_text import parse_object
-from airmart.functions.text import literal
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
+
+from airmart.functions.json_text import to_object
+from airmart.functions.numbers import or_zero
+from airmart.functions.text import null_if_empty
+from airmart.schema import EVENT_FIELDS
 from airmart.sources import files
-from airmart.sources.event_json import EVENT_AS_JSON, decode_events
+from airmart.sources.event_json import decode_events
 from airmart.sources.inbox import Inbox
 
 MESSAGE_SCHEMA = (
     "partition_id bigint, message_offset bigint, sent_at timestamp, message_key binary, message_value binary"
 )
 COMMIT_SCHEMA = "group_id string, partition_id bigint, committed_offset bigint, committed_at timestamp"
-# The part of an event that says which it is. Any JSON object can be read as this.
-EVENT_IDENTITY = "struct<observed_at string, icao24 string>"
+MESSAGE_POSITION = ("partition_id", "message_offset")
+# The event fields that say which event it is. Being text, they can be read from any JSON object.
+EVENT_IDENTITY = ("observed_at", "icao24")
 
 # The key of events that name no aircraft.
 FALLBACK_KEY = "invalid-aircraft"
 
 
-def message_key(icao24: str) -> str:
-    """SQL for an event's key: the id exactly as reported, or the fallback key if it is null or empty."""
-    return f"binary(coalesce(nullif({icao24}, ''), {literal(FALLBACK_KEY)}))"
+def message_key(icao24: Column) -> Column:
+    """An event's key: the id exactly as reported, or the fallback key if it is null or empty."""
+    return F.coalesce(null_if_empty(icao24), F.lit(FALLBACK_KEY)).cast("binary")
 
 
 def encode_messages(events: DataFrame) -> DataFrame:
     """One binary `message_key` and `message_value` per event."""
-    return events.selectExpr(f"{message_key('icao24')} AS message_key", f"binary({EVENT_AS_JSON}) AS message_value")
+    return events.select(
+        message_key(col("icao24")).alias("message_key"), to_object(EVENT_FIELDS).cast("binary").alias("message_value")
+    )
+
+
+def with_value_text(messages: DataFrame) -> DataFrame:
+    """Add each message's value, unchecked, as `line_text`."""
+    return messages.withColumn("line_text", col("message_value").cast("string"))
 
 
 def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The event in each message, followed by the columns in `keep`. A malformed value fails the job."""
-    return decode_events(messages, "string(message_value)", keep)
+    return decode_events(with_value_text(messages), keep)
 
 
 def message_lines(messages: DataFrame) -> DataFrame:
@@ -43,13 +55,9 @@ def message_lines(messages: DataFrame) -> DataFrame:
 
     A value that is no JSON object fails the job. In valid JSON a line break is mere spacing, so it becomes a space.
     """
-    value = "string(message_value)"
-    return messages.selectExpr(
-        "partition_id",
-        "message_offset",
-        f"inline(array({parse_object(value, EVENT_IDENTITY)}))",
-        rf"replace(replace({value}, '\n', ' '), '\r', ' ') AS line_text",
-    )
+    one_line = F.replace(F.replace("line_text", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    checked = decode_events(with_value_text(messages), [*MESSAGE_POSITION, "line_text"], EVENT_IDENTITY)
+    return checked.select(*MESSAGE_POSITION, *EVENT_IDENTITY, one_line.alias("line_text"))
 
 
 class Topic(Protocol):
@@ -67,7 +75,7 @@ class Topic(Protocol):
 
 def event_stream(topic: Topic) -> DataFrame:
     """The topic as a stream of events, each with its message's `partition_id`, `message_offset` and `sent_at`."""
-    return decode_messages(topic.stream(), keep=["partition_id", "message_offset", "sent_at"])
+    return decode_messages(topic.stream(), keep=[*MESSAGE_POSITION, "sent_at"])
 
 
 @dataclass(frozen=True)
@@ -80,10 +88,10 @@ class TableTopic(Inbox):
     def publish(self, messages: DataFrame) -> None:
         """Append messages, partitioned by key. Offsets rise with gaps, which lets tasks number them independently."""
         self.append(
-            messages.selectExpr(
-                f"pmod(xxhash64(message_key), {self.partitions}) AS partition_id",
-                f"{self._next_offset()} + monotonically_increasing_id() AS message_offset",
-                "current_timestamp() AS sent_at",
+            messages.select(
+                F.pmod(F.xxhash64("message_key"), F.lit(self.partitions)).alias("partition_id"),
+                (F.monotonically_increasing_id() + self._next_offset()).alias("message_offset"),
+                F.current_timestamp().alias("sent_at"),
                 "message_key",
                 "message_value",
             )
@@ -92,7 +100,7 @@ class TableTopic(Inbox):
     def _next_offset(self) -> int:
         if not files.exists(self.spark, self.path):
             return 0
-        return self.read().selectExpr("coalesce(max(message_offset) + 1, 0)").first()[0]
+        return self.read().select(or_zero(F.max("message_offset") + 1)).first()[0]
 
 
 @dataclass(frozen=True)
@@ -106,8 +114,8 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Send messages. Kafka delivers at least once, so a retried task may repeat some."""
-        records = messages.selectExpr("message_key AS key", "message_value AS value")
-        self._connect(records.write, topic=self.name).mode("append").save()
+        records = messages.select(col("message_key").alias("key"), col("message_value").alias("value"))
+        records.write.save(format="kafka", mode="append", **self._options(topic=self.name))
 
     def read(self) -> DataFrame:
         """All retained messages."""
@@ -117,16 +125,14 @@ class KafkaTopic:
         """The messages as a stream from the earliest offsets."""
         return self._messages(self.spark.readStream)
 
-    def _connect(self, endpoint, **defaults: str):
-        options = {"kafka.bootstrap.servers": self.bootstrap_servers, **defaults, **self.options}
-        return endpoint.format("kafka").options(**options)
+    def _options(self, **defaults: str) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.bootstrap_servers, **defaults, **self.options}
 
     def _messages(self, reader) -> DataFrame:
-        records = self._connect(reader, subscribe=self.name, startingOffsets="earliest").load()
-        return records.selectExpr(
-            "bigint(partition) AS partition_id",
-            "offset AS message_offset",
-            "timestamp AS sent_at",
-            "key AS message_key",
-            "value AS message_value",
+        return reader.load(format="kafka", **self._options(subscribe=self.name, startingOffsets="earliest")).select(
+            col("partition").cast("long").alias("partition_id"),
+            col("offset").alias("message_offset"),
+            col("timestamp").alias("sent_at"),
+            col("key").alias("message_key"),
+            col("value").alias("message_value"),
         )

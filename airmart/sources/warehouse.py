@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from airmart.session import concurrently
-from airmart.sources.tables import BatchTable
+from airmart.sources.tables import BATCH, BatchTable
 
 BRONZE = "bronze.aircraft_state_events"
 CLEAN = "silver.aircraft_positions_clean"
@@ -44,3 +44,10 @@ class Warehouse:
     def put(self, tables: Mapping[str, DataFrame], label: str) -> None:
         """Add one batch to each of several tables, side by side."""
         concurrently(self.spark, *(partial(self.table(name).put, rows, label) for name, rows in tables.items()))
+
+    def register(self) -> None:
+        """Expose the published tables as catalog views, for SQL such as `SELECT * FROM gold.mart_country_airspace`."""
+        for name in PUBLISHED:
+            layer, folder = name.partition(".")[0], self.table(name).path.replace("`", "``")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * EXCEPT ({BATCH}) FROM parquet.`{folder}`")

@@ -1,16 +1,18 @@
 """A change feed of aircraft moving between altitude bands."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from airmart.functions import exprs
 from airmart.operators import curation
-from airmart.operators.sequences import by_offset, with_running
+from airmart.operators.sequences import by_offset, with_max_before
 from airmart.session import concurrently
 from airmart.sources.tables import KeyedTable
+from airmart.sources.topic import MESSAGE_POSITION
 from airmart.streaming.live_tables import AppendedTable
 from airmart.streaming.runner import cached
 
-_FOLLOWED = ("partition_id", "icao24")
+_FOLLOWED = ["partition_id", "icao24"]
 
 
 class BandChanges(AppendedTable):
@@ -26,34 +28,33 @@ class BandChanges(AppendedTable):
         self._states = KeyedTable(spark, f"{location}/states", _FOLLOWED)
 
     def _transform(self, events: DataFrame) -> DataFrame:
-        return curation.clean(events, keep=["partition_id", "message_offset"]).selectExpr(
-            *_FOLLOWED, "message_offset", "struct(observed_at, -message_offset AS earliness, altitude_band) AS state"
-        )
+        # Of two states with one time, the earlier message's is the greater.
+        state = F.struct("observed_at", (-col("message_offset")).alias("earliness"), "altitude_band")
+        return curation.clean(events, keep=MESSAGE_POSITION).select(*_FOLLOWED, "message_offset", state.alias("state"))
 
     def _store(self, rows: DataFrame, label: str) -> None:
-        with cached(rows) as reports:
-            stored = self._states.read_before(label)
-            if stored is not None:
-                seeds = stored.join(reports.select(*_FOLLOWED).distinct(), list(_FOLLOWED), "left_semi")
-                reports = reports.unionByName(seeds.selectExpr("*", "-state.earliness AS message_offset"))
-            current = reports.groupBy(*_FOLLOWED).agg(*exprs("max(state) AS state"))
+        with cached(rows) as arrived:
+            reports = self._with_stored_states(arrived, label)
+            current = reports.groupBy(*_FOLLOWED).agg(F.max("state").alias("state"))
             concurrently(
                 self.spark,
                 lambda: self._table.put(_changes(reports), label),
                 lambda: self._states.upsert(current, label),
             )
 
+    def _with_stored_states(self, reports: DataFrame, label: str) -> DataFrame:
+        """Add the messages that gave the reports' aircraft their states before this batch."""
+        stored = self._states.read_before(label)
+        if stored is None:
+            return reports
+        affected = stored.join(reports.select(*_FOLLOWED).distinct(), _FOLLOWED, "left_semi")
+        return reports.unionByName(affected.withColumn("message_offset", -col("state.earliness")))
+
 
 def _changes(reports: DataFrame) -> DataFrame:
+    from_band, to_band = col("current.altitude_band"), col("state.altitude_band")
     return (
-        with_running(reports, by_offset(*_FOLLOWED), "max", "state", "replaced")
-        .where("state.observed_at > replaced.observed_at AND state.altitude_band != replaced.altitude_band")
-        .selectExpr(
-            "partition_id",
-            "message_offset",
-            "icao24",
-            "state.observed_at",
-            "replaced.altitude_band AS from_band",
-            "state.altitude_band AS to_band",
-        )
+        with_max_before(reports, by_offset(*_FOLLOWED), "state", "current")
+        .where((col("state.observed_at") > col("current.observed_at")) & (from_band != to_band))
+        .select(*MESSAGE_POSITION, "icao24", "state.observed_at", from_band.alias("from_band"), to_band.alias("to_band"))
     )

@@ -1,22 +1,19 @@
 """Sessions of continuous contact with each aircraft."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from airmart.functions import exprs
-from airmart.functions.instants import period_number
+from airmart.functions.instants import MICROS, micros_between, period_number
 from airmart.operators import curation
+from airmart.operators.sequences import BEFORE, SO_FAR
 from airmart.schema import CONTACT_GAP_S
 from airmart.sources.tables import DELETED
 from airmart.streaming.live_tables import UpsertedTable
 from airmart.streaming.runner import cached
 
-_GAP = f"INTERVAL {CONTACT_GAP_S} SECONDS"
-_MERGED = (
-    "min(started_at) AS started_at",
-    "max(ended_at) AS ended_at",
-    "sum(position_events) AS position_events",
-    "max(max_altitude_m) AS max_altitude_m",
-)
+# What is known of a session or of a piece of one, and the aggregate that merges it.
+_MEASURES = {"started_at": F.min, "ended_at": F.max, "position_events": F.sum, "max_altitude_m": F.max}
 
 
 class ContactSessions(UpsertedTable):
@@ -30,57 +27,56 @@ class ContactSessions(UpsertedTable):
     keys = ("icao24", "started_at")
 
     def _transform(self, events: DataFrame) -> DataFrame:
-        return curation.clean(events).selectExpr(
+        return curation.clean(events).select(
             "icao24",
-            "observed_at AS started_at",
-            "observed_at AS ended_at",
-            "1L AS position_events",
-            "baro_altitude_m AS max_altitude_m",
+            col("observed_at").alias("started_at"),
+            col("observed_at").alias("ended_at"),
+            F.lit(1).alias("position_events"),
+            col("baro_altitude_m").alias("max_altitude_m"),
         )
 
     def _store(self, rows: DataFrame, label: str) -> None:
         # Events within one period as long as the gap always share a session. Merging them before the shuffle leaves
         # even the busiest address with fewer than a hundred pieces a day.
-        periods = rows.groupBy(*exprs("icao24", f"{period_number('started_at', CONTACT_GAP_S)} AS period"))
-        with cached(periods.agg(*exprs(*_MERGED)).drop("period")) as arrived:
-            pieces = arrived.selectExpr("*", "false AS stored")
+        periods = rows.groupBy("icao24", period_number("started_at", CONTACT_GAP_S).alias("period"))
+        with cached(periods.agg(*_merged_measures()).drop("period")) as arrived:
+            pieces = arrived.withColumn("stored", F.lit(False))
             stored = self._table.read_before(label)
             if stored is not None:
-                pieces = pieces.unionByName(_near(stored, arrived).selectExpr("*", "true AS stored"))
+                pieces = pieces.unionByName(_near(stored, arrived).withColumn("stored", F.lit(True)))
             self._table.upsert(_session_changes(pieces), label)
 
 
 def _near(sessions: DataFrame, pieces: DataFrame) -> DataFrame:
     """The sessions within reach of the span that their aircraft's pieces cover."""
-    reach = pieces.groupBy("icao24").agg(
-        *exprs(f"min(started_at) - {_GAP} AS reach_from", f"max(ended_at) + {_GAP} AS reach_to")
-    )
-    near = sessions.join(reach, "icao24").where("ended_at >= reach_from AND started_at <= reach_to")
-    return near.select(*sessions.columns)
+    spans = pieces.groupBy("icao24").agg(F.min("started_at").alias("span_from"), F.max("ended_at").alias("span_to"))
+    is_apart = _is_silence("ended_at", "span_from") | _is_silence("span_to", "started_at")
+    return sessions.join(spans, "icao24").where(~is_apart).select(*sessions.columns)
 
 
 def _session_changes(pieces: DataFrame) -> DataFrame:
     """The sessions that have a new piece, and a deletion for each stored session that one of them swallows."""
-    in_order = "PARTITION BY icao24 ORDER BY started_at, stored ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    in_order = Window.partitionBy("icao24").orderBy("started_at", "stored")
+    session_no = F.count_if(_is_silence("heard_until", "started_at")).over(in_order.rowsBetween(*SO_FAR))
     return (
-        pieces.selectExpr("*", f"max(ended_at) OVER ({in_order} 1 PRECEDING) AS heard_until")
-        .selectExpr("*", f"count_if(started_at > heard_until + {_GAP}) OVER ({in_order} CURRENT ROW) AS session_no")
+        pieces.withColumn("heard_until", F.max("ended_at").over(in_order.rowsBetween(*BEFORE)))
+        .withColumn("session_no", session_no)
         .groupBy("icao24", "session_no")
         .agg(
-            *exprs(
-                *_MERGED,
-                "collect_list(started_at) FILTER (WHERE stored) AS stored_starts",
-                "bool_and(stored) AS unchanged",
-            )
-        )
-        .where("NOT unchanged")
-        .selectExpr("*", "explode(array_union(array(started_at), stored_starts)) AS start")
-        .selectExpr(
-            "icao24",
-            "start AS started_at",
-            "ended_at",
-            "position_events",
-            "max_altitude_m",
-            f"start != started_at AS {DELETED}",
+            *_merged_measures(),
+            F.collect_list(F.when(col("stored"), col("started_at"))).alias("stored_starts"),
+            F.bool_and("stored").alias("unchanged"),
         )
+        .where(~col("unchanged"))
+        .withColumn("start", F.explode(F.array_union(F.array("started_at"), "stored_starts")))
+        .withColumns({DELETED: col("start") != col("started_at"), "started_at": col("start")})
+        .select("icao24", *_MEASURES, DELETED)
     )
+
+
+def _is_silence(earlier: str, later: str) -> Column:
+    return micros_between(earlier, later) > CONTACT_GAP_S * MICROS
+
+
+def _merged_measures() -> list[Column]:
+    return [merge(name).alias(name) for name, merge in _MEASURES.items()]

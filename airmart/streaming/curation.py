@@ -1,20 +1,24 @@
 """Micro-batch curation: streams that add to bronze, the clean table and the quarantine."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 from pyspark.sql.streaming import StreamingQuery
 
-from airmart.functions import exprs
+from airmart.functions.numbers import or_zero
+from airmart.operators.frames import stack
 from airmart.operators.marts import LAYER_COUNTS
 from airmart.plans import build
 from airmart.session import concurrently
+from airmart.sources import files
 from airmart.sources.event_json import decode_with_additive_fields
 from airmart.sources.raw_log import RawLog, file_name_of
-from airmart.sources.topic import Topic, message_lines
+from airmart.sources.topic import Topic, message_lines, with_value_text
 from airmart.sources.warehouse import BRONZE, CLEAN, REJECTED, Warehouse
 from airmart.streaming.drain import ConsumerGroup, append_batch
-from airmart.streaming.runner import run_stream
+from airmart.streaming.runner import current_stream_id, run_stream
+
+_CLAIM_PREFIX = "_fed-by-"
 
 
 def curate_topic(
@@ -23,11 +27,11 @@ def curate_topic(
     """Add each micro-batch of the topic to the raw log and the warehouse, and refresh the gold tables after it."""
 
     def handle(messages: DataFrame, label: str) -> None:
-        events = decode_with_additive_fields(messages.selectExpr("string(message_value) AS line_text"))
+        _claim(warehouse)
         concurrently(
             warehouse.spark,
             lambda: append_batch(message_lines(messages), group, log, label),
-            lambda: build.add_batch(events, warehouse, label),
+            lambda: build.add_batch(decode_with_additive_fields(with_value_text(messages)), warehouse, label),
         )
         build.refresh_gold(warehouse, label)
 
@@ -41,6 +45,7 @@ def curate_log(
     events = decode_with_additive_fields(log.stream(max_bytes_per_batch), keep=["file_path"])
 
     def handle(batch: DataFrame, label: str) -> None:
+        _claim(warehouse)
         build.add_batch(batch, warehouse, label, lineage=["file_path"])
 
     return run_stream(events, handle, checkpoint, every=every)
@@ -48,19 +53,25 @@ def curate_log(
 
 def file_ledger(warehouse: Warehouse) -> DataFrame:
     """What became of each file that `curate_log` took, as counted in the stored tables."""
+    latest = "latest_event_at"
     figures = {
-        BRONZE: ["count(*) AS raw_events"],
-        CLEAN: ["count(*) AS clean_events", "max(observed_at) AS latest_event_at"],
-        REJECTED: ["count(*) AS rejected_events"],
+        BRONZE: [F.count("*").alias("raw_events")],
+        CLEAN: [F.count("*").alias("clean_events"), F.max("observed_at").alias(latest)],
+        REJECTED: [F.count("*").alias("rejected_events")],
     }
-    per_part = [warehouse.read(table).groupBy("file_path").agg(*exprs(*own)) for table, own in figures.items()]
     return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), per_part)
-        .groupBy(*exprs(f"{file_name_of('file_path')} AS file_name"))
-        .agg(
-            *exprs(
-                *(f"coalesce(sum({name}), 0) AS {name}" for name in LAYER_COUNTS),
-                "max(latest_event_at) AS latest_event_at",
-            )
-        )
+        stack(warehouse.read(table).groupBy("file_path").agg(*own) for table, own in figures.items())
+        .groupBy(file_name_of(col("file_path")).alias("file_name"))
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in LAYER_COUNTS), F.max(latest).alias(latest))
     )
+
+
+def _claim(warehouse: Warehouse) -> None:
+    """Let only one stream feed a warehouse. A second would number its batches alike and overwrite the first's."""
+    spark = warehouse.spark
+    own = f"{_CLAIM_PREFIX}{current_stream_id(spark)}"
+    claims = files.names_matching(spark, f"{warehouse.root}/{_CLAIM_PREFIX}*")
+    if not claims:
+        files.write_text(spark, f"{warehouse.root}/{own}", "")
+    elif claims != [own]:
+        raise RuntimeError(f"{warehouse.root} is fed by another stream; replay into a new warehouse instead")

@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 from pyspark.sql.streaming import StreamingQuery
 
-from airmart.functions import exprs
-from airmart.functions.text import literal
 from airmart.operators.topic_audit import current_positions
-from airmart.session import materialize
+from airmart.scratch import materialize
 from airmart.sources import files
 from airmart.sources.raw_log import FINISHED_SUFFIX, TOPIC_PREFIX, RawLog
 from airmart.sources.tables import BatchTable
@@ -59,20 +59,17 @@ def resume_from_commits(
     A partition without a commit is read from its start. New positions are stored only after their lines are safe.
     """
     spark = commits.sparkSession
-    positions = materialize(current_positions(commits.where(f"group_id = {literal(group.name)}")))
+    positions = materialize(current_positions(commits.where(col("group_id") == group.name)))
+    is_unread = col("committed_offset").isNull() | (col("message_offset") >= col("committed_offset"))
 
     def handle(messages: DataFrame, label: str) -> None:
-        unread = messages.join(positions, "partition_id", "left").where(
-            "committed_offset IS NULL OR message_offset >= committed_offset"
-        )
-        with cached(message_lines(unread)) as lines:
+        with cached(message_lines(messages.join(positions, "partition_id", "left").where(is_unread))) as lines:
             append_batch(lines, group, log, label)
             group.receipts(spark).put(lines.drop("line_text"), label)
-            reached = lines.groupBy("partition_id").agg(*exprs("max(message_offset) + 1 AS committed_offset"))
-            group.commits(spark).put(
-                reached.selectExpr(f"{literal(group.name)} AS group_id", "*", "current_timestamp() AS committed_at"),
-                label,
+            reached = lines.groupBy(F.lit(group.name).alias("group_id"), "partition_id").agg(
+                (F.max("message_offset") + 1).alias("committed_offset"), F.current_timestamp().alias("committed_at")
             )
+            group.commits(spark).put(reached, label)
 
     return run_stream(topic.stream(), handle, group.checkpoint, every=every)
 

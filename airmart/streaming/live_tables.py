@@ -4,9 +4,9 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 from pyspark.sql.streaming import StreamingQuery
 
-from airmart.functions import exprs
 from airmart.functions.numbers import hundredths, mean_of_hundredths
 from airmart.operators import curation, faults, marts
 from airmart.schema import CLEAN_FIELDS
@@ -86,19 +86,16 @@ class CountryWindows(UpsertedTable):
     keys = ("window_start", "origin_country")
 
     def _transform(self, events: DataFrame) -> DataFrame:
-        mean_speed = mean_of_hundredths(f"sum({hundredths('speed_kmh')})", "count(*)", rounded=False)
+        mean_speed = mean_of_hundredths(F.sum(hundredths(col("speed_kmh"))), F.count("*"), rounded=False)
         return (
             curation.clean(events)
-            .groupBy(F.window("observed_at", "10 minutes"), "origin_country")
+            .groupBy(F.window("observed_at", "10 minutes")["start"].alias("window_start"), "origin_country")
             .agg(
-                *exprs(
-                    "count(*) AS position_events",
-                    "count_if(on_ground IS NOT TRUE) AS airborne_events",
-                    "max(baro_altitude_m) AS max_altitude_m",
-                    f"{mean_speed} AS avg_speed_kmh",
-                )
+                F.count("*").alias("position_events"),
+                F.count_if(curation.is_airborne()).alias("airborne_events"),
+                F.max("baro_altitude_m").alias("max_altitude_m"),
+                mean_speed.alias("avg_speed_kmh"),
             )
-            .selectExpr("window.start AS window_start", "* EXCEPT (window)")
         )
 
 
@@ -108,12 +105,9 @@ class RejectionMonitor(UpsertedTable):
     keys = ("window_start", "rule_name")
 
     def _transform(self, events: DataFrame) -> DataFrame:
-        counts = events.groupBy(F.window("sent_at", "15 minutes", "5 minutes")).agg(
-            *exprs("count(*) AS raw_events", *faults.FAILURES_PER_RULE)
-        )
-        return faults.failures_by_rule(counts).selectExpr(
-            "window.start AS window_start", "rule_name", "failed_events", "raw_events"
-        )
+        window_start = F.window("sent_at", "15 minutes", "5 minutes")["start"].alias("window_start")
+        counts = events.groupBy(window_start).agg(*faults.failures_per_rule())
+        return faults.failures_by_rule(counts).select(*self.keys, "failed_events", "raw_events")
 
 
 class AltitudeDistribution(AppendedTable):
@@ -134,5 +128,5 @@ class DistinctPositions(AppendedTable):
 
     def _transform(self, events: DataFrame) -> DataFrame:
         # State keys are compared as bytes; adding zero makes -0.0 and 0.0 the same.
-        columns = (f"{name} + 0D AS {name}" if kind == "double" else name for name, kind in CLEAN_FIELDS.items())
-        return curation.clean(events).selectExpr(*columns).dropDuplicates()
+        numbers = {name: col(name) + 0.0 for name, kind in CLEAN_FIELDS.items() if kind == "double"}
+        return curation.clean(events).withColumns(numbers).dropDuplicates()

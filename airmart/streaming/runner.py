@@ -6,7 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from airmart.session import SHUFFLE_PARTITIONS, is_local
+from airmart.session import SHUFFLE_PARTITIONS, default_settings, is_local
+from airmart.sources import files
 from airmart.sources.tables import version_label
 
 # Without watermarks, state outgrows the heap; RocksDB keeps it on disk and checkpoints only what changed.
@@ -31,7 +32,8 @@ def run_stream(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda rows, batch_id: handle(rows, version_label(batch_id)))
     )
-    with _stream_defaults(stream.sparkSession):
+    # A starting stream takes its own copy of the settings.
+    with default_settings(stream.sparkSession, _stream_settings(stream.sparkSession)):
         query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     if not every:
         query.awaitTermination()
@@ -52,17 +54,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open, just while a starting stream takes its copy of them."""
-    defaults = dict(_STATE_STORE_SETTINGS)
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    settings = _STATE_STORE_SETTINGS | files.listing_settings(spark)
     if is_local(spark):
-        defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-    open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+        # Stateful streams can't coalesce partitions, and Spark's default of 200 stores would swamp one machine.
+        settings[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    return settings
