@@ -68,5 +68,5 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 
 
 def _as_utc(wall_clock: Column) -> Column:
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01'")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall_clock.try_cast("timestamp_ntz")))
+    since_epoch = wall_clock.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ'1970-01-01'")
+    return F.timestamp_seconds(since_epoch.cast("decimal(18, 6)"))

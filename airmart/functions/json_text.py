@@ -30,41 +30,43 @@ def to_object(columns: Iterable[str]) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
-def without_repeats(fields: Column) -> Column:
-    """A parsed map in which a name that came twice keeps only its last value."""
-
-    def last_entries(parsed: Column) -> Column:
-        names, count = F.map_keys(parsed), F.size(parsed)
+def map_of_last_values(entries: Column) -> Column:
+    """A map from an object's entries, in which a `key` that comes twice keeps its last value."""
 
+    def last_of_each(all_entries: Column) -> Column:
         def is_last(entry: Column, index: Column) -> Column:
-            return ~F.array_contains(F.slice(names, index + 2, count), entry["key"])
+            return ~F.array_contains(F.slice(all_entries["key"], index + 2, F.size(all_entries)), entry["key"])
 
-        repeats = F.size(F.array_distinct(names)) < count
-        return F.when(repeats, F.map_from_entries(F.filter(F.map_entries(parsed), is_last))).otherwise(parsed)
+        return F.when(F.size(all_entries) > 1, F.filter(all_entries, is_last)).otherwise(all_entries)
 
-    return _let(fields, last_entries)
+    return F.map_from_entries(_let(entries, last_of_each))
 
 
 def marked_fields(text: Column) -> Column:
-    """The top-level fields of a JSON object as a map of texts that keep their `json_type`; null for other text.
+    """The top-level fields of a JSON object as a map of texts, repeated names included; null for other text.
 
     Read as strings, "1" and 1 would look alike, so every name and string gets a leading `STRING_MARK` first. Once
     escaped backslashes and quotes are spelled as code points, each remaining quote opens or closes a string, and
     the mark does no harm after one that closes.
     """
-    for old, new in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '"' + STRING_MARK)):
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return without_repeats(try_parse_object(text, "map<string,string>"))
+    unescaped = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\\u005c")), F.lit('\\"'), F.lit("\\u0022"))
+    delimited = F.when(text.contains('\\"'), unescaped).otherwise(text)
+    return try_parse_object(F.replace(delimited, F.lit('"'), F.lit('"' + STRING_MARK)), "map<string,string>")
+
+
+def unmarked(text: Column) -> Column:
+    """A name or string of `marked_fields` as it was."""
+    return F.substr(text, F.lit(len(STRING_MARK) + 1))
 
 
-def json_type(marked_value: Column) -> Column:
-    """The JSON type of a value in `marked_fields`, told by its first character."""
+def json_type(initial: Column) -> Column:
+    """The JSON type of a value in `marked_fields`, given its first character."""
     return (
-        F.when(marked_value.isNull(), "null")
-        .when(marked_value.startswith(STRING_MARK), "string")
-        .when(marked_value.isin("true", "false"), "boolean")
-        .when(marked_value.startswith("["), "array")
-        .when(marked_value.startswith("{"), "object")
+        F.when(initial.isNull(), "null")
+        .when(initial == STRING_MARK, "string")
+        .when(initial.isin("t", "f"), "boolean")
+        .when(initial == "[", "array")
+        .when(initial == "{", "object")
         .otherwise("number")
     )
 

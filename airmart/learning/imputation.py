@@ -1,4 +1,4 @@
-"""Filling in missing telemetry. The newest day is held out of training, so that it can judge the model."""
+"""Filling in missing telemetry. The newest day is held out of training, so that it can test the model."""
 
 from collections.abc import Mapping
 

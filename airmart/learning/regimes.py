@@ -50,10 +50,12 @@ def _initial_centres(scaled: DataFrame, regimes: int, seed: int) -> np.ndarray:
             F.count("*").alias("weight"), F.array(*map(F.avg, FEATURES)).alias("mean")
         )
     )
+    means = sorted(mean for (mean,) in cells.select("mean").take(regimes + 1))
+    if len(means) <= regimes:
+        # With too few distinct places, the last centre is repeated, and its copies get no rows.
+        return np.array(means + means[-1:] * (regimes - len(means)))
     learner = KMeans(k=regimes, seed=seed, weightCol="weight", tol=SETTLED_WITHIN / 2, maxIter=100)
-    centres = learner.fit(cells.select("weight", array_to_vector("mean").alias("features"))).clusterCenters()
-    # Data with fewer distinct places than regimes repeats a centre, which then gets no rows.
-    return np.array(centres + centres[-1:] * (regimes - len(centres)))
+    return np.array(learner.fit(cells.select("weight", array_to_vector("mean").alias("features"))).clusterCenters())
 
 
 def _settle(scaled: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, DataFrame]:

@@ -82,9 +82,8 @@ def completed_flights(positions: DataFrame, max_flight_s: int = DAY_S) -> DataFr
     duration = micros_between("previous.moved_at", "moved_at")
     completes = (col("previous.movement") == "takeoff") & (col("movement") == "landing")
     ends = (*degree_cell(place("previous")), *degree_cell(place()))
-    return consecutive_pairs(
-        movements, by_time(positions.sparkSession, "icao24", "moved_at"), completes & (duration <= max_flight_s * MICROS)
-    ).select(
+    ordering = by_time(positions.sparkSession, "icao24", "moved_at")
+    return consecutive_pairs(movements, ordering, completes & (duration <= max_flight_s * MICROS)).select(
         *(end.alias(name) for end, name in zip(ends, ROUTE, strict=True)), "icao24", duration.alias("duration_micros")
     )
 

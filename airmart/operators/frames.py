@@ -1,9 +1,9 @@
-"""Putting several DataFrames together without a join."""
+"""Making up DataFrames from several others, or from none, without a join."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,8 @@ def side_by_side(rows: Iterable[DataFrame]) -> DataFrame:
     """One row with the columns of several one-row frames, whose column names differ."""
     stacked = stack(rows)
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+
+
+def no_rows(spark: SparkSession, fields: Mapping[str, str]) -> DataFrame:
+    """An empty frame with the given column names and types."""
+    return spark.range(0).select(*(F.lit(None).cast(data_type).alias(name) for name, data_type in fields.items()))

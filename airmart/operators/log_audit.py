@@ -1,12 +1,16 @@
-"""Schema audits of archived log lines. Unlike a build, they report bad lines instead of failing on them."""
+"""Schema audits of archived log lines. Unlike a build, they report bad lines instead of failing on them.
+
+Most lines of a file have the same *shape*: the same names with values of the same kinds. Lines are therefore counted
+per file and shape first, and only the few shapes are examined field by field.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from airmart.functions.conditions import all_of
 from airmart.functions.instants import try_instant
-from airmart.functions.json_text import STRING_MARK, json_type, marked_fields
+from airmart.functions.json_text import STRING_MARK, json_type, map_of_last_values, marked_fields, unmarked
+from airmart.functions.numbers import or_zero
 from airmart.functions.text import has_content
 from airmart.schema import EVENT_FIELDS
 
@@ -15,39 +19,32 @@ _EVENT_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?\z"
 
 
 def compatibility_check(archive: DataFrame) -> DataFrame:
-    """Judge each file as 'breaking', 'additive' or 'compatible' with the event schema, and count why."""
-    fields, marked_names = col("fields"), {name: STRING_MARK + name for name in EVENT_FIELDS}
-    # The generator keeps the parse apart from the checks, so that it runs once and they are compiled.
-    lines = archive.select(
-        "file_name",
-        "line_no",
-        has_content("line_text").alias("judged"),
-        F.explode(F.array(marked_fields(col("line_text")))).alias("fields"),
-    ).withColumns({name: F.try_element_at(fields, F.lit(marked)) for name, marked in marked_names.items()})
-
-    time = _unmarked(col("observed_at"))
-    has_real_time = time.isNull() | (time.rlike(_EVENT_TIME) & try_instant(time).isNotNull())
-    well_typed = all_of(json_type(col(name)).isin(_JSON_TYPES[kind], "null") for name, kind in EVENT_FIELDS.items())
+    """Rate each file as 'breaking', 'additive' or 'compatible' with the event schema, and count why."""
+    times = F.map_filter("fields", lambda name, _: name == f"{STRING_MARK}observed_at")
+    time = unmarked(F.try_element_at(F.map_values(times), F.lit(-1)))
+    bad_time = ~(col("time").rlike(_EVENT_TIME) & try_instant(col("time")).isNotNull()) & col("time").isNotNull()
+    lines = _parsed(archive).withColumn("time", time)
+    shapes = _shapes(lines, has_content("line_text").alias("filled"), bad_time.alias("bad_time"))
+
+    kinds = [_JSON_TYPES[data_type] for data_type in EVENT_FIELDS.values()]
+    expected = F.map_from_arrays(F.lit(list(EVENT_FIELDS)), F.lit(kinds))
+    misfits = F.map_filter("types", lambda name, kind: (kind != "null") & (kind != F.try_element_at(expected, name)))
+    malformed = col("filled") & col("types").isNull()
+    incompatible = col("bad_time") | (F.size(misfits) > 0)
+    additive = F.exists(F.map_keys("types"), lambda name: ~name.isin(*EVENT_FIELDS))
     verdict = (
         F.when(col("first_bad_line").isNotNull(), "breaking")
         .when(col("additive_lines") > 0, "additive")
         .otherwise("compatible")
     )
     return (
-        lines.withColumns(
-            {
-                "malformed": col("judged") & fields.isNull(),
-                "incompatible": ~(well_typed & has_real_time),
-                "additive": F.size(F.array_except(F.map_keys(fields), F.lit(list(marked_names.values())))) > 0,
-            }
-        )
-        .groupBy("file_name")
+        shapes.groupBy("file_name")
         .agg(
-            F.count_if("judged").alias("line_count"),
-            F.count_if("malformed").alias("malformed_lines"),
-            F.count_if("incompatible").alias("incompatible_lines"),
-            F.count_if("additive").alias("additive_lines"),
-            F.min(F.when(col("malformed") | col("incompatible"), col("line_no"))).alias("first_bad_line"),
+            _lines_that_are(col("filled")).alias("line_count"),
+            _lines_that_are(malformed).alias("malformed_lines"),
+            _lines_that_are(incompatible).alias("incompatible_lines"),
+            _lines_that_are(additive).alias("additive_lines"),
+            F.min(F.when(malformed | incompatible, col("first_line"))).alias("first_bad_line"),
         )
         .withColumn("verdict", verdict)
     )
@@ -56,18 +53,49 @@ def compatibility_check(archive: DataFrame) -> DataFrame:
 def schema_drift(archive: DataFrame) -> DataFrame:
     """Every top-level field and JSON type in the lines that are JSON objects, with when it came and went."""
     return (
-        archive.select("file_name", "landed_at", F.explode(marked_fields(col("line_text"))))
-        .groupBy(col("key").alias("field_name"), json_type(col("value")).alias("json_type"))
+        _shapes(_parsed(archive))
+        # A plain explode would imply a filter, which Spark pushes down to a second parse of every line.
+        .select("*", F.explode_outer("types").alias("field_name", "json_type"))
+        .where(col("field_name").isNotNull())
+        .groupBy("field_name", "json_type")
         .agg(
-            F.count("*").alias("line_count"),
+            F.sum("lines").alias("line_count"),
             F.count_distinct("file_name").alias("file_count"),
+            F.min("first_landed_at").alias("first_landed_at"),
+            F.max("last_landed_at").alias("last_landed_at"),
+        )
+        .withColumn("contracted", col("field_name").isin(*EVENT_FIELDS))
+    )
+
+
+def _parsed(archive: DataFrame) -> DataFrame:
+    """Add each line's `fields`. The generator makes the parse run once, however many expressions use it."""
+    return archive.withColumn("fields", F.explode(F.array(marked_fields(col("line_text")))))
+
+
+def _shapes(lines: DataFrame, *traits: Column) -> DataFrame:
+    """One row per file, shape and further `traits`. `types` maps names to JSON types; it is null for non-objects."""
+
+    def initial(value: Column) -> Column:
+        first = F.substring(value, 1, 1)
+        return F.when(first.between("-", "9"), "0").otherwise(first)
+
+    def entry(name: Column, first: Column) -> Column:
+        return F.struct(unmarked(name).alias("key"), json_type(first))
+
+    shape = F.map_keys("fields").alias("names"), F.transform(F.map_values("fields"), initial).alias("initials")
+    return (
+        lines.select("*", *shape)
+        .groupBy("file_name", "names", "initials", *traits)
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("line_no").alias("first_line"),
             F.min("landed_at").alias("first_landed_at"),
             F.max("landed_at").alias("last_landed_at"),
         )
-        .withColumn("field_name", _unmarked(col("field_name")))
-        .withColumn("contracted", col("field_name").isin(*EVENT_FIELDS))
+        .withColumn("types", map_of_last_values(F.zip_with("names", "initials", entry)))
     )
 
 
-def _unmarked(text: Column) -> Column:
-    return F.substr(text, F.lit(len(STRING_MARK) + 1))
+def _lines_that_are(condition: Column) -> Column:
+    return or_zero(F.sum(F.when(condition, col("lines"))))

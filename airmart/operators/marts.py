@@ -122,7 +122,8 @@ def run_summary(counts: DataFrame, rolled_up: DataFrame) -> DataFrame:
 
 def run_summary_of_events(events: DataFrame) -> DataFrame:
     """The `run_summary` that storing these raw events would give, from one pass over their values."""
-    accepted = roll_up(curation.clean(events)).agg(or_zero(F.sum("position_events")).alias("clean_events"), *_coverage())
+    clean_events = or_zero(F.sum("position_events")).alias("clean_events")
+    accepted = roll_up(curation.clean(events)).agg(clean_events, *_coverage())
     figures = side_by_side([events.agg(F.count("*").alias("raw_events")), accepted])
     return _as_summary(figures.withColumn("rejected_events", col("raw_events") - col("clean_events")))
 

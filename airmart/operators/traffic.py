@@ -78,7 +78,7 @@ def rolling_active_aircraft(positions: DataFrame) -> DataFrame:
     """
 
     def entry(hour_no: Column, change: int, debut: Column | None = None) -> Column:
-        return F.struct(hour_no.alias("hour_no"), F.lit(change).alias("change"), F.lit(debut).cast("int").alias("debut"))
+        return F.struct(hour_no, F.lit(change), F.lit(debut)).cast("struct<hour_no bigint, change int, debut int>")
 
     seen, seen_before = col("seen"), col("seen_before")
     entries = F.array(

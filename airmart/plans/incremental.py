@@ -14,6 +14,7 @@ from pyspark.sql.functions import col
 from airmart.functions.instants import DAY_S, period_start, utc_date
 from airmart.functions.numbers import or_zero
 from airmart.operators import curation, marts
+from airmart.operators.frames import no_rows
 from airmart.schema import CLEAN_FIELDS, COUNTRY_MART_FIELDS
 from airmart.scratch import temporary_dir
 from airmart.session import concurrently
@@ -57,7 +58,7 @@ class LatestStateMart:
 
     def _read_before(self, label: str | None) -> DataFrame:
         rows = self._table.read_before(label)
-        return _no_rows(self.spark, self.FIELDS) if rows is None else rows
+        return no_rows(self.spark, self.FIELDS) if rows is None else rows
 
 
 class CountryMartHistory:
@@ -84,7 +85,7 @@ class CountryMartHistory:
     def read(self) -> DataFrame:
         """All published versions."""
         if not self._versions.labels():
-            return _no_rows(self.spark, self.FIELDS)
+            return no_rows(self.spark, self.FIELDS)
         return self._versions.read().select(*self.FIELDS)
 
     def _apply(self, day: date, activity: DataFrame) -> None:
@@ -130,7 +131,3 @@ def _pending_batches(
 
 def _label(day: date) -> str:
     return f"{_LABEL_PREFIX}{day}"
-
-
-def _no_rows(spark: SparkSession, fields: dict[str, str]) -> DataFrame:
-    return spark.range(1).select(*(F.lit(None).cast(kind).alias(name) for name, kind in fields.items())).limit(0)

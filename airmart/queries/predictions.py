@@ -13,12 +13,12 @@ def cluster_flight_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_on_ground(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted ground flag where it is missing, and on a held-out day to judge the model."""
+    """The predicted ground flag where it is missing, and on a held-out day to test the model."""
     return imputation.predict_on_ground(clean_positions(spark, data_dir))
 
 
 def estimate_missing_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated speed of events rejected only for their velocity, and of a held-out day to judge the model."""
+    """The estimated speed of events rejected only for their velocity, and of a held-out day to test the model."""
     return imputation.estimate_missing_velocity(state_events(spark, data_dir))
 
 

@@ -1,7 +1,8 @@
 SELECT
     fetched_at AT TIME ZONE 'UTC' AS observed_at,
     state ->> 0 AS icao24,
-    regexp_replace(nullif(state ->> 1, ''), '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+\z', '', 'g') AS callsign,
+    regexp_replace(nullif(state ->> 1, ''), '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+\z', '', 'g')
+        AS callsign,
     state ->> 2 AS origin_country,
     (state ->> 5)::DOUBLE AS longitude,
     (state ->> 6)::DOUBLE AS latitude,

@@ -1,6 +1,7 @@
 WITH points AS $deduplicate_positions, minutes AS (
-    SELECT *, unnest(range(date_trunc('minute', previous.observed_at) + INTERVAL 1 MINUTE, observed_at, INTERVAL 1 MINUTE))
-        AS minute_at
+    SELECT *, unnest(range(
+        date_trunc('minute', previous.observed_at) + INTERVAL 1 MINUTE, observed_at, INTERVAL 1 MINUTE
+    )) AS minute_at
     FROM $part_steps
     WHERE seconds <= 300
 ), shares AS (

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from airmart.functions.json_text import parse_object, to_object, without_repeats
+from airmart.functions.json_text import map_of_last_values, parse_object, to_object
 from airmart.schema import ADDITIVE_FIELDS, EVENT_FIELDS, ddl
 
 
@@ -42,4 +42,5 @@ def _additive_fields() -> Column:
     # A line with no more commas than its filled event fields need has no room for another, and isn't parsed again.
     filled = sum(col(name).isNotNull().cast("int") for name in EVENT_FIELDS)
     commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    return F.when(commas >= filled, without_repeats(others)).otherwise(F.create_map()).alias(ADDITIVE_FIELDS)
+    additive = F.when(commas >= filled, map_of_last_values(F.map_entries(others))).otherwise(F.create_map())
+    return additive.alias(ADDITIVE_FIELDS)

@@ -52,9 +52,9 @@ class BandChanges(AppendedTable):
 
 
 def _changes(reports: DataFrame) -> DataFrame:
-    from_band, to_band = col("current.altitude_band"), col("state.altitude_band")
     return (
         with_max_before(reports, by_offset(*_FOLLOWED), "state", "current")
-        .where((col("state.observed_at") > col("current.observed_at")) & (from_band != to_band))
-        .select(*MESSAGE_POSITION, "icao24", "state.observed_at", from_band.alias("from_band"), to_band.alias("to_band"))
+        .withColumns({"from_band": col("current.altitude_band"), "to_band": col("state.altitude_band")})
+        .where((col("state.observed_at") > col("current.observed_at")) & (col("from_band") != col("to_band")))
+        .select(*MESSAGE_POSITION, "icao24", "state.observed_at", "from_band", "to_band")
     )

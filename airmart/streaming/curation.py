@@ -6,7 +6,7 @@ from pyspark.sql.functions import col
 from pyspark.sql.streaming import StreamingQuery
 
 from airmart.functions.numbers import or_zero
-from airmart.operators.frames import stack
+from airmart.operators.frames import no_rows, stack
 from airmart.operators.marts import LAYER_COUNTS
 from airmart.plans import build
 from airmart.session import concurrently
@@ -54,6 +54,9 @@ def curate_log(
 def file_ledger(warehouse: Warehouse) -> DataFrame:
     """What became of each file that `curate_log` took, as counted in the stored tables."""
     latest = "latest_event_at"
+    if not warehouse.table(BRONZE).labels():
+        fields = {"file_name": "string", **dict.fromkeys(LAYER_COUNTS, "bigint"), latest: "timestamp"}
+        return no_rows(warehouse.spark, fields)
     figures = {
         BRONZE: [F.count("*").alias("raw_events")],
         CLEAN: [F.count("*").alias("clean_events"), F.max("observed_at").alias(latest)],
