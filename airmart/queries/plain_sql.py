@@ -5,13 +5,23 @@
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
+
+
+def has_plain_sql(name: str) -> bool:
+    """Tell whether a query has a statement. Those with estimated or sampled results have none."""
+    return _file(name).is_file()
 
 
 def plain_sql(name: str) -> str:
     """The complete statement for a query."""
-    return expand(files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8"))
+    return expand(_file(name).read_text(encoding="utf-8"))
 
 
 def expand(statement: str) -> str:
     """Replace each `$name` in a statement by that SQL file as a subquery."""
     return re.sub(r"\$([a-z_]+)", lambda found: f"({plain_sql(found[1])})", statement)
+
+
+def _file(name: str) -> Traversable:
+    return files(__package__).joinpath("sql", f"{name}.sql")
