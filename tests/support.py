@@ -2,16 +2,22 @@
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from airmart.operators import curation
+from airmart.queries.plain_sql import plain_sql
 from airmart.schema import EVENT_FIELDS
 
 START = datetime(2026, 1, 1, tzinfo=UTC)
@@ -120,6 +126,49 @@ def stored_files(folder: Path | str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings within a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class Interrupted(Exception):
+    """A stop that a test has brought about."""
+
+
+@contextmanager
+def interrupted(owner: object, method: str, after_calls: int = 1) -> Iterator[None]:
+    """Expect the block to fail, because a method raises just after it has done its work that many times."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*args, **kwargs):
+        original(*args, **kwargs)
+        if next(calls) == after_calls:
+            raise Interrupted("Interrupted on purpose")
+
+    with patch.object(owner, method, stopping), pytest.raises(Exception, match="Interrupted on purpose"):
+        yield
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def expected(name: str, data_dir: str) -> list[dict]:
+    """The rows of one of the library's plain SQL statements."""
+    return records(connect(data_dir).sql(plain_sql(name)).to_arrow_table())
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the input tables as views."""
     connection = duckdb.connect()
@@ -141,6 +190,11 @@ def column(rows: DataFrame, name: str) -> list:
     return [row[name] for row in records(rows)]
 
 
+def tuples(rows: DataFrame, *names: str) -> list[tuple]:
+    """The values of some columns, sorted by their text."""
+    return sorted((tuple(row.values()) for row in records(rows.select(*names))), key=str)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table | list[dict], expected: DataFrame | pa.Table | list[dict]) -> None:
     """Compare two results as multisets of rows. NaN equals NaN, and floats may differ by rounding noise."""
     sides = [rows if isinstance(rows, list) else records(rows) for rows in (actual, expected)]
