@@ -20,14 +20,16 @@ def try_instant(text: Column) -> Column:
     """The instant that ISO-8601 text names, in UTC if it has no offset; null for any other text.
 
     A bare cast would accept "2026" or "10:30" and assume the session's zone. It also spends most of its time on
-    looking up the offset, which the first branch avoids for the usual spelling.
+    looking up the offset, which a session in UTC can skip for the usual spelling.
     """
     is_usual = text.endswith("+00:00") & F.octet_length(text).isin(*_USUAL_LENGTHS) & (F.instr(text, "T") == 11)
     with_seconds = F.regexp_replace(text, r"([T ]\d\d:\d\d)(?=[Z+-])", "$1:00")
+    with_offset = F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))
     return (
-        F.when(is_usual, _as_utc(F.substring_index(text, "+", 1)))
-        .when(text.rlike(rf"^\s*{_DATE}{_TIME}{_OFFSET}\s*$"), with_seconds.try_cast("timestamp_ltz"))
-        .when(text.rlike(rf"^\s*{_DATE}({_TIME})?\s*$"), _as_utc(text))
+        F.when(F.current_timezone().isin("UTC", "Etc/UTC") & is_usual, F.substring_index(text, "+", 1))
+        .when(text.rlike(rf"^\s*{_DATE}{_TIME}{_OFFSET}\s*$"), with_seconds)
+        .when(text.rlike(rf"^\s*{_DATE}({_TIME})?\s*$"), with_offset)
+        .try_cast("timestamp_ltz")
     )
 
 
@@ -65,8 +67,3 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """The elapsed seconds, with their fraction."""
     return micros_between(earlier, later) / MICROS
-
-
-def _as_utc(wall_clock: Column) -> Column:
-    since_epoch = wall_clock.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ'1970-01-01'")
-    return F.timestamp_seconds(since_epoch.cast("decimal(18, 6)"))

@@ -2,8 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
@@ -17,15 +15,19 @@ FEATURES = {
     "speed_kmh": "centre_speed_kmh",
     "vertical_rate": "centre_vertical_rate",
 }
-# In standard deviations: the side of a training cell, and how close to its rows' mean a final centre lies.
-CELL_SIDE = 0.1
+# In standard deviations: the side of a seeding cell, and how close to its rows' mean a final centre lies.
+CELL_SIDE = 0.15
 SETTLED_WITHIN = 0.02
+# Seeding tries this many starts on at most this many of the heaviest cells.
+SEEDING_STARTS = 8
+SEEDING_CELLS = 20_000
 
 
 def cluster_regimes(positions: DataFrame, regimes: int = 5, seed: int = 0) -> DataFrame:
     """One row per regime, by rising altitude: its centre, its rows and their squared scaled distances from it.
 
-    Centres are found on weighted cells, then moved by exact k-means steps over all rows until they settle.
+    Centres are seeded from a grid summary, then moved by exact k-means steps over all rows until they settle. Good
+    seeds leave one or two such passes, where a start from sampled rows would need dozens.
     """
     rows = positions.where(is_finite("vertical_rate"))
     count, mean, deviation = rows.agg(
@@ -45,17 +47,38 @@ def cluster_regimes(positions: DataFrame, regimes: int = 5, seed: int = 0) -> Da
 
 
 def _initial_centres(scaled: DataFrame, regimes: int, seed: int) -> np.ndarray:
-    cells = materialize(
-        scaled.groupBy(*(F.floor(col(name) / CELL_SIDE).alias(f"cell_{name}") for name in FEATURES)).agg(
-            F.count("*").alias("weight"), F.array(*map(F.avg, FEATURES)).alias("mean")
-        )
+    cells = (
+        scaled.groupBy(F.array(*(F.floor(col(name) / CELL_SIDE) for name in FEATURES)).alias("cell"))
+        .agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in FEATURES))
+        .orderBy(F.desc("weight"), "cell")
+        .limit(SEEDING_CELLS)
+        .toArrow()
     )
-    means = sorted(mean for (mean,) in cells.select("mean").take(regimes + 1))
-    if len(means) <= regimes:
-        # With too few distinct places, the last centre is repeated, and its copies get no rows.
-        return np.array(means + means[-1:] * (regimes - len(means)))
-    learner = KMeans(k=regimes, seed=seed, weightCol="weight", tol=SETTLED_WITHIN / 2, maxIter=100)
-    return np.array(learner.fit(cells.select("weight", array_to_vector("mean").alias("features"))).clusterCenters())
+    places, weights = np.column_stack([cells[name] for name in FEATURES]), cells["weight"].to_numpy()
+    random = np.random.default_rng(seed)
+    starts = (_cluster_cells(places, weights, regimes, random) for _ in range(SEEDING_STARTS))
+    return min(starts, key=lambda centres: weights @ _squared_distances(places, centres).min(axis=1))
+
+
+def _cluster_cells(places: np.ndarray, weights: np.ndarray, regimes: int, random: np.random.Generator) -> np.ndarray:
+    """Weighted k-means++. With too few distinct places a centre is repeated, and its copies get no rows."""
+    centres, chances = np.empty((0, len(FEATURES))), weights
+    for _ in range(regimes):
+        centres = np.vstack([centres, random.choice(places, p=chances / chances.sum())])
+        costs = weights * _squared_distances(places, centres).min(axis=1)
+        chances = costs if costs.any() else weights
+
+    moved = np.inf
+    while moved > SETTLED_WITHIN / 10:
+        nearest, before = _squared_distances(places, centres).argmin(axis=1), centres.copy()
+        for index in np.unique(nearest):
+            centres[index] = np.average(places[nearest == index], axis=0, weights=weights[nearest == index])
+        moved = np.abs(centres - before).max()
+    return centres
+
+
+def _squared_distances(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((places[:, np.newaxis] - centres) ** 2).sum(axis=2)
 
 
 def _settle(scaled: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, DataFrame]:

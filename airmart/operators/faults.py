@@ -4,17 +4,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
+from airmart.functions.conditions import is_true
 from airmart.functions.instants import DAY_S, MICROS, micros_between, seconds_between, try_instant
 from airmart.functions.json_text import to_object
-from airmart.functions.numbers import or_zero
-from airmart.functions.text import null_if_empty
+from airmart.functions.numbers import or_zero, rounded_percent
+from airmart.functions.text import null_if_empty, trim_spaces
 from airmart.operators import points
-from airmart.operators.curation import aircraft_id, breaks, clean, quarantine, standard_rules
+from airmart.operators.curation import Rules, aircraft_id, breaks, clean, is_valid, quarantine, standard_rules
 from airmart.operators.frames import stack
 from airmart.operators.sequences import SO_FAR, look_back
 from airmart.operators.skew import salted_join
 from airmart.operators.tracks import along_tracks
-from airmart.schema import CONTACT_GAP_S, EVENT_FIELDS
+from airmart.schema import CONTACT_GAP_S, EVENT_FIELDS, SOURCES
 from airmart.scratch import materialize
 from airmart.sources.event_json import decode_events
 
@@ -52,6 +53,40 @@ def top_faulty_aircraft(events: DataFrame, places: int = 20) -> DataFrame:
     )
 
 
+def stricter_rules() -> Rules:
+    """Rules that consumers of the clean table tend to assume, but that validation doesn't enforce."""
+    return {
+        "missing_origin_country": trim_spaces("origin_country") != "",
+        "missing_on_ground": col("on_ground").isNotNull(),
+        "unknown_source": col("source").isin(*SOURCES),
+    }
+
+
+def rule_impact(events: DataFrame, candidates: Rules) -> DataFrame:
+    """What enforcing each candidate rule, on its own, would cost.
+
+    Gives the clean events that it would reject, the aircraft that would lose some of theirs or all of them, and the
+    acceptance rate that would be left.
+    """
+    valid = is_valid()
+    per_aircraft = events.groupBy(aircraft_id()).agg(
+        F.count("*").alias("raw"),
+        F.count_if(valid).alias("accepted"),
+        *(F.count_if(valid & ~is_true(rule)).alias(name) for name, rule in candidates.items()),
+    )
+    failed = col("failed")
+    return (
+        per_aircraft.unpivot(["raw", "accepted"], list(candidates), "rule_name", "failed")
+        .groupBy("rule_name")
+        .agg(
+            F.sum(failed).alias("newly_rejected_events"),
+            F.count_if(failed > 0).alias("affected_aircraft"),
+            F.count_if((failed > 0) & (failed == col("accepted"))).alias("lost_aircraft"),
+            rounded_percent(F.sum("accepted") - F.sum(failed), F.sum("raw")).alias("acceptance_rate_pct"),
+        )
+    )
+
+
 def stale_aircraft(events: DataFrame, max_age_s: int = DAY_S) -> DataFrame:
     """Aircraft whose last valid event is more than `max_age_s` older than the newest of all.
 

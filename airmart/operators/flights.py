@@ -14,7 +14,8 @@ from airmart.operators.tracks import along_tracks, step_km, step_micros, steps
 from airmart.schema import CONTACT_GAP_S
 from airmart.scratch import materialize
 
-ROUTE = ("from_lon", "from_lat", "to_lon", "to_lat")
+# An aircraft that takes off further than this from where it landed has flown unheard in between.
+SAME_AIRFIELD_KM = 15
 
 
 def flight_legs(positions: DataFrame, max_gap_s: int = CONTACT_GAP_S) -> DataFrame:
@@ -76,26 +77,37 @@ def takeoffs_and_landings(positions: DataFrame, max_gap_s: int = CONTACT_GAP_S)
     )
 
 
-def completed_flights(positions: DataFrame, max_flight_s: int = DAY_S) -> DataFrame:
-    """Each take-off whose next movement is a landing: its `ROUTE` of one-degree places and its `duration_micros`."""
+def route_flows(positions: DataFrame, max_flight_s: int = DAY_S) -> DataFrame:
+    """Flights between one-degree places. A flight is a take-off whose next movement is a landing."""
+    start, end = degree_cell(place("previous")), degree_cell(place())
+    route = {"from_lon": start.longitude, "from_lat": start.latitude, "to_lon": end.longitude, "to_lat": end.latitude}
+    return _summarise_spells(_spells(positions, "takeoff", "landing", max_flight_s), route, "flights")
+
+
+def ground_turnarounds(positions: DataFrame, max_stay_s: int = DAY_S) -> DataFrame:
+    """Turnarounds per one-degree place. A turnaround is a landing whose next movement is a take-off nearby."""
+    stays = _spells(positions, "landing", "takeoff", max_stay_s).where(step_km() <= SAME_AIRFIELD_KM)
+    landed = degree_cell(place("previous"))
+    return _summarise_spells(stays, {"cell_lon": landed.longitude, "cell_lat": landed.latitude}, "turnarounds")
+
+
+def _spells(positions: DataFrame, opening: str, closing: str, max_s: int) -> DataFrame:
+    """Each `closing` movement whose `previous` one is an `opening`, with the `micros` between them."""
     movements = takeoffs_and_landings(positions).drop("callsign")
-    duration = micros_between("previous.moved_at", "moved_at")
-    completes = (col("previous.movement") == "takeoff") & (col("movement") == "landing")
-    ends = (*degree_cell(place("previous")), *degree_cell(place()))
+    micros = micros_between("previous.moved_at", "moved_at")
+    is_spell = (col("previous.movement") == opening) & (col("movement") == closing) & (micros <= max_s * MICROS)
     ordering = by_time(positions.sparkSession, "icao24", "moved_at")
-    return consecutive_pairs(movements, ordering, completes & (duration <= max_flight_s * MICROS)).select(
-        *(end.alias(name) for end, name in zip(ends, ROUTE, strict=True)), "icao24", duration.alias("duration_micros")
-    )
+    return consecutive_pairs(movements, ordering, is_spell).withColumn("micros", micros)
 
 
-def route_flows(positions: DataFrame, max_flight_s: int = DAY_S) -> DataFrame:
-    """Flights, aircraft and the exact median duration per route, without gathering a busy route in one task."""
-    flights = materialize(completed_flights(positions, max_flight_s))
-    totals = flights.groupBy(*ROUTE).agg(
-        F.count("*").alias("flights"), F.count_distinct("icao24").alias("aircraft_count")
+def _summarise_spells(spells: DataFrame, keys: dict[str, Column], count_name: str) -> DataFrame:
+    """Spells, aircraft and the exact median duration per group, without gathering a busy group in one task."""
+    stored = materialize(spells.withColumns(keys).select(*keys, "icao24", "micros"))
+    totals = stored.groupBy(*keys).agg(
+        F.count("*").alias(count_name), F.count_distinct("icao24").alias("aircraft_count")
     )
-    durations = medians(flights, Ordering(ROUTE, "duration_micros", MINUTE_S * MICROS))
-    return totals.join(durations.select(*ROUTE, (col("median") / MICROS).alias("median_duration_s")), list(ROUTE))
+    durations = medians(stored, Ordering(tuple(keys), "micros", MINUTE_S * MICROS))
+    return totals.join(durations.select(*keys, (col("median") / MICROS).alias("median_duration_s")), list(keys))
 
 
 def _is_flown() -> Column:

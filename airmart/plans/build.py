@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airmart.operators import curation, marts
-from airmart.session import concurrently
+from airmart.session import concurrently, default_settings
 from airmart.sources.csv_files import write_csv
 from airmart.sources.event_json import decode_with_additive_fields
+from airmart.sources.files import small_file_settings
 from airmart.sources.raw_log import RawLog
 from airmart.sources.tables import BASE_BATCH
 from airmart.sources.warehouse import (
@@ -37,7 +38,8 @@ _LAYERS = (BRONZE, CLEAN, REJECTED)
 
 def load_bronze(log: RawLog, warehouse: Warehouse) -> None:
     """Replace bronze with every line of the log. Fails if the log has no files or a line is malformed."""
-    warehouse.table(BRONZE).replace(decode_with_additive_fields(log.read()))
+    with default_settings(log.spark, small_file_settings(log.spark)):
+        warehouse.table(BRONZE).replace(decode_with_additive_fields(log.read()))
 
 
 def split_bronze(warehouse: Warehouse) -> None:

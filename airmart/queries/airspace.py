@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airmart.operators import networks, sketches, traffic
+from airmart.plans.summaries import AircraftSummaries
 from airmart.queries.curated import clean_positions
-from airmart.scratch import materialize
+from airmart.scratch import scratch_dir
 
 
 def country_airspace_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,9 @@ def fleet_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_aircraft_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct aircraft by day and country, estimated from one small stored sketch for each."""
-    return sketches.estimate_aircraft(materialize(sketches.aircraft_sketches(clean_positions(spark, data_dir))))
+    summaries = AircraftSummaries(spark, scratch_dir(spark, "summaries"))
+    summaries.refresh(clean_positions(spark, data_dir))
+    return summaries.estimate()
 
 
 def approx_band_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,20 @@
-"""Audits of the raw files, the topic and its consumers."""
+"""Audits of the raw files, the topic and its consumers, and the polls of the position service."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airmart.operators import log_audit, sketches, topic_audit
-from airmart.sources.dataset import consumer_commits, for_parsing, raw_log_lines, topic_messages
+from airmart.operators import log_audit, poll_audit, sketches, topic_audit
+from airmart.sources.dataset import api_snapshots, consumer_commits, raw_log_lines, topic_messages
 from airmart.sources.raw_log import TOPIC_PREFIX, finished_lines
 
 
 def log_compatibility_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which raw files would break a build, and which only add fields."""
-    return log_audit.compatibility_check(for_parsing(raw_log_lines(spark, data_dir)))
+    return log_audit.compatibility_check(raw_log_lines(spark, data_dir, to_parse=True))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field and JSON type in the raw files, with when it first and last appeared."""
-    return log_audit.schema_drift(for_parsing(raw_log_lines(spark, data_dir)))
+    return log_audit.schema_drift(raw_log_lines(spark, data_dir, to_parse=True))
 
 
 def reconcile_topic_and_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def reconcile_topic_and_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, offset gaps, producer retries, wrong keys and clock reversals per topic partition."""
-    return topic_audit.partition_audit(topic_messages(spark, data_dir))
+    return topic_audit.partition_audit(topic_messages(spark, data_dir, to_parse=True))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +36,8 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message keys that hold about 2% or more of their topic partition, with approximate counts."""
     return sketches.hot_keys(topic_messages(spark, data_dir))
+
+
+def snapshot_poll_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each hour was polled, and how many responses were malformed, empty, repeated or stale."""
+    return poll_audit.hourly_polls(api_snapshots(spark, data_dir))

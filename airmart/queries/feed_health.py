@@ -25,6 +25,11 @@ def sample_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.sample_quarantine(state_events(spark, data_dir))
 
 
+def stricter_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events and aircraft that requiring a country, a ground flag or a known source would cost."""
+    return faults.rule_impact(state_events(spark, data_dir), faults.stricter_rules())
+
+
 def stale_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft without a valid event for over a day, and how many invalid ones they have sent since."""
     return faults.stale_aircraft(state_events(spark, data_dir))
@@ -55,7 +60,7 @@ def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.feed_coverage(
         {
             "snapshot": snapshot_events(api_snapshots(spark, data_dir)),
-            "topic": decode_messages(topic_messages(spark, data_dir)),
-            "log": decode_events(finished_lines(raw_log_lines(spark, data_dir), DIRECT_PREFIX)),
+            "topic": decode_messages(topic_messages(spark, data_dir, to_parse=True)),
+            "log": decode_events(finished_lines(raw_log_lines(spark, data_dir, to_parse=True), DIRECT_PREFIX)),
         }
     )

@@ -19,9 +19,10 @@ from airmart.sources.topic import TableTopic
 
 def replay_messages(spark: SparkSession, data_dir: str, job: Callable[[TableTopic], object], count: int = 2) -> None:
     """Deliver `topic_messages` to a new topic in offset order."""
+    history = dataset.topic_messages(spark, data_dir, to_parse=True)
     with temporary_dir(spark, "topic") as folder:
         topic = TableTopic(spark, folder)
-        for messages in deliveries(dataset.topic_messages(spark, data_dir), col("message_offset"), count):
+        for messages in deliveries(history, col("message_offset"), count):
             topic.append(messages)
             job(topic)
 

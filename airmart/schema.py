@@ -72,6 +72,10 @@ ALTITUDE_BANDS = ("ground", "low", "medium", "cruise")
 MEDIUM_FROM_M = 3000
 CRUISE_FROM_M = 9000
 
+# Where events come from: the position service, or a producer of sample traffic.
+LIVE_SOURCE = "live"
+SOURCES = (LIVE_SOURCE, "sample")
+
 KMH_PER_MS = 3.6
 
 # An aircraft that stays silent for longer than this is out of contact.

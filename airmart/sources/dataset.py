@@ -1,6 +1,6 @@
 """The landed input tables: one folder that holds `<name>.parquet` for each of them."""
 
-from urllib.parse import unquote
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +12,10 @@ STATE_EVENT_SCHEMA = f"{ddl(EVENT_FIELDS)}, squawk string, landed_at timestamp"
 LOG_LINE_SCHEMA = "file_name string, line_no bigint, landed_at timestamp, line_text string"
 SNAPSHOT_SCHEMA = "snapshot_id bigint, fetched_at timestamp, payload string"
 
-# Spark doesn't split a scan into smaller pieces than this.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# JSON compresses so well that this much of it in Parquet is worth a task, and that a row group, the least that a
+# scan gives a task, is about this many times as large.
+JSON_BYTES_PER_TASK = 512 * 1024
+TASKS_PER_ROW_GROUP = 8
 
 
 def state_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +28,9 @@ def consumer_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(COMMIT_SCHEMA).parquet(f"{data_dir}/consumer_commits.parquet")
 
 
-def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retained messages of the event topic."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{data_dir}/topic_messages.parquet")
+def topic_messages(spark: SparkSession, data_dir: str, *, to_parse: bool = False) -> DataFrame:
+    """The retained messages of the event topic; if `to_parse`, spread for work on their values."""
+    return _json_table(spark, f"{data_dir}/topic_messages.parquet", MESSAGE_SCHEMA, to_parse)
 
 
 def archived_topic(spark: SparkSession, data_dir: str) -> TableTopic:
@@ -36,24 +38,21 @@ def archived_topic(spark: SparkSession, data_dir: str) -> TableTopic:
     return TableTopic(spark, f"{data_dir}/{{topic_messages.parquet}}")
 
 
-def raw_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An archive of the raw folder: one row per line of each file, finished or not."""
-    return spark.read.schema(LOG_LINE_SCHEMA).parquet(f"{data_dir}/raw_log_lines.parquet")
+def raw_log_lines(spark: SparkSession, data_dir: str, *, to_parse: bool = False) -> DataFrame:
+    """An archive of the raw folder, one row per line of any file; if `to_parse`, spread for work on the lines."""
+    return _json_table(spark, f"{data_dir}/raw_log_lines.parquet", LOG_LINE_SCHEMA, to_parse)
 
 
 def api_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses of the position service, one per fetch."""
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{data_dir}/api_snapshots.parquet")
+    return _json_table(spark, f"{data_dir}/api_snapshots.parquet", SNAPSHOT_SCHEMA, to_parse=True)
 
 
-def for_parsing(texts: DataFrame) -> DataFrame:
-    """Spread a scan of JSON texts over all cores if its files are too small for Spark to do so.
-
-    JSON compresses so well that a few megabytes of it keep one core busy for seconds.
-    """
-    spark = texts.sparkSession
-    cores, paths = spark.sparkContext.defaultParallelism, texts.inputFiles()
-    if len(paths) >= cores:
-        return texts
-    splits = sum(files.size_in_bytes(spark, unquote(path)) for path in paths) / SMALLEST_SPLIT_BYTES
-    return texts.repartition(cores) if splits < cores / 2 else texts
+def _json_table(spark: SparkSession, path: str, schema: str, to_parse: bool) -> DataFrame:
+    """Read JSON texts. Those `to_parse` are shuffled only if they fill too few row groups to occupy the cores."""
+    rows = spark.read.schema(schema).parquet(path)
+    if not to_parse:
+        return rows
+    tasks = math.ceil(files.size_in_bytes(spark, path) / JSON_BYTES_PER_TASK)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(min(tasks, cores)) if 1 < tasks < TASKS_PER_ROW_GROUP * cores else rows

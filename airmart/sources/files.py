@@ -12,9 +12,16 @@ def locate(spark: SparkSession, path: str) -> tuple:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings for listing thousands of folders, for each of which Spark would otherwise start a task."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for scanning thousands of small JSON files.
+
+    By default Spark lists each folder in a task of its own, and reckons opening a file so dear next to parsing it
+    that one task gets all the long files.
+    """
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
 
 
 def require_plain_name(name: str) -> None:

@@ -85,7 +85,7 @@ class RawLog:
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         either_kind = f"{self.folder}/{{,{_FOLDER_PREFIX}}}{self.pattern}"
-        with default_settings(self.spark, files.listing_settings(self.spark)):
+        with default_settings(self.spark, files.small_file_settings(self.spark)):
             return reader.option("recursiveFileLookup", True).load(either_kind)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.functions import col
 from airmart.functions.instants import iso_text
 from airmart.functions.json_text import parse_object
 from airmart.functions.text import null_if_empty, strip_white_space
-from airmart.schema import EVENT_FIELDS
+from airmart.schema import EVENT_FIELDS, LIVE_SOURCE
 
 # Where each event field stands in a state vector.
 VECTOR_POSITIONS = {
@@ -25,7 +25,7 @@ VECTOR_POSITIONS = {
 VECTOR_LENGTH = max(VECTOR_POSITIONS.values()) + 1
 
 
-def snapshot_events(snapshots: DataFrame, source: str = "live") -> DataFrame:
+def snapshot_events(snapshots: DataFrame, source: str = LIVE_SOURCE) -> DataFrame:
     """One unvalidated event per state vector in each `payload`, observed at the snapshot's `fetched_at`.
 
     A payload without states gives no events. A malformed payload or a short vector fails the job.

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from airmart.session import concurrently
+from airmart.sources import files
 from airmart.sources.tables import BATCH, BatchTable
 
 BRONZE = "bronze.aircraft_state_events"
@@ -46,8 +47,10 @@ class Warehouse:
         concurrently(self.spark, *(partial(self.table(name).put, rows, label) for name, rows in tables.items()))
 
     def register(self) -> None:
-        """Expose the published tables as catalog views, for SQL such as `SELECT * FROM gold.mart_country_airspace`."""
-        for name in PUBLISHED:
-            layer, folder = name.partition(".")[0], self.table(name).path.replace("`", "``")
+        """Expose the stored tables as catalog views, for SQL such as `SELECT * FROM gold.mart_country_airspace`."""
+        for layer in files.names_matching(self.spark, f"{self.root}/{{bronze,silver,gold,models}}"):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * EXCEPT ({BATCH}) FROM parquet.`{folder}`")
+            for table in files.names_matching(self.spark, f"{self.root}/{layer}/[a-z]*"):
+                folder = f"{self.root}/{layer}/{table}".replace("`", "``")
+                rows = f"SELECT * EXCEPT ({BATCH}) FROM parquet.`{folder}`"
+                self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS {rows}")

@@ -32,11 +32,10 @@ def run_stream(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda rows, batch_id: handle(rows, version_label(batch_id)))
     )
-    # A starting stream takes its own copy of the settings.
     with default_settings(stream.sparkSession, _stream_settings(stream.sparkSession)):
         query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-    if not every:
-        query.awaitTermination()
+        if not every:
+            query.awaitTermination()
     return query
 
 
@@ -55,7 +54,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    settings = _STATE_STORE_SETTINGS | files.listing_settings(spark)
+    settings = _STATE_STORE_SETTINGS | files.small_file_settings(spark)
     if is_local(spark):
         # Stateful streams can't coalesce partitions, and Spark's default of 200 stores would swamp one machine.
         settings[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)

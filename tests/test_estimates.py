@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from airmart.operators import faults, sketches
+from airmart.plans.summaries import AircraftSummaries
 from airmart.queries import airspace, audits
 from airmart.schema import EVENT_FIELDS
 from airmart.sources import dataset
-from tests.support import assert_same_rows, column, event, expected, frame, records, tuples
+from tests.support import assert_same_rows, column, event, expected, frame, positions, records, tuples
 
 
 @pytest.fixture(params=["medium_tables", "awkward_tables"])
@@ -35,16 +36,24 @@ def test_aircraft_estimates_at_every_grain(spark, tables):
 
 
 def test_sketches_stay_small_and_merge_without_counting_twice(spark):
-    positions = spark.range(600_000).select(
+    sightings = spark.range(600_000).select(
         F.timestamp_seconds(col("id") % 3 * 86400).alias("observed_at"),
         F.lit("X").alias("origin_country"),
         F.floor(col("id") / 3).cast("string").alias("icao24"),
     )
-    stored = sketches.aircraft_sketches(positions)
+    stored = sketches.aircraft_sketches(sightings)
     assert max(map(len, column(stored, "sketch"))) < 33_000
     assert column(sketches.estimate_aircraft(stored), "approx_aircraft") == pytest.approx([200_000] * 8, rel=0.03)
 
 
+def test_stored_summaries_are_refreshed_by_day_and_answer_any_selection(spark, tmp_path):
+    summaries = AircraftSummaries(spark, str(tmp_path))
+    summaries.refresh(positions(spark, [event(0), event(0, icao24="b", origin_country="Y"), event(86400, icao24="c")]))
+    summaries.refresh(positions(spark, [event(86400), event(86400, icao24="d")]))
+    total = summaries.estimate(col("origin_country") == "X").where(col("grain") == "total")
+    assert tuples(total, "position_events", "approx_aircraft") == [(3, 2)]
+
+
 def test_band_quantiles_hold_their_ranks(spark, tables):
     clean = expected("clean_positions", tables)
     estimates = tuples(airspace.approx_band_quantiles(spark, tables), "*")

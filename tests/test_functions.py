@@ -86,5 +86,6 @@ def test_destination_lies_at_the_distance_flown(spark):
 def test_only_exactly_one_object_parses(spark):
     # These are corrupted on purpose.
     broken = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '[{"a": 1}]', "null", "", '{"a":']
-    parsed = apply(spark, lambda value: json_text.try_parse_object(value, "struct<a int>"), ['{"a": 1}', " {} ", *broken])
+    texts = ['{"a": 1}', " {} ", *broken]
+    parsed = apply(spark, lambda value: json_text.try_parse_object(value, "struct<a int>"), texts)
     assert parsed == [{"a": 1}, {"a": None}] + [None] * len(broken)

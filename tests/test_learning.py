@@ -14,7 +14,7 @@ from airmart.functions.instants import try_instant
 from airmart.learning import anomalies, forecast, imputation, regimes
 from airmart.operators import curation
 from airmart.sources.dataset import state_events
-from tests.support import NAN, assert_same_rows, at, column, event, expected, frame, positions, records, tuples
+from tests.support import NAN, assert_same_rows, at, event, expected, frame, positions, records, tuples
 
 DAY = timedelta(days=1)
 
