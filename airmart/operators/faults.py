@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from airmart.functions.conditions import is_true
-from airmart.functions.instants import DAY_S, MICROS, micros_between, seconds_between, try_instant
+from airmart.functions.instants import DAY_S, MICROS, instant, micros_between, seconds_between, try_instant
 from airmart.functions.json_text import to_object
 from airmart.functions.numbers import or_zero, rounded_percent
 from airmart.functions.text import null_if_empty, trim_spaces
 from airmart.operators import points
 from airmart.operators.curation import Rules, aircraft_id, breaks, clean, is_valid, quarantine, standard_rules
 from airmart.operators.frames import stack
-from airmart.operators.sequences import SO_FAR, look_back
+from airmart.operators.sequences import with_recent_max
 from airmart.operators.skew import salted_join
 from airmart.operators.tracks import along_tracks
 from airmart.schema import CONTACT_GAP_S, EVENT_FIELDS, SOURCES
@@ -92,17 +92,18 @@ def stale_aircraft(events: DataFrame, max_age_s: int = DAY_S) -> DataFrame:
 
     `rejected_since` is 0 for those that fell silent, and positive for those that now send only invalid events.
     """
-    last_valid = materialize(clean(events).groupBy("icao24").agg(F.max("observed_at").alias("last_valid_at")))
-    now = last_valid.agg(F.max("last_valid_at")).scalar()
-    stale = last_valid.withColumn("age_s", seconds_between("last_valid_at", now)).where(col("age_s") > max_age_s)
-
-    rejections = materialize(
-        quarantine(events)
-        .groupBy(aircraft_id().alias("icao24"), try_instant(col("observed_at")).alias("rejected_at"))
-        .count()
+    # One row per aircraft for its valid events, and one per instant for its rejected ones.
+    valid, time = col("valid"), col("observed_at")
+    reports = materialize(
+        events.withColumn("valid", is_true(is_valid()))
+        .groupBy(aircraft_id().alias("icao24"), F.when(~valid, try_instant(time)).alias("rejected_at"))
+        .agg(F.max(F.when(valid, instant(time))).alias("last_valid_at"), F.count("*").alias("events"))
     )
+    age = seconds_between("last_valid_at", reports.agg(F.max("last_valid_at")).scalar())
+    stale = reports.select("icao24", "last_valid_at", age.alias("age_s")).where(col("age_s") > max_age_s)
+    rejections = reports.where(col("rejected_at").isNotNull()).drop("last_valid_at")
     since = salted_join(rejections, stale, ["icao24"]).where(col("rejected_at") > col("last_valid_at"))
-    return stack([stale, since]).groupBy(*stale.columns).agg(or_zero(F.sum("count")).alias("rejected_since"))
+    return stack([stale, since]).groupBy(*stale.columns).agg(or_zero(F.sum("events")).alias("rejected_since"))
 
 
 def last_known_positions(events: DataFrame, max_age_s: int = CONTACT_GAP_S) -> DataFrame:
@@ -123,12 +124,11 @@ def last_known_positions(events: DataFrame, max_age_s: int = CONTACT_GAP_S) -> D
         .agg(F.max("state").alias("state"), F.count_if(col("state").isNull()).alias("rejected_events"))
         .select(*points.GRAIN, "rejected_events", fix.alias("fix"))
     )
-    ordering = along_tracks(timeline, max_age_s)
-    newest_fix = F.last("fix", ignorenulls=True).over(ordering.within_slice.rowsBetween(*SO_FAR))
     is_fresh = micros_between("known.observed_at", "observed_at") <= max_age_s * MICROS
     return (
-        look_back(timeline, ordering, max_age_s, known=newest_fix)
+        with_recent_max(timeline, along_tracks(timeline), max_age_s, "fix", "earlier_fix")
         .where(col("rejected_events") > 0)
+        .withColumn("known", F.coalesce("fix", "earlier_fix"))
         .withColumn("known", F.when(is_fresh, col("known")))
         .select(
             "icao24",

@@ -24,7 +24,7 @@ def flight_legs(positions: DataFrame, max_gap_s: int = CONTACT_GAP_S) -> DataFra
     Points are first summed into the pieces of legs that lie in one slice, and only those are numbered across slices.
     """
     track = points(positions, "longitude", "latitude", "baro_altitude_m", "speed_kmh", "on_ground")
-    ordering, flown = along_tracks(track, max_gap_s), _is_flown()
+    ordering, flown = along_tracks(track), _is_flown()
     measures = {
         "started_at": (F.min, col("observed_at")),
         "ended_at": (F.max, col("observed_at")),

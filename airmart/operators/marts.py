@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from airmart.functions.numbers import hundredths, mean_of_hundredths, or_zero, rounded_percent
-from airmart.operators import curation
+from airmart.operators.curation import is_airborne
 from airmart.operators.frames import side_by_side, stack
 from airmart.schema import CLEAN_FIELDS, COUNTRY_MART_FIELDS
 
@@ -120,10 +120,10 @@ def run_summary(counts: DataFrame, rolled_up: DataFrame) -> DataFrame:
     return _as_summary(side_by_side([counts, rolled_up.agg(*_coverage())]))
 
 
-def run_summary_of_events(events: DataFrame) -> DataFrame:
-    """The `run_summary` that storing these raw events would give, from one pass over their values."""
+def run_summary_of_events(events: DataFrame, rolled_up: DataFrame) -> DataFrame:
+    """The `run_summary` without stored layers: all raw `events` that the roll-up lacks count as rejected."""
     clean_events = or_zero(F.sum("position_events")).alias("clean_events")
-    accepted = roll_up(curation.clean(events)).agg(clean_events, *_coverage())
+    accepted = rolled_up.agg(clean_events, *_coverage())
     figures = side_by_side([events.agg(F.count("*").alias("raw_events")), accepted])
     return _as_summary(figures.withColumn("rejected_events", col("raw_events") - col("clean_events")))
 
@@ -141,7 +141,7 @@ def _as_summary(figures: DataFrame) -> DataFrame:
 def _measures_of_a_position() -> tuple[Column, ...]:
     return (
         F.lit(1).cast("long").alias("position_events"),
-        curation.is_airborne().cast("long").alias("airborne_events"),
+        is_airborne().cast("long").alias("airborne_events"),
         hundredths(col("baro_altitude_m")).alias("altitude_total"),
         hundredths(col("speed_kmh")).alias("speed_total"),
         col("observed_at").alias("latest_event_at"),

@@ -3,7 +3,7 @@
 A plain window sends all rows of a key to one task. Here a key's rows are cut into *slices* of their order, and
 windows run within slices. What a row needs from beyond its slice reaches it in one of three ways:
 
-- `look_back` copies the rows just before a cut into the next slice, for windows of limited reach.
+- `look_back` copies the rows just before a cut into the next slice, for windows of short reach.
 - `gather_edges` brings the first and last rows of a key's slices together, for neighbours at any distance.
 - `with_earlier_slices` carries one aggregate per slice forward, for running totals.
 
@@ -19,6 +19,7 @@ from pyspark.sql.functions import col
 
 from airmart.functions.instants import DAY_S, HOUR_S
 from airmart.functions.numbers import or_zero
+from airmart.scratch import materialize
 from airmart.session import SHUFFLE_PARTITIONS
 
 SLICE = "slice_no"
@@ -59,6 +60,10 @@ class Ordering:
         """The slice of a row, or of the place that lies `ahead` of it."""
         return F.floor((col(self.by).cast("long") + ahead) / self.slice_width)
 
+    def is_short(self, reach: int) -> bool:
+        """Tell whether `look_back` over this reach would copy at most about half of the rows."""
+        return 2 * reach <= self.slice_width
+
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the column `SLICE`."""
         return rows.withColumn(SLICE, self.slice_number())
@@ -68,10 +73,10 @@ class Ordering:
         return F.lag(F.struct(*(name for name in rows.columns if name not in self.keys))).over(self.within_slice)
 
 
-def by_time(spark: SparkSession, key: str, timestamp: str, min_slice_s: int = 1) -> Ordering:
+def by_time(spark: SparkSession, key: str, timestamp: str) -> Ordering:
     """Order by an instant, in slices so short that a week of one key can occupy every shuffle partition."""
     seconds = min(MAX_SLICE_S, 7 * DAY_S // int(spark.conf.get(SHUFFLE_PARTITIONS)))
-    return Ordering((key,), timestamp, max(seconds, min_slice_s))
+    return Ordering((key,), timestamp, max(seconds, 1))
 
 
 def by_offset(*keys: str) -> Ordering:
@@ -91,18 +96,16 @@ def gather_edges(sliced: DataFrame, on_edge: Column) -> DataFrame:
     return sliced.withColumn(SLICE, F.when(~on_edge, col(SLICE)))
 
 
+def with_previous(rows: DataFrame, ordering: Ordering, reach: int) -> DataFrame:
+    """Add `SLICE` and the key's `previous` row, which may be null if it lies more than `reach` back."""
+    if ordering.is_short(reach):
+        return look_back(rows, ordering, reach, previous=ordering.previous_row(rows))
+    return ordering.sliced(_linked_at_edges(rows, ordering, keep=F.lit(True)))
+
+
 def consecutive_pairs(rows: DataFrame, ordering: Ordering, condition: Column) -> DataFrame:
     """The rows that meet a `condition` on themselves and their key's `previous` row, however far back that is."""
-    previous = ordering.previous_row(rows)
-    local = ordering.sliced(rows).withColumns(
-        {"previous": previous, "closes_slice": F.lead(ordering.by).over(ordering.within_slice).isNull()}
-    )
-    on_edge = col("previous").isNull() | col("closes_slice")
-    return (
-        gather_edges(local.where(on_edge | condition), on_edge)
-        .select(*rows.columns, F.coalesce("previous", previous).alias("previous"))
-        .where(col("previous").isNotNull() & condition)
-    )
+    return _linked_at_edges(rows, ordering, keep=condition).where(col("previous").isNotNull() & condition)
 
 
 def with_earlier_slices(
@@ -124,6 +127,14 @@ def with_max_before(rows: DataFrame, ordering: Ordering, value: str, name: str)
     return carried.select(*rows.columns, F.greatest(col(name), in_slice).alias(name))
 
 
+def with_recent_max(rows: DataFrame, ordering: Ordering, reach: int, value: str, name: str) -> DataFrame:
+    """Like `with_max_before`, but rows more than `reach` back may be left out. `rows` is computed only once."""
+    if not ordering.is_short(reach):
+        return with_max_before(materialize(rows), ordering, value, name)
+    greatest = F.max(value).over(ordering.within_slice.rowsBetween(*BEFORE))
+    return look_back(rows, ordering, reach, **{name: greatest}).drop(SLICE)
+
+
 def medians(rows: DataFrame, ordering: Ordering) -> DataFrame:
     """The exact `median` of the integer column `ordering.by` for each key. Here values may tie."""
     values = ordering.sliced(rows.groupBy(*ordering.keys, ordering.by).count())
@@ -142,3 +153,14 @@ def medians(rows: DataFrame, ordering: Ordering) -> DataFrame:
         .groupBy(*ordering.keys)
         .agg(((lower_middle + upper_middle) / 2).alias("median"))
     )
+
+
+def _linked_at_edges(rows: DataFrame, ordering: Ordering, keep: Column) -> DataFrame:
+    """Add `previous`. Rows inside a slice that are not to `keep` are left out of the second shuffle."""
+    previous = ordering.previous_row(rows)
+    local = ordering.sliced(rows).withColumns(
+        {"previous": previous, "closes_slice": F.lead(ordering.by).over(ordering.within_slice).isNull()}
+    )
+    on_edge = col("previous").isNull() | col("closes_slice")
+    gathered = gather_edges(local.where(on_edge | keep), on_edge)
+    return gathered.select(*rows.columns, F.coalesce("previous", previous).alias("previous"))

@@ -11,13 +11,13 @@ from airmart.functions.conditions import is_true
 from airmart.functions.geo import distance_km, place, wrap_longitude
 from airmart.functions.instants import HOUR_S, MICROS, MINUTE_S, micros_between, period_number, period_start
 from airmart.operators.points import points
-from airmart.operators.sequences import SO_FAR, Ordering, by_time, consecutive_pairs, gather_edges, look_back
+from airmart.operators.sequences import SO_FAR, Ordering, by_time, consecutive_pairs, gather_edges, with_previous
 from airmart.schema import CONTACT_GAP_S, SPEED_RANGE_KMH
 
 
-def along_tracks(rows: DataFrame, reach_s: int = 1) -> Ordering:
-    """The order of each aircraft's points, in slices no shorter than windows look back."""
-    return by_time(rows.sparkSession, "icao24", "observed_at", min_slice_s=reach_s)
+def along_tracks(rows: DataFrame) -> Ordering:
+    """The order of each aircraft's points."""
+    return by_time(rows.sparkSession, "icao24", "observed_at")
 
 
 def steps(track: DataFrame, max_gap_s: int) -> DataFrame:
@@ -25,8 +25,7 @@ def steps(track: DataFrame, max_gap_s: int) -> DataFrame:
 
     Without contact, `previous` means nothing.
     """
-    ordering = along_tracks(track, max_gap_s)
-    linked = look_back(track, ordering, max_gap_s, previous=ordering.previous_row(track))
+    linked = with_previous(track, along_tracks(track), max_gap_s)
     return linked.withColumn("in_contact", is_true(step_micros() <= max_gap_s * MICROS))
 
 

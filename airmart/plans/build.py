@@ -86,13 +86,13 @@ def refresh_gold(warehouse: Warehouse, label: str) -> None:
     _publish_gold(warehouse, rolled_up, marts.merge_layer_counts(counts), label)
 
 
-def gold_tables(rolled_up: DataFrame, counts: DataFrame) -> dict[str, DataFrame]:
-    """The three marts and the run summary, by name."""
+def gold_tables(rolled_up: DataFrame, summary: DataFrame) -> dict[str, DataFrame]:
+    """The three marts of a roll-up, and the run summary with its completion time, by name."""
     return {
         COUNTRY_MART: marts.country_airspace(rolled_up),
         ALTITUDE_MART: marts.altitude_distribution(rolled_up),
         LATEST_MART: marts.latest_state(rolled_up),
-        RUN_SUMMARY: marts.run_summary(counts, rolled_up).withColumn("completed_at", F.current_timestamp()),
+        RUN_SUMMARY: summary.withColumn("completed_at", F.current_timestamp()),
     }
 
 
@@ -119,4 +119,5 @@ def export_name(table: str) -> str:
 
 def _publish_gold(warehouse: Warehouse, rolled_up: DataFrame, counts: DataFrame, label: str) -> None:
     warehouse.put({ACTIVITY: rolled_up, LAYER_COUNTS: counts}, label)
-    warehouse.replace(gold_tables(warehouse.table(ACTIVITY).read(label), warehouse.table(LAYER_COUNTS).read(label)))
+    stored, stored_counts = (warehouse.table(name).read(label) for name in (ACTIVITY, LAYER_COUNTS))
+    warehouse.replace(gold_tables(stored, marts.run_summary(stored_counts, stored)))

@@ -38,4 +38,4 @@ def aircraft_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw, clean and rejected counts, coverage and acceptance rate in one row."""
-    return marts.run_summary_of_events(state_events(spark, data_dir))
+    return marts.run_summary_of_events(state_events(spark, data_dir), marts.roll_up(clean_positions(spark, data_dir)))

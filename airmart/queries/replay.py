@@ -5,6 +5,7 @@ The copy that it read is gone afterwards.
 """
 
 from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from airmart.sources.inbox import Inbox, deliveries
 from airmart.sources.raw_log import RawLog
 from airmart.sources.topic import TableTopic
 
+Result = TypeVar("Result")
+
 
 def replay_messages(spark: SparkSession, data_dir: str, job: Callable[[TableTopic], object], count: int = 2) -> None:
     """Deliver `topic_messages` to a new topic in offset order."""
@@ -36,7 +39,7 @@ def replay_events(spark: SparkSession, data_dir: str, job: Callable[[DataFrame],
             job(inbox.stream())
 
 
-def replay_log[T](spark: SparkSession, data_dir: str, job: Callable[[RawLog], T], count: int = 1) -> T:
+def replay_log(spark: SparkSession, data_dir: str, job: Callable[[RawLog], Result], count: int = 1) -> Result:
     """Lay `raw_log_lines` out in a new raw folder, whole files at a time. Returns the job's last result."""
     with temporary_dir(spark, "raw") as folder:
         log = RawLog(spark, folder)

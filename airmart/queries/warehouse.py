@@ -52,9 +52,8 @@ def check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the gold tables of `state_events` as CSV, and return the latest-state export read back."""
     events, export_dir = dataset.state_events(spark, data_dir), new_site(spark).export_dir
-    clean = curation.clean(events)
-    counts = marts.layer_counts(events, clean, curation.quarantine(events))
-    build.export_tables(build.gold_tables(materialize(marts.roll_up(clean)), counts), export_dir)
+    rolled_up = materialize(marts.roll_up(curation.clean(events)))
+    build.export_tables(build.gold_tables(rolled_up, marts.run_summary_of_events(events, rolled_up)), export_dir)
     return read_csv(spark, export_dir, build.export_name(LATEST_MART), ddl(CLEAN_FIELDS))
 
 

@@ -67,7 +67,12 @@ def tables(seed: int) -> dict[str, list[dict]]:
 
 def _events(random: Random, count: int) -> list[dict]:
     clocks = {aircraft: random.choice([-900, 0, 7140, DAY - 60]) for aircraft in AIRCRAFT}
-    events = [dict.fromkeys(EVENT_FIELDS), event(observed_at="1969-12-31T23:59:59.5Z", icao24="dd0001")]
+    events = [
+        dict.fromkeys(EVENT_FIELDS),
+        event(observed_at="1969-12-31T23:59:59.5Z", icao24="dd0001"),
+        event(observed_at="garbled", icao24="dd0001", longitude=None),
+        event(icao24="DD0001", velocity=-1.0),
+    ]
     while len(events) < count:
         aircraft = random.choice(AIRCRAFT)
         later = (clocks[aircraft] + random.choice(PAUSES)) % (2 * DAY)

@@ -79,7 +79,16 @@ def test_slices_shrink_as_the_cluster_grows(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["position_jumps", "callsign_history", "flight_legs", "route_flows", "resample_tracks", "arrival_lateness"]
+    "name",
+    [
+        "position_jumps",
+        "callsign_history",
+        "flight_legs",
+        "route_flows",
+        "resample_tracks",
+        "arrival_lateness",
+        "rejected_last_known_position",
+    ],
 )
 def test_queries_give_the_same_in_the_narrowest_slices(spark, awkward_tables, monkeypatch, name):
     monkeypatch.setattr(sequences, "MAX_SLICE_S", 1)
