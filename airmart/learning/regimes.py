@@ -35,6 +35,8 @@ def cluster_regimes(positions: DataFrame, regimes: int = 5, seed: int = 0) -> Da
     ).first()
     if not count:
         return _report(np.empty((0, len(FEATURES))), _assign(rows, np.zeros((1, len(FEATURES)))))
+    if not np.isfinite(deviation).all():
+        raise OverflowError("Some climb rates are too large for their variance to be computed")
 
     scaled = rows.select(
         *(

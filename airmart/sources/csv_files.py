@@ -10,6 +10,8 @@ from airmart.functions.instants import ISO_FORMAT
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left out, this would be the NUL character, which the reader then drops from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

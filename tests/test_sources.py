@@ -173,12 +173,12 @@ def test_kafka_records_map_to_messages_and_back(spark, monkeypatch):
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
-    texts = [None, "", " ", " padded ", 'a,"b"', '""', "back\\", '\\"', "line\nbreak", "cr\r\nlf\r", "#雲砂", "x" * 5000]
+    texts = [None, "", " ", " padded ", 'a,"b"', '""', "back\\", '\\"', "line\nbreak", "cr\r\nlf\r", "#雲砂"]
+    texts += ["nul,\0", "x" * 5000]
     numbers = [NAN, INF, -INF, 0.1 + 0.2, 5e-324, None]
     events = [event(0.000001, origin_country=text, source=text) for text in texts]
     rows = positions(spark, events + [event(true_track=number, on_ground=None) for number in numbers])
     write_csv(rows, str(tmp_path), "export")
-    assert records(read_csv(spark, str(tmp_path), "export", rows.schema).exceptAll(rows)) == []
     assert_same_rows(read_csv(spark, str(tmp_path), "export", rows.schema), rows)
 
 
