@@ -16,7 +16,7 @@ from airmart.sources.raw_log import FINISHED_SUFFIX, RawLog
 from airmart.sources.snapshots import snapshot_events
 from airmart.sources.topic import KafkaTopic, TableTopic, Topic
 from airmart.sources.warehouse import Warehouse
-from airmart.streaming.drain import DEFAULT_GROUP, ConsumerGroup, drain_topic
+from airmart.streaming.drain import DEFAULT_GROUP, DEFAULT_MESSAGE_CAP, ConsumerGroup, drain_capped, drain_topic
 
 SHOWN_ROWS = 50
 
@@ -30,7 +30,7 @@ OPTIONS = {
     "group": {"default": DEFAULT_GROUP, "help": "consumer group; a new one starts from the earliest offsets"},
     "progress": {"required": True, "help": "folder in which consumer groups keep their progress"},
     "every": {"help": "keep running with this trigger interval, such as '30 seconds'"},
-    "max-messages": {"type": int, "default": ingest.DEFAULT_MESSAGE_CAP, "help": "how many messages to take"},
+    "max-messages": {"type": int, "default": DEFAULT_MESSAGE_CAP, "help": "how many messages to take"},
     "warehouse": {"required": True, "help": "folder of the warehouse"},
     "exports": {"help": "folder for the CSV exports"},
     "reports": {"required": True, "help": "folder for the quality evidence"},
@@ -61,14 +61,16 @@ def drain(spark: SparkSession, args: argparse.Namespace) -> None:
     _wait(drain_topic(_topic(spark, args), group, RawLog(spark, args.log), args.every))
 
 
-def drain_head(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write just the first messages of the topic to the raw log."""
-    ingest.drain_capped(_topic(spark, args).read(), RawLog(spark, args.log), args.max_messages)
+def drain_some(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append at most a given number of messages to the raw log, going on from the group's last such run."""
+    group = ConsumerGroup(args.group, args.progress)
+    drain_capped(_topic(spark, args), group, RawLog(spark, args.log), args.max_messages)
 
 
 def build_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild bronze, silver and gold from the raw log."""
-    build.build_warehouse(RawLog(spark, args.log, args.pattern), Warehouse(spark, args.warehouse), args.exports)
+    """Rebuild bronze, silver and gold from the raw log, and print the run summary."""
+    warehouse = Warehouse(spark, args.warehouse)
+    build.build_warehouse(RawLog(spark, args.log, args.pattern), warehouse, args.exports).show(vertical=True)
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,7 +131,7 @@ COMMANDS: dict[Command, Sequence[str]] = {
     land: ("input", "log"),
     publish: ("input", "topic", "brokers"),
     drain: ("topic", "brokers", "group", "progress", "log", "every"),
-    drain_head: ("topic", "brokers", "log", "max-messages"),
+    drain_some: ("topic", "brokers", "group", "progress", "log", "max-messages"),
     build_warehouse: ("log", "pattern", "warehouse", "exports"),
     check: ("warehouse", "reports"),
     release_events: ("input", "site"),

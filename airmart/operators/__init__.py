@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored."""
+"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored.
+
+Those that need a stage twice keep it in scratch space, and so start Spark jobs as soon as they are called.
+"""

@@ -77,6 +77,7 @@ def _shapes(lines: DataFrame, *traits: Column) -> DataFrame:
     """One row per file, shape and further `traits`. `types` maps names to JSON types; it is null for non-objects."""
 
     def initial(value: Column) -> Column:
+        """The first character, the same for all numbers."""
         first = F.substring(value, 1, 1)
         return F.when(first.between("-", "9"), "0").otherwise(first)
 

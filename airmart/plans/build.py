@@ -61,13 +61,14 @@ def rebuild_gold(warehouse: Warehouse) -> None:
     _publish_gold(warehouse, marts.roll_up(clean), marts.layer_counts(bronze, clean, rejected), label)
 
 
-def build_warehouse(log: RawLog, warehouse: Warehouse, export_dir: str | None = None) -> None:
-    """Replace all seven tables from the raw log, and the CSV exports too if `export_dir` is given."""
+def build_warehouse(log: RawLog, warehouse: Warehouse, export_dir: str | None = None) -> DataFrame:
+    """Replace all seven tables from the raw log, and the CSV exports if `export_dir` is given. Returns the summary."""
     load_bronze(log, warehouse)
     split_bronze(warehouse)
     rebuild_gold(warehouse)
     if export_dir:
         export_gold(warehouse, export_dir)
+    return warehouse.read(RUN_SUMMARY)
 
 
 def add_batch(events: DataFrame, warehouse: Warehouse, label: str, lineage: Sequence[str] = ()) -> None:

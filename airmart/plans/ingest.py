@@ -2,12 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from airmart.scratch import materialize
 from airmart.sources.event_json import encode_lines
-from airmart.sources.raw_log import DIRECT_PREFIX, FINISHED_SUFFIX, TOPIC_PREFIX, RawLog
-from airmart.sources.topic import Topic, encode_messages, message_lines
-
-DEFAULT_MESSAGE_CAP = 500
+from airmart.sources.raw_log import DIRECT_PREFIX, FINISHED_SUFFIX, RawLog
+from airmart.sources.topic import Topic, encode_messages
 
 
 def land_events(events: DataFrame, log: RawLog, name: str = "events") -> None:
@@ -18,12 +15,3 @@ def land_events(events: DataFrame, log: RawLog, name: str = "events") -> None:
 def publish_events(events: DataFrame, topic: Topic) -> None:
     """Publish one message per event, unvalidated, keyed by aircraft."""
     topic.publish(encode_messages(events))
-
-
-def drain_capped(messages: DataFrame, log: RawLog, max_messages: int = DEFAULT_MESSAGE_CAP) -> DataFrame:
-    """Write the `max_messages` messages with the lowest offsets as `topic_head.jsonl`, and return which they were."""
-    if max_messages <= 0:
-        raise ValueError(f"max_messages must be positive, not {max_messages}")
-    taken = materialize(message_lines(messages.orderBy("message_offset", "partition_id").limit(max_messages)))
-    log.write(taken, f"{TOPIC_PREFIX}head{FINISHED_SUFFIX}")
-    return taken.drop("line_text")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from airmart.scratch import temporary_dir
+from airmart.session import default_settings
 from airmart.sources import dataset
 from airmart.sources.inbox import Inbox, deliveries
 from airmart.sources.raw_log import RawLog
@@ -24,19 +25,14 @@ def replay_messages(spark: SparkSession, data_dir: str, job: Callable[[TableTopi
     """Deliver `topic_messages` to a new topic in offset order."""
     history = dataset.topic_messages(spark, data_dir, to_parse=True)
     with temporary_dir(spark, "topic") as folder:
-        topic = TableTopic(spark, folder)
-        for messages in deliveries(history, col("message_offset"), count):
-            topic.append(messages)
-            job(topic)
+        _deliver(history, "message_offset", count, TableTopic(spark, folder), job)
 
 
 def replay_events(spark: SparkSession, data_dir: str, job: Callable[[DataFrame], object], count: int = 2) -> None:
     """Deliver `state_events` as a stream, in the order in which they landed."""
     with temporary_dir(spark, "inbox") as folder:
         inbox = Inbox(spark, folder, dataset.STATE_EVENT_SCHEMA)
-        for events in deliveries(dataset.state_events(spark, data_dir), col("landed_at"), count):
-            inbox.append(events)
-            job(inbox.stream())
+        _deliver(dataset.state_events(spark, data_dir), "landed_at", count, inbox, lambda _: job(inbox.stream()))
 
 
 def replay_log(spark: SparkSession, data_dir: str, job: Callable[[RawLog], Result], count: int = 1) -> Result:
@@ -47,3 +43,12 @@ def replay_log(spark: SparkSession, data_dir: str, job: Callable[[RawLog], Resul
             log.restore(lines)
             result = job(log)
         return result
+
+
+def _deliver(history: DataFrame, order: str, count: int, inbox: Inbox, job: Callable[[Inbox], object]) -> None:
+    # A delivery lies in a fraction of the scan's splits, and that fraction should still occupy every core.
+    splits = {"spark.sql.files.minPartitionNum": str(count * inbox.spark.sparkContext.defaultParallelism)}
+    for rows in deliveries(history, col(order), count):
+        with default_settings(inbox.spark, splits):
+            inbox.append(rows)
+        job(inbox)

@@ -14,7 +14,7 @@ from airmart.sources.event_json import decode_events, decode_with_additive_field
 from airmart.sources.raw_log import RawLog
 from airmart.sources.snapshots import snapshot_events
 from airmart.sources.topic import EVENT_IDENTITY, TableTopic, decode_messages
-from airmart.streaming.drain import DEFAULT_GROUP, ConsumerGroup, drain_topic, resume_from_commits
+from airmart.streaming.drain import DEFAULT_GROUP, ConsumerGroup, drain_capped, drain_topic, resume_from_commits
 
 
 def land_events_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def drain_topic_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drain_topic_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the first 500 messages of the topic into a raw log, and return which they were."""
-    return ingest.drain_capped(dataset.topic_messages(spark, data_dir), _new_log(spark))
+    return drain_capped(dataset.archived_topic(spark, data_dir), _new_group(spark, DEFAULT_GROUP), _new_log(spark))
 
 
 def resume_topic_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:

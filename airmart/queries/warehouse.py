@@ -14,7 +14,7 @@ from airmart.schema import CLEAN_FIELDS, EVENT_FIELDS, ddl
 from airmart.scratch import materialize, scratch_dir
 from airmart.sources import dataset
 from airmart.sources.csv_files import read_csv
-from airmart.sources.warehouse import BRONZE, CLEAN, COUNTRY_MART, LATEST_MART, REJECTED, RUN_SUMMARY, Warehouse
+from airmart.sources.warehouse import BRONZE, CLEAN, COUNTRY_MART, LATEST_MART, REJECTED, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -37,8 +37,8 @@ def carry_additive_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and export the whole warehouse from the raw files, and return its stored run summary."""
     site = new_site(spark)
-    replay_log(spark, data_dir, lambda log: build.build_warehouse(log, site.warehouse, site.export_dir))
-    return site.warehouse.read(RUN_SUMMARY).drop("completed_at")
+    summary = replay_log(spark, data_dir, lambda log: build.build_warehouse(log, site.warehouse, site.export_dir))
+    return summary.drop("completed_at")
 
 
 def check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

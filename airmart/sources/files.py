@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple:
     """Hadoop's `FileSystem` and `Path` for a location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -20,7 +20,7 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
     """
     return {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.files.openCostInBytes": "32k",
     }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 from pyspark.sql.types import StructType
 
+from airmart.scratch import materialize
 from airmart.sources import files
 
 BATCH = "batch"
@@ -44,7 +45,12 @@ class BatchTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content. If they can't be computed, the earlier content stays."""
-        self.put_labelled(rows.withColumn(BATCH, F.lit(BASE_BATCH)), {BASE_BATCH, *self.labels()})
+        if set(self.labels()) - {BASE_BATCH}:
+            # Overwriting the table with nothing clears all batches in one job, once the rows are safe elsewhere.
+            rows = materialize(rows)
+            nothing = rows.limit(0).withColumn(BATCH, F.lit(BASE_BATCH)).write.partitionBy(BATCH)
+            nothing.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        self.put(rows, BASE_BATCH)
 
     def read(self, *labels: str) -> DataFrame:
         """The rows of the given batches, or of all."""
@@ -103,12 +109,18 @@ class KeyedTable:
             raise FileNotFoundError(f"No table at {self._batches.path}")
         return rows
 
-    def read_before(self, label: str | None) -> DataFrame | None:
-        """The rows as they were before the batch `label`; None if no batch precedes it."""
+    def read_before(self, label: str | None, matching: DataFrame | None = None) -> DataFrame | None:
+        """The rows as they were before the batch `label`; None if no batch precedes it.
+
+        Given values of some key columns in `matching`, only their rows are taken, before versions are compared.
+        """
         live = self._live_batches(label)
         if not live:
             return None
-        rows = self._newest(self._batches.read_labelled(*live)) if len(live) > 1 else self._batches.read(*live)
+        history = self._batches.read_labelled(*live)
+        if matching is not None:
+            history = history.join(matching.distinct(), matching.columns, "left_semi")
+        rows = self._newest(history) if len(live) > 1 else history.drop(BATCH)
         return rows.where(~col(DELETED)).drop(DELETED)
 
     def _live_batches(self, before: str | None) -> list[str]:

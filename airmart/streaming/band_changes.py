@@ -44,11 +44,10 @@ class BandChanges(AppendedTable):
 
     def _with_stored_states(self, reports: DataFrame, label: str) -> DataFrame:
         """Add the messages that gave the reports' aircraft their states before this batch."""
-        stored = self._states.read_before(label)
+        stored = self._states.read_before(label, matching=reports.select(*_FOLLOWED))
         if stored is None:
             return reports
-        affected = stored.join(reports.select(*_FOLLOWED).distinct(), _FOLLOWED, "left_semi")
-        return reports.unionByName(affected.withColumn("message_offset", -col("state.earliness")))
+        return reports.unionByName(stored.withColumn("message_offset", -col("state.earliness")))
 
 
 def _changes(reports: DataFrame) -> DataFrame:

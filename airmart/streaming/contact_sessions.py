@@ -41,7 +41,7 @@ class ContactSessions(UpsertedTable):
         periods = rows.groupBy("icao24", period_number("started_at", CONTACT_GAP_S).alias("period"))
         with cached(periods.agg(*_merged_measures()).drop("period")) as arrived:
             pieces = arrived.withColumn("stored", F.lit(False))
-            stored = self._table.read_before(label)
+            stored = self._table.read_before(label, matching=arrived.select("icao24"))
             if stored is not None:
                 pieces = pieces.unionByName(_near(stored, arrived).withColumn("stored", F.lit(True)))
             self._table.upsert(_session_changes(pieces), label)

@@ -11,11 +11,12 @@ from airmart.operators.topic_audit import current_positions
 from airmart.scratch import materialize
 from airmart.sources import files
 from airmart.sources.raw_log import FINISHED_SUFFIX, TOPIC_PREFIX, RawLog
-from airmart.sources.tables import BatchTable
+from airmart.sources.tables import BatchTable, version_label
 from airmart.sources.topic import Topic, message_lines
 from airmart.streaming.runner import cached, current_stream_id, run_stream
 
 DEFAULT_GROUP = "warehouse-sink"
+DEFAULT_MESSAGE_CAP = 500
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ class ConsumerGroup:
         return f"{self.progress_dir}/{self.name}/checkpoint"
 
     def commits(self, spark: SparkSession) -> BatchTable:
-        """The positions that `resume_from_commits` reached, in the format of the commit log."""
+        """The positions that `drain_capped` and `resume_from_commits` reached, in the format of the commit log."""
         return BatchTable(spark, f"{self.progress_dir}/{self.name}/commits")
 
     def receipts(self, spark: SparkSession) -> BatchTable:
@@ -51,6 +52,23 @@ def drain_topic(topic: Topic, group: ConsumerGroup, log: RawLog, every: str | No
     return run_stream(message_lines(topic.stream()), handle, group.checkpoint, every=every)
 
 
+def drain_capped(topic: Topic, group: ConsumerGroup, log: RawLog, max_messages: int = DEFAULT_MESSAGE_CAP) -> DataFrame:
+    """Append the group's `max_messages` unread messages with the lowest offsets to the log; return which they were.
+
+    Progress is kept in the group's `commits`, from which the next capped drain or `resume_from_commits` goes on.
+    """
+    if max_messages <= 0:
+        raise ValueError(f"max_messages must be positive, not {max_messages}")
+    messages, commits = topic.read(), group.commits(log.spark)
+    if finished := commits.labels():
+        messages = _unread(messages, materialize(current_positions(commits.read())))
+    taken = materialize(message_lines(messages.orderBy("message_offset", "partition_id").limit(max_messages)))
+    label = f"capped-{version_label(len(finished))}"
+    log.write(taken, f"{TOPIC_PREFIX}{group.name}_{label}{FINISHED_SUFFIX}")
+    _commit(taken, group, label)
+    return taken.drop("line_text")
+
+
 def resume_from_commits(
     topic: Topic, commits: DataFrame, group: ConsumerGroup, log: RawLog, every: str | None = None
 ) -> StreamingQuery:
@@ -58,18 +76,13 @@ def resume_from_commits(
 
     A partition without a commit is read from its start. New positions are stored only after their lines are safe.
     """
-    spark = commits.sparkSession
     positions = materialize(current_positions(commits.where(col("group_id") == group.name)))
-    is_unread = col("committed_offset").isNull() | (col("message_offset") >= col("committed_offset"))
 
     def handle(messages: DataFrame, label: str) -> None:
-        with cached(message_lines(messages.join(positions, "partition_id", "left").where(is_unread))) as lines:
+        with cached(message_lines(_unread(messages, positions))) as lines:
             append_batch(lines, group, log, label)
-            group.receipts(spark).put(lines.drop("line_text"), label)
-            reached = lines.groupBy(F.lit(group.name).alias("group_id"), "partition_id").agg(
-                (F.max("message_offset") + 1).alias("committed_offset"), F.current_timestamp().alias("committed_at")
-            )
-            group.commits(spark).put(reached, label)
+            group.receipts(log.spark).put(lines.drop("line_text"), label)
+            _commit(lines, group, label)
 
     return run_stream(topic.stream(), handle, group.checkpoint, every=every)
 
@@ -79,3 +92,18 @@ def append_batch(lines: DataFrame, group: ConsumerGroup, log: RawLog, label: str
     name = f"{TOPIC_PREFIX}{group.name}_{current_stream_id(log.spark)}_{label}{FINISHED_SUFFIX}"
     if not log.written(name):
         log.write(lines, name)
+
+
+def _unread(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """The messages at or after their partition's position. Stored `positions` have a size that allows a broadcast."""
+    position = col("committed_offset")
+    return messages.join(positions, "partition_id", "left").where(
+        position.isNull() | (col("message_offset") >= position)
+    )
+
+
+def _commit(taken: DataFrame, group: ConsumerGroup, label: str) -> None:
+    reached = taken.groupBy(F.lit(group.name).alias("group_id"), "partition_id").agg(
+        (F.max("message_offset") + 1).alias("committed_offset"), F.current_timestamp().alias("committed_at")
+    )
+    group.commits(taken.sparkSession).put(reached, label)

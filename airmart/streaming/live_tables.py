@@ -71,6 +71,15 @@ class AppendedTable(LiveTable):
         self._table.put(rows, label)
 
 
+class ReplacedTable(AppendedTable):
+    """A small live table that each micro-batch writes anew."""
+
+    output_mode = "complete"
+
+    def _store(self, rows: DataFrame, label: str) -> None:
+        self._table.replace(rows)
+
+
 class LatestState(UpsertedTable):
     """Each aircraft's newest valid position. A late event never displaces a newer one."""
 
@@ -110,17 +119,15 @@ class RejectionMonitor(UpsertedTable):
         return faults.failures_by_rule(counts).select(*self.keys, "failed_events", "raw_events")
 
 
-class AltitudeDistribution(AppendedTable):
+class AltitudeDistribution(ReplacedTable):
     """The altitude mart. State per band and aircraft keeps its distinct counts exact without rereading history."""
 
-    output_mode = "complete"
-
     def _transform(self, events: DataFrame) -> DataFrame:
         grain = ("altitude_band", "icao24")
         return marts.merge_activity(marts.activity(curation.clean(events)).select(*grain, *marts.TOTALS), *grain)
 
     def _store(self, rows: DataFrame, label: str) -> None:
-        self._table.replace(marts.altitude_distribution(rows))
+        super()._store(marts.altitude_distribution(rows), label)
 
 
 class DistinctPositions(AppendedTable):

@@ -1,5 +1,6 @@
 """Sketches and samples, against exact figures."""
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
@@ -12,7 +13,7 @@ from airmart.plans.summaries import AircraftSummaries
 from airmart.queries import airspace, audits
 from airmart.schema import EVENT_FIELDS
 from airmart.sources import dataset
-from tests.support import assert_same_rows, column, event, expected, frame, positions, records, tuples
+from tests.support import assert_same_rows, column, event, expected, frame, plan_of, positions, records, tuples
 
 
 @pytest.fixture(params=["medium_tables", "awkward_tables"])
@@ -109,3 +110,8 @@ def test_copies_have_the_same_chance_as_single_rows(spark):
     samples = [column(faults.sample_quarantine(events, size=400, seed=seed), "source") for seed in range(3)]
     assert sum(sample.count("copy") for sample in samples) == pytest.approx(300, abs=45)
     assert samples[0] != samples[1]
+
+
+@pytest.mark.parametrize("ranking", [faults.sample_quarantine, faults.top_faulty_aircraft])
+def test_rankings_cut_their_groups_before_the_shuffle(spark, ranking):
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of(ranking(frame(spark, [event(velocity=None)]))))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.functions import col
 
-from airmart.plans import build, ingest, release
+from airmart.plans import build, release
 from airmart.sources import dataset
 from airmart.sources.inbox import Inbox, deliveries
 from airmart.sources.raw_log import RawLog
@@ -17,7 +17,7 @@ from airmart.streaming import live_tables
 from airmart.streaming.band_changes import BandChanges
 from airmart.streaming.contact_sessions import ContactSessions
 from airmart.streaming.curation import curate_log, file_ledger
-from airmart.streaming.drain import ConsumerGroup, drain_topic, resume_from_commits
+from airmart.streaming.drain import ConsumerGroup, drain_capped, drain_topic, resume_from_commits
 from tests.support import (
     assert_same_rows,
     at,
@@ -96,14 +96,18 @@ def test_a_value_that_is_no_object_fails_the_drain(spark, topic, group, log):
     assert log.written("*") == []
 
 
-def test_a_capped_drain_takes_the_lowest_offsets_and_looks_no_further(spark, topic, log):
+def test_capped_drains_take_the_lowest_unread_offsets_and_look_no_further(spark, topic, group, log):
     send(topic, 3, 9)
     send(topic, 1, 4, partition=1)
     topic.append(frame(spark, [message(10, "made-up junk")], "topic_messages"))
-    ingest.drain_capped(topic.read(), log, 3)
+    with interrupted(RawLog, "write"):
+        drain_capped(topic, group, log, 3)
+    drain_capped(topic, group, log, 3)
     assert logged(log) == [1, 3, 4]
+    drain_capped(topic, group, log, 1)
+    assert logged(log) == [1, 3, 4, 9]
     with pytest.raises(ValueError, match="positive"):
-        ingest.drain_capped(topic.read(), log, 0)
+        drain_capped(topic, group, log, 0)
 
 
 def test_resuming_commits_only_after_the_lines_are_safe(spark, topic, group, log):
