@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from airmart.functions.instants import utc_date
+from airmart.operators.skew import in_few_tasks
 
 # 2^15 registers give a standard error of 0.6% in at most 32 KiB.
 HLL_LOG_REGISTERS = 15
@@ -47,7 +48,8 @@ def band_quantiles(positions: DataFrame, percentiles: Sequence[int] = (5, 25, 50
     estimates = (F.percentile_approx(name, shares, QUANTILE_ACCURACY).alias(name) for name in measures)
     by_percentile = F.inline(F.arrays_zip(F.lit(list(percentiles)), "estimates")).alias("percentile", "approx_value")
     return (
-        positions.groupBy("altitude_band")
+        in_few_tasks(positions)
+        .groupBy("altitude_band")
         .agg(F.count("*").alias("position_events"), *estimates)
         .unpivot(["altitude_band", "position_events"], measures, "measure", "estimates")
         .select("*", by_percentile)
@@ -63,7 +65,8 @@ def hot_keys(messages: DataFrame, min_share: float = 0.02) -> DataFrame:
     # The summary takes no binary values, and hex digits keep apart keys that are not valid UTF-8.
     leaders = F.call_function("approx_top_k", F.hex("message_key"), F.lit(int(2 / listed_from)), F.lit(KEYS_TRACKED))
     return (
-        messages.groupBy("partition_id")
+        in_few_tasks(messages)
+        .groupBy("partition_id")
         .agg(F.count("*").alias("partition_messages"), leaders.alias("leaders"))
         .select("partition_id", "partition_messages", F.inline("leaders"))
         .where(col("item").isNotNull() & (col("count") >= listed_from * col("partition_messages")))

@@ -1,4 +1,4 @@
-"""A join that shares out its crowded keys."""
+"""Keeping work from piling up in single tasks."""
 
 from collections.abc import Sequence
 from typing import Literal
@@ -7,12 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
+from airmart.session import SHUFFLE_PARTITIONS
+
 ROWS_PER_SHARE = 100_000
 # Only the most crowded keys are salted, which bounds the broadcast. No other key holds more than 1 / this of the rows.
 MAX_SALTED_KEYS = 10_000
 _SAMPLED_PER_SHARE = 20
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Read all `rows` in no more tasks than it takes to fill the cluster, without a shuffle.
+
+    This is for summaries, such as sketches and top-k lists, of which every task sends one to a single final merge.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(int(spark.conf.get(SHUFFLE_PARTITIONS)), 2 * spark.sparkContext.defaultParallelism))
+
+
 def salted_join(
     many: DataFrame,
     few: DataFrame,

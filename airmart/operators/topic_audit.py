@@ -9,6 +9,7 @@ from airmart.functions.numbers import or_zero
 from airmart.functions.text import fingerprint
 from airmart.operators.frames import stack
 from airmart.operators.sequences import OFFSETS_PER_SLICE, by_offset, consecutive_pairs
+from airmart.scratch import materialize
 from airmart.sources.topic import MESSAGE_POSITION, message_key
 
 
@@ -51,15 +52,15 @@ def consumer_lag(messages: DataFrame, commits: DataFrame, block_size: int = OFFS
     single messages only in the block that holds it, so the work doesn't multiply by the number of groups.
     """
     numbered = messages.select(*MESSAGE_POSITION, "sent_at", F.floor(col("message_offset") / block_size).alias("block"))
-    blocks = numbered.groupBy("partition_id", "block").agg(
-        F.count("*").alias("unread"), F.min("sent_at").alias("sent_at")
+    blocks = materialize(
+        numbered.groupBy("partition_id", "block").agg(F.count("*").alias("unread"), F.min("sent_at").alias("sent_at"))
     )
 
     pair, own_block = ["group_id", "partition_id"], col("own_block")
-    positions = (
+    positions = materialize(
         commits.select("group_id")
         .distinct()
-        .withColumn("partition_ids", messages.agg(F.collect_set("partition_id")).scalar())
+        .withColumn("partition_ids", blocks.agg(F.collect_set("partition_id")).scalar())
         .select("group_id", F.explode("partition_ids").alias("partition_id"))
         .join(current_positions(commits), pair, "left")
         .withColumn("own_block", F.floor(col("committed_offset") / block_size))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 from pyspark.sql.streaming import StreamingQuery
 
+from airmart.operators.skew import in_few_tasks
 from airmart.operators.topic_audit import current_positions
 from airmart.scratch import materialize
 from airmart.sources import files
@@ -62,7 +63,7 @@ def drain_capped(topic: Topic, group: ConsumerGroup, log: RawLog, max_messages:
     messages, commits = topic.read(), group.commits(log.spark)
     if finished := commits.labels():
         messages = _unread(messages, materialize(current_positions(commits.read())))
-    taken = materialize(message_lines(messages.orderBy("message_offset", "partition_id").limit(max_messages)))
+    taken = materialize(message_lines(_earliest(messages, max_messages)))
     label = f"capped-{version_label(len(finished))}"
     log.write(taken, f"{TOPIC_PREFIX}{group.name}_{label}{FINISHED_SUFFIX}")
     _commit(taken, group, label)
@@ -94,6 +95,13 @@ def append_batch(lines: DataFrame, group: ConsumerGroup, log: RawLog, label: str
         log.write(lines, name)
 
 
+def _earliest(messages: DataFrame, count: int) -> DataFrame:
+    """The messages with the lowest offsets. The bound comes from offsets alone, so few values have to be read."""
+    offset = col("message_offset")
+    bound = in_few_tasks(messages.select(offset)).orderBy(offset).limit(count).agg(F.max(offset)).first()[0]
+    return messages.where(offset <= bound).orderBy(offset, "partition_id").limit(count)
+
+
 def _unread(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """The messages at or after their partition's position. Stored `positions` have a size that allows a broadcast."""
     position = col("committed_offset")

@@ -3,9 +3,8 @@
 import json
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
-from io import StringIO
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -159,9 +158,7 @@ def interrupted(owner: object, method: str, after_calls: int = 1) -> Iterator[No
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def expected(name: str, data_dir: str) -> list[dict]:

@@ -113,5 +113,5 @@ def test_copies_have_the_same_chance_as_single_rows(spark):
 
 
 @pytest.mark.parametrize("ranking", [faults.sample_quarantine, faults.top_faulty_aircraft])
-def test_rankings_cut_their_groups_before_the_shuffle(spark, ranking):
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(ranking(frame(spark, [event(velocity=None)]))))
+def test_rankings_cut_their_groups_before_the_shuffle(spark, small_tables, ranking):
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of(ranking(dataset.state_events(spark, small_tables))))

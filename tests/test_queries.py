@@ -1,39 +1,64 @@
 """Every ready-made query that SQL can state, against that SQL."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from airmart.queries.catalog import all_queries
 from airmart.queries.plain_sql import has_plain_sql
-from tests.support import assert_same_rows, expected, plan_of, settings
+from tests.support import assert_same_rows, expected, plan_of, records, settings
 
 QUERIES = all_queries()
 EXACT = [name for name in QUERIES if has_plain_sql(name)]
 NEED_A_RAW_FILE = ["load_bronze", "carry_additive_fields", "build_warehouse", "compact_raw_log"]
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_matches_sql_on_ordinary_tables(spark, small_tables, name):
-    result = QUERIES[name](spark, small_tables)
-    plan = plan_of(result)
-    assert_same_rows(result, expected(name, small_tables))
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+@pytest.fixture(scope="class")
+def outcomes(request, spark) -> Iterator[dict[str, Future]]:
+    """The rows and plan of each query that a class is about to test. Small tables leave room for several at once."""
+    data_dir = request.getfixturevalue(request.cls.tables)
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+
+    def run(name: str) -> tuple[list[dict], str]:
+        result = QUERIES[name](spark, data_dir)
+        return records(result), plan_of(result)
+
+    with settings(spark, {"spark.sql.session.timeZone": request.cls.time_zone}), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOrdinaryTables:
+    tables, time_zone = "small_tables", "UTC"
+
+    @pytest.mark.parametrize("name", EXACT)
+    def test_matches_sql(self, outcomes, small_tables, name):
+        rows, plan = outcomes[name].result()
+        assert_same_rows(rows, expected(name, small_tables))
+        assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+
 
+class TestAwkwardTables:
+    tables, time_zone = "awkward_tables", "Asia/Kathmandu"
 
-@pytest.mark.parametrize("name", EXACT)
-def test_matches_sql_on_awkward_tables_in_another_time_zone(spark, awkward_tables, name):
-    wanted = expected(name, awkward_tables)
-    assert wanted
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert_same_rows(QUERIES[name](spark, awkward_tables), wanted)
+    @pytest.mark.parametrize("name", EXACT)
+    def test_matches_sql(self, outcomes, awkward_tables, name):
+        rows, _ = outcomes[name].result()
+        assert rows
+        assert_same_rows(rows, expected(name, awkward_tables))
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_A_RAW_FILE])
-def test_copes_with_empty_tables(spark, empty_tables, name):
-    assert_same_rows(QUERIES[name](spark, empty_tables), expected(name, empty_tables) if name in EXACT else [])
+class TestEmptyTables:
+    tables, time_zone = "empty_tables", "UTC"
 
+    @pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_A_RAW_FILE])
+    def test_matches_sql_or_is_empty(self, outcomes, empty_tables, name):
+        rows, _ = outcomes[name].result()
+        assert_same_rows(rows, expected(name, empty_tables) if name in EXACT else [])
 
-@pytest.mark.parametrize("name", NEED_A_RAW_FILE)
-def test_fails_without_a_finished_raw_file(spark, empty_tables, name):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        QUERIES[name](spark, empty_tables)
+    @pytest.mark.parametrize("name", NEED_A_RAW_FILE)
+    def test_fails_without_a_finished_raw_file(self, outcomes, name):
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            outcomes[name].result()
