@@ -70,7 +70,8 @@ def recover_quarantine(
     clean, rejected = warehouse.table(CLEAN), warehouse.table(REJECTED)
     suffix = f".{amendment}"
     amended = amend(rejected.read_labelled().withColumn("original", F.struct("*")))
-    recovered = curation.clean(amended, keep=[BATCH])
+    lineage = [name for name in clean.read().columns if name not in CLEAN_FIELDS]
+    recovered = curation.clean(amended, keep=[*lineage, BATCH])
 
     affected = [label for (label,) in recovered.select(BATCH).distinct().collect()]
     if affected:

@@ -5,6 +5,8 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+_OWNER_PREFIX = "_owned-by-"
+
 
 def locate(spark: SparkSession, path: str) -> tuple:
     """Hadoop's `FileSystem` and `Path` for a location."""
@@ -15,12 +17,13 @@ def locate(spark: SparkSession, path: str) -> tuple:
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
     """Settings for scanning thousands of small JSON files.
 
-    By default Spark lists each folder in a task of its own, and reckons opening a file so dear next to parsing it
-    that one task gets all the long files.
+    By default Spark lists each folder in a task of its own, reckons opening a file so dear next to parsing it that
+    one task gets all the long files, and logs a stack trace when a glob pattern turns out to be no stream's output.
     """
     return {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
         "spark.sql.files.openCostInBytes": "32k",
+        "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
     }
 
 
@@ -58,6 +61,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def claim(spark: SparkSession, folder: str, owner: str) -> None:
+    """Mark a folder as belonging to `owner`, and fail if it already belongs to another."""
+    markers = names_matching(spark, f"{folder}/{_OWNER_PREFIX}*")
+    if not markers:
+        write_text(spark, f"{folder}/{_OWNER_PREFIX}{owner}", "")
+    elif markers != [_OWNER_PREFIX + owner]:
+        raise RuntimeError(f"{folder} belongs to {markers[0].removeprefix(_OWNER_PREFIX)}, not to {owner}")
+
+
 def swap_partitions(rows: DataFrame, root: str, *columns: str, file_format: str = "parquet") -> None:
     """Write the partitions of `root` that `rows` has data for, and leave all others alone.
 

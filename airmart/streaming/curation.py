@@ -18,13 +18,12 @@ from airmart.sources.warehouse import BRONZE, CLEAN, REJECTED, Warehouse
 from airmart.streaming.drain import ConsumerGroup, append_batch
 from airmart.streaming.runner import current_stream_id, run_stream
 
-_CLAIM_PREFIX = "_fed-by-"
-
 
 def curate_topic(
     topic: Topic, group: ConsumerGroup, log: RawLog, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Add each micro-batch of the topic to the raw log and the warehouse, and refresh the gold tables after it."""
+    group.use_for(log.spark, "curation")
 
     def handle(messages: DataFrame, label: str) -> None:
         _claim(warehouse)
@@ -71,10 +70,4 @@ def file_ledger(warehouse: Warehouse) -> DataFrame:
 
 def _claim(warehouse: Warehouse) -> None:
     """Let only one stream feed a warehouse. A second would number its batches alike and overwrite the first's."""
-    spark = warehouse.spark
-    own = f"{_CLAIM_PREFIX}{current_stream_id(spark)}"
-    claims = files.names_matching(spark, f"{warehouse.root}/{_CLAIM_PREFIX}*")
-    if not claims:
-        files.write_text(spark, f"{warehouse.root}/{own}", "")
-    elif claims != [own]:
-        raise RuntimeError(f"{warehouse.root} is fed by another stream; replay into a new warehouse instead")
+    files.claim(warehouse.spark, warehouse.root, f"stream-{current_stream_id(warehouse.spark)}")

@@ -19,6 +19,8 @@ from airmart.streaming.runner import cached, current_stream_id, run_stream
 DEFAULT_GROUP = "warehouse-sink"
 DEFAULT_MESSAGE_CAP = 500
 
+_COMMITTING = "committing-drains"
+
 
 @dataclass(frozen=True)
 class ConsumerGroup:
@@ -35,6 +37,10 @@ class ConsumerGroup:
         """Where the group's stream keeps its progress."""
         return f"{self.progress_dir}/{self.name}/checkpoint"
 
+    def use_for(self, spark: SparkSession, kind_of_job: str) -> None:
+        """Tie the group to one kind of job. Another would misread its progress, and lose or double messages."""
+        files.claim(spark, f"{self.progress_dir}/{self.name}", kind_of_job)
+
     def commits(self, spark: SparkSession) -> BatchTable:
         """The positions that `drain_capped` and `resume_from_commits` reached, in the format of the commit log."""
         return BatchTable(spark, f"{self.progress_dir}/{self.name}/commits")
@@ -46,6 +52,7 @@ class ConsumerGroup:
 
 def drain_topic(topic: Topic, group: ConsumerGroup, log: RawLog, every: str | None = None) -> StreamingQuery:
     """Append each message that the group hasn't read to the log, as one line with all its fields."""
+    group.use_for(log.spark, "streaming-drains")
 
     def handle(lines: DataFrame, label: str) -> None:
         append_batch(lines, group, log, label)
@@ -60,6 +67,7 @@ def drain_capped(topic: Topic, group: ConsumerGroup, log: RawLog, max_messages:
     """
     if max_messages <= 0:
         raise ValueError(f"max_messages must be positive, not {max_messages}")
+    group.use_for(log.spark, _COMMITTING)
     messages, commits = topic.read(), group.commits(log.spark)
     if finished := commits.labels():
         messages = _unread(messages, materialize(current_positions(commits.read())))
@@ -77,6 +85,7 @@ def resume_from_commits(
 
     A partition without a commit is read from its start. New positions are stored only after their lines are safe.
     """
+    group.use_for(log.spark, _COMMITTING)
     positions = materialize(current_positions(commits.where(col("group_id") == group.name)))
 
     def handle(messages: DataFrame, label: str) -> None:

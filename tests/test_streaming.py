@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.functions import col
 
-from airmart.plans import build, release
+from airmart.plans import build, release, repairs
 from airmart.sources import dataset
 from airmart.sources.inbox import Inbox, deliveries
 from airmart.sources.raw_log import RawLog
@@ -110,6 +110,15 @@ def test_capped_drains_take_the_lowest_unread_offsets_and_look_no_further(spark,
         drain_capped(topic, group, log, 0)
 
 
+def test_a_group_serves_one_kind_of_job(topic, group, log):
+    send(topic, 0, 1)
+    drain_capped(topic, group, log, 1)
+    with pytest.raises(RuntimeError, match="belongs to"):
+        drain_topic(topic, group, log)
+    resume_from_commits(topic, group.commits(log.spark).read(), group, log)
+    assert logged(log) == [0, 1]
+
+
 def test_resuming_commits_only_after_the_lines_are_safe(spark, topic, group, log):
     send(topic, 1, 5, 6)
     send(topic, 2, partition=1)
@@ -142,13 +151,13 @@ def test_a_streamed_warehouse_survives_a_stop_and_a_batch_rebuild(spark, tmp_pat
     assert release.release_topic(topic, release.Site(spark, root))["metrics"]["clean_events"] == 3
     assert logged(site.log) == [0, 1, 2]
 
-    with pytest.raises(StreamingQueryException, match="fed by another stream"):
+    with pytest.raises(StreamingQueryException, match="belongs to stream-"):
         release.follow_topic(topic, site, group="intruder")
 
 
 def test_each_file_is_curated_once_when_it_is_finished(spark, tmp_path, log):
     warehouse, checkpoint = Warehouse(spark, str(tmp_path / "warehouse")), str(tmp_path / "progress")
-    write_log_file(tmp_path / "raw", "a.jsonl", [event(), event(velocity=None)])
+    write_log_file(tmp_path / "raw", "a.jsonl", [event(), event(5, on_ground=True, baro_altitude=None)])
     write_log_file(tmp_path / "raw", "b.jsonl.part", [event(velocity=None)])
     with interrupted(build, "add_batch"):
         curate_log(log, warehouse, checkpoint)
@@ -156,6 +165,9 @@ def test_each_file_is_curated_once_when_it_is_finished(spark, tmp_path, log):
     curate_log(log, warehouse, checkpoint)
     assert tuples(file_ledger(warehouse), "*") == [("a.jsonl", 2, 1, 1, at(0)), ("b.jsonl", 1, 0, 1, None)]
 
+    repairs.recover_quarantine(warehouse)
+    assert tuples(file_ledger(warehouse), "*") == [("a.jsonl", 2, 2, 0, at(5)), ("b.jsonl", 1, 0, 1, None)]
+
 
 @pytest.mark.parametrize(
     ("kind", "name"),
