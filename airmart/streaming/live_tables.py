@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 from pyspark.sql.streaming import StreamingQuery
@@ -71,15 +71,6 @@ class AppendedTable(LiveTable):
         self._table.put(rows, label)
 
 
-class ReplacedTable(AppendedTable):
-    """A small live table that each micro-batch writes anew."""
-
-    output_mode = "complete"
-
-    def _store(self, rows: DataFrame, label: str) -> None:
-        self._table.replace(rows)
-
-
 class LatestState(UpsertedTable):
     """Each aircraft's newest valid position. A late event never displaces a newer one."""
 
@@ -119,21 +110,66 @@ class RejectionMonitor(UpsertedTable):
         return faults.failures_by_rule(counts).select(*self.keys, "failed_events", "raw_events")
 
 
-class AltitudeDistribution(ReplacedTable):
-    """The altitude mart. State per band and aircraft keeps its distinct counts exact without rereading history."""
+class AltitudeDistribution(LiveTable):
+    """The altitude mart with exact distinct counts, of which each micro-batch publishes a version.
+
+    The state holds each band's running totals and the aircraft seen in it. A batch touches only the state of its own
+    aircraft, and adds those that are new in a band to the count of the version before.
+    """
+
+    output_mode = "update"
+    _TOTALS = ("position_events", "speed_total")
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self._versions = BatchTable(spark, f"{location}/versions")
+
+    def read(self) -> DataFrame:
+        newest = self._versions.read(*self._versions.labels()[-1:])
+        return newest.select("altitude_band", "position_events", "aircraft_count", "avg_speed_kmh")
 
     def _transform(self, events: DataFrame) -> DataFrame:
-        grain = ("altitude_band", "icao24")
-        return marts.merge_activity(marts.activity(curation.clean(events)).select(*grain, *marts.TOTALS), *grain)
+        band, is_whole_band = "altitude_band", col("icao24").isNull()
+        return (
+            _with_batch_time(marts.activity(curation.clean(events)))
+            .groupingSets([[band, "icao24"], [band]], band, "icao24")
+            .agg(_is_new().alias("is_new"), *(F.sum(name).alias(name) for name in self._TOTALS))
+            .select(
+                band,
+                (col("is_new") & ~is_whole_band).cast("long").alias("aircraft_count"),
+                *(F.when(is_whole_band, col(name)).alias(name) for name in self._TOTALS),
+            )
+        )
 
     def _store(self, rows: DataFrame, label: str) -> None:
-        super()._store(marts.altitude_distribution(rows), label)
+        # Running totals never fall, so the greatest is the current one.
+        version = (
+            self._versions.with_batch_before(rows, label)
+            .groupBy("altitude_band")
+            .agg(F.sum("aircraft_count").alias("aircraft_count"), *(F.max(name).alias(name) for name in self._TOTALS))
+            .withColumn("avg_speed_kmh", mean_of_hundredths(col("speed_total"), col("position_events"), rounded=True))
+        )
+        self._versions.put(version, label)
 
 
 class DistinctPositions(AppendedTable):
-    """Each distinct clean position once, however far apart and however spelled its copies arrive."""
+    """Each distinct clean position once, however far apart and however spelled its copies arrive.
+
+    On a stream, `dropDuplicates` would send all copies of a position to one task. An aggregation merges them first.
+    """
+
+    output_mode = "update"
 
     def _transform(self, events: DataFrame) -> DataFrame:
-        # State keys are compared as bytes; adding zero makes -0.0 and 0.0 the same.
-        numbers = {name: col(name) + 0.0 for name, kind in CLEAN_FIELDS.items() if kind == "double"}
-        return curation.clean(events).withColumns(numbers).dropDuplicates()
+        seen = _with_batch_time(curation.clean(events)).groupBy(*CLEAN_FIELDS).agg(_is_new().alias("is_new"))
+        return seen.where("is_new").drop("is_new")
+
+
+def _with_batch_time(rows: DataFrame) -> DataFrame:
+    """Add `batch_at`. In a stream, the current timestamp is that of the micro-batch, and a retry gets the same one."""
+    return rows.withColumn("batch_at", F.current_timestamp())
+
+
+def _is_new() -> Column:
+    """An aggregate that tells whether this micro-batch is the first with rows of a group."""
+    return F.min("batch_at") == F.max("batch_at")

@@ -19,6 +19,7 @@ from airmart.streaming.contact_sessions import ContactSessions
 from airmart.streaming.curation import curate_log, file_ledger
 from airmart.streaming.drain import ConsumerGroup, drain_capped, drain_topic, resume_from_commits
 from tests.support import (
+    NAN,
     assert_same_rows,
     at,
     column,
@@ -209,6 +210,31 @@ def follow_with_a_retry(kind, inbox, as_stream, history, location):
     return kind(inbox.spark, location).read()
 
 
+def state_rows_updated(stream) -> int:
+    return sum(state.numRowsUpdated for progress in stream.recentProgress for state in progress.stateOperators)
+
+
+def test_a_batch_touches_only_its_own_part_of_the_altitude_mart(spark, tmp_path):
+    inbox = Inbox(spark, str(tmp_path / "inbox"), dataset.STATE_EVENT_SCHEMA)
+    mart = live_tables.AltitudeDistribution(spark, str(tmp_path / "live"))
+    inbox.append(frame(spark, [event(icao24=f"a{number}", on_ground=number < 5) for number in range(20)]))
+    mart.follow(inbox.stream())
+    inbox.append(frame(spark, [event(icao24="a19", velocity=0.0), event(icao24="a0", velocity=30.0)]))
+    assert state_rows_updated(mart.follow(inbox.stream())) == 3
+    assert tuples(mart.read(), "*") == [("ground", 5, 5, 360.0), ("medium", 17, 16, 324.0)]
+
+
+def test_copies_merge_before_they_are_shuffled_and_come_out_once(spark, tmp_path, capsys):
+    inbox = Inbox(spark, str(tmp_path / "inbox"), dataset.STATE_EVENT_SCHEMA)
+    distinct = live_tables.DistinctPositions(spark, str(tmp_path / "live"))
+    for zero in (0.0, -0.0):
+        inbox.append(frame(spark, [event(vertical_rate=zero, true_track=NAN)] * 100))
+        stream = distinct.follow(inbox.stream())
+    assert distinct.read().count() == 1
+    stream.explain()
+    assert "HashAggregate" in capsys.readouterr().out.rpartition("Exchange")[2]
+
+
 def test_a_late_event_bridges_two_sessions(spark, tmp_path):
     inbox = Inbox(spark, str(tmp_path / "inbox"), dataset.STATE_EVENT_SCHEMA)
     sessions = ContactSessions(spark, str(tmp_path / "live"))
