@@ -1,3 +1,4 @@
+import math
 import sys
 import unicodedata
 
@@ -32,6 +33,12 @@ def test_spellings_of_an_instant(spark, zone):
         "2026-01-01T00:00:00.000001+00:00": at(0.000001),
         "2026-01-01T00:00:00.25+00:00": at(0.25),
         "2026-01-01T00:00:00Z": at(0),
+        "2026-01-01T00:00:00.000002Z": at(0.000002),
+        "2026-01-01T05:45:00+05:45": at(0),
+        "2025-12-31T20:30:00.000003-03:30": at(0.000003),
+        "2025-12-31T23:30:00-00:30": at(0),
+        "2026-01-01T18:00:00+18:00": at(0),
+        "2026-01-01T00:00:00.00005": at(0.00005),
         "2026-01-01T00:00:00": at(0),
         "2026-01-01 00:01": at(60),
         "2026-01-01T05:30+05:30": at(0),
@@ -46,6 +53,7 @@ def test_spellings_of_an_instant(spark, zone):
 
 def test_text_that_names_no_instant(spark):
     junk = ["2026", "10:30", "now", "", "2026-02-30T00:00:00+00:00", "2026-01-01T00:00:00 Europe/Paris", None]
+    junk += [f"2026-01-01T00:00:00{offset}" for offset in ("+25:00", "+01:60", "+0x:00", "001:00")]
     assert apply(spark, instants.try_instant, junk) == [None] * len(junk)
     with pytest.raises(Exception, match="Not an ISO-8601 instant: 2026"):
         apply(spark, instants.instant, ["2026"])
@@ -72,15 +80,20 @@ def test_distance_across_the_date_line_and_the_pole(spark):
     assert apply(spark, length, trips, "array<double>") == pytest.approx([great_circle_km(*trip) for trip in trips])
 
 
-def test_destination_lies_at_the_distance_flown(spark):
+def test_flying_straight_on_covers_the_distance_in_the_right_direction(spark):
     starts = [(179.9, 10.0, 90.0), (0.0, 89.9, 0.0), (-60.0, -45.0, 200.0)]
 
     def reached(start):
-        return F.array(*geo.destination(geo.Place(start[0], start[1]), start[2], F.lit(50.0)))
-
-    for start, end in zip(starts, apply(spark, reached, starts, "array<double>"), strict=True):
-        assert great_circle_km(*start[:2], *end) == pytest.approx(50)
-        assert -180 <= end[0] <= 180
+        place = geo.Place(start[0], start[1])
+        motion = zip(geo.cartesian_km(place), geo.cartesian_velocity(place, start[2], F.lit(50.0)), strict=True)
+        return F.array(*geo.place_below(*(position + step for position, step in motion)))
+
+    east, over_the_pole, south_west = ends = apply(spark, reached, starts, "array<double>")
+    for start, end in zip(starts, ends, strict=True):
+        assert great_circle_km(*start[:2], *end) == pytest.approx(6371 * math.atan(50 / 6371))
+    assert east == pytest.approx([-179.643, 10], abs=0.001)
+    assert over_the_pole == pytest.approx([180, 89.65], abs=0.001)
+    assert south_west == pytest.approx([-60.219, -45.422], abs=0.001)
 
 
 def test_only_exactly_one_object_parses(spark):
