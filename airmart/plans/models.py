@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airmart.operators import marts
 from airmart.operators.quality import ColumnTest, accepted_values, column_test_results, not_null, unique
 from airmart.schema import ALTITUDE_BANDS, CLEAN_FIELDS
+from airmart.scratch import materialize
 from airmart.sources.warehouse import CLEAN, Warehouse
 
 STAGING = "stg_aircraft_positions"
@@ -29,10 +30,13 @@ def declared_tests() -> dict[str, list[ColumnTest]]:
 
 
 def build_models(warehouse: Warehouse) -> None:
-    """Publish staging as a view of the session, and replace the other models as tables in the layer `models`."""
+    """Publish staging as a view of the session, and replace the other models as tables in the layer `models`.
+
+    The clean table is read once, into a roll-up from which all three tables come.
+    """
     staging = read_model(warehouse, STAGING)
     staging.createOrReplaceTempView(STAGING)
-    activity = marts.activity(staging)
+    activity = materialize(marts.roll_up(staging))
     warehouse.replace(
         {
             _table(LATEST_STATE): marts.latest_state(activity).withColumn("latest_rank", F.lit(1).cast("long")),

@@ -27,6 +27,9 @@ EVENT_IDENTITY = ("observed_at", "icao24")
 # The key of events that name no aircraft.
 FALLBACK_KEY = "invalid-aircraft"
 
+# Left to itself, Spark reads each Kafka partition in one task, however much of the topic it holds.
+MESSAGES_PER_TASK = 500_000
+
 
 def message_key(icao24: Column) -> Column:
     """An event's key: the id exactly as reported, or the fallback key if it is null or empty."""
@@ -129,7 +132,10 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **defaults, **self.options}
 
     def _messages(self, reader) -> DataFrame:
-        return reader.load(format="kafka", **self._options(subscribe=self.name, startingOffsets="earliest")).select(
+        options = self._options(
+            subscribe=self.name, startingOffsets="earliest", maxRecordsPerPartition=str(MESSAGES_PER_TASK)
+        )
+        return reader.load(format="kafka", **options).select(
             col("partition").cast("long").alias("partition_id"),
             col("offset").alias("message_offset"),
             col("timestamp").alias("sent_at"),

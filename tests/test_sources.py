@@ -167,7 +167,9 @@ def test_kafka_records_map_to_messages_and_back(spark, monkeypatch):
     shared = {"format": "kafka", "kafka.bootstrap.servers": "broker.example:9092", "minPartitions": "64"}
 
     assert_same_rows(topic.read(), messages)
-    session.read.load.assert_called_once_with(subscribe="states", startingOffsets="earliest", **shared)
+    session.read.load.assert_called_once_with(
+        subscribe="states", startingOffsets="earliest", maxRecordsPerPartition="500000", **shared
+    )
     topic.publish(messages)
     save.assert_called_once_with(mode="append", topic="states", **shared)
 
