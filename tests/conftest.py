@@ -14,7 +14,8 @@ from tests.support import write_tables
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     root = tmp_path_factory.mktemp("spark")
     session = get_session(
-        "local[*]",
+        # Each task gets a second attempt, as on a cluster.
+        "local[*,2]",
         {
             SHUFFLE_PARTITIONS: "8",
             CHECKPOINT_DIR: str(root / "shared"),

@@ -5,6 +5,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from airmart.operators import quality
@@ -123,6 +124,17 @@ def test_a_malformed_line_stops_the_release_before_any_table(spark, tmp_path):
     assert not Path(site.report_dir).exists()
 
 
+def test_tasks_that_die_while_writing_neither_lose_nor_double_an_event(spark, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("Lost on purpose")
+
+    events = frame(spark, fleet(500)).repartition(4)
+    evidence = release.release_events(events.mapInArrow(die_once, events.schema), release.Site(spark, str(tmp_path)))
+    assert list(evidence["metrics"].values()) == [500, 495, 5, 40, 7, 4, 99.0]
+
+
 @pytest.mark.parametrize("job", [lambda missing: gates.check_warehouse(missing, missing.root), models.build_models])
 def test_a_missing_warehouse_is_an_error(spark, tmp_path, job):
     with pytest.raises(FileNotFoundError):
