@@ -9,17 +9,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airmart.operators.quality import FAIL
-from airmart.plans import build, compaction, gates, ingest, models, release, repairs
+from airmart.plans import build, compaction, gates, incremental, ingest, models, release, repairs
 from airmart.queries.catalog import all_queries
 from airmart.session import get_session
 from airmart.sources.raw_log import FINISHED_SUFFIX, RawLog
 from airmart.sources.snapshots import snapshot_events
-from airmart.sources.topic import KafkaTopic, TableTopic, Topic
+from airmart.sources.topic import KafkaTopic, TableTopic, Topic, event_stream
 from airmart.sources.warehouse import Warehouse
-from airmart.streaming.drain import DEFAULT_GROUP, DEFAULT_MESSAGE_CAP, ConsumerGroup, drain_capped, drain_topic
+from airmart.streaming import live_tables
+from airmart.streaming.band_changes import BandChanges
+from airmart.streaming.contact_sessions import ContactSessions
+from airmart.streaming.curation import curate_log
+from airmart.streaming.drain import (
+    DEFAULT_GROUP,
+    DEFAULT_MESSAGE_CAP,
+    ConsumerGroup,
+    drain_capped,
+    drain_topic,
+    resume_from_commits,
+)
 
 SHOWN_ROWS = 50
 
+# The tables that are kept current outside the warehouse, each in a folder of its own.
+LIVE_TABLES = {
+    "latest-state": live_tables.LatestState,
+    "altitude-distribution": live_tables.AltitudeDistribution,
+    "country-windows": live_tables.CountryWindows,
+    "rejection-monitor": live_tables.RejectionMonitor,
+    "distinct-positions": live_tables.DistinctPositions,
+    "band-changes": BandChanges,
+    "contact-sessions": ContactSessions,
+}
+DAILY_MARTS = {"daily-latest-state": incremental.LatestStateMart, "daily-countries": incremental.CountryMartHistory}
+KEPT_TABLES = LIVE_TABLES | DAILY_MARTS
+
 # Every option, under the name by which commands ask for it.
 OPTIONS = {
     "input": {"required": True, "help": "Parquet table of events, or of service responses with a `payload` column"},
@@ -29,6 +53,8 @@ OPTIONS = {
     "brokers": {"help": "Kafka bootstrap servers"},
     "group": {"default": DEFAULT_GROUP, "help": "consumer group; a new one starts from the earliest offsets"},
     "progress": {"required": True, "help": "folder in which consumer groups keep their progress"},
+    "commits": {"required": True, "help": "Parquet table of the offsets that consumer groups committed"},
+    "checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "every": {"help": "keep running with this trigger interval, such as '30 seconds'"},
     "max-messages": {"type": int, "default": DEFAULT_MESSAGE_CAP, "help": "how many messages to take"},
     "warehouse": {"required": True, "help": "folder of the warehouse"},
@@ -36,6 +62,11 @@ OPTIONS = {
     "reports": {"required": True, "help": "folder for the quality evidence"},
     "site": {"required": True, "help": "folder for the raw log, warehouse, reports, exports and progress"},
     "target": {"required": True, "help": "folder of the compacted log"},
+    "live-table": {"required": True, "choices": LIVE_TABLES},
+    "mart": {"required": True, "choices": DAILY_MARTS},
+    "table": {"required": True, "choices": KEPT_TABLES},
+    "location": {"required": True, "help": "folder of the table and its state"},
+    "delivery": {"required": True, "help": "name of the delivery, so that adding it again changes nothing"},
     "statement": {"required": True, "help": "SQL over tables such as gold.mart_country_airspace"},
     "name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "see the command `queries`"},
     "data": {"required": True, "help": "folder of the landed tables"},
@@ -67,6 +98,12 @@ def drain_some(spark: SparkSession, args: argparse.Namespace) -> None:
     drain_capped(_topic(spark, args), group, RawLog(spark, args.log), args.max_messages)
 
 
+def resume(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take over a consumer group from its committed offsets, and append its unread messages to the raw log."""
+    group, commits = ConsumerGroup(args.group, args.progress), spark.read.parquet(args.commits)
+    _wait(resume_from_commits(_topic(spark, args), commits, group, RawLog(spark, args.log), args.every))
+
+
 def build_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild bronze, silver and gold from the raw log, and print the run summary."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -93,6 +130,33 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     _wait(release.follow_topic(_topic(spark, args), release.Site(spark, args.site), args.group, args.every))
 
 
+def follow_log(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add each new file of the raw log to bronze, the clean table and the quarantine."""
+    log = RawLog(spark, args.log, args.pattern)
+    _wait(curate_log(log, Warehouse(spark, args.warehouse), args.checkpoint, args.every))
+
+
+def keep_live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a live table up to date with the topic."""
+    table = LIVE_TABLES[args.live_table](spark, args.location)
+    _wait(table.follow(event_stream(_topic(spark, args)), args.every))
+
+
+def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the landing days that a daily mart lacks. The events need `landed_at`, and their days must be complete."""
+    DAILY_MARTS[args.mart](spark, args.location).catch_up(spark.read.parquet(args.input))
+
+
+def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a delivery to a clean table stored by event date, touching only the dates that it affects."""
+    repairs.DatedPositions(spark, args.location).add_delivery(_events(spark, args), args.delivery)
+
+
+def show(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read the current rows of a live table or a daily mart."""
+    _deliver(KEPT_TABLES[args.table](spark, args.location).read(), args)
+
+
 def build_models(spark: SparkSession, args: argparse.Namespace) -> int:
     """Build the analytics models and run their tests. Exits with 1 if a test fails."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -132,11 +196,17 @@ COMMANDS: dict[Command, Sequence[str]] = {
     publish: ("input", "topic", "brokers"),
     drain: ("topic", "brokers", "group", "progress", "log", "every"),
     drain_some: ("topic", "brokers", "group", "progress", "log", "max-messages"),
+    resume: ("topic", "brokers", "commits", "group", "progress", "log", "every"),
     build_warehouse: ("log", "pattern", "warehouse", "exports"),
     check: ("warehouse", "reports"),
     release_events: ("input", "site"),
     release_topic: ("topic", "brokers", "group", "site"),
     follow: ("topic", "brokers", "group", "site", "every"),
+    follow_log: ("log", "pattern", "warehouse", "checkpoint", "every"),
+    keep_live: ("live-table", "topic", "brokers", "location", "every"),
+    catch_up: ("mart", "input", "location"),
+    backfill: ("input", "location", "delivery"),
+    show: ("table", "location", "output"),
     build_models: ("warehouse",),
     recover: ("warehouse",),
     compact: ("log", "pattern", "target"),

@@ -4,7 +4,8 @@ import pytest
 
 from airmart.cli import main
 from airmart.queries.catalog import all_queries
-from tests.support import assert_same_rows, event, expected, write_tables
+from airmart.sources.warehouse import CLEAN, Warehouse
+from tests.support import assert_same_rows, at, column, event, expected, message, tuples, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -36,6 +37,33 @@ def test_failed_gates_and_failed_model_tests_set_the_exit_status(tmp_path, capsy
     assert "FAIL not_null stg_aircraft_positions.origin_country (1)" in printed.out
 
 
+def test_unread_messages_reach_the_clean_table_through_a_followed_log(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "data",
+        topic_messages=[message(0, event(icao24="read")), message(1, event(icao24="unread"))],
+        consumer_commits=[{"group_id": "sink", "partition_id": 0, "committed_offset": 1, "committed_at": at(0)}],
+    )
+    topic, commits = f"{data}/topic_*.parquet", f"{data}/consumer_commits.parquet"
+    log, warehouse = tmp_path / "raw", str(tmp_path / "warehouse")
+    assert run("resume", topic=topic, commits=commits, group="sink", progress=tmp_path / "progress", log=log) == 0
+    assert run("follow-log", log=log, warehouse=warehouse, checkpoint=tmp_path / "checkpoint") == 0
+    assert column(Warehouse(spark, warehouse).read(CLEAN), "icao24") == ["unread"]
+
+
+def test_tables_are_kept_current_and_read_back(spark, tmp_path):
+    events = f"{write_tables(tmp_path / 'data', state_events=[event(9), event(3)])}/state_events.parquet"
+    topic, live, daily, dated = (tmp_path / name for name in ("topic", "live", "daily", "dated"))
+    assert run("publish", input=events, topic=topic) == 0
+    assert run("keep-live", live_table="latest-state", topic=topic, location=live) == 0
+    assert run("catch-up", mart="daily-latest-state", input=events, location=daily) == 0
+    for table, location in (("latest-state", live), ("daily-latest-state", daily)):
+        assert run("show", table=table, location=location, output=tmp_path / table) == 0
+        assert tuples(spark.read.parquet(str(tmp_path / table)), "icao24", "observed_at") == [("aa0001", at(9))]
+
+    assert run("backfill", input=events, location=dated, delivery="late") == 0
+    assert column(spark.read.parquet(str(dated)), "delivery") == ["late"] * 2
+
+
 def test_a_query_can_be_stored(spark, small_tables, tmp_path):
     assert run("query", name="run_summary", data=small_tables, output=tmp_path / "result") == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), expected("run_summary", small_tables))
