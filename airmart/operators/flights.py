@@ -10,7 +10,7 @@ from airmart.functions.numbers import or_zero
 from airmart.operators.curation import is_airborne
 from airmart.operators.points import points
 from airmart.operators.sequences import SO_FAR, Ordering, by_time, consecutive_pairs, medians, with_earlier_slices
-from airmart.operators.tracks import along_tracks, step_km, step_micros, steps
+from airmart.operators.tracks import along_tracks, is_flown, step_km, step_micros, steps
 from airmart.schema import CONTACT_GAP_S
 from airmart.scratch import materialize
 
@@ -24,7 +24,7 @@ def flight_legs(positions: DataFrame, max_gap_s: int = CONTACT_GAP_S) -> DataFra
     Points are first summed into the pieces of legs that lie in one slice, and only those are numbered across slices.
     """
     track = points(positions, "longitude", "latitude", "baro_altitude_m", "speed_kmh", "on_ground")
-    ordering, flown = along_tracks(track), _is_flown()
+    ordering, flown = along_tracks(track), is_flown()
     measures = {
         "started_at": (F.min, col("observed_at")),
         "ended_at": (F.max, col("observed_at")),
@@ -49,7 +49,7 @@ def flight_legs(positions: DataFrame, max_gap_s: int = CONTACT_GAP_S) -> DataFra
 
 def daily_activity(positions: DataFrame, max_gap_s: int = CONTACT_GAP_S) -> DataFrame:
     """Time in the air, distance flown and callsigns used per aircraft and day. A step counts on the day it ends."""
-    flown = _is_flown()
+    flown = is_flown()
     return (
         steps(points(positions, "callsign", "longitude", "latitude", "on_ground"), max_gap_s)
         .groupBy("icao24", utc_date("observed_at").alias("event_date"))
@@ -108,8 +108,3 @@ def _summarise_spells(spells: DataFrame, keys: dict[str, Column], count_name: st
     )
     durations = medians(stored, Ordering(tuple(keys), "micros", MINUTE_S * MICROS))
     return totals.join(durations.select(*keys, (col("median") / MICROS).alias("median_duration_s")), list(keys))
-
-
-def _is_flown() -> Column:
-    """Whether a step was made in contact and in the air."""
-    return col("in_contact") & is_airborne() & is_airborne("previous.on_ground")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
@@ -114,3 +114,26 @@ def feed_coverage(feeds: Mapping[str, DataFrame]) -> DataFrame:
             F.max("observed_at").alias("latest_event_at"),
         )
     )
+
+
+def day_completeness(events: DataFrame) -> DataFrame:
+    """How each event date fills up, per number of days between it and the date on which its clean events land.
+
+    `new_aircraft` counts those of which nothing for that date had landed before, and `complete_pct` is the share of
+    the date's events that are in by then. This tells how many days to wait before calling a daily figure final.
+    """
+    landings = (
+        clean(events, keep=["landed_at"])
+        .withColumn("event_date", utc_date("observed_at"))
+        .groupBy("event_date", "icao24", F.datediff(utc_date("landed_at"), "event_date").alias("days_late"))
+        .count()
+    )
+    # Both windows hold at most one row per landing date.
+    is_first = col("days_late") == F.min("days_late").over(Window.partitionBy("event_date", "icao24"))
+    day, landed = Window.partitionBy("event_date"), F.sum("position_events")
+    return (
+        landings.withColumn("is_first", is_first)
+        .groupBy("event_date", "days_late")
+        .agg(F.sum("count").alias("position_events"), F.count_if("is_first").alias("new_aircraft"))
+        .withColumn("complete_pct", 100.0 * landed.over(day.orderBy("days_late")) / landed.over(day))
+    )

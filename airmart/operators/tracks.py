@@ -10,6 +10,7 @@ from pyspark.sql.functions import col
 from airmart.functions.conditions import is_true
 from airmart.functions.geo import distance_km, place, wrap_longitude
 from airmart.functions.instants import HOUR_S, MICROS, MINUTE_S, micros_between, period_number, period_start
+from airmart.operators.curation import is_airborne
 from airmart.operators.points import points
 from airmart.operators.sequences import SO_FAR, Ordering, by_time, consecutive_pairs, gather_edges, with_previous
 from airmart.schema import CONTACT_GAP_S, SPEED_RANGE_KMH
@@ -39,6 +40,11 @@ def step_km() -> Column:
     return distance_km(place("previous"), place())
 
 
+def is_flown() -> Column:
+    """Whether a step was made in contact and in the air."""
+    return col("in_contact") & is_airborne() & is_airborne("previous.on_ground")
+
+
 def position_jumps(positions: DataFrame, min_km: float = 5, max_kmh: float = SPEED_RANGE_KMH[1]) -> DataFrame:
     """Points more than `min_km` from their predecessor that no aircraft could have reached in the time."""
     distance = step_km()

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airmart.operators import faults, monitoring
+from airmart.operators import consistency, faults, monitoring
+from airmart.queries.curated import clean_positions
 from airmart.sources.dataset import api_snapshots, raw_log_lines, state_events, topic_messages
 from airmart.sources.event_json import decode_events
 from airmart.sources.raw_log import DIRECT_PREFIX, finished_lines
@@ -64,3 +65,23 @@ def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             "log": decode_events(finished_lines(raw_log_lines(spark, data_dir, to_parse=True), DIRECT_PREFIX)),
         }
     )
+
+
+def day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each event date has landed after each day, to tell when daily figures are final."""
+    return monitoring.day_completeness(state_events(spark, data_dir))
+
+
+def registration_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The aircraft that the country mart counts more than once, with the country that each mostly reports."""
+    return consistency.registration_conflicts(clean_positions(spark, data_dir))
+
+
+def speed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each aircraft's reported speeds fit its positions, to find wrong units and frozen positions."""
+    return consistency.speed_agreement(clean_positions(spark, data_dir))
+
+
+def reception_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-degree cells in which aircraft fall silent in mid-flight, to show where receivers are missing."""
+    return consistency.reception_gaps(clean_positions(spark, data_dir))
