@@ -1,85 +1,65 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
 
-from collections.abc import Iterator
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from airmart.scratch import materialize
-from airmart.session import ship_with_tasks
+from airmart.operators.skew import ROWS_PER_SHARE, salted_join
+from airmart.scratch import materialize, release
 
-ship_with_tasks(__name__)
 
-LINKS_PER_TASK = 250_000
-
-
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame, rows_per_share: int = ROWS_PER_SHARE) -> DataFrame:
     """Label each `node` of the undirected `links` (`a`, `b`) with a `component`, the id of one of its members.
 
-    In each pass every node merges into the neighbour with the least hash, which shrinks the graph by a constant
-    factor whatever its shape; a chain of any length takes logarithmically many passes. A pass is a pre-aggregated
-    minimum and joins of stored tables, whose skewed partitions adaptive execution splits, so no task gathers the
-    neighbours of a hub. Passes repeat until a count shows that at most `links_per_task` links are left. One task
-    settles that remainder.
+    In each pass every node merges into the node with the least hash within two steps, which shrinks the graph by a
+    constant factor whatever its shape: a star takes one pass, a chain logarithmically many. Passes repeat until no link
+    is left. They consist of pre-aggregated minima and salted joins, so no task gathers the neighbours of a hub.
     """
-    merges = []
+    links = materialize(links.select("a", "b"))
+    link_count = links.count()
+    passes = []
     for seed in count():
-        merged_into = materialize(_least_neighbours(links, seed))
-        merges.append(merged_into)
-        links = materialize(_contract(links, merged_into))
-        remaining = links.count()
-        if remaining <= links_per_task:
+        salting = {"rows_per_share": rows_per_share, "at_most": 2 * link_count}
+        merged_into = materialize(_least_within_two_steps(links, seed, salting))
+        passes.append((merged_into, salting))
+        contracted = materialize(_contract(links, merged_into, salting))
+        release(links)
+        links, link_count = contracted, contracted.count()
+        if not link_count:
             break
+    release(links)
 
-    if remaining:
-        merges.append(links.coalesce(1).mapInArrow(_settle, merges[0].schema))
-    labels = merges.pop()
-    for merged_into in reversed(merges):
-        onward = merged_into.join(labels.toDF("component", "final"), "component", "left")
+    labels, _ = passes.pop()
+    for merged_into, salting in reversed(passes):
+        onward = salted_join(merged_into, labels.toDF("component", "final"), ["component"], "left", **salting)
         labels = onward.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
 def with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the `component` of each row's `node`. A node without links is a component of its own."""
-    labelled = rows.join(connected_components(links), "node", "left")
+    """Add the `component` of each stored row's `node`. A node without links is a component of its own."""
+    labelled = salted_join(rows, connected_components(links), ["node"], "left")
     return labelled.select(*rows.columns, F.coalesce("component", "node").alias("component"))
 
 
-def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
+def _least_within_two_steps(links: DataFrame, seed: int, salting: dict) -> DataFrame:
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    winner = F.when(rank("a") <= rank("b"), col("a")).otherwise(col("b"))
-    return (
-        links.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("candidate"))
-        .groupBy("node")
-        .agg(F.min_by("candidate", rank("candidate")).alias("component"))
-    )
+    least = F.min_by("component", rank("component")).alias("component")
+    steps = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    lesser_end = F.when(rank("node") <= rank("neighbour"), col("node")).otherwise(col("neighbour"))
+    within_one_step = steps.withColumn("component", lesser_end).groupBy("neighbour").agg(least)
+    return salted_join(steps, within_one_step, ["neighbour"], **salting).groupBy("node").agg(least)
 
 
-def _contract(links: DataFrame, merged_into: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, merged_into: DataFrame, salting: dict) -> DataFrame:
     for end in ("a", "b"):
-        links = links.join(merged_into.toDF(end, f"new_{end}"), end)
+        links = salted_join(links, merged_into.toDF(end, f"new_{end}"), [end], **salting)
     return (
         links.where(col("new_a") != col("new_b"))
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )
-
-
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a bounded graph by hooking trees onto lesser ones and flattening them."""
-    links = pa.Table.from_batches(batches)
-    ends = pa.concat_arrays([*links["a"].chunks, *links["b"].chunks]).dictionary_encode()
-    a, b = np.split(ends.indices.to_numpy(), 2)
-    root = np.arange(len(ends.dictionary))
-    while not np.array_equal(root[a], root[b]):
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-    yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
+from airmart.scratch import materialize
 from airmart.session import SHUFFLE_PARTITIONS
 
 ROWS_PER_SHARE = 100_000
-# Only the most crowded keys are salted, which bounds the broadcast. No other key holds more than 1 / this of the rows.
-MAX_SALTED_KEYS = 10_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 _SAMPLED_PER_SHARE = 20
 
+JoinType = Literal["inner", "left", "left_semi"]
+
 
 def in_few_tasks(rows: DataFrame) -> DataFrame:
     """Read all `rows` in no more tasks than it takes to fill the cluster, without a shuffle.
@@ -28,37 +30,52 @@ def salted_join(
     many: DataFrame,
     few: DataFrame,
     keys: Sequence[str],
-    how: Literal["inner", "left", "left_semi"] = "inner",
+    how: JoinType = "inner",
     rows_per_share: int = ROWS_PER_SHARE,
+    at_most: int | None = None,
 ) -> DataFrame:
     """`many.join(few, keys, how)`, with the rows of a crowded key spread over tasks instead of meeting in one.
 
     Such a key's rows in `many` are dealt into shares by a hash of their values, and its rows in `few` are copied to
     every share. A sample of `many` tells which keys are crowded; it affects the balance, never the result.
     `many` is read twice, so it should be stored or cheap, and its identical rows should have been merged.
+    A caller who knows that `many` has `at_most` a share's worth of rows saves the sample.
     """
-    crowded = _crowded_keys(many, keys, rows_per_share)
+    fits_one_share = at_most is not None and at_most <= rows_per_share
+    crowded = None if fits_one_share else crowded_keys(many, keys, rows_per_share)
     if crowded is None:
         return many.join(few, list(keys), how)
 
+    is_crowded = F.xxhash64(*(col(key).cast(many.schema[key].dataType) for key in keys)) == col("_key")
     shares = F.coalesce("_shares", F.lit(1))
-    dealt = many.join(crowded, list(keys), "left").withColumn("_share", F.pmod(F.xxhash64(*many.columns), shares))
-    copied = few.join(crowded, list(keys), "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    dealt = many.join(crowded, is_crowded, "left").withColumn("_share", F.pmod(F.xxhash64(*many.columns), shares))
+    copied = few.join(crowded, is_crowded, "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
     # A broadcast join would leave the shares of a key in the tasks that happen to read them.
-    joined = dealt.drop("_shares").hint("merge").join(copied.drop("_shares"), [*keys, "_share"], how)
+    joined = dealt.drop(*crowded.columns).hint("merge").join(copied.drop(*crowded.columns), [*keys, "_share"], how)
     return joined.drop("_share")
 
 
-def _crowded_keys(rows: DataFrame, keys: Sequence[str], rows_per_share: int) -> DataFrame | None:
-    """The keys that need several `_shares`. They are fetched once, so that both sides and all retries agree."""
+def lookup_join(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], how: JoinType = "inner", max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Join wide rows to a stored lookup table, without moving them if the table is small enough.
+
+    The table is measured uncompressed and broadcast only up to `max_bytes`. Beyond that the join is a salted one.
+    """
+    size = few.agg(F.sum(F.octet_length(F.to_json(F.struct(*few.columns))))).first()[0] or 0
+    return many.join(F.broadcast(few), list(keys), how) if size <= max_bytes else salted_join(many, few, keys, how)
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str], rows_per_share: int) -> DataFrame | None:
+    """The hash `_key` of every key that needs several `_shares`, or None if there is no such key.
+
+    The keys are stored, so that all their readers and retries agree and Spark knows their size.
+    """
     fraction = min(1.0, _SAMPLED_PER_SHARE / rows_per_share)
     crowded = (
         rows.sample(fraction, seed=0)
-        .groupBy(*keys)
+        .groupBy(F.xxhash64(*keys).alias("_key"))
         .agg(F.ceil(F.count("*") / (fraction * rows_per_share)).alias("_shares"))
         .where(col("_shares") > 1)
-        .orderBy(F.desc("_shares"))
-        .limit(MAX_SALTED_KEYS)
-        .toArrow()
     )
-    return F.broadcast(rows.sparkSession.createDataFrame(crowded)) if crowded.num_rows else None
+    return None if crowded.isEmpty() else materialize(crowded)

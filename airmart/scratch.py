@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ from airmart.sources.files import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_stage_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that lasts until the application exits."""
@@ -35,8 +38,7 @@ def temporary_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system, location = locate(spark, path)
-        file_system.delete(location, True)
+        _remove(spark, path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,7 +49,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_dir(spark, "stage")
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stage = spark.read.schema(rows.schema).parquet(path)
+    _stage_folders[stage] = path
+    return stage
+
+
+def release(*stages: DataFrame) -> None:
+    """Free tables that `materialize` returned, once nothing will read them again."""
+    for stage in stages:
+        _remove(stage.sparkSession, _stage_folders.pop(stage))
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = locate(spark, own_folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -12,9 +12,9 @@ STATE_EVENT_SCHEMA = f"{ddl(EVENT_FIELDS)}, squawk string, landed_at timestamp"
 LOG_LINE_SCHEMA = "file_name string, line_no bigint, landed_at timestamp, line_text string"
 SNAPSHOT_SCHEMA = "snapshot_id bigint, fetched_at timestamp, payload string"
 
-# JSON compresses so well that this much of it in Parquet is worth a task, and that a row group, the least that a
+# Text compresses so well that this much of it in Parquet is worth a task, and that a row group, the least that a
 # scan gives a task, is about this many times as large.
-JSON_BYTES_PER_TASK = 512 * 1024
+TEXT_BYTES_PER_TASK = 512 * 1024
 TASKS_PER_ROW_GROUP = 8
 
 
@@ -48,11 +48,14 @@ def api_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return _json_table(spark, f"{data_dir}/api_snapshots.parquet", SNAPSHOT_SCHEMA, to_parse=True)
 
 
-def _json_table(spark: SparkSession, path: str, schema: str, to_parse: bool) -> DataFrame:
-    """Read JSON texts. Those `to_parse` are shuffled only if they fill too few row groups to occupy the cores."""
-    rows = spark.read.schema(schema).parquet(path)
-    if not to_parse:
-        return rows
-    tasks = math.ceil(files.size_in_bytes(spark, path) / JSON_BYTES_PER_TASK)
+def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Shuffle the texts read from `path`, but only if they fill too few row groups to occupy the cores."""
+    spark = rows.sparkSession
+    tasks = math.ceil(files.size_in_bytes(spark, path) / TEXT_BYTES_PER_TASK)
     cores = spark.sparkContext.defaultParallelism
     return rows.repartition(min(tasks, cores)) if 1 < tasks < TASKS_PER_ROW_GROUP * cores else rows
+
+
+def _json_table(spark: SparkSession, path: str, schema: str, to_parse: bool) -> DataFrame:
+    rows = spark.read.schema(schema).parquet(path)
+    return spread_over_cores(rows, path) if to_parse else rows

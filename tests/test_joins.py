@@ -9,8 +9,8 @@ from pyspark.sql.functions import col
 
 from airmart.operators.components import connected_components
 from airmart.operators.proximity import nearby_pairs
-from airmart.operators.skew import salted_join
-from tests.support import assert_same_rows, column, great_circle_km, settings, tuples
+from airmart.operators.skew import crowded_keys, lookup_join, salted_join
+from tests.support import assert_same_rows, column, great_circle_km, plan_of, settings, tuples
 
 
 @pytest.fixture
@@ -33,6 +33,25 @@ def test_salted_join_spreads_a_crowded_key(spark, lopsided):
     assert max(sizes) < sum(sizes) / 3
 
 
+def test_every_crowded_key_is_split_however_many_there_are(spark):
+    rows = spark.range(12_000 * 4).withColumn("key", col("id") % 12_000)
+    assert tuples(crowded_keys(rows, ["key"], 2).groupBy("_shares").count(), "_shares", "count") == [(2, 12_000)]
+
+
+def test_salted_join_matches_keys_of_a_narrower_type(spark, lopsided):
+    few = spark.createDataFrame([(0,), (1,)], "key int")
+    assert_same_rows(salted_join(lopsided, few, ["key"], rows_per_share=100), lopsided.join(few, "key"))
+
+
+@pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10_000, True), (100, False)])
+def test_lookup_join_broadcasts_only_within_its_bound(spark, lopsided, max_bytes, is_broadcast):
+    few = spark.range(50).toDF("key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = lookup_join(lopsided, few, ["key"], "left", max_bytes)
+        assert ("Broadcast" in plan_of(joined)) == is_broadcast
+        assert_same_rows(joined, lopsided.join(few, "key", "left"))
+
+
 @pytest.mark.parametrize("rows_per_share", [5, 1000])
 def test_nearby_pairs_finds_every_pair_once(spark, rows_per_share):
     random = Random(2)
@@ -52,11 +71,11 @@ def test_nearby_pairs_finds_every_pair_once(spark, rows_per_share):
     assert sorted(map(tuple, pairs.select("a.id", "b.id").collect())) == wanted
 
 
-@pytest.mark.parametrize("links_per_task", [0, 30, 10_000])
-def test_components_of_a_long_chain_a_hub_and_a_loop(spark, links_per_task):
+@pytest.mark.parametrize("rows_per_share", [100, 10_000])
+def test_components_of_a_long_chain_a_hub_and_a_loop(spark, rows_per_share):
     chain, spokes, loop = Random(3).sample(range(400), 400), range(1001, 1200), [2000, 2001, 2002]
     links = [*pairwise(chain), *((1000, spoke) for spoke in spokes), *pairwise([*loop, 2000, 2001]), (3000, 3000)]
-    labels = connected_components(spark.createDataFrame(links, "a long, b long"), links_per_task)
+    labels = connected_components(spark.createDataFrame(links, "a long, b long"), rows_per_share)
 
     members = {}
     for node, component in tuples(labels, "node", "component"):
