@@ -29,27 +29,32 @@ class ClassModels:
 
     @classmethod
     def estimate(
-        cls, totals: np.ndarray, predecessors: np.ndarray, bigrams: np.ndarray, counts: np.ndarray
+        cls,
+        bigrams: np.ndarray,
+        counts: np.ndarray,
+        context_totals: np.ndarray,
+        word_totals: np.ndarray,
+        predecessors: np.ndarray,
     ) -> "ClassModels":
-        """Estimate from each word's `totals` by class and the `counts` by class of some sorted `bigrams`.
+        """Estimate from the `counts` by class of some sorted `bigrams`, and the totals by class of all bigrams.
 
-        Texts must begin and end with a boundary word, so that a word is a context as often as it occurs. The counts of
-        unlisted bigrams pass to the lower order in full, as in revised Kneser pruning (Siivola and others, 2007).
-        The lowest order is the same for all classes: half by each word's distinct `predecessors` in any class, and
-        half uniform. So a word that one class has never seen counts against it only as far as the evidence goes.
+        The counts of unlisted bigrams pass to the lower order in full, as in revised Kneser pruning (Siivola and
+        others, 2007). The lowest order is the same for all classes: half by each word's distinct `predecessors` in any
+        class, and half uniform. So a word that one class has never seen counts against it only as far as evidence goes.
         """
-        contexts, words = np.divmod(bigrams, len(totals))
+        size = len(predecessors)
+        contexts, words = np.divmod(bigrams, size)
 
         def summed_by(ids: np.ndarray, values: np.ndarray) -> np.ndarray:
-            return np.column_stack([np.bincount(ids, column, len(totals)) for column in values.T])
+            return np.column_stack([np.bincount(ids, column, size) for column in values.T])
 
-        direct = np.maximum(counts - DISCOUNT, 0) / np.maximum(totals[contexts], 1)
-        continuations = totals - summed_by(words, np.maximum(counts - 1, 0))
+        direct = np.maximum(counts - DISCOUNT, 0) / np.maximum(context_totals[contexts], DISCOUNT)
+        continuations = word_totals - summed_by(words, np.maximum(counts - 1, 0))
         own = np.maximum(continuations - DISCOUNT, 0) / continuations.sum(axis=0)
-        shared = (predecessors / predecessors.sum() + 1 / len(totals)) / 2
+        shared = (predecessors / predecessors.sum() + 1 / size) / 2
         return cls(
             bigrams,
-            np.vstack([direct, np.zeros(totals.shape[1])]),
+            np.vstack([direct, np.zeros(counts.shape[1])]),
             1 - summed_by(contexts, direct),
             own + np.outer(shared, 1 - own.sum(axis=0)),
         )

@@ -1,8 +1,9 @@
 """A toxicity classifier that asks which of two language models, one of toxic and one of ordinary text, fits better.
 
-Spark counts words and bigrams over all labelled documents. An expression gets probabilities of its own if it is common
-or its counts differ between the classes beyond chance. A rarer word is read as its stem or else as "some other word",
-and a rarer bigram backs off, so that the accidents of sparse counts don't drown a few offensive words in a long text.
+Spark counts words and bigrams over all labelled documents. The classes keep counts of their own for *markers*, the
+expressions that toxic documents use far more often beyond chance, and share the counts of all others. So neither the
+accidents of sparse counts nor the classes' mix of languages and topics drown a few offensive words in a long text.
+A word that is neither common nor a marker is read as its stem, or else as "some other word".
 """
 
 from collections.abc import Callable, Iterator
@@ -27,17 +28,21 @@ from airmart.scratch import materialize, release
 THRESHOLD = 0.3
 MAX_TERMS = 200_000
 MAX_BIGRAMS = 1_000_000
-STEM_LETTERS = 5
+STEM_LETTERS = (5, 4)
 # Every text counts as this many words longer, so that one odd word does not decide a very short one.
 NEUTRAL_WORDS = 50
 
-_CLASSES = ("ordinary", "toxic")
 _BOUNDARY, _OTHER_WORD, _FIRST_TERM = range(3)
-# An expression is common if even the smaller class should have seen it this often.
-_COMMON_COUNT = 20
-# The likelihood-ratio statistic that chance exceeds once in two thousand times.
-_SIGNIFICANT = 12.0
+_USES = ("ordinary_uses", "toxic_uses")
+_DOCUMENTS = ("ordinary_documents", "toxic_documents")
+# An expression is common if even the smaller class should have it in this many documents.
+_COMMON_DOCUMENTS = 20
+# A marker is this many times as usual in toxic documents.
+_MARKER_LIFT = 10
+# For each word of an expression, the likelihood-ratio statistic that chance exceeds once in two thousand times.
+_EVIDENCE_PER_WORD = 12.0
 _RATIO_DIGITS = 3
+_NEWTON_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -74,8 +79,8 @@ def fit(
     if least == greatest:
         model = ToxicityModel(intercept=np.inf if greatest else -np.inf)
     else:
-        terms = _choose_terms(examples, max_terms)
-        model = _calibrate(ToxicityModel(terms, _estimate(examples, terms, max_bigrams)), examples)
+        terms, is_marker = _choose_terms(examples, max_terms)
+        model = _calibrate(ToxicityModel(terms, _estimate(examples, terms, is_marker, max_bigrams)), examples)
     release(known, examples)
     return model
 
@@ -101,93 +106,118 @@ def _ratio(model: ToxicityModel) -> Column:
     return map_slices(text_or_empty(), "double", lambda: model.ratios)
 
 
-def _terms(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of words and of their stems."""
-    stems = pc.utf8_slice_codeunits(spellings, 0, STEM_LETTERS).dictionary_encode()
-    return hashes(spellings).view(np.int64), hashes(stems.dictionary, seed=1).view(np.int64)[stems.indices.to_numpy()]
+def _readings(spellings: pa.Array) -> Iterator[np.ndarray]:
+    """The hashes of words, and then of their ever shorter stems."""
+    yield hashes(spellings).view(np.int64)
+    for letters in STEM_LETTERS:
+        stems = pc.utf8_slice_codeunits(spellings, 0, letters).dictionary_encode()
+        yield hashes(stems.dictionary, seed=letters).view(np.int64)[stems.indices.to_numpy()]
 
 
 def _bigrams(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bounds of each text's bigrams, from boundary to boundary, and the ids of their first and second words."""
     words = Words.of(texts).lowercase_terms()
-    as_word, as_stem = (places_in(terms, term) for term in _terms(words.spellings))
-    places = np.where(as_word >= 0, as_word, as_stem)
+    places = np.full(len(words.spellings), -1)
+    for reading in _readings(words.spellings):
+        places[places < 0] = places_in(terms, reading[places < 0])
     ids = np.where(places >= 0, places + _FIRST_TERM, _OTHER_WORD)[words.codes]
     bounds = words.bounds + np.arange(len(words.bounds))
     return bounds, np.insert(ids, words.bounds[:-1], _BOUNDARY), np.insert(ids, words.bounds[1:], _BOUNDARY)
 
 
-def _choose_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """Choose by the number of documents that use a term, which one repetitive document cannot inflate."""
+def _choose_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the words and stems to know, and which of them are markers."""
 
-    def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches, "text"):
             words = Words.of(batch["text"]).lowercase_terms()
-            for spelled in _terms(words.spellings):
-                terms, codes = np.unique(spelled, return_inverse=True)
-                uses, _ = np.unique(codes[words.codes] * len(batch) + owners(words.bounds), return_counts=True)
-                yield _tally(terms, uses // len(batch), batch["label"].to_numpy()[uses % len(batch)])
+            for reading in _readings(words.spellings):
+                terms, codes = np.unique(reading, return_inverse=True)
+                yield _tally(terms, codes[words.codes], words.bounds, batch["label"].to_numpy())
 
-    counts = materialize(_summed(examples, count_documents).where(col("ordinary") + col("toxic") > 1))
-    terms = _most_telling(counts, max_terms)["expression"].to_numpy()
+    counts = materialize(_summed(examples, count_terms).where(sum(map(col, _DOCUMENTS)) > 1))
+    chosen = _most_telling(_weighed(counts, words=1), max_terms)
     release(counts)
-    return terms
+    return chosen["expression"].to_numpy(), chosen["is_marker"].to_numpy()
 
 
-def _estimate(examples: DataFrame, terms: np.ndarray, max_bigrams: int) -> ClassModels:
+def _estimate(examples: DataFrame, terms: np.ndarray, is_marker: np.ndarray, max_bigrams: int) -> ClassModels:
     size = len(terms) + _FIRST_TERM
 
     def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches, "text"):
             bounds, contexts, words = _bigrams(batch["text"], terms)
-            bigrams, codes = np.unique(contexts * size + words, return_inverse=True)
-            yield _tally(bigrams, codes, batch["label"].to_numpy()[owners(bounds)])
+            yield _tally(*np.unique(contexts * size + words, return_inverse=True), bounds, batch["label"].to_numpy())
 
     counts = materialize(_summed(examples, count_bigrams))
-    listed = _most_telling(counts, max_bigrams)
-    by_word = counts.groupBy((col("expression") % size).alias("word"))
-    words = by_word.agg(*(F.sum(name).alias(name) for name in _CLASSES), F.count("*").alias("predecessors")).toArrow()
+    ids = F.array(F.floor(col("expression") / size), col("expression") % size)
+    marks = F.lit(bytes(_FIRST_TERM) + is_marker.tobytes())
+    has_marker = col("is_marker") | F.exists(ids, lambda id_: F.substr(marks, id_ + 1, F.lit(1)) == F.lit(b"\1"))
+    bigrams = _weighed(counts, words=2).withColumns(
+        {name: F.when(has_marker, col(name)).otherwise(col(f"expected_{name}")) for name in _USES}
+    )
+    listed = _most_telling(bigrams, max_bigrams)
+    by_place = bigrams.select(F.posexplode(ids).alias("place", "id"), *_USES).groupBy("place", "id")
+    sums = by_place.agg(*(F.sum(name).alias(name) for name in _USES), F.count("*").alias("kinds")).toArrow()
     release(counts)
 
-    totals, predecessors = np.zeros((size, len(_CLASSES))), np.zeros(size)
-    totals[words["word"]], predecessors[words["word"]] = _by_class(words), words["predecessors"]
-    return ClassModels.estimate(totals, predecessors, listed["expression"].to_numpy(), _by_class(listed))
+    totals, kinds = np.zeros((2, size, len(_USES))), np.zeros((2, size))
+    cells = sums["place"].to_numpy(), sums["id"].to_numpy()
+    totals[cells], kinds[cells] = _uses(sums), sums["kinds"].to_numpy()
+    return ClassModels.estimate(listed["expression"].to_numpy(), _uses(listed), *totals, predecessors=kinds[1])
 
 
-def _tally(expressions: np.ndarray, codes: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
-    counts = (np.bincount(codes[labels == label], minlength=len(expressions)) for label in range(len(_CLASSES)))
-    return pa.record_batch([expressions, *counts], ["expression", *_CLASSES])
+def _tally(expressions: np.ndarray, codes: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
+    """By class, how often and in how many of the texts that `bounds` delimit each expression is used."""
+    pairs, uses = np.unique(codes * len(labels) + owners(bounds), return_counts=True)
+    code, text = np.divmod(pairs, len(labels))
+    cells = labels[text] * len(expressions) + code
+    counts = [np.bincount(cells, weights, 2 * len(expressions)).astype(np.int64) for weights in (uses, None)]
+    return pa.record_batch([expressions, *np.split(np.concatenate(counts), 4)], ["expression", *_USES, *_DOCUMENTS])
 
 
 def _summed(examples: DataFrame, count: Callable) -> DataFrame:
-    tallies = examples.mapInArrow(count, "expression long, ordinary long, toxic long")
-    return tallies.groupBy("expression").agg(*(F.sum(name).alias(name) for name in _CLASSES))
+    tallies = examples.mapInArrow(count, ", ".join(f"{name} long" for name in ("expression", *_USES, *_DOCUMENTS)))
+    return tallies.groupBy("expression").agg(*(F.sum(name).alias(name) for name in (*_USES, *_DOCUMENTS)))
 
 
-def _by_class(counts: pa.Table) -> np.ndarray:
-    return np.column_stack([counts[name].to_numpy() for name in _CLASSES]).astype(float)
+def _weighed(counts: DataFrame, words: int) -> DataFrame:
+    """Add each class's `expected_` share of the counts, the `evidence` against that share, and `is_marker`.
 
+    Evidence goes by documents, which one repetitive text cannot inflate.
+    """
+    totals = counts.agg(*(F.greatest(F.sum(name), F.lit(1)).alias(name) for name in (*_USES, *_DOCUMENTS))).first()
+    expected = {
+        name: sum(map(col, pair)) * (totals[name] / sum(totals[other] for other in pair))
+        for pair in (_USES, _DOCUMENTS)
+        for name in pair
+    }
+    ordinary, toxic = lifts = [col(name) / expected[name] for name in _DOCUMENTS]
+    evidence = 2 * sum(F.zeroifnull(col(name) * F.log(lift)) for name, lift in zip(_DOCUMENTS, lifts, strict=True))
+    is_marker = (evidence >= words * _EVIDENCE_PER_WORD) & (toxic >= _MARKER_LIFT * ordinary)
+    shares = {f"expected_{name}": share for name, share in expected.items()}
+    return counts.withColumns({**shares, "evidence": evidence, "is_marker": is_marker})
 
-def _most_telling(counts: DataFrame, limit: int) -> pa.Table:
-    """The expressions that are common or significant, in order; beyond `limit`, those with the most evidence."""
-    totals = [total or 1 for total in counts.agg(*map(F.sum, _CLASSES)).first()]
-    expected = [(col("ordinary") + col("toxic")) * (total / sum(totals)) for total in totals]
-    evidence = 2 * sum(
-        F.when(col(name) > 0, col(name) * F.log(col(name) / share)).otherwise(0)
-        for name, share in zip(_CLASSES, expected, strict=True)
-    )
-    telling = counts.where((F.least(*expected) >= _COMMON_COUNT) | (evidence >= _SIGNIFICANT))
-    return in_few_tasks(telling).orderBy(evidence.desc(), "expression").limit(limit).toArrow().sort_by("expression")
+
+def _most_telling(weighed: DataFrame, limit: int) -> pa.Table:
+    """The markers and the common expressions, in order; beyond `limit`, those with the most evidence."""
+    is_common = F.least(*(f"expected_{name}" for name in _DOCUMENTS)) >= _COMMON_DOCUMENTS
+    telling = in_few_tasks(weighed.where(col("is_marker") | is_common)).orderBy(F.desc("evidence"), "expression")
+    return telling.limit(limit).select("expression", "is_marker", *_USES).toArrow().sort_by("expression")
+
+
+def _uses(counts: pa.Table) -> np.ndarray:
+    return np.column_stack([counts[name].to_numpy() for name in _USES])
 
 
 def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    """Fit Platt's logistic curve to a histogram of the examples' ratios, by damped Newton steps."""
+    """Fit a logistic curve to a histogram of the examples' ratios, by damped Newton steps."""
     rounded = examples.select("label", F.round(_ratio(model), _RATIO_DIGITS).alias("ratio"))
-    label, ratio, count = (column.to_numpy() for column in rounded.groupBy("label", "ratio").count().toArrow())
+    label, ratio, count = (column.to_numpy() for column in rounded.groupBy("label", "ratio").count().toArrow().columns)
     inputs, curve = np.column_stack([ratio, np.ones(len(ratio))]), np.zeros(2)
     # A weak prior keeps the slope finite when the ratios separate the classes perfectly.
     precision = np.diag([1e-3, 1e-3])
-    for _ in range(200):
+    for _ in range(_NEWTON_STEPS):
         scores = sigmoid(inputs @ curve)
         gradient = inputs.T @ (count * (scores - label)) + precision @ curve
         curve -= np.linalg.solve(inputs.T * (count * scores * (1 - scores)) @ inputs + precision, gradient) / 4
