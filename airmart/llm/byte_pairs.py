@@ -71,7 +71,7 @@ WITH RECURSIVE state(word, position, token, settled) AS (
         SELECT word, position, CASE WHEN rank = merged THEN merged ELSE token END, merged IS NULL
         FROM ranked
         WINDOW earlier AS (PARTITION BY word ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-        QUALIFY (place - coalesce(max(CASE WHEN rank IS DISTINCT FROM merged THEN place END) OVER earlier, 0)) % 2 = 1
+        QUALIFY (place - coalesce(max(CASE WHEN (rank = merged) IS NOT TRUE THEN place END) OVER earlier, 0)) % 2 = 1
     )
 )
 SELECT position, token FROM state WHERE settled
