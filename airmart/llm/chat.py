@@ -58,7 +58,7 @@ def reconstruct(events: DataFrame) -> DataFrame:
 
     Returns `conv_id`, `turn` (the sequence of the message's first event), `role` (the first one given) and `text`.
     A delta appends its text. A start, edit or regeneration replaces all earlier text by its own, and a deletion removes
-    the message until one of those follows. Redelivered events count once, and events of other or null kinds are ignored.
+    the message until one of those follows. Redelivered events count once, and other or null kinds are ignored.
     A null sequence comes last, ties go by kind, role and text, a null text is empty, and null is an id like any other.
 
     A conversation's log is partitioned further by message and sorted with spilling. Superseded text is dropped before

@@ -43,7 +43,8 @@ def extract(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
         host_of(col("url")).alias("host"),
         text_or_empty("html").alias("html"),
     )
-    texts = lookup_join(sources, templates, ["host"], "left").mapInArrow(_texts, "page_id long, url string, text string")
+    with_template = lookup_join(sources, templates, ["host"], "left")
+    texts = with_template.mapInArrow(_texts, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -57,7 +57,8 @@ def build_index(
     usable = materialize(usable_vectors(embeddings))
     commonest = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if commonest is None:
-        return VectorIndex(np.zeros((0, 0)), np.zeros((0, 0)), usable.sparkSession.createDataFrame([], SHARD_SCHEMA), {})
+        no_shards = usable.sparkSession.createDataFrame([], SHARD_SCHEMA)
+        return VectorIndex(np.zeros((0, 0)), np.zeros((0, 0)), no_shards, {})
 
     dimensions, count = commonest
     vectors = usable.where(F.size("vector") == dimensions)

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.support import records
 
-DOCUMENT_SCHEMA = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"})
+DOCUMENT_SCHEMA = pa.schema(
+    {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+)
 ODD_TEXTS = [None, "", " \n\t ", "one", "one", "naïve 😀 文字 \x00 end", "long " * 30_000]
 
 _SYLLABLES = "ba ko ri mu te shi la no ve du pa ze".split()
 # Names that the operators use for columns of their own.
-_CLASHING = "score label host words ids row row_key place sketch piece length shard secrets kept vector age turns".split()
+_CLASHING = "score label host words ids row row_key place sketch piece length shard secrets kept vector age".split()
 
 
 def prose(random: Random, words: int) -> str:

@@ -16,7 +16,8 @@ MESSAGES = "conv_id long, turn long, role string, text string"
 def replay(events: list[tuple]) -> list[tuple]:
     messages = {}
     for conv_id, sequence, message_id, kind, role, text in sorted(set(events), key=lambda event: event[1]):
-        message = messages.setdefault((conv_id, message_id), {"turn": sequence, "role": None, "text": "", "gone": False})
+        new = {"turn": sequence, "role": None, "text": "", "gone": False}
+        message = messages.setdefault((conv_id, message_id), new)
         message["role"] = message["role"] or role
         if kind == chat.DELTA:
             message["text"] += text or ""
@@ -36,7 +37,8 @@ def test_a_shuffled_log_with_redeliveries_folds_as_a_replay_does(spark):
 
 
 def test_tied_and_missing_sequences_have_a_fixed_order(spark):
-    events = [(1, sequence, "a", chat.DELTA, "user", text) for sequence, text in [(None, "!"), (2, "c"), (2, "b"), (1, "z")]]
+    deltas = [(None, "!"), (2, "c"), (2, "b"), (1, "z")]
+    events = [(1, sequence, "a", chat.DELTA, "user", text) for sequence, text in deltas]
     assert tuples(chat.reconstruct(spark.createDataFrame(events, EVENTS)), "turn", "text") == [(1, "zbc!")]
 
 

@@ -88,7 +88,7 @@ def test_classes_that_cross_or_are_out_of_order_do_not_fit():
         ("<P title='a>b'>un<b>bro</b>ken&#x1F600;<BR>next\n\t line<p>&nbsp;last", "unbroken😀 next line last"),
         ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>no --><p>yes</i></div>', "yes"),
         ("<p>a <span hidden>b <span>c</span> d</span> e<p style='display: none'>f", "a e"),
-        ("<p>See <a href=x>this</a> page.<ul><li>one<li>two</ul><ol><li><a>home</a><li><a>up</a>", "See this page. one two"),
+        ("<p>See <a href=x>it</a>.<ul><li>one<li>two</ul><ol><li><a>home</a><li><a>up</a>", "See it. one two"),
         ("<p>cut<a href='", "cut"),
         ("<nav>only a menu</nav>", ""),
     ],

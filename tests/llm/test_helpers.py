@@ -36,7 +36,8 @@ def test_runs_cover_everything_and_keep_heavy_elements_whole():
 
 def test_no_group_is_cut_between_batches():
     parts = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 2], [2, 2], [], [2, 3, 4], [4])]
-    assert [batch["key"].to_pylist() for batch in batches.whole_groups(parts, ["key"])] == [[1], [2, 2, 2, 2, 3], [4, 4]]
+    regrouped = batches.whole_groups(parts, ["key"])
+    assert [batch["key"].to_pylist() for batch in regrouped] == [[1], [2, 2, 2, 2, 3], [4, 4]]
 
 
 def test_running_totals_across_blocks(spark):

@@ -67,7 +67,8 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     unusable = [None, [], [0.0, 0.0], [1.0, None], [NAN, 1.0], [-INF, 1.0], [1.0, 0.0, 0.0]]
     rows = embeddings(spark, [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 3)])
     found = neighbours.search(build_index(rows), rows).neighbours
-    assert tuples(found, "query_id", "rank", "vec_id") == [(0, 1, 1), (0, 2, 2), (1, 1, 0), (1, 2, 2), (2, 1, 1), (2, 2, 0)]
+    wanted = [(0, 1, 1), (0, 2, 2), (1, 1, 0), (1, 2, 2), (2, 1, 1), (2, 2, 0)]
+    assert tuples(found, "query_id", "rank", "vec_id") == wanted
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])

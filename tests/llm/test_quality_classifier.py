@@ -85,7 +85,8 @@ def test_the_sample_keeps_within_its_bounds(spark, monkeypatch):
 def test_only_agreed_labels_outside_the_held_out_quarter_teach(spark):
     labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (None, 1), (4, 7), (5, 0)], LABELS)
     assert tuples(agreed_labels(labels), "*") == [(1, 1), (5, 0)]
-    taught = column(training_labels(spark.range(-20, 20).selectExpr("id AS doc_id", "1 AS quality"), "quality"), "doc_id")
+    all_good = spark.range(-20, 20).selectExpr("id AS doc_id", "1 AS quality")
+    taught = column(training_labels(all_good, "quality"), "doc_id")
     assert taught == [doc_id for doc_id in range(-20, 20) if zlib.crc32(str(doc_id).encode()) % 4 != 2]
 
 
