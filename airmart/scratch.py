@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
@@ -19,6 +20,7 @@ from airmart.sources.files import locate
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _stage_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("stages")
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
@@ -51,6 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.mode("append").parquet(path)
     stage = spark.read.schema(rows.schema).parquet(path)
     _stage_folders[stage] = path
+    _scope.get([]).append(stage)
     return stage
 
 
@@ -60,6 +63,18 @@ def release(*stages: DataFrame) -> None:
         _remove(stage.sparkSession, _stage_folders.pop(stage))
 
 
+@contextmanager
+def releasing_stages() -> Iterator[None]:
+    """At the end of the block, free all that this thread has materialized in it. No result may be read afterwards."""
+    stages = []
+    outer = _scope.set(stages)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        release(*(stage for stage in stages if stage in _stage_folders))
+
+
 def _remove(spark: SparkSession, own_folder: str) -> None:
     file_system, location = locate(spark, own_folder)
     file_system.delete(location, True)

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from airmart.scratch import releasing_stages
 from airmart.session import SHUFFLE_PARTITIONS, default_settings, is_local
 from airmart.sources import files
 from airmart.sources.tables import version_label
@@ -29,11 +30,13 @@ def run_stream(
     every: str | None = None,
 ) -> StreamingQuery:
     """Call `handle(rows, label)` for each micro-batch. After a failure, the same rows come again with that label."""
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda rows, batch_id: handle(rows, version_label(batch_id)))
-    )
+
+    def handle_batch(rows: DataFrame, batch_id: int) -> None:
+        with releasing_stages():
+            handle(rows, version_label(batch_id))
+
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(handle_batch)
     with default_settings(stream.sparkSession, _stream_settings(stream.sparkSession)):
         query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
         if not every:

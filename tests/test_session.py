@@ -1,5 +1,6 @@
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -13,6 +14,16 @@ def test_stored_stages_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get(scratch.CHECKPOINT_DIR) in path for path in stored.inputFiles())
 
 
+def test_stages_are_freed_by_hand_or_at_the_end_of_their_block(spark):
+    outside = scratch.materialize(spark.range(1))
+    with scratch.releasing_stages():
+        early, late = (scratch.materialize(spark.range(1)) for _ in range(2))
+        paths = [Path(urlparse(stage.inputFiles()[0]).path) for stage in (outside, early, late)]
+        scratch.release(early)
+        assert [path.exists() for path in paths] == [True, False, True]
+    assert [path.exists() for path in paths] == [True, False, False]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
