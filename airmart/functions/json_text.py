@@ -1,5 +1,6 @@
 """Strict reading of JSON objects, on top of Spark's forgiving parser."""
 
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 STRING_MARK = " "
 
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+# No text can know this name, so none can pass for the end of the object that `_parse` wraps it in.
+_SENTINEL = f"end{uuid.uuid4().hex[:16]}"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
 def parse_object(text: Column, data_type: str) -> Column:
@@ -22,6 +26,17 @@ def try_parse_object(text: Column, data_type: str) -> Column:
     return _parse(text, data_type, None)
 
 
+def numbers_as_written(text: Column, names: Iterable[str]) -> Column:
+    """Quote the numbers that the named fields hold. Spark would read 1.50 into a string as "1.5"."""
+    return F.regexp_replace(text, rf"({_field(names)})({_NUMBER})(?=\s*[,}}])", '$1"$2"')
+
+
+def standard_infinities(text: Column, names: Iterable[str]) -> Column:
+    """Make a mere string of the spellings +INF, -INF and +Infinity, which Spark would read as numbers."""
+    spoiled = F.regexp_replace(text, rf'({_field(names)})("?)([+-]INF|\+Infinity)\2', '$1"$3 "')
+    return F.when(text.contains("INF") | text.contains("+I"), spoiled).otherwise(text)
+
+
 def to_object(columns: Iterable[str]) -> Column:
     """One JSON object from the columns, with nulls written out.
 
@@ -45,13 +60,15 @@ def map_of_last_values(entries: Column) -> Column:
 def marked_fields(text: Column) -> Column:
     """The top-level fields of a JSON object as a map of texts, repeated names included; null for other text.
 
+    A bare NaN or Infinity is not JSON.
     Read as strings, "1" and 1 would look alike, so every name and string gets a leading `STRING_MARK` first. Once
     escaped backslashes and quotes are spelled as code points, each remaining quote opens or closes a string, and
     the mark does no harm after one that closes.
     """
     unescaped = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\\u005c")), F.lit('\\"'), F.lit("\\u0022"))
     delimited = F.when(text.contains('\\"'), unescaped).otherwise(text)
-    return try_parse_object(F.replace(delimited, F.lit('"'), F.lit('"' + STRING_MARK)), "map<string,string>")
+    marked = F.replace(delimited, F.lit('"'), F.lit('"' + STRING_MARK))
+    return _parse(marked, "map<string,string>", None, allowNonNumericNumbers="false")
 
 
 def unmarked(text: Column) -> Column:
@@ -71,17 +88,25 @@ def json_type(initial: Column) -> Column:
     )
 
 
-def _parse(text: Column, data_type: str, otherwise: Column | None) -> Column:
-    # from_json stops after the first value and ignores what follows. Inside a list with a known tail, two objects
-    # glued together or trailing junk become syntax errors instead of silently lost data.
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+def _field(names: Iterable[str]) -> str:
+    """The pattern of any of the names and its colon. Each letter may be written as an escape."""
+    spelled = ("".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name) for name in names)
+    return rf'"(?:{"|".join(spelled)})"\s*+:\s*+'
+
+
+def _parse(text: Column, data_type: str, otherwise: Column | None, **options: str) -> Column:
+    # from_json stops after the first value and ignores what follows. In a list whose second and last entry is the
+    # sentinel, two objects glued together or trailing junk become errors instead of silently lost data.
+    wrapped = F.concat(F.lit(f'{{"{_SENTINEL}":['), text, F.lit(f',{{"{_SENTINEL}":""}}]}}'))
+    item_type = data_type.replace("struct<", f"struct<{_SENTINEL} string, ", 1)
 
     def only_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        item = F.get(items, 0)
-        return F.when(parsed["broken"].isNull() & (F.size(items) == 2) & item.isNotNull(), item).otherwise(otherwise)
+        item, last = F.get(parsed[_SENTINEL], 0), F.get(parsed[_SENTINEL], 1)
+        is_whole = parsed["broken"].isNull() & item.isNotNull() & last[_SENTINEL].isNotNull()
+        return F.when(is_whole, item if item_type == data_type else item.dropFields(_SENTINEL)).otherwise(otherwise)
 
-    return _let(F.from_json(wrapped, f"items array<{data_type}>, broken string", _PARSER_OPTIONS), only_item)
+    wrapper_type = f"{_SENTINEL} array<{item_type}>, broken string"
+    return _let(F.from_json(wrapped, wrapper_type, _PARSER_OPTIONS | options), only_item)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

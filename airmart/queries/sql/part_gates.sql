@@ -4,7 +4,7 @@ WITH failures AS (
         (count(*) = 0)::BIGINT AS silver_has_events,
         count(*) FILTER (coalesce(icao24, '') = '') AS icao24_present,
         count(*) FILTER (abs(longitude) > 180 OR abs(latitude) > 90) AS valid_coordinates,
-        count(*) FILTER (abs(speed_kmh - 700) > 700) AS valid_speed,
+        count(*) FILTER (speed_kmh NOT BETWEEN 0 AND 1400) AS valid_speed,
         count(*) FILTER (baro_altitude_m NOT BETWEEN 0 AND 20000) AS valid_altitude,
         abs((SELECT count(*) FROM bronze) - count(*) - (SELECT count(*) FROM rejected)) AS raw_events_reconciled,
         (count(*) > count(icao24))::BIGINT AS latest_state_unique,

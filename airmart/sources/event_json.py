@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from airmart.functions.json_text import map_of_last_values, parse_object, to_object
+from airmart.functions.json_text import (
+    map_of_last_values,
+    numbers_as_written,
+    parse_object,
+    standard_infinities,
+    to_object,
+)
 from airmart.schema import ADDITIVE_FIELDS, EVENT_FIELDS, ddl
 
 
@@ -20,9 +26,14 @@ def decode_events(lines: DataFrame, keep: Sequence[str] = (), fields: Sequence[s
     """Parse each `line_text` into the event `fields`, followed by the columns in `keep`.
 
     Fields are matched by exact name and absent ones are null. Anything but one JSON object with fitting types fails
-    the job. The parse sits in a generator so that later filters can't be pushed into it and repeat it per field.
+    the job. A number in a text field keeps its spelling, and NaN, Infinity and -Infinity are numbers, quoted or not.
+    The parse sits in a generator so that later filters can't be pushed into it and repeat it per field.
     """
-    event = parse_object(col("line_text"), f"struct<{ddl({name: EVENT_FIELDS[name] for name in fields})}>")
+    types, line = {name: EVENT_FIELDS[name] for name in fields}, col("line_text")
+    for data_type, prepare in (("double", standard_infinities), ("string", numbers_as_written)):
+        if names := [name for name in types if types[name] == data_type]:
+            line = prepare(line, names)
+    event = parse_object(line, f"struct<{ddl(types)}>")
     return lines.select(F.inline(F.array(event)), *keep)
 
 
@@ -32,7 +43,8 @@ def decode_with_additive_fields(lines: DataFrame, keep: Sequence[str] = ()) -> D
     Strings are stored decoded and other values as JSON text. A map needs no pass to discover the names, keeps apart
     names that differ only in case, and lets a running stream take on new fields.
     """
-    return decode_events(lines, keep=["line_text", *keep]).select(*EVENT_FIELDS, _additive_fields(), *keep)
+    events = decode_events(lines, keep if "line_text" in keep else ["line_text", *keep])
+    return events.select(*EVENT_FIELDS, _additive_fields(), *keep)
 
 
 @cache

@@ -8,8 +8,11 @@ from tests.support import at, column, event, frame, log_lines, message, plan_of,
 
 
 def is_one_object(text: str) -> bool:
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
     try:
-        return isinstance(json.loads(text), dict)
+        return isinstance(json.loads(text, parse_constant=refuse), dict)
     except ValueError:
         return False
 
@@ -20,6 +23,7 @@ def test_lines_are_malformed_exactly_when_a_strict_parser_says_so(spark):
     cuts = [(whole[:place], whole[place:]) for place in range(1, len(whole))]
     texts = [head for head, _ in cuts] + [head + tail[1:] for head, tail in cuts]
     texts += [head + random.choice('"\\{}[],: 0e-') + tail for head, tail in cuts * 3]
+    texts += ['{"velocity":NaN}', '{"velocity":-Infinity}', '{"icao24":"a"},null]} junk', '{},{}],"more":[{}']
     archive = [row for number, text in enumerate(texts) for row in log_lines(f"{number:05d}", [text])]
     report = log_audit.compatibility_check(frame(spark, archive, "raw_log_lines")).orderBy("file_name")
     assert column(report, "malformed_lines") == [int(not is_one_object(text)) for text in texts]
