@@ -29,6 +29,13 @@ def clamp(value: Column | str, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def grid_step(value: Column, step: float, even_within: float) -> Column:
+    """The nearest whole number of steps. Beyond ±`even_within`, each further step stands for a doubling."""
+    size = F.abs(value)
+    far = even_within / step + F.ceil(F.log2(size / even_within))
+    return F.signum(value) * F.when(size <= even_within, F.rint(size / step)).otherwise(far) + 0.0
+
+
 def two_decimals(value: Column) -> Column:
     """Round to two decimals, halves away from zero, without the per-row BigDecimal of the built-in function."""
     size = F.abs(value)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from airmart.functions.conditions import is_true
-from airmart.functions.numbers import clamp, finite_or, is_finite
+from airmart.functions.numbers import finite_or, grid_step, is_finite
+from airmart.operators.skew import lookup_join
 from airmart.scratch import materialize
 
-# The sides of a cell. Clean values fill at most 21 x 29 x 21 cells for each of the six states of the ground flag
-# and the climb reading, which bounds the broadcast model.
+# The sides of a cell. Beyond the steepest usual climb, cells double in height.
 ALTITUDE_STEP_M = 1000
 SPEED_STEP_KMH = 50
 CLIMB_STEP_MS = 4
@@ -27,18 +27,17 @@ def anomaly_scores(positions: DataFrame, flagged_share: float = 0.002) -> DataFr
     decimal logarithm: 3 means among the rarest thousandth. `is_anomaly` marks the rarest `flagged_share`. Positions
     compete only with those that lack the same readings, so a missing flag or climb rate is no anomaly in itself.
     """
-    climb = clamp(finite_or(col("vertical_rate"), 0), -STEEPEST_CLIMB_MS, STEEPEST_CLIMB_MS)
     placed = positions.withColumns(
         {
             "altitude_step": F.floor(col("baro_altitude_m") / ALTITUDE_STEP_M),
             "speed_step": F.floor(col("speed_kmh") / SPEED_STEP_KMH),
-            "climb_step": F.floor(climb / CLIMB_STEP_MS + 0.5),
+            "climb_step": grid_step(finite_or(col("vertical_rate"), 0), CLIMB_STEP_MS, STEEPEST_CLIMB_MS).cast("long"),
             "ground_flag": F.coalesce(col("on_ground").cast("int"), F.lit(_NO_FLAG)),
             "climb_known": is_true(is_finite("vertical_rate")),
         }
     )
     model = materialize(_rarity(placed.groupBy(*_CELL).count()))
-    return placed.join(F.broadcast(model), _CELL, "left").select(
+    return lookup_join(placed, model, _CELL, "left").select(
         "icao24",
         "observed_at",
         "baro_altitude_m",

@@ -1,70 +1,78 @@
 """The expected traffic of a day, hour by hour, as the yardstick for feed alerts."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from airmart.functions.instants import HOUR_S, period_number, period_start
 from airmart.functions.numbers import or_zero
 from airmart.schema import ALTITUDE_BANDS
-from airmart.scratch import materialize
+from airmart.scratch import materialize, release
 
 HOURS_PER_DAY = 24
-# How much a day weighs against the day after it: 1 averages all days, 0 repeats yesterday. The first wins a tie.
-DECAYS = (0.75, 1.0, 0.5, 0.25, 0.0)
+# How much a day weighs against the day after it: 0 repeats yesterday. The first wins a tie.
+DECAYS = (0.75, 0.98, 0.5, 0.25, 0.0)
+# Hours without traffic count as 0 for this long. A longer silence means that there was no feed to count.
+LONGEST_LULL_HOURS = 7 * HOURS_PER_DAY
 
 
-def forecast_hourly_traffic(positions: DataFrame, memory_days: int = 56) -> DataFrame:
+def forecast_hourly_traffic(positions: DataFrame) -> DataFrame:
     """Forecast the aircraft per band in each of the newest 24 hours, beside the truth and the day before.
 
-    The forecast is an exponentially weighted mean of the same hour on up to `memory_days` earlier days. The decay
-    is the one that would have forecast those earlier days best; the forecast day itself has no say.
+    The forecast is a mean of the same hour on all earlier days, weighted down exponentially by their age, so that
+    clocks that read 1970 have no weight left. The decay is the one that would have forecast those earlier days best;
+    the forecast day itself has no say.
     """
     hours = positions.groupBy(period_number("observed_at", HOUR_S).alias("hour_no"), "altitude_band")
     counts = materialize(hours.agg(F.count_distinct("icao24").alias("aircraft")))
     horizon_from = counts.agg(or_zero(F.max("hour_no"))).first()[0] - HOURS_PER_DAY + 1
-    series = _series(counts, horizon_from, memory_days)
-    decay = _best_decay(series.where(col("hour_no") < horizon_from))
-    return series.where(col("hour_no") >= horizon_from).select(
+    series = materialize(_series(counts, horizon_from))
+    release(counts)
+    errors = series.agg(*(or_zero(F.sum(_smoothed(decay)["error"])) for decay in DECAYS)).first()
+    return series.select(
         period_start(col("hour_no"), HOUR_S).alias("hour_start"),
         "altitude_band",
-        col("actual").alias("actual_aircraft"),
-        or_zero(F.try_element_at("past", F.lit(-1))).alias("naive_aircraft"),
-        _smoothed(F.lit(decay)).alias("forecast_aircraft"),
+        "actual_aircraft",
+        "naive_aircraft",
+        _smoothed(DECAYS[errors.index(min(errors))])["mean"].alias("forecast_aircraft"),
     )
 
 
-def _series(counts: DataFrame, horizon_from: int, memory_days: int) -> DataFrame:
-    """The `actual` count of each hour and band, with those of the same hour on earlier days as its `past`.
+def _series(counts: DataFrame, horizon_from: int) -> DataFrame:
+    """One row for each band and hour of the horizon, with the counts of that hour on earlier days as its `past`."""
+    hour, last_hour = col("hour_no"), F.lit(horizon_from + HOURS_PER_DAY - 1)
+    lull = F.sequence(F.least(hour, F.lit(horizon_from)), F.least(hour + LONGEST_LULL_HOURS, last_hour))
+    zeros = (
+        counts.select(F.explode(lull).alias("hour_no"))
+        .distinct()
+        .select(hour, F.explode(F.lit(list(ALTITUDE_BANDS))).alias("altitude_band"), F.lit(0).alias("aircraft"))
+    )
+
+    def days_back(days: int) -> Column:
+        return or_zero(F.max(F.when(F.floor((last_hour - hour) / HOURS_PER_DAY) == days, col("aircraft"))))
 
-    Quiet hours count as 0, but only from the first traffic on: before that, the feed just didn't exist.
-    """
-    hour_numbers = F.sequence(F.least("oldest", F.lit(horizon_from)), F.lit(horizon_from + HOURS_PER_DAY - 1))
-    same_hour = Window.partitionBy("altitude_band", F.pmod("hour_no", F.lit(HOURS_PER_DAY))).orderBy("hour_no")
     return (
-        counts.where(col("hour_no") >= horizon_from - HOURS_PER_DAY * memory_days)
-        .agg(F.min("hour_no").alias("oldest"))
-        .where(col("oldest").isNotNull())
-        .select(F.explode(hour_numbers).alias("hour_no"))
-        .withColumn("altitude_band", F.explode(F.lit(list(ALTITUDE_BANDS))))
-        .join(counts, ["hour_no", "altitude_band"], "left")
-        .withColumn("actual", or_zero("aircraft"))
-        .withColumn("past", F.collect_list("actual").over(same_hour.rowsBetween(Window.unboundedPreceding, -1)))
+        counts.unionByName(zeros)
+        .groupBy(hour, "altitude_band")
+        .agg(F.max("aircraft").alias("aircraft"))
+        .groupBy("altitude_band", F.pmod(hour, F.lit(HOURS_PER_DAY)).alias("hour_of_day"))
+        .agg(
+            F.max(hour).alias("hour_no"),
+            days_back(0).alias("actual_aircraft"),
+            days_back(1).alias("naive_aircraft"),
+            F.sort_array(F.collect_list(F.when(hour < horizon_from, F.struct(hour, "aircraft")))).alias("past"),
+        )
     )
 
 
-def _best_decay(history: DataFrame) -> float:
-    errors = dict(
-        history.where(F.size("past") > 1)
-        .withColumn("decay", F.explode(F.lit(list(DECAYS))))
-        .groupBy("decay")
-        .agg(F.avg(F.abs(col("actual") - _smoothed(col("decay")))))
-        .collect()
-    )
-    return min(DECAYS, key=lambda decay: errors.get(decay, 0))
+def _smoothed(decay: float) -> Column:
+    """The weighted `mean` of the `past`, and the total `error` of forecasting each of its days from those before."""
+    fields = "struct<mean double, weight double, error double, hour_no bigint>"
 
+    def add(so_far: Column, day: Column) -> Column:
+        weight = 1 + or_zero(so_far["weight"] * F.pow(decay, (day["hour_no"] - so_far["hour_no"]) / HOURS_PER_DAY))
+        miss = day["aircraft"] - so_far["mean"]
+        mean, error = so_far["mean"] + miss / weight, so_far["error"] + F.abs(miss)
+        return F.struct(mean, weight, error, day["hour_no"]).cast(fields)
 
-def _smoothed(decay: Column) -> Column:
-    total = F.aggregate("past", F.lit(0.0), lambda so_far, seen: decay * so_far + seen)
-    weight = F.aggregate("past", F.lit(0.0), lambda so_far, _: decay * so_far + 1)
-    return or_zero(F.try_divide(total, weight))
+    return F.aggregate("past", F.struct(F.lit(0), F.lit(0), F.lit(0), F.lit(None)).cast(fields), add)

@@ -10,7 +10,7 @@ from pyspark.sql.functions import col
 
 from airmart.functions.conditions import is_true
 from airmart.functions.instants import DAY_S, MICROS
-from airmart.functions.numbers import clamp, finite_or, is_finite, or_zero
+from airmart.functions.numbers import clamp, finite_or, grid_step, is_finite, or_zero
 from airmart.operators import curation
 from airmart.operators.points import points
 from airmart.schema import SPEED_RANGE_KMH
@@ -71,10 +71,9 @@ def estimate_missing_velocity(events: DataFrame) -> DataFrame:
 
 def _altitude_and_climb() -> dict[str, Column]:
     """Features that both models use. An unknown climb rate is a feature itself and drops no row."""
-    climb = clamp(finite_or(col("vertical_rate"), 0), -STEEPEST_CLIMB_MS, STEEPEST_CLIMB_MS)
     return {
         "altitude": F.rint(col("baro_altitude_m") / ALTITUDE_STEP_M),
-        "climb": F.rint(climb / CLIMB_STEP_MS),
+        "climb": grid_step(finite_or(col("vertical_rate"), 0), CLIMB_STEP_MS, STEEPEST_CLIMB_MS),
         "climb_known": is_true(is_finite("vertical_rate")),
     }
 

@@ -1,13 +1,19 @@
 """Operating regimes: k-means clusters of altitude, speed and climb rate."""
 
+from functools import partial
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from airmart.functions.numbers import is_finite, or_zero
-from airmart.scratch import materialize
+from airmart.scratch import materialize, release
+from airmart.session import concurrently
 
 # Each feature, and the column that reports its centre.
 FEATURES = {
@@ -18,9 +24,7 @@ FEATURES = {
 # In standard deviations: the side of a seeding cell, and how close to its rows' mean a final centre lies.
 CELL_SIDE = 0.15
 SETTLED_WITHIN = 0.02
-# Seeding tries this many starts on at most this many of the heaviest cells.
-SEEDING_STARTS = 8
-SEEDING_CELLS = 20_000
+SEEDING_STARTS = 4
 
 
 def cluster_regimes(positions: DataFrame, regimes: int = 5, seed: int = 0) -> DataFrame:
@@ -30,14 +34,14 @@ def cluster_regimes(positions: DataFrame, regimes: int = 5, seed: int = 0) -> Da
     seeds leave one or two such passes, where a start from sampled rows would need dozens.
     """
     rows = positions.where(is_finite("vertical_rate"))
-    count, mean, deviation = rows.agg(
-        F.count("*"), F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))
-    ).first()
+    count, greatest = rows.agg(F.count("*"), F.array(*(F.max(F.abs(name)) for name in FEATURES))).first()
     if not count:
         return _report(np.empty((0, len(FEATURES))), _assign(rows, np.zeros((1, len(FEATURES)))))
-    if not np.isfinite(deviation).all():
-        raise OverflowError("Some climb rates are too large for their variance to be computed")
 
+    # Divided by a power of two near its greatest value, no feature loses a digit or overflows when it is squared.
+    units = np.ldexp(0.5, np.frexp(greatest)[1])
+    rows = rows.select(*((col(name) / unit).alias(name) for name, unit in zip(FEATURES, units.tolist(), strict=True)))
+    mean, deviation = rows.agg(F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))).first()
     scaled = rows.select(
         *(
             ((col(name) - middle) / spread if spread else F.lit(0.0)).alias(name)
@@ -45,42 +49,24 @@ def cluster_regimes(positions: DataFrame, regimes: int = 5, seed: int = 0) -> Da
         )
     )
     centres, totals = _settle(scaled, _initial_centres(scaled, regimes, seed))
-    return _report(centres * deviation + mean, totals)
+    return _report((centres * deviation + mean) * units, totals)
 
 
 def _initial_centres(scaled: DataFrame, regimes: int, seed: int) -> np.ndarray:
-    cells = (
-        scaled.groupBy(F.array(*(F.floor(col(name) / CELL_SIDE) for name in FEATURES)).alias("cell"))
-        .agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in FEATURES))
-        .orderBy(F.desc("weight"), "cell")
-        .limit(SEEDING_CELLS)
-        .toArrow()
-    )
-    places, weights = np.column_stack([cells[name] for name in FEATURES]), cells["weight"].to_numpy()
-    random = np.random.default_rng(seed)
-    starts = (_cluster_cells(places, weights, regimes, random) for _ in range(SEEDING_STARTS))
-    return min(starts, key=lambda centres: weights @ _squared_distances(places, centres).min(axis=1))
-
-
-def _cluster_cells(places: np.ndarray, weights: np.ndarray, regimes: int, random: np.random.Generator) -> np.ndarray:
-    """Weighted k-means++. With too few distinct places a centre is repeated, and its copies get no rows."""
-    centres, chances = np.empty((0, len(FEATURES))), weights
-    for _ in range(regimes):
-        centres = np.vstack([centres, random.choice(places, p=chances / chances.sum())])
-        costs = weights * _squared_distances(places, centres).min(axis=1)
-        chances = costs if costs.any() else weights
-
-    moved = np.inf
-    while moved > SETTLED_WITHIN / 10:
-        nearest, before = _squared_distances(places, centres).argmin(axis=1), centres.copy()
-        for index in np.unique(nearest):
-            centres[index] = np.average(places[nearest == index], axis=0, weights=weights[nearest == index])
-        moved = np.abs(centres - before).max()
-    return centres
-
-
-def _squared_distances(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((places[:, np.newaxis] - centres) ** 2).sum(axis=2)
+    """The best of several k-means fits to all cells. With too few cells a centre is repeated, and gets no rows."""
+    cell = F.array(*(F.floor(col(name) / CELL_SIDE) for name in FEATURES)).alias("cell")
+    middle = F.array(*map(F.avg, FEATURES)).alias("middle")
+    cells = materialize(scaled.groupBy(cell).agg(F.count("*").alias("weight"), middle))
+    places = cells.select("weight", array_to_vector(col("middle")).alias("features"))
+
+    def fit(start: int) -> tuple[float, list[np.ndarray]]:
+        learner = KMeans(k=regimes, weightCol="weight", tol=SETTLED_WITHIN / 2, solver="row")
+        model = learner.setSeed(seed * SEEDING_STARTS + start).fit(places)
+        return model.summary.trainingCost, model.clusterCenters()
+
+    fits = concurrently(scaled.sparkSession, *(partial(fit, start) for start in range(SEEDING_STARTS)))
+    release(cells)
+    return np.resize(min(fits, key=itemgetter(0))[1], (regimes, len(FEATURES)))
 
 
 def _settle(scaled: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, DataFrame]:

@@ -64,6 +64,13 @@ def test_regimes_of_constant_features_and_few_places(spark):
     assert np.array(sorted(occupied)) == pytest.approx(np.array([(100, 360, 2), (900, 360, 1)]))
 
 
+def test_a_huge_climb_rate_gets_a_regime_of_its_own(spark):
+    made_up = [event(baro_altitude=300.0 * step, velocity=7.0 * step) for step in range(40)]
+    found = regimes.cluster_regimes(positions(spark, [*made_up, event(vertical_rate=1e200)]))
+    assert found.where("position_events > 0").count() == 5
+    assert tuples(found.where("position_events = 1"), "centre_vertical_rate") == [(pytest.approx(1e200),)]
+
+
 def test_ground_flag_on_the_held_out_day(events, medium_tables, held_out_after):
     wanted = [
         {
@@ -139,6 +146,22 @@ def test_forecast_learns_a_daily_rhythm_but_not_from_the_day_itself(spark):
     assert tuples(rows.where("forecast_aircraft > 0"), "*") == [(at(4.5 * 86400), "medium", 9, 2, pytest.approx(2))]
 
 
+def test_forecast_remembers_every_day_but_gives_no_weight_to_1970(spark):
+    def noon_forecast(*further):
+        noons = [event((day + 0.5) * 86400, icao24=name) for day in range(80) for name in "abc"[: 1 + 2 * (day % 2)]]
+        rows = forecast.forecast_hourly_traffic(positions(spark, [*noons, *further]))
+        return rows.agg(F.max("forecast_aircraft")).first()[0]
+
+    usual = noon_forecast()
+    assert noon_forecast(event(8.5 * 86400, icao24="d")) > usual + 0.001
+    assert noon_forecast(event(observed_at="1970-01-01T12:00:00Z")) == pytest.approx(usual)
+
+
+def test_a_climb_far_beyond_a_steep_one_is_rarer(spark):
+    scores = anomalies.anomaly_scores(positions(spark, [*[event(vertical_rate=40.0)] * 9, event(vertical_rate=4000.0)]))
+    assert set(tuples(scores, "vertical_rate", "rarity")) == {(40.0, 1.0), (4000.0, 0.1)}
+
+
 def test_impossible_mixes_of_valid_readings_score_highest(spark, events, clean):
     # Faults made up for the test: each reading is in range, but they don't go together.
     planted = [
