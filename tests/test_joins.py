@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from airmart.operators.components import connected_components
-from airmart.operators.proximity import nearby_pairs
+from airmart.operators.proximity import candidate_pairs, nearby_pairs
 from airmart.operators.skew import crowded_keys, lookup_join, salted_join
 from tests.support import assert_same_rows, column, great_circle_km, plan_of, settings, tuples
 
@@ -71,6 +71,16 @@ def test_nearby_pairs_finds_every_pair_once(spark, rows_per_share):
     assert sorted(map(tuple, pairs.select("a.id", "b.id").collect())) == wanted
 
 
+def test_cutting_a_crowded_cube_saves_most_candidates_and_loses_no_pair(spark):
+    random = Random(5)
+    places = [(8.5 + random.uniform(0, 0.1), 47.4 + random.uniform(0, 0.07)) for _ in range(900)]
+    rows = spark.createDataFrame(places, "longitude double, latitude double")
+    whole, cut = (candidate_pairs(rows, rows, [], 0.5, rows_per_cube).count() for rows_per_cube in (10_000, 20))
+    assert cut < whole / 3
+    wanted = sum(great_circle_km(*a, *b) < 0.5 for a, b in product(places, repeat=2))
+    assert nearby_pairs(rows, rows, [], 0.5).count() == wanted
+
+
 @pytest.mark.parametrize("rows_per_share", [100, 10_000])
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark, rows_per_share):
     chain, spokes, loop = Random(3).sample(range(400), 400), range(1001, 1200), [2000, 2001, 2002]
