@@ -8,7 +8,7 @@ from airmart.functions.geo import degree_cell, place
 from airmart.functions.instants import HOUR_S, MICROS
 from airmart.functions.text import null_if_empty, strip_white_space
 from airmart.operators.points import points
-from airmart.operators.tracks import is_flown, step_km, step_micros, steps
+from airmart.operators.tracks import along_tracks, is_flown, step_km, step_micros, steps
 from airmart.schema import CONTACT_GAP_S
 
 
@@ -54,7 +54,7 @@ def speed_agreement(
     expected_km = (col("speed_kmh") + col("previous.speed_kmh")) / 2 * step_micros() / (HOUR_S * MICROS)
     excess_km, allowed_km = col("excess_km"), col("allowed_km")
     return (
-        steps(points(positions, "longitude", "latitude", "speed_kmh", "on_ground"), max_step_s)
+        steps(points(positions, "longitude", "latitude", "speed_kmh", "on_ground"), along_tracks(positions), max_step_s)
         .where(is_flown() & (step_micros() >= min_step_s * MICROS))
         .withColumns({"excess_km": step_km() - expected_km, "allowed_km": tolerance * expected_km + noise_km})
         .groupBy("icao24")
@@ -74,7 +74,7 @@ def reception_gaps(positions: DataFrame, min_gap_s: int = 300, max_gap_s: int =
     """
     cell, is_gap = degree_cell(place("previous")), step_micros() > min_gap_s * MICROS
     return (
-        steps(points(positions, "longitude", "latitude", "on_ground"), max_gap_s)
+        steps(points(positions, "longitude", "latitude", "on_ground"), along_tracks(positions), max_gap_s)
         .where(is_flown())
         .groupBy(cell.longitude.alias("cell_lon"), cell.latitude.alias("cell_lat"))
         .agg(

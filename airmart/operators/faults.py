@@ -126,7 +126,7 @@ def last_known_positions(events: DataFrame, max_age_s: int = CONTACT_GAP_S) -> D
     )
     is_fresh = micros_between("known.observed_at", "observed_at") <= max_age_s * MICROS
     return (
-        with_recent_max(timeline, along_tracks(timeline), max_age_s, "fix", "earlier_fix")
+        with_recent_max(timeline, along_tracks(stack([known, lost])), max_age_s, "fix", "earlier_fix")
         .where(col("rejected_events") > 0)
         .withColumn("known", F.coalesce("fix", "earlier_fix"))
         .withColumn("known", F.when(is_fresh, col("known")))

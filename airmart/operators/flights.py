@@ -24,7 +24,7 @@ def flight_legs(positions: DataFrame, max_gap_s: int = CONTACT_GAP_S) -> DataFra
     Points are first summed into the pieces of legs that lie in one slice, and only those are numbered across slices.
     """
     track = points(positions, "longitude", "latitude", "baro_altitude_m", "speed_kmh", "on_ground")
-    ordering, flown = along_tracks(track), is_flown()
+    ordering, flown = along_tracks(positions), is_flown()
     measures = {
         "started_at": (F.min, col("observed_at")),
         "ended_at": (F.max, col("observed_at")),
@@ -34,7 +34,7 @@ def flight_legs(positions: DataFrame, max_gap_s: int = CONTACT_GAP_S) -> DataFra
         "max_speed_kmh": (F.max, col("speed_kmh")),
     }
     pieces = materialize(
-        steps(track, max_gap_s)
+        steps(track, ordering, max_gap_s)
         .where(is_airborne())
         .withColumn("legs_in_slice", F.count_if(~flown).over(ordering.within_slice.rowsBetween(*SO_FAR)))
         .groupBy(*ordering.slice_keys, "legs_in_slice")
@@ -51,7 +51,7 @@ def daily_activity(positions: DataFrame, max_gap_s: int = CONTACT_GAP_S) -> Data
     """Time in the air, distance flown and callsigns used per aircraft and day. A step counts on the day it ends."""
     flown = is_flown()
     return (
-        steps(points(positions, "callsign", "longitude", "latitude", "on_ground"), max_gap_s)
+        steps(points(positions, "callsign", "longitude", "latitude", "on_ground"), along_tracks(positions), max_gap_s)
         .groupBy("icao24", utc_date("observed_at").alias("event_date"))
         .agg(
             F.count("*").alias("points"),
@@ -66,7 +66,7 @@ def takeoffs_and_landings(positions: DataFrame, max_gap_s: int = CONTACT_GAP_S)
     """Changes of the ground flag, placed where the aircraft was on the ground. Points without a flag are skipped."""
     on_ground, shown = col("on_ground"), ("longitude", "latitude", "callsign")
     return (
-        steps(points(positions, *shown, "on_ground").where(on_ground.isNotNull()), max_gap_s)
+        steps(points(positions, *shown, "on_ground").where(on_ground.isNotNull()), along_tracks(positions), max_gap_s)
         .where(col("in_contact") & (on_ground != col("previous.on_ground")))
         .select(
             "icao24",
@@ -96,7 +96,7 @@ def _spells(positions: DataFrame, opening: str, closing: str, max_s: int) -> Dat
     movements = takeoffs_and_landings(positions).drop("callsign")
     micros = micros_between("previous.moved_at", "moved_at")
     is_spell = (col("previous.movement") == opening) & (col("movement") == closing) & (micros <= max_s * MICROS)
-    ordering = by_time(positions.sparkSession, "icao24", "moved_at")
+    ordering = by_time(positions, "icao24", "moved_at")
     return consecutive_pairs(movements, ordering, is_spell).withColumn("micros", micros)
 
 

@@ -12,6 +12,7 @@ from airmart.functions.numbers import is_finite, or_zero
 from airmart.operators.curation import clean, is_valid
 from airmart.operators.frames import stack
 from airmart.operators.sequences import by_time, with_max_before
+from airmart.operators.skew import lookup_join
 from airmart.schema import EVENT_FIELDS
 from airmart.scratch import materialize
 
@@ -59,14 +60,14 @@ def arrival_lateness(events: DataFrame) -> DataFrame:
     )
     # Only the few landings that hold an overtaken event are joined back to the events.
     overtaken = materialize(
-        with_max_before(landings, by_time(events.sparkSession, *landing), "newest", "newest_before")
+        with_max_before(landings, by_time(landings, *landing), "newest", "newest_before")
         .where(col("newest_before") > col("oldest"))
         .select(*landing, "newest_before")
     )
     delay = col("delay")
     classes = (F.when(delay < limit * MICROS, name) for name, limit in DELAY_CLASSES.items())
     return (
-        arrivals.join(overtaken, landing, "left")
+        lookup_join(arrivals, overtaken, landing, "left")
         .withColumn("delay", micros_between("observed_at", "landed_at"))
         .groupBy("source", F.coalesce(*classes, F.lit("later")).alias("delay_class"))
         .agg(

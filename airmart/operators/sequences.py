@@ -13,7 +13,7 @@ Results equal those of the plain window for every slice width.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
@@ -24,22 +24,28 @@ from airmart.session import SHUFFLE_PARTITIONS
 
 SLICE = "slice_no"
 MAX_SLICE_S = 2 * HOUR_S
+MIN_COMMON_SLICE_S = HOUR_S // 2
 OFFSETS_PER_SLICE = 32_768
 
 SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 BEFORE = (Window.unboundedPreceding, -1)
 
+_SAMPLED_SHARE = 0.001
+_LEAST_SAMPLED = 100
+
 
 @dataclass(frozen=True)
 class Ordering:
     """Rows with equal, non-null `keys` follow each other by the integer or timestamp column `by`, which never ties.
 
-    A slice spans `slice_width` units or seconds of that column.
+    A slice spans `slice_width` units or seconds of that column, or `crowded_width` if the first key is `crowded`.
     """
 
     keys: tuple[str, ...]
     by: str
     slice_width: int
+    crowded: tuple[str, ...] = ()
+    crowded_width: int = 1
 
     @property
     def slice_keys(self) -> list[str]:
@@ -58,7 +64,12 @@ class Ordering:
 
     def slice_number(self, ahead: int = 0) -> Column:
         """The slice of a row, or of the place that lies `ahead` of it."""
-        return F.floor((col(self.by).cast("long") + ahead) / self.slice_width)
+        width = F.when(self.is_crowded(), min(self.crowded_width, self.slice_width)).otherwise(self.slice_width)
+        return F.floor((col(self.by).cast("long") + ahead) / width)
+
+    def is_crowded(self) -> Column:
+        """Whether a row's key has narrow slices."""
+        return col(self.keys[0]).isin(*self.crowded) if self.crowded else F.lit(False)
 
     def is_short(self, reach: int) -> bool:
         """Tell whether `look_back` over this reach would copy at most about half of the rows."""
@@ -73,10 +84,19 @@ class Ordering:
         return F.lag(F.struct(*(name for name in rows.columns if name not in self.keys))).over(self.within_slice)
 
 
-def by_time(spark: SparkSession, key: str, timestamp: str) -> Ordering:
-    """Order by an instant, in slices so short that a week of one key can occupy every shuffle partition."""
-    seconds = min(MAX_SLICE_S, 7 * DAY_S // int(spark.conf.get(SHUFFLE_PARTITIONS)))
-    return Ordering((key,), timestamp, max(seconds, 1))
+def by_time(rows: DataFrame, key: str, timestamp: str) -> Ordering:
+    """Order by an instant, in slices of which none should exceed a shuffle partition if `rows` cover a week.
+
+    Short slices cost a second shuffle, so only the keys that a sample of `rows` shows to need them get them. Each fills
+    more partitions than a week has long slices, which bounds their number.
+    """
+    needed = max(7 * DAY_S // int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), 1)
+    if needed >= MIN_COMMON_SLICE_S:
+        return Ordering((key,), timestamp, min(needed, MAX_SLICE_S))
+    counts = rows.select(key).sample(_SAMPLED_SHARE, seed=0).groupBy(key).count()
+    limit = F.greatest(counts.agg(F.sum("count")).scalar() * (needed / MAX_SLICE_S), F.lit(_LEAST_SAMPLED))
+    crowded = tuple(name for name, _ in counts.where(col("count") > limit).collect())
+    return Ordering((key,), timestamp, MAX_SLICE_S, crowded, needed)
 
 
 def by_offset(*keys: str) -> Ordering:
@@ -98,9 +118,13 @@ def gather_edges(sliced: DataFrame, on_edge: Column) -> DataFrame:
 
 def with_previous(rows: DataFrame, ordering: Ordering, reach: int) -> DataFrame:
     """Add `SLICE` and the key's `previous` row, which may be null if it lies more than `reach` back."""
-    if ordering.is_short(reach):
-        return look_back(rows, ordering, reach, previous=ordering.previous_row(rows))
-    return ordering.sliced(_linked_at_edges(rows, ordering, keep=F.lit(True)))
+    return _by_slice_width(
+        rows,
+        ordering,
+        reach,
+        wide=lambda part: look_back(part, ordering, reach, previous=ordering.previous_row(rows)),
+        narrow=lambda part: ordering.sliced(_linked_at_edges(part, ordering, keep=F.lit(True))),
+    )
 
 
 def consecutive_pairs(rows: DataFrame, ordering: Ordering, condition: Column) -> DataFrame:
@@ -128,11 +152,15 @@ def with_max_before(rows: DataFrame, ordering: Ordering, value: str, name: str)
 
 
 def with_recent_max(rows: DataFrame, ordering: Ordering, reach: int, value: str, name: str) -> DataFrame:
-    """Like `with_max_before`, but rows more than `reach` back may be left out. `rows` is computed only once."""
-    if not ordering.is_short(reach):
-        return with_max_before(materialize(rows), ordering, value, name)
+    """Like `with_max_before`, but rows more than `reach` back may be left out."""
     greatest = F.max(value).over(ordering.within_slice.rowsBetween(*BEFORE))
-    return look_back(rows, ordering, reach, **{name: greatest}).drop(SLICE)
+    return _by_slice_width(
+        rows,
+        ordering,
+        reach,
+        wide=lambda part: look_back(part, ordering, reach, **{name: greatest}).drop(SLICE),
+        narrow=lambda part: with_max_before(materialize(part), ordering, value, name),
+    )
 
 
 def medians(rows: DataFrame, ordering: Ordering) -> DataFrame:
@@ -155,6 +183,15 @@ def medians(rows: DataFrame, ordering: Ordering) -> DataFrame:
     )
 
 
+def _by_slice_width(rows: DataFrame, ordering: Ordering, reach: int, wide: Callable, narrow: Callable) -> DataFrame:
+    """Apply `wide` to the rows whose slices are long next to `reach`, and `narrow` to the others."""
+    if not ordering.is_short(reach):
+        return narrow(rows)
+    if not ordering.crowded:
+        return wide(rows)
+    return wide(rows.where(~ordering.is_crowded())).unionByName(narrow(rows.where(ordering.is_crowded())))
+
+
 def _linked_at_edges(rows: DataFrame, ordering: Ordering, keep: Column) -> DataFrame:
     """Add `previous`. Rows inside a slice that are not to `keep` are left out of the second shuffle."""
     previous = ordering.previous_row(rows)

@@ -6,25 +6,28 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from airmart.functions.conditions import is_true
-from airmart.functions.geo import EARTH_RADIUS_KM
+from airmart.functions.geo import EARTH_RADIUS_KM, Place, distance_km, place, wrap_longitude
 from airmart.functions.instants import MICROS
+from airmart.operators.frames import stack
 from airmart.operators.points import points
 from airmart.operators.sequences import BEFORE, SO_FAR
+from airmart.operators.skew import lookup_join
 from airmart.operators.tracks import along_tracks
 from airmart.schema import CONTACT_GAP_S
-from airmart.scratch import materialize
+from airmart.scratch import materialize, release
 from airmart.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 POINTS_PER_PIECE = 16_384
-# A stretch that this many splits have failed to halve is also cut in the middle, which bounds the depth.
-SPLITS_PER_HALVING = 8
+
+_TRACK = ["icao24", "track_start"]
+_POINT = ["micros", "longitude", "latitude"]
 
 
 def simplify_tracks(
@@ -36,26 +39,26 @@ def simplify_tracks(
     """The points to keep so that interpolating in time puts every dropped point within `tolerance_km`.
 
     A silence longer than `max_gap_s` starts a new track. An aircraft's points are thinned in pieces of about
-    `points_per_piece`, so a task never holds an endless track; each cut costs at most two more kept points.
+    `points_per_piece`, so that no task holds an endless track. The stretches across the cuts are then thinned anew by
+    aggregation, so a point is never kept just because a cut fell there.
     """
-    in_piece, longest = Window.partitionBy("icao24", "piece_no").orderBy("micros"), 2 * points_per_piece
+    track = materialize(points(positions, "longitude", "latitude").withColumn("micros", F.unix_micros("observed_at")))
+    in_piece = Window.partitionBy("icao24", "piece_no").orderBy("micros")
     after_silence = ~is_true(col("micros") - F.lag("micros").over(in_piece) <= max_gap_s * MICROS)
     last_start = F.max(F.when(col("after_silence"), col("micros"))).over(in_piece.rowsBetween(*SO_FAR))
+    opens = col("after_silence") | (col("place") % (2 * points_per_piece) == 0)
     lines = (
-        _in_pieces(points(positions, "longitude", "latitude"), max_gap_s, points_per_piece)
+        _in_pieces(track, max_gap_s, points_per_piece)
         .withColumns({"after_silence": after_silence, "place": F.row_number().over(in_piece)})
         .withColumn("track_start", F.coalesce("carried_start", last_start))
         .sortWithinPartitions("icao24", "piece_no", "micros")
-        .select(
-            "icao24",
-            "micros",
-            "track_start",
-            "longitude",
-            "latitude",
-            (col("after_silence") | (col("place") % longest == 0)).alias("opens"),
-        )
+        .select(*_TRACK, *_POINT, opens.alias("opens"))
     )
-    return lines.mapInArrow(partial(_thin, tolerance_km=tolerance_km, longest=longest), lines.schema).select(
+    thinned_schema = lines.withColumns({"is_end": F.lit(True), "near_end": F.lit(True)}).schema
+    thinned = materialize(lines.mapInArrow(partial(_thin, tolerance_km=tolerance_km), thinned_schema))
+    kept = _mend_cuts(thinned, track, tolerance_km, max_gap_s)
+    release(track)
+    return kept.select(
         "icao24",
         F.timestamp_micros("micros").alias("observed_at"),
         F.timestamp_micros("track_start").alias("track_start"),
@@ -64,12 +67,61 @@ def simplify_tracks(
     )
 
 
+def _mend_cuts(thinned: DataFrame, track: DataFrame, tolerance_km: float, max_gap_s: int) -> DataFrame:
+    """Take back the line ends that are no track ends, and thin the *seams* between the points kept around them."""
+    if thinned.where(col("opens") & (col("micros") > col("track_start"))).isEmpty():
+        return thinned
+    forwards, backwards = (Window.partitionBy(*_TRACK).orderBy(order) for order in (F.asc("micros"), F.desc("micros")))
+    at_cut = col("is_end") & (col("micros") > col("track_start")) & F.lead("micros").over(forwards).isNotNull()
+    anchor = F.last(F.when(~col("at_cut"), F.struct(*_POINT)), ignorenulls=True)
+    start, end = (anchor.over(window.rowsBetween(*SO_FAR)) for window in (forwards, backwards))
+    near_ends = thinned.where("near_end").withColumn("at_cut", at_cut)
+    edges = materialize(near_ends.withColumns({"start": start, "end": end}))
+
+    def period(micros: str) -> Column:
+        return F.floor(col(micros) / (max_gap_s * MICROS)).alias("period")
+
+    seams = edges.where("at_cut").select(*_TRACK, "start", "end").distinct()
+    covered = seams.withColumn("period", F.explode(F.sequence(period("start.micros"), period("end.micros"))))
+    nearby = track.select("icao24", *_POINT, period("micros")).join(covered, ["icao24", "period"])
+    inside = nearby.where((col("micros") > col("start.micros")) & (col("micros") < col("end.micros")))
+    settled = [thinned.where(~col("near_end")), edges.where(~col("at_cut")), *_split_stretches(inside, tolerance_km)]
+    return stack(part.select(*_TRACK, *_POINT) for part in settled)
+
+
+def _split_stretches(inside: DataFrame, tolerance_km: float) -> Iterator[DataFrame]:
+    """Douglas-Peucker on stretches of any length: each pass keeps the worst point between every `start` and `end`."""
+    share = (col("micros") - col("start.micros")) / (col("end.micros") - col("start.micros"))
+    start, end, stretch = place("start"), place("end"), [*_TRACK, "start", "end"]
+    expected = Place(
+        start.longitude + share * wrap_longitude(end.longitude - start.longitude),
+        start.latitude + share * (end.latitude - start.latitude),
+    )
+    worst = F.max(F.struct(distance_km(expected, place()).alias("error"), F.struct(*_POINT).alias("peak")))
+    is_before = col("micros") < col("peak.micros")
+    halves = {
+        "start": F.when(is_before, col("start")).otherwise(col("peak")),
+        "end": F.when(is_before, col("peak")).otherwise(col("end")),
+    }
+    inside = materialize(inside)
+    while True:
+        errors = inside.groupBy(*stretch).agg(worst.alias("worst")).select(*stretch, "worst.*")
+        peaks = materialize(errors.where(col("error") > tolerance_km))
+        if peaks.isEmpty():
+            release(inside, peaks)
+            return
+        yield peaks.select(*_TRACK, "peak.*")
+        remaining = lookup_join(inside, peaks, stretch).where(col("micros") != col("peak.micros"))
+        inside, before = materialize(remaining.withColumns(halves).select(*inside.columns)), inside
+        release(before)
+
+
 def _in_pieces(track: DataFrame, max_gap_s: int, points_per_piece: int) -> DataFrame:
-    """Add `micros` and, beyond an aircraft's first piece, `piece_no` and the `carried_start` of the point's track."""
+    """Beyond an aircraft's first piece, add `piece_no` and the `carried_start` of the point's track."""
     ordering = along_tracks(track)
     # A slice no longer than the gap holds no silence, so tracks can be told from the ends of slices alone.
     ordering = replace(ordering, slice_width=min(ordering.slice_width, max_gap_s))
-    sliced = ordering.sliced(materialize(track)).withColumn("micros", F.unix_micros("observed_at"))
+    sliced = ordering.sliced(track)
     across = ordering.across_slices
     after_silence = ~is_true(col("first") - F.lag("last").over(across) <= max_gap_s * MICROS)
     later_slices = (
@@ -86,11 +138,14 @@ def _in_pieces(track: DataFrame, max_gap_s: int, points_per_piece: int) -> DataF
     return sliced.join(materialize(later_slices), ordering.slice_keys, "left")
 
 
-def _thin(batches: Iterator[pa.RecordBatch], tolerance_km: float, longest: int) -> Iterator[pa.RecordBatch]:
+def _thin(batches: Iterator[pa.RecordBatch], tolerance_km: float) -> Iterator[pa.RecordBatch]:
+    """The kept points. One `is_end` of its line, and is `near_end` if it or a kept neighbour is."""
     for lines in _whole_lines(batches):
-        coordinates = [lines[name].to_numpy() for name in ("micros", "longitude", "latitude")]
-        kept = _kept(lines["opens"].to_numpy(), coordinates, tolerance_km, longest)
-        yield from lines.filter(kept).to_batches()
+        kept = lines.filter(_kept(lines["opens"].to_numpy(), [lines[name].to_numpy() for name in _POINT], tolerance_km))
+        opens = kept["opens"].to_numpy()
+        is_end = opens | np.roll(opens, -1)
+        near_end = is_end | np.roll(is_end, 1) | np.roll(is_end, -1)
+        yield from kept.append_column("is_end", [is_end]).append_column("near_end", [near_end]).to_batches()
 
 
 def _whole_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -106,7 +161,7 @@ def _whole_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(unfinished)
 
 
-def _kept(opens: np.ndarray, coordinates: list[np.ndarray], tolerance_km: float, longest: float) -> np.ndarray:
+def _kept(opens: np.ndarray, coordinates: list[np.ndarray], tolerance_km: float) -> np.ndarray:
     """Mark the points to keep, splitting all unsettled stretches of all lines at once."""
     kept = opens | np.roll(opens, -1)
     open_points = np.flatnonzero(~kept)
@@ -124,9 +179,6 @@ def _kept(opens: np.ndarray, coordinates: list[np.ndarray], tolerance_km: float,
         unsettled = worst > tolerance_km
         peaks = np.flatnonzero(unsettled & (error == worst))
         kept[open_points[peaks[np.unique(stretch[peaks], return_index=True)[1]]]] = True
-
-        longest /= 2 ** (1 / SPLITS_PER_HALVING)
-        kept[((start + end) // 2)[unsettled & (end - start > 2 * longest)]] = True
         open_points = open_points[unsettled]
     return kept
 

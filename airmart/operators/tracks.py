@@ -16,17 +16,17 @@ from airmart.operators.sequences import SO_FAR, Ordering, by_time, consecutive_p
 from airmart.schema import CONTACT_GAP_S, SPEED_RANGE_KMH
 
 
-def along_tracks(rows: DataFrame) -> Ordering:
+def along_tracks(positions: DataFrame) -> Ordering:
     """The order of each aircraft's points."""
-    return by_time(rows.sparkSession, "icao24", "observed_at")
+    return by_time(positions, "icao24", "observed_at")
 
 
-def steps(track: DataFrame, max_gap_s: int) -> DataFrame:
+def steps(track: DataFrame, ordering: Ordering, max_gap_s: int) -> DataFrame:
     """Add to points their `previous` point and `in_contact`, which tells whether it is at most `max_gap_s` older.
 
     Without contact, `previous` means nothing.
     """
-    linked = with_previous(track, along_tracks(track), max_gap_s)
+    linked = with_previous(track, ordering, max_gap_s)
     return linked.withColumn("in_contact", is_true(step_micros() <= max_gap_s * MICROS))
 
 
@@ -50,7 +50,7 @@ def position_jumps(positions: DataFrame, min_km: float = 5, max_kmh: float = SPE
     distance = step_km()
     speed = distance / (step_micros() / (HOUR_S * MICROS))
     track = points(positions, "longitude", "latitude")
-    return consecutive_pairs(track, along_tracks(track), (distance > min_km) & (speed > max_kmh)).select(
+    return consecutive_pairs(track, along_tracks(positions), (distance > min_km) & (speed > max_kmh)).select(
         "icao24",
         "observed_at",
         col("previous.observed_at").alias("previous_at"),
@@ -65,7 +65,7 @@ def callsign_history(positions: DataFrame) -> DataFrame:
     Periods are found in pieces within slices. Only the first and last piece of a slice can continue another.
     """
     named = points(positions, "callsign").where(col("callsign").isNotNull())
-    ordering = along_tracks(named)
+    ordering = along_tracks(positions)
     in_order = ordering.within_slice
     changed = col("callsign") != F.lag("callsign").over(in_order)
     pieces = (
@@ -104,7 +104,7 @@ def callsign_history(positions: DataFrame) -> DataFrame:
 def band_transitions(positions: DataFrame, max_gap_s: int = CONTACT_GAP_S) -> DataFrame:
     """Steps from band to band. Those that stay in a band give the time spent there."""
     return (
-        steps(points(positions, "altitude_band"), max_gap_s)
+        steps(points(positions, "altitude_band"), along_tracks(positions), max_gap_s)
         .where("in_contact")
         .groupBy(col("previous.altitude_band").alias("from_band"), col("altitude_band").alias("to_band"))
         .agg(
@@ -131,7 +131,7 @@ def resample(positions: DataFrame, max_gap_s: int = 300) -> DataFrame:
     estimates["longitude"] = wrap_longitude(between("longitude", wrap_longitude(change["longitude"])))
     interpolated = col("minute_at") != col("observed_at")
     return (
-        steps(points(positions, *estimates), max_gap_s)
+        steps(points(positions, *estimates), along_tracks(positions), max_gap_s)
         .withColumn("minute_no", F.explode(F.when(first <= last, F.sequence(first, last))))
         .withColumn("minute_at", period_start(col("minute_no"), MINUTE_S))
         .withColumn("share", micros_between("previous.observed_at", "minute_at") / step_micros())

@@ -13,7 +13,7 @@ from airmart.operators import sequences
 from airmart.operators.sequences import Ordering
 from airmart.queries.catalog import all_queries
 from airmart.session import SHUFFLE_PARTITIONS
-from tests.support import assert_same_rows, column, expected, settings, tuples
+from tests.support import assert_same_rows, column, expected, plan_of, settings, tuples
 
 
 def whole_key():
@@ -73,9 +73,24 @@ def test_one_key_is_spread_over_tasks(spark):
     assert max(sizes) <= 2000
 
 
-def test_slices_shrink_as_the_cluster_grows(spark):
+def test_on_a_large_cluster_only_crowded_keys_pay_for_narrow_slices(spark):
+    def shuffles(rows):
+        ordering = sequences.by_time(rows, "key", "id")
+        return ordering, plan_of(sequences.with_previous(rows, ordering, 900)).count("Exchange")
+
+    even = spark.range(900_000).withColumn("key", (col("id") % 5000).cast("string"))
+    lopsided = even.withColumn("key", F.when(col("id") % 3 == 0, "hot").otherwise(col("key")))
     with settings(spark, {SHUFFLE_PARTITIONS: "20000"}):
-        assert sequences.by_time(spark, "icao24", "observed_at").slice_width == 30
+        assert shuffles(even) == (Ordering(("key",), "id", 7200, (), 30), 1)
+        assert shuffles(lopsided)[0] == Ordering(("key",), "id", 7200, ("hot",), 30)
+
+
+def test_narrow_slices_for_one_key_change_no_result(rows):
+    mixed = Ordering(("key",), "place", 1000, ("busy",), 7)
+    linked = rows.withColumn("previous", F.lag(F.struct("place", "value")).over(whole_key()))
+    assert_same_rows(sequences.with_previous(rows, mixed, 300).drop(sequences.SLICE), linked)
+    records = rows.withColumn("record", F.max("value").over(whole_key().rowsBetween(*sequences.BEFORE)))
+    assert_same_rows(sequences.with_recent_max(rows, mixed, 300, "value", "record"), records)
 
 
 @pytest.mark.parametrize(

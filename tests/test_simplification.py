@@ -5,6 +5,7 @@ from itertools import groupby, pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from airmart.operators.simplification import simplify_tracks
 from airmart.queries import flights
@@ -78,3 +79,12 @@ def test_long_tracks_in_many_pieces_and_batches_across_the_date_line(spark):
     track = positions(spark, events)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
         assert_well_thinned(simplify_tracks(track, points_per_piece=300), records(track))
+
+
+@pytest.mark.parametrize(("departure", "kept"), [(100_000, [0, 99_999]), (70_000, [0, 70_000, 99_999])])
+def test_the_cuts_through_a_long_track_keep_no_points(spark, departure, kept):
+    second = F.col("second")
+    seconds = positions(spark, [event()]).withColumn("second", F.explode(F.sequence(F.lit(0), F.lit(99_999))))
+    latitude = F.greatest(second - departure, F.lit(0)) / 1000
+    track = seconds.withColumns({"observed_at": F.timestamp_seconds(second), "latitude": latitude})
+    assert sorted(row["observed_at"].timestamp() for row in records(simplify_tracks(track))) == kept
