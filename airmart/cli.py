@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airmart.operators.quality import FAIL
-from airmart.plans import build, compaction, gates, incremental, ingest, models, release, repairs
+from airmart.plans import build, compaction, gates, incremental, ingest, log_repair, models, release, repairs, runs
 from airmart.queries.catalog import all_queries
 from airmart.session import get_session
 from airmart.sources.raw_log import FINISHED_SUFFIX, RawLog
 from airmart.sources.snapshots import snapshot_events
-from airmart.sources.topic import KafkaTopic, TableTopic, Topic, event_stream
+from airmart.sources.topic import KafkaTopic, TableTopic, Topic
 from airmart.sources.warehouse import Warehouse
 from airmart.streaming import live_tables
 from airmart.streaming.band_changes import BandChanges
@@ -48,9 +48,14 @@ KEPT_TABLES = LIVE_TABLES | DAILY_MARTS
 OPTIONS = {
     "input": {"required": True, "help": "Parquet table of events, or of service responses with a `payload` column"},
     "log": {"required": True, "help": "folder of the raw log"},
+    "log-name": {"default": ingest.DEFAULT_LOG_NAME, "help": "name of the log to land or replace"},
+    "feed": {"action": "append", "default": [], "metavar": "NAME=TABLE", "help": "events or service responses to land"},
+    "typed-fields": {"action": "store_true", "help": "give each additive field a typed column of its own"},
     "pattern": {"default": f"*{FINISHED_SUFFIX}", "help": "glob of the log files to read"},
     "topic": {"required": True, "help": "name of a Kafka topic or, without --brokers, folder of a stored topic"},
     "brokers": {"help": "Kafka bootstrap servers"},
+    "kafka-option": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "option for Spark's connector"},
+    "partitions": {"type": int, "default": 0, "help": "partitions of the Kafka topic, if the last may lack a commit"},
     "group": {"default": DEFAULT_GROUP, "help": "consumer group; a new one starts from the earliest offsets"},
     "progress": {"required": True, "help": "folder in which consumer groups keep their progress"},
     "commits": {"required": True, "help": "Parquet table of the offsets that consumer groups committed"},
@@ -61,7 +66,7 @@ OPTIONS = {
     "exports": {"help": "folder for the CSV exports"},
     "reports": {"required": True, "help": "folder for the quality evidence"},
     "site": {"required": True, "help": "folder for the raw log, warehouse, reports, exports and progress"},
-    "target": {"required": True, "help": "folder of the compacted log"},
+    "target": {"required": True, "help": "folder of the new log"},
     "live-table": {"required": True, "choices": LIVE_TABLES},
     "mart": {"required": True, "choices": DAILY_MARTS},
     "table": {"required": True, "choices": KEPT_TABLES},
@@ -78,12 +83,12 @@ Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write events straight to the raw log."""
-    ingest.land_events(_events(spark, args), RawLog(spark, args.log))
+    ingest.land_events(_events(spark, args.input), RawLog(spark, args.log), args.log_name)
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish events to the topic, keyed by aircraft."""
-    ingest.publish_events(_events(spark, args), _topic(spark, args))
+    ingest.publish_events(_events(spark, args.input), _topic(spark, args))
 
 
 def drain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,8 +111,8 @@ def resume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def build_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild bronze, silver and gold from the raw log, and print the run summary."""
-    warehouse = Warehouse(spark, args.warehouse)
-    build.build_warehouse(RawLog(spark, args.log, args.pattern), warehouse, args.exports).show(vertical=True)
+    log, warehouse = RawLog(spark, args.log, args.pattern), Warehouse(spark, args.warehouse)
+    build.build_warehouse(log, warehouse, args.exports, typed_fields=args.typed_fields).show(vertical=True)
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,7 +122,23 @@ def check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def release_events(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land events, rebuild the warehouse, apply the gates and export. Exits with 1 if a gate fails."""
-    release.release_events(_events(spark, args), release.Site(spark, args.site))
+    release.release_events(_events(spark, args.input), release.Site(spark, args.site), args.log_name)
+
+
+def release_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land tables and the topic as named logs, and release one warehouse from all. Exits with 1 if a gate fails."""
+    feeds = {name: _events(spark, path) for name, path in _pairs(args.feed).items()}
+    release.release_feeds(feeds | {args.group: _topic(spark, args)}, release.Site(spark, args.site))
+
+
+def full_run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild and release a site's warehouse from its raw log, and record the run. Exits with 1 if a gate fails."""
+    runs.full_run(release.Site(spark, args.site))
+
+
+def catch_up_run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add what follows a group's committed offsets, release and record the run. Exits with 1 if a gate fails."""
+    runs.catch_up_run(_topic(spark, args), spark.read.parquet(args.commits), release.Site(spark, args.site), args.group)
 
 
 def release_topic(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -139,17 +160,17 @@ def follow_log(spark: SparkSession, args: argparse.Namespace) -> None:
 def keep_live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a live table up to date with the topic."""
     table = LIVE_TABLES[args.live_table](spark, args.location)
-    _wait(table.follow(event_stream(_topic(spark, args)), args.every))
+    _wait(table.follow_topic(_topic(spark, args), args.every))
 
 
 def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the landing days that a daily mart lacks. The events need `landed_at`, and their days must be complete."""
+    """Merge the landing days that a daily mart lacks. The events need `landed_at`."""
     DAILY_MARTS[args.mart](spark, args.location).catch_up(spark.read.parquet(args.input))
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a delivery to a clean table stored by event date, touching only the dates that it affects."""
-    repairs.DatedPositions(spark, args.location).add_delivery(_events(spark, args), args.delivery)
+    repairs.DatedPositions(spark, args.location).add_delivery(_events(spark, args.input), args.delivery)
 
 
 def show(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -180,10 +201,15 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     days.show(SHOWN_ROWS, truncate=False)
 
 
+def repair_log(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the raw log with lost messages restored from the topic and doubled ones dropped, and list those."""
+    source, target = RawLog(spark, args.log, args.pattern), RawLog(spark, args.target)
+    _deliver(log_repair.repair_log(_topic(spark, args), source, target), args)
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a SQL statement on the warehouse."""
-    Warehouse(spark, args.warehouse).register()
-    _deliver(spark.sql(args.statement), args)
+    _deliver(Warehouse(spark, args.warehouse).sql(args.statement), args)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -191,25 +217,30 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(all_queries()[args.name](spark, args.data), args)
 
 
+_TOPIC = ("topic", "brokers", "kafka-option", "partitions")
 COMMANDS: dict[Command, Sequence[str]] = {
-    land: ("input", "log"),
-    publish: ("input", "topic", "brokers"),
-    drain: ("topic", "brokers", "group", "progress", "log", "every"),
-    drain_some: ("topic", "brokers", "group", "progress", "log", "max-messages"),
-    resume: ("topic", "brokers", "commits", "group", "progress", "log", "every"),
-    build_warehouse: ("log", "pattern", "warehouse", "exports"),
+    land: ("input", "log", "log-name"),
+    publish: ("input", *_TOPIC),
+    drain: (*_TOPIC, "group", "progress", "log", "every"),
+    drain_some: (*_TOPIC, "group", "progress", "log", "max-messages"),
+    resume: (*_TOPIC, "commits", "group", "progress", "log", "every"),
+    build_warehouse: ("log", "pattern", "warehouse", "exports", "typed-fields"),
     check: ("warehouse", "reports"),
-    release_events: ("input", "site"),
-    release_topic: ("topic", "brokers", "group", "site"),
-    follow: ("topic", "brokers", "group", "site", "every"),
+    release_events: ("input", "site", "log-name"),
+    release_feeds: ("feed", *_TOPIC, "group", "site"),
+    full_run: ("site",),
+    catch_up_run: (*_TOPIC, "commits", "group", "site"),
+    release_topic: (*_TOPIC, "group", "site"),
+    follow: (*_TOPIC, "group", "site", "every"),
     follow_log: ("log", "pattern", "warehouse", "checkpoint", "every"),
-    keep_live: ("live-table", "topic", "brokers", "location", "every"),
+    keep_live: ("live-table", *_TOPIC, "location", "every"),
     catch_up: ("mart", "input", "location"),
     backfill: ("input", "location", "delivery"),
     show: ("table", "location", "output"),
     build_models: ("warehouse",),
     recover: ("warehouse",),
     compact: ("log", "pattern", "target"),
+    repair_log: (*_TOPIC, "log", "pattern", "target", "output"),
     sql: ("warehouse", "statement", "output"),
     query: ("name", "data", "output"),
 }
@@ -242,13 +273,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    rows = spark.read.parquet(args.input)
+def _events(spark: SparkSession, path: str) -> DataFrame:
+    rows = spark.read.parquet(path)
     return snapshot_events(rows) if "payload" in rows.columns else rows
 
 
 def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
-    return KafkaTopic(spark, args.brokers, args.topic) if args.brokers else TableTopic(spark, args.topic)
+    if args.brokers:
+        return KafkaTopic(spark, args.brokers, args.topic, _pairs(args.kafka_option), args.partitions)
+    return TableTopic(spark, args.topic)
+
+
+def _pairs(assignments: Sequence[str]) -> dict[str, str]:
+    return dict(assignment.split("=", 1) for assignment in assignments)
 
 
 def _wait(stream: StreamingQuery) -> None:

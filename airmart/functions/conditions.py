@@ -1,7 +1,7 @@
 """Conditions without the third truth value."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -16,3 +16,9 @@ def is_true(condition: Column | str) -> Column:
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of one or more conditions."""
     return reduce(operator.and_, conditions)
+
+
+def any_of(conditions: Sequence[Column]) -> Column:
+    """The disjunction of one or more conditions, as a balanced tree that stays shallow for thousands of them."""
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:]) if half else conditions[0]

@@ -14,7 +14,7 @@ from pyspark.sql.functions import col
 from airmart.functions.numbers import hundredths, mean_of_hundredths, or_zero, rounded_percent
 from airmart.operators.curation import is_airborne
 from airmart.operators.frames import side_by_side, stack
-from airmart.schema import CLEAN_FIELDS, COUNTRY_MART_FIELDS
+from airmart.schema import ALTITUDE_MART_FIELDS, CLEAN_FIELDS, COUNTRY_MART_FIELDS
 
 # The finest grain that any gold table needs.
 ACTIVITY_GRAIN = ("icao24", "origin_country", "altitude_band")
@@ -91,7 +91,7 @@ def busiest_countries_first(mart: DataFrame) -> DataFrame:
 def altitude_distribution(rows: DataFrame) -> DataFrame:
     """Events, aircraft and mean speed per altitude band. An aircraft counts in every band it visited."""
     totals = with_means(group_totals(rows, "altitude_band"), rounded=True)
-    return totals.select("altitude_band", "position_events", "aircraft_count", "avg_speed_kmh")
+    return totals.select(*ALTITUDE_MART_FIELDS)
 
 
 def busiest_bands_first(mart: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def merge_layer_counts(counts: DataFrame) -> DataFrame:
 
 def run_summary(counts: DataFrame, rolled_up: DataFrame) -> DataFrame:
     """One row with the `layer_counts`, the coverage of a `roll_up` and the acceptance rate."""
-    return _as_summary(side_by_side([counts, rolled_up.agg(*_coverage())]))
+    return as_summary(side_by_side([counts, rolled_up.agg(*_coverage())]))
 
 
 def run_summary_of_events(events: DataFrame, rolled_up: DataFrame) -> DataFrame:
@@ -125,16 +125,25 @@ def run_summary_of_events(events: DataFrame, rolled_up: DataFrame) -> DataFrame:
     clean_events = or_zero(F.sum("position_events")).alias("clean_events")
     accepted = rolled_up.agg(clean_events, *_coverage())
     figures = side_by_side([events.agg(F.count("*").alias("raw_events")), accepted])
-    return _as_summary(figures.withColumn("rejected_events", col("raw_events") - col("clean_events")))
+    return as_summary(figures.withColumn("rejected_events", col("raw_events") - col("clean_events")))
 
 
-def _coverage() -> list[Column]:
-    return [F.count_distinct(key).alias(name) for key, name in zip(ACTIVITY_GRAIN, COVERAGE, strict=True)]
+def summaries_by(key: str, counts: DataFrame, rolled_up: DataFrame) -> DataFrame:
+    """A `run_summary` for each value of `key`, from `raw_events` and activity that both carry it."""
+    raw_events, clean_events = (or_zero(F.sum(name)) for name in ("raw_events", "position_events"))
+    groups = stack([counts, rolled_up]).groupBy(key)
+    figures = groups.agg(raw_events, clean_events, raw_events - clean_events, *_coverage())
+    return as_summary(figures.toDF(key, *LAYER_COUNTS, *COVERAGE), key)
 
 
-def _as_summary(figures: DataFrame) -> DataFrame:
+def as_summary(figures: DataFrame, *keys: str) -> DataFrame:
+    """Layer counts and coverage in the order of the run summary, with the acceptance rate."""
     rate = rounded_percent(col("clean_events"), col("raw_events"))
-    return figures.select(*LAYER_COUNTS, *COVERAGE, rate.alias("acceptance_rate_pct"))
+    return figures.select(*keys, *LAYER_COUNTS, *COVERAGE, rate.alias("acceptance_rate_pct"))
+
+
+def _coverage() -> list[Column]:
+    return [F.count_distinct(key).alias(name) for key, name in zip(ACTIVITY_GRAIN, COVERAGE, strict=True)]
 
 
 @cache

@@ -1,7 +1,8 @@
 """Building the warehouse, all at once or batch by batch, and exporting its gold tables.
 
 JSON is parsed once, into bronze. The split into clean and rejected rows needs no shuffle. Clean rows are then
-reduced once to a roll-up per aircraft, country and band, and all four gold tables come from that.
+reduced once to a roll-up per aircraft, country and band, and all four gold tables come from that. A batch
+writes only the roll-up and the latest state of its own aircraft, and adds to the running totals behind the other three.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,13 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airmart.operators import curation, marts
+from airmart.operators import curation, marts, running_totals
+from airmart.operators.typed_fields import with_typed_fields
 from airmart.session import concurrently, default_settings
 from airmart.sources.csv_files import write_csv
 from airmart.sources.event_json import decode_with_additive_fields
 from airmart.sources.files import small_file_settings
-from airmart.sources.raw_log import RawLog
-from airmart.sources.tables import BASE_BATCH
+from airmart.sources.raw_log import RawLog, file_name_of
+from airmart.sources.tables import BASE_BATCH, FOLD_AFTER, KeyedTable
 from airmart.sources.warehouse import (
     ALTITUDE_MART,
     BRONZE,
@@ -29,17 +31,19 @@ from airmart.sources.warehouse import (
     Warehouse,
 )
 
-# What the gold tables are computed from. Each batch of these holds the totals up to and including that batch.
-ACTIVITY = "state.aircraft_activity"
-LAYER_COUNTS = "state.layer_counts"
-
 _LAYERS = (BRONZE, CLEAN, REJECTED)
+# The state of a rebuild is labelled to sort after all batches that it covers, and before the next.
+_REBUILT = ".rebuilt"
+
 
+def load_bronze(log: RawLog, warehouse: Warehouse, *, typed_fields: bool = False) -> None:
+    """Replace bronze with every line of the log and its `file_path`. Fails without files or on a malformed line.
 
-def load_bronze(log: RawLog, warehouse: Warehouse) -> None:
-    """Replace bronze with every line of the log. Fails if the log has no files or a line is malformed."""
+    With `typed_fields`, which takes a further pass over the log, each additive field also gets a column of its own.
+    """
     with default_settings(log.spark, small_file_settings(log.spark)):
-        warehouse.table(BRONZE).replace(decode_with_additive_fields(log.read()))
+        events = decode_with_additive_fields(log.read(), keep=["file_path", "line_text"])
+        warehouse.table(BRONZE).replace((with_typed_fields(events) if typed_fields else events).drop("line_text"))
 
 
 def split_bronze(warehouse: Warehouse) -> None:
@@ -56,14 +60,23 @@ def load_events(events: DataFrame, warehouse: Warehouse) -> None:
 def rebuild_gold(warehouse: Warehouse) -> None:
     """Replace the marts and the run summary with those of the stored bronze and silver tables."""
     bronze, clean, rejected = map(warehouse.read, _LAYERS)
-    # Under the newest label, the totals are also those from which a stream goes on.
-    label = max(warehouse.table(ACTIVITY).labels(), default=BASE_BATCH)
-    _publish_gold(warehouse, marts.roll_up(clean), marts.layer_counts(bronze, clean, rejected), label)
-
-
-def build_warehouse(log: RawLog, warehouse: Warehouse, export_dir: str | None = None) -> DataFrame:
+    activity, totals = _state(warehouse)
+    label = max([activity.last_label() or "", *warehouse.table(BRONZE).labels()]).removesuffix(_REBUILT) + _REBUILT
+    activity.replace(marts.roll_up(clean), label)
+    rolled_up = activity.read()
+    summed = running_totals.totals(rolled_up, marts.layer_counts(bronze, clean, rejected))
+    concurrently(
+        warehouse.spark,
+        partial(_publish_totals, warehouse, totals, summed, label),
+        partial(warehouse.table(LATEST_MART).replace, marts.latest_state(rolled_up)),
+    )
+
+
+def build_warehouse(
+    log: RawLog, warehouse: Warehouse, export_dir: str | None = None, *, typed_fields: bool = False
+) -> DataFrame:
     """Replace all seven tables from the raw log, and the CSV exports if `export_dir` is given. Returns the summary."""
-    load_bronze(log, warehouse)
+    load_bronze(log, warehouse, typed_fields=typed_fields)
     split_bronze(warehouse)
     rebuild_gold(warehouse)
     if export_dir:
@@ -78,13 +91,29 @@ def add_batch(events: DataFrame, warehouse: Warehouse, label: str, lineage: Sequ
     warehouse.put({CLEAN: curation.clean(bronze, keep=lineage), REJECTED: curation.quarantine(bronze)}, label)
 
 
+def was_rebuilt_with(warehouse: Warehouse, file_name: str) -> bool:
+    """Tell whether the last full build took in a file of the log."""
+    bronze = warehouse.table(BRONZE)
+    if BASE_BATCH not in bronze.labels() or "file_path" not in (rebuilt := bronze.read(BASE_BATCH)).columns:
+        return False
+    return not rebuilt.select("file_path").distinct().where(file_name_of(F.col("file_path")) == file_name).isEmpty()
+
+
 def refresh_gold(warehouse: Warehouse, label: str) -> None:
-    """Bring the gold tables up to date with an added batch, without reading the events of earlier ones."""
+    """Bring the gold tables up to date with an added batch, unless a rebuild has done so since."""
+    activity, totals = _state(warehouse)
+    if (totals.last_label() or "") > label:
+        return
     bronze, clean, rejected = (warehouse.table(name).read(label) for name in _LAYERS)
-    activity = warehouse.table(ACTIVITY).with_batch_before(marts.activity(clean), label)
-    counts = warehouse.table(LAYER_COUNTS).with_batch_before(marts.layer_counts(bronze, clean, rejected), label)
-    rolled_up = marts.merge_activity(activity, *marts.ACTIVITY_GRAIN)
-    _publish_gold(warehouse, rolled_up, marts.merge_layer_counts(counts), label)
+    added, known = marts.activity(clean), activity.read_before(label, matching=clean.select("icao24"))
+    touched = marts.merge_activity(added if known is None else added.unionByName(known), *marts.ACTIVITY_GRAIN)
+    summed = running_totals.totals(added, marts.layer_counts(bronze, clean, rejected), known, totals.read_before(label))
+    concurrently(
+        warehouse.spark,
+        partial(_publish_totals, warehouse, totals, summed, label),
+        partial(activity.upsert, touched, label),
+        partial(_upsert_latest_state, warehouse, marts.latest_state(touched), label),
+    )
 
 
 def gold_tables(rolled_up: DataFrame, summary: DataFrame) -> dict[str, DataFrame]:
@@ -118,7 +147,28 @@ def export_name(table: str) -> str:
     return table.partition(".")[2]
 
 
-def _publish_gold(warehouse: Warehouse, rolled_up: DataFrame, counts: DataFrame, label: str) -> None:
-    warehouse.put({ACTIVITY: rolled_up, LAYER_COUNTS: counts}, label)
-    stored, stored_counts = (warehouse.table(name).read(label) for name in (ACTIVITY, LAYER_COUNTS))
-    warehouse.replace(gold_tables(stored, marts.run_summary(stored_counts, stored)))
+def _state(warehouse: Warehouse) -> tuple[KeyedTable, KeyedTable]:
+    """What the gold tables are computed from: the roll-up and the running totals."""
+    return (
+        KeyedTable(warehouse.spark, f"{warehouse.root}/state/aircraft_activity", marts.ACTIVITY_GRAIN),
+        KeyedTable(warehouse.spark, f"{warehouse.root}/state/running_totals", running_totals.KEYS),
+    )
+
+
+def _publish_totals(warehouse: Warehouse, table: KeyedTable, totals: DataFrame, label: str) -> None:
+    table.replace(totals, label)
+    stored = table.read()
+    warehouse.replace(
+        {
+            COUNTRY_MART: running_totals.country_airspace(stored),
+            ALTITUDE_MART: running_totals.altitude_distribution(stored),
+            RUN_SUMMARY: running_totals.run_summary(stored).withColumn("completed_at", F.current_timestamp()),
+        }
+    )
+
+
+def _upsert_latest_state(warehouse: Warehouse, touched: DataFrame, label: str) -> None:
+    mart = warehouse.table(LATEST_MART)
+    mart.put(touched, label)
+    if len(mart.labels()) > FOLD_AFTER:
+        mart.replace(warehouse.read(LATEST_MART))

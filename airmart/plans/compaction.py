@@ -7,6 +7,7 @@ from pyspark.sql.functions import col
 from airmart.functions.instants import utc_date
 from airmart.functions.numbers import or_zero
 from airmart.functions.text import fingerprint
+from airmart.operators.skew import lookup_join
 from airmart.scratch import materialize
 from airmart.sources.raw_log import FINISHED_SUFFIX, RawLog, file_name_of
 
@@ -33,9 +34,9 @@ def compact_log(
     all_parts = days.agg(or_zero(F.sum("parts"))).first()[0]
 
     # Lines are dealt out by their place in the scan, not by content, so that even copies of one line spread evenly.
+    placed = lines.select("line_text", "file_path", F.monotonically_increasing_id().alias("place"))
     dealt = (
-        lines.select("line_text", "file_path", F.monotonically_increasing_id().alias("place"))
-        .join(materialize(dated_files.join(days, "landing_date")), "file_path")
+        lookup_join(placed, materialize(dated_files.join(days, "landing_date")), ["file_path"])
         .select(
             "line_text",
             F.concat(F.lit(COMPACTED_PREFIX), "landing_date", F.lit(FINISHED_SUFFIX)).alias("file_name"),
@@ -44,8 +45,8 @@ def compact_log(
         .repartition(max(1, 2 * all_parts), "file_name", "part")
     )
     target.replace(dealt, target.written(f"{COMPACTED_PREFIX}*"))
-    compacted = RawLog(target.spark, target.folder, f"{COMPACTED_PREFIX}*{FINISHED_SUFFIX}")
-    return days.drop("parts").join(_measure(compacted.read() if all_parts else lines), "landing_date")
+    compacted = target.only(f"{COMPACTED_PREFIX}*{FINISHED_SUFFIX}")
+    return days.drop("parts").join(_measure(compacted.read() if all_parts else lines.limit(0)), "landing_date")
 
 
 def _date_files(lines: DataFrame, landings: DataFrame | None) -> DataFrame:

@@ -1,9 +1,10 @@
 """Marts that are kept current day by day, from stored state instead of from history.
 
-A batch is all events that landed on one UTC date. Run these jobs once a date is complete.
+A batch is all events that landed on one UTC date. A job may run while a date is still open: if the newest applied
+date has more events next time, it is applied again from the state before it.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import partial
 
@@ -18,10 +19,9 @@ from airmart.operators.frames import no_rows
 from airmart.schema import CLEAN_FIELDS, COUNTRY_MART_FIELDS
 from airmart.scratch import temporary_dir
 from airmart.session import concurrently
+from airmart.sources import files
 from airmart.sources.tables import BatchTable, KeyedTable
 
-_LABEL_PREFIX = "day-"
-
 
 class LatestStateMart:
     """The newest valid position of each aircraft, with when and how often a batch wrote it."""
@@ -30,11 +30,12 @@ class LatestStateMart:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self.path = path
         self._table = KeyedTable(spark, path, ["icao24"])
 
     def catch_up(self, events: DataFrame) -> None:
         """Merge the batches in `events` that follow the last finished one, oldest first."""
-        for day, candidates in _pending_batches(events, self._table.labels(), ["icao24"], ["latest"]):
+        for day, candidates in _pending_batches(events, self.path, ["icao24"], ["latest"]):
             self._merge(day, candidates)
 
     def read(self) -> DataFrame:
@@ -73,13 +74,13 @@ class CountryMartHistory:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self.path = path
         self._sightings = BatchTable(spark, f"{path}/sightings")
         self._versions = BatchTable(spark, f"{path}/versions")
 
     def catch_up(self, events: DataFrame) -> None:
         """Apply and publish the batches in `events` that follow the last finished one, oldest first."""
-        finished = set(self._sightings.labels()) & set(self._versions.labels())
-        for day, activity in _pending_batches(events, finished, self._SIGHTING, marts.TOTALS):
+        for day, activity in _pending_batches(events, self.path, self._SIGHTING, marts.TOTALS):
             self._apply(day, activity)
 
     def read(self) -> DataFrame:
@@ -107,13 +108,18 @@ class CountryMartHistory:
 
 
 def _pending_batches(
-    events: DataFrame, finished: Iterable[str], grain: Sequence[str], measures: Sequence[str]
+    events: DataFrame, path: str, grain: Sequence[str], measures: Sequence[str]
 ) -> Iterator[tuple[date, DataFrame]]:
-    """Each landing date after the `finished` ones, with its activity. One pass reduces all of these dates."""
+    """Each landing date that the mart at `path` lacks, with its activity. One pass reduces all of these dates.
+
+    Once the caller has applied a date, an empty file records that date and its number of events.
+    """
     spark = events.sparkSession
-    if last_label := max(finished, default=None):
-        last_day = F.unix_date(F.lit(date.fromisoformat(last_label.removeprefix(_LABEL_PREFIX)))).cast("long")
-        events = events.where(col("landed_at") >= period_start(last_day + 1, DAY_S))
+    last_day, applied_events = None, 0
+    if marker := max(files.names_matching(spark, f"{path}/applied/*_*"), default=None):
+        day_text, count_text = marker.split("_")
+        last_day, applied_events = date.fromisoformat(day_text), int(count_text)
+        events = events.where(col("landed_at") >= period_start(F.unix_date(F.lit(last_day)).cast("long"), DAY_S))
     dated = events.withColumn("batch_date", utc_date("landed_at"))
     activity = marts.activity(curation.clean(dated, keep=["batch_date"]), "batch_date")
     reduced = marts.merge_activity(activity.select("batch_date", *grain, *measures), *grain, "batch_date")
@@ -121,13 +127,17 @@ def _pending_batches(
     with temporary_dir(spark, "batches") as staged:
         days, _ = concurrently(
             spark,
-            dated.select("batch_date").distinct().collect,
+            dated.groupBy("batch_date").count().collect,
             lambda: reduced.write.mode("append").partitionBy("batch_date").parquet(staged),
         )
         batches = spark.read.schema(reduced.schema).parquet(staged)
-        for (day,) in sorted(days):
-            yield day, batches.where(col("batch_date") == day)
+        for day, count in sorted(days):
+            if day == last_day and count < applied_events:
+                raise ValueError(f"{applied_events} events of {day} were applied, but only {count} are given now")
+            if day != last_day or count > applied_events:
+                yield day, batches.where(col("batch_date") == day)
+                files.write_text(spark, f"{path}/applied/{day}_{count:018d}", "")
 
 
 def _label(day: date) -> str:
-    return f"{_LABEL_PREFIX}{day}"
+    return f"day-{day}"

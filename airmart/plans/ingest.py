@@ -6,8 +6,10 @@ from airmart.sources.event_json import encode_lines
 from airmart.sources.raw_log import DIRECT_PREFIX, FINISHED_SUFFIX, RawLog
 from airmart.sources.topic import Topic, encode_messages
 
+DEFAULT_LOG_NAME = "events"
 
-def land_events(events: DataFrame, log: RawLog, name: str = "events") -> None:
+
+def land_events(events: DataFrame, log: RawLog, name: str = DEFAULT_LOG_NAME) -> None:
     """Write events, unvalidated, as the log file `direct_<name>.jsonl`. A rerun replaces that file."""
     log.write(encode_lines(events), f"{DIRECT_PREFIX}{name}{FINISHED_SUFFIX}")
 

@@ -7,7 +7,7 @@ from airmart.operators import marts
 from airmart.operators.quality import ColumnTest, accepted_values, column_test_results, not_null, unique
 from airmart.schema import ALTITUDE_BANDS, CLEAN_FIELDS
 from airmart.scratch import materialize
-from airmart.sources.warehouse import CLEAN, Warehouse
+from airmart.sources.warehouse import CLEAN, MODELS, Warehouse
 
 STAGING = "stg_aircraft_positions"
 LATEST_STATE = "int_aircraft_latest_state"
@@ -30,12 +30,13 @@ def declared_tests() -> dict[str, list[ColumnTest]]:
 
 
 def build_models(warehouse: Warehouse) -> None:
-    """Publish staging as a view of the session, and replace the other models as tables in the layer `models`.
+    """Publish staging as a view, and replace the other models as tables in the layer `models`.
 
     The clean table is read once, into a roll-up from which all three tables come.
     """
     staging = read_model(warehouse, STAGING)
     staging.createOrReplaceTempView(STAGING)
+    warehouse.define_view(_table(STAGING), f"SELECT {', '.join(CLEAN_FIELDS)} FROM {CLEAN}")
     activity = materialize(marts.roll_up(staging))
     warehouse.replace(
         {
@@ -60,4 +61,4 @@ def model_test_results(warehouse: Warehouse) -> DataFrame:
 
 
 def _table(model: str) -> str:
-    return f"models.{model}"
+    return f"{MODELS}.{model}"

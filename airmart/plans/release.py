@@ -1,5 +1,7 @@
 """Releases from end to end. Stages run in order and the first failure stops the release."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,7 +11,7 @@ from airmart.sources.snapshots import snapshot_events
 from airmart.sources.topic import Topic
 from airmart.sources.warehouse import Warehouse
 from airmart.streaming.curation import curate_topic
-from airmart.streaming.drain import DEFAULT_GROUP, ConsumerGroup
+from airmart.streaming.drain import DEFAULT_GROUP, ConsumerGroup, drain_topic
 
 
 class Site:
@@ -23,16 +25,30 @@ class Site:
         self.progress_dir = f"{root}/progress"
 
 
-def release_events(events: DataFrame, site: Site) -> dict:
-    """Land events, rebuild the warehouse from the raw log, and publish it. Returns the evidence."""
-    ingest.land_events(events, site.log)
+def release_feeds(feeds: Mapping[str, DataFrame | Topic], site: Site) -> dict:
+    """Land each feed as the log of its name, rebuild the warehouse from all, and publish it. Returns the evidence."""
+    land_feeds(feeds, site)
     build.build_warehouse(site.log, site.warehouse)
     return publish(site)
 
 
-def release_snapshots(snapshots: DataFrame, site: Site) -> dict:
+def land_feeds(feeds: Mapping[str, DataFrame | Topic], site: Site) -> None:
+    """Events replace the log of their name. A topic is drained by the group of its name, which completes that log."""
+    for name, feed in feeds.items():
+        if isinstance(feed, DataFrame):
+            ingest.land_events(feed, site.log, name)
+        else:
+            drain_topic(feed, ConsumerGroup(name, site.progress_dir), site.log)
+
+
+def release_events(events: DataFrame, site: Site, name: str = ingest.DEFAULT_LOG_NAME) -> dict:
+    """`release_feeds` for one table of events."""
+    return release_feeds({name: events}, site)
+
+
+def release_snapshots(snapshots: DataFrame, site: Site, name: str = "snapshots") -> dict:
     """Like `release_events`, for the events in responses of the position service."""
-    return release_events(snapshot_events(snapshots), site)
+    return release_events(snapshot_events(snapshots), site, name)
 
 
 def release_topic(topic: Topic, site: Site, group: str = DEFAULT_GROUP) -> dict:

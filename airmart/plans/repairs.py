@@ -1,6 +1,6 @@
 """Correcting stored tables without rebuilding them: late deliveries and quarantine recovery."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.functions import col
 from airmart.functions.conditions import is_true
 from airmart.functions.instants import utc_date
 from airmart.operators import curation, marts
+from airmart.operators.frames import no_rows
 from airmart.schema import CLEAN_FIELDS, ddl
 from airmart.sources import files
 from airmart.sources.tables import BATCH
@@ -18,19 +19,31 @@ from airmart.sources.warehouse import BRONZE, CLEAN, REJECTED, Warehouse
 class DatedPositions:
     """Clean positions partitioned by event date and, within a date, by the delivery that brought them."""
 
+    FIELDS = {**CLEAN_FIELDS, "event_date": "date", "delivery": "string"}
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
     def add_delivery(self, events: DataFrame, delivery: str) -> None:
         """Add the clean rows of `events`. No stored file is rewritten, except this delivery's own on a repeat."""
-        rows = curation.clean(events).withColumns({"event_date": utc_date("observed_at"), "delivery": F.lit(delivery)})
+        self.add_positions(curation.clean(events), delivery)
+
+    def add_positions(self, positions: DataFrame, delivery: str) -> None:
+        """Like `add_delivery`, for rows that are clean already."""
+        rows = positions.withColumns({"event_date": utc_date("observed_at"), "delivery": F.lit(delivery)})
         # Rebalancing gathers the stragglers of old dates into few files, and splits a busy date over many tasks.
         files.swap_partitions(rows.hint("rebalance", "event_date"), self.path, "event_date", "delivery")
 
     def read(self) -> DataFrame:
         """All positions, with their `event_date` and `delivery`."""
-        return self.spark.read.schema(f"{ddl(CLEAN_FIELDS)}, event_date date, delivery string").parquet(self.path)
+        return self.spark.read.schema(ddl(self.FIELDS)).parquet(self.path)
+
+    def read_dates(self, dates: Iterable[str]) -> DataFrame:
+        """Like `read`, without so much as listing the files of other dates."""
+        folders = [folder for day in dates if files.exists(self.spark, folder := f"{self.path}/event_date={day}")]
+        reader = self.spark.read.schema(ddl(self.FIELDS)).option("basePath", self.path)
+        return reader.parquet(*folders) if folders else no_rows(self.spark, self.FIELDS)
 
     def effect_of(self, delivery: str) -> DataFrame:
         """Rows and aircraft of each event date without and with a delivery."""

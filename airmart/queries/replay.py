@@ -45,7 +45,7 @@ def replay_log(spark: SparkSession, data_dir: str, job: Callable[[RawLog], Resul
         return result
 
 
-def _deliver(history: DataFrame, order: str, count: int, inbox: Inbox, job: Callable[[Inbox], object]) -> None:
+def _deliver(history: DataFrame, order: str, count: int, inbox: Inbox | TableTopic, job: Callable) -> None:
     # A delivery lies in a fraction of the scan's splits, and that fraction should still occupy every core.
     splits = {"spark.sql.files.minPartitionNum": str(count * inbox.spark.sparkContext.defaultParallelism)}
     for rows in deliveries(history, col(order), count):

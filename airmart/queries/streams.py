@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airmart.queries.replay import replay_events, replay_log, replay_messages
 from airmart.scratch import scratch_dir
-from airmart.sources.topic import event_stream
 from airmart.sources.warehouse import Warehouse
 from airmart.streaming import live_tables
 from airmart.streaming.band_changes import BandChanges
@@ -56,7 +55,7 @@ def stream_contact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _from_topic(spark: SparkSession, data_dir: str, kind: type[live_tables.LiveTable]) -> DataFrame:
     table = kind(spark, scratch_dir(spark, "live"))
-    replay_messages(spark, data_dir, lambda topic: table.follow(event_stream(topic)))
+    replay_messages(spark, data_dir, table.follow_topic)
     return table.read()
 
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airmart.functions.instants import DAY_S, period_number, period_start
-from airmart.plans import build, compaction, incremental, repairs
+from airmart.plans import build, compaction, incremental, log_repair, repairs
 from airmart.queries.replay import replay_log
+from airmart.queries.warehouse import new_site
 from airmart.scratch import scratch_dir
-from airmart.sources.dataset import raw_log_lines, state_events
+from airmart.sources.dataset import archived_topic, raw_log_lines, state_events
 from airmart.sources.raw_log import RawLog
-from airmart.sources.warehouse import Warehouse
+from airmart.sources.warehouse import CLEAN, Warehouse
 
 
 def upsert_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +49,11 @@ def compact_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw files as few large ones per landing date, and return what each date holds."""
     target, landings = RawLog(spark, scratch_dir(spark, "compacted")), raw_log_lines(spark, data_dir)
     return replay_log(spark, data_dir, lambda log: compaction.compact_log(log, target, landings))
+
+
+def repair_log_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore lost and drop doubled messages in the raw files, rebuild, and return the change to each country."""
+    topic, site = archived_topic(spark, data_dir), new_site(spark)
+    mended = replay_log(spark, data_dir, lambda log: log_repair.repair_log(topic, log, site.log))
+    build.build_warehouse(site.log, site.warehouse)
+    return log_repair.effect_on_countries(mended, site.warehouse.read(CLEAN))

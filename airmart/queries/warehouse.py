@@ -3,18 +3,32 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from airmart.operators import additive_fields, curation, marts
-from airmart.plans import build, gates, models, release
+from airmart.operators import additive_fields, curation, marts, typed_fields
+from airmart.operators.frames import stack
+from airmart.plans import build, gates, models, release, runs
 from airmart.queries.curated import clean_positions
 from airmart.queries.replay import replay_log, replay_messages
-from airmart.schema import CLEAN_FIELDS, EVENT_FIELDS, ddl
+from airmart.schema import CLEAN_FIELDS, EVENT_FIELDS, SUMMARY_FIELDS, ddl
 from airmart.scratch import materialize, scratch_dir
+from airmart.session import concurrently
 from airmart.sources import dataset
 from airmart.sources.csv_files import read_csv
-from airmart.sources.warehouse import BRONZE, CLEAN, COUNTRY_MART, LATEST_MART, REJECTED, Warehouse
+from airmart.sources.snapshots import snapshot_events
+from airmart.sources.warehouse import (
+    ALTITUDE_MART,
+    BRONZE,
+    CLEAN,
+    COUNTRY_MART,
+    LATEST_MART,
+    REJECTED,
+    RUN_SUMMARY,
+    Warehouse,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -34,6 +48,14 @@ def carry_additive_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return additive_fields.usage(warehouse.read(BRONZE), warehouse.read(REJECTED))
 
 
+def type_additive_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and split the raw files with a typed column for each additive field, and return what those columns hold."""
+    warehouse = new_site(spark).warehouse
+    replay_log(spark, data_dir, lambda log: build.load_bronze(log, warehouse, typed_fields=True))
+    build.split_bronze(warehouse)
+    return typed_fields.profile(warehouse.read(BRONZE), warehouse.read(REJECTED))
+
+
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and export the whole warehouse from the raw files, and return its stored run summary."""
     site = new_site(spark)
@@ -82,6 +104,52 @@ def release_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.busiest_countries_first(site.warehouse.read(COUNTRY_MART))
 
 
+def release_from_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release events, service responses and the topic from one raw folder, and summarise each and all of them."""
+    site, snapshots = new_site(spark), {"snapshots": snapshot_events(dataset.api_snapshots(spark, data_dir))}
+    events, topic = dataset.state_events(spark, data_dir), dataset.archived_topic(spark, data_dir)
+    feeds = {"events": events, **snapshots, "topic": topic}
+    release.land_feeds(feeds, site)
+    with _logging_refusal():
+        release.release_feeds(snapshots, site)
+    whole = site.warehouse.read(RUN_SUMMARY).select(F.lit("all").alias("log_name"), *SUMMARY_FIELDS)
+    status = gates.read_evidence(spark, site.report_dir).select("status").scalar()
+    return runs.summaries_by_log(site.warehouse, list(feeds)).union(whole).withColumn("status", status)
+
+
+def catch_up_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build from the raw files, then catch up twice from `consumer_commits`, and return the run history."""
+    site = new_site(spark)
+    site.log.restore(dataset.raw_log_lines(spark, data_dir))
+    with _logging_refusal():
+        runs.full_run(site)
+    for _ in range(2):
+        with _logging_refusal():
+            runs.catch_up_run(dataset.archived_topic(spark, data_dir), dataset.consumer_commits(spark, data_dir), site)
+    return site.warehouse.read(runs.RUN_HISTORY).drop("completed_at")
+
+
+def query_published_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a warehouse of `state_events` with its models, and return what a new session reads there by name."""
+    warehouse = new_site(spark).warehouse
+    build.load_events(dataset.state_events(spark, data_dir), warehouse)
+    concurrently(spark, partial(build.rebuild_gold, warehouse), partial(models.build_models, warehouse))
+    analyst = spark.newSession()
+    Warehouse(analyst, warehouse.root).register()
+
+    def as_it_comes(name: str, group: str) -> DataFrame:
+        row_no = F.row_number().over(Window.partitionBy("table_name").orderBy("arrival")).cast("long")
+        mart = analyst.table(name).withColumns({"table_name": F.lit(name), "arrival": F.monotonically_increasing_id()})
+        return mart.select("table_name", group, row_no, "position_events", "aircraft_count")
+
+    def in_total(name: str) -> DataFrame:
+        return analyst.table(name).agg(F.lit(name), F.lit(None), F.lit(1), F.count("*"), F.count_distinct("icao24"))
+
+    parts = [as_it_comes(COUNTRY_MART, "origin_country"), as_it_comes(ALTITUDE_MART, "altitude_band")]
+    parts += map(in_total, (models.STAGING, models.LATEST_STATE, LATEST_MART))
+    return stack(part.toDF("table_name", "group_name", "row_no", "position_events", "aircraft_count") for part in parts)
+
+
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the analytics models on the stored clean table, and return the ranked latest-state model."""
     return models.read_model(_with_models(spark, data_dir), models.LATEST_STATE)

@@ -49,6 +49,14 @@ COUNTRY_MART_FIELDS = {
     "latest_event_at": "timestamp",
 }
 
+# A row of the altitude mart.
+ALTITUDE_MART_FIELDS = {
+    "altitude_band": "string",
+    "position_events": "bigint",
+    "aircraft_count": "bigint",
+    "avg_speed_kmh": "double",
+}
+
 # The figures of the run summary.
 SUMMARY_FIELDS = {
     "raw_events": "bigint",

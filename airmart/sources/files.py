@@ -61,6 +61,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read one small UTF-8 file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def claim(spark: SparkSession, folder: str, owner: str) -> None:
     """Mark a folder as belonging to `owner`, and fail if it already belongs to another."""
     markers = names_matching(spark, f"{folder}/{_OWNER_PREFIX}*")

@@ -5,8 +5,13 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+BYTES_PER_BATCH = 64 * 2**30
 
 _CUT_ACCURACY = 100
+# By default a stream ignores files that are a week older than the newest, and with them any late delivery.
+_ANY_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -25,9 +30,15 @@ class Inbox:
         """All rows delivered so far."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def stream(self) -> DataFrame:
-        """The rows as a stream; a micro-batch holds all that was delivered since the one before."""
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
+    def stream(self, max_bytes_per_batch: int | None = BYTES_PER_BATCH) -> DataFrame:
+        """The rows as a stream of whole files. Without a bound, a micro-batch holds all that is new."""
+        return file_stream(self.spark, max_bytes_per_batch).schema(self.schema).parquet(self.path)
+
+
+def file_stream(spark: SparkSession, max_bytes_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes each file once, when it appears, so that a backlog drains in several committed batches."""
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    return reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader
 
 
 def deliveries(history: DataFrame, order: Column, count: int) -> list[DataFrame]:

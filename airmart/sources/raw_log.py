@@ -4,6 +4,7 @@ A file is finished when its name ends in `.jsonl`. Outside producers drop plain
 folder of parts, `file_name=<name>.jsonl/`, so that many tasks can share a long one. Readers take both kinds.
 """
 
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 from pyspark.sql.streaming import DataStreamReader
 
-from airmart.functions.text import has_content
+from airmart.functions.text import has_content, null_if_empty
 from airmart.schema import EVENT_FIELDS, ddl
 from airmart.session import default_settings
 from airmart.sources import files
+from airmart.sources.inbox import BYTES_PER_BATCH, file_stream
 
 FINISHED_SUFFIX = ".jsonl"
 DIRECT_PREFIX = "direct_"
@@ -25,8 +27,6 @@ TOPIC_PREFIX = "topic_"
 LINES_PER_PART = 200_000
 
 _FOLDER_PREFIX = "file_name="
-# By default a stream ignores files that are a week older than the newest, and with them any late delivery.
-_ANY_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -48,10 +48,13 @@ class RawLog:
         """
         return self._load(self.spark.read.format("json").schema(ddl(EVENT_FIELDS)).option("mode", "FAILFAST"))
 
-    def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
+    def stream(self, max_bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """Like `read`, as a stream that takes each file once, when it appears."""
-        reader = self.spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
-        return self._lines(reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader)
+        return self._lines(file_stream(self.spark, max_bytes_per_batch))
+
+    def only(self, pattern: str) -> "RawLog":
+        """The files of this folder that match another pattern."""
+        return RawLog(self.spark, self.folder, pattern)
 
     def write(self, lines: DataFrame, name: str) -> None:
         """Store `line_text` as the file `name`, replacing an earlier file of that name once all of it is written."""
@@ -97,6 +100,14 @@ def file_name_of(file_path: Column) -> Column:
     return F.when(folder == "", F.substring_index(path, "/", -1)).otherwise(F.url_decode(F.url_decode(folder)))
 
 
+def log_name_of(file_name: Column) -> Column:
+    """The name under which a file was landed, or the consumer group that drained it; else the file's own name."""
+    suffix, batch = re.escape(FINISHED_SUFFIX), r"(?:capped-|[0-9a-f-]{36}_)v\d+"
+    landed = F.regexp_extract(file_name, f"^{DIRECT_PREFIX}(.+){suffix}$", 1)
+    drained = F.regexp_extract(file_name, f"^{TOPIC_PREFIX}(.+)_{batch}{suffix}$", 1)
+    return F.coalesce(null_if_empty(landed), null_if_empty(drained), file_name)
+
+
 def finished_lines(archive: DataFrame, prefix: str = "") -> DataFrame:
     """The non-blank archived lines of the finished files whose names start with `prefix`."""
     name = col("file_name")

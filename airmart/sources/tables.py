@@ -1,5 +1,6 @@
 """Parquet tables that change batch by batch, such that writing a batch again never doubles a row."""
 
+import uuid
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,6 +14,11 @@ from airmart.sources import files
 BATCH = "batch"
 BASE_BATCH = "base"
 DELETED = "deleted"
+FOLD_AFTER = 16
+
+SUCCESSOR_INFIX = ".next-"
+_WHOLE_MARKER = "_whole"
+_COPIED_MARKER = "_copied"
 
 
 def version_label(version: int) -> str:
@@ -25,12 +31,12 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self._schema: StructType | None = None
 
     def labels(self, before: str | None = None) -> list[str]:
         """The labels of the finished batches in order, all or just those that sort `before` another."""
-        folders = files.names_matching(self.spark, f"{self.path}/{BATCH}=*")
+        folders = files.names_matching(self.spark, f"{self.readable_path()}/{BATCH}=*")
         labels = (folder.removeprefix(f"{BATCH}=") for folder in folders)
         return [label for label in labels if before is None or label < before]
 
@@ -40,17 +46,35 @@ class BatchTable:
 
     def put_labelled(self, rows: DataFrame, labels: Collection[str]) -> None:
         """Make each batch in `labels` hold just the rows that name it in their `batch` column."""
+        if (successor := self.readable_path()) != self.path:
+            self._take_over(successor)
         files.replace_partitions(rows, self.path, BATCH, labels)
         self._schema = rows.schema
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content. If they can't be computed, the earlier content stays."""
-        if set(self.labels()) - {BASE_BATCH}:
-            # Overwriting the table with nothing clears all batches in one job, once the rows are safe elsewhere.
-            rows = materialize(rows)
-            nothing = rows.limit(0).withColumn(BATCH, F.lit(BASE_BATCH)).write.partitionBy(BATCH)
-            nothing.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
-        self.put(rows, BASE_BATCH)
+        """Make `rows` the whole content. Wherever this stops, readers find either the earlier content or the new."""
+        if set(self.labels()) <= {BASE_BATCH}:
+            self.put(rows, BASE_BATCH)
+            return
+        # Several batches can't be swapped in one step, so the rows are first made safe in a new folder beside them.
+        successor = f"{self.path}{SUCCESSOR_INFIX}{uuid.uuid4().hex}"
+        BatchTable(self.spark, successor).start_over(rows, BASE_BATCH)
+        self._take_over(successor)
+        file_system, location = files.locate(self.spark, successor)
+        file_system.delete(location, True)
+
+    def start_over(self, rows: DataFrame, label: str) -> None:
+        """Overwrite the table with one batch. Until it `is_whole` again, it must not be read."""
+        labelled = rows.withColumn(BATCH, F.lit(label))
+        labelled.write.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite", partitionBy=BATCH)
+        if not files.exists(self.spark, folder := f"{self.path}/{BATCH}={label}"):
+            rows.limit(0).write.parquet(folder)
+        files.write_text(self.spark, f"{self.path}/{_WHOLE_MARKER}", "")
+        self._schema = labelled.schema
+
+    def is_whole(self) -> bool:
+        """Tell whether the last `start_over` came to its end."""
+        return files.exists(self.spark, f"{self.path}/{_WHOLE_MARKER}")
 
     def read(self, *labels: str) -> DataFrame:
         """The rows of the given batches, or of all."""
@@ -58,55 +82,73 @@ class BatchTable:
 
     def read_labelled(self, *labels: str) -> DataFrame:
         """Like `read`, with each row's label in the column `batch`."""
-        if not files.exists(self.spark, self.path):
-            raise FileNotFoundError(f"No table at {self.path}")
+        path = self.readable_path()
+        if not files.exists(self.spark, path):
+            raise FileNotFoundError(f"No table at {path}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        folders = [f"{self.path}/{BATCH}={label}" for label in labels] or [self.path]
-        return reader.option("basePath", self.path).parquet(*folders)
+        return reader.option("basePath", path).parquet(*[f"{path}/{BATCH}={label}" for label in labels] or [path])
+
+    def readable_path(self) -> str:
+        """The table's folder or, while a `replace` is copying the new content into it, where that content lies."""
+        for name in files.names_matching(self.spark, f"{self.path}{SUCCESSOR_INFIX}*"):
+            folder = self.path + name[name.rindex(SUCCESSOR_INFIX) :]
+            if BatchTable(self.spark, folder).is_whole() and not files.exists(self.spark, f"{folder}/{_COPIED_MARKER}"):
+                return folder
+        return self.path
 
     def with_batch_before(self, rows: DataFrame, label: str) -> DataFrame:
         """`rows` and the last batch that sorts before `label`, if any: a state that a retry finds unchanged."""
         earlier = self.labels(before=label)
         return rows.unionByName(self.read(earlier[-1]), allowMissingColumns=True) if earlier else rows
 
+    def _take_over(self, successor: str) -> None:
+        self.start_over(BatchTable(self.spark, successor).read(), BASE_BATCH)
+        files.write_text(self.spark, f"{successor}/{_COPIED_MARKER}", "")
+
 
 class KeyedTable:
     """A table with one row per key, kept current by upserts.
 
     A batch stores only the rows it changes, and readers take each key's newest row. Once `fold_after` batches have
-    piled up, the next one stores the whole table instead, so a read never opens more batches than that.
+    piled up, the next one stores the whole table instead. Two folders take turns at holding it, so that a retry finds
+    the state before its batch, and no more than twice `fold_after` batches are ever stored.
     """
 
-    _WHOLE = ".whole"
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_after: int = 16):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_after: int = FOLD_AFTER):
+        self.path = path
         self.keys = keys
         self.fold_after = fold_after
-        self._batches = BatchTable(spark, path)
+        self._folders = [BatchTable(spark, f"{path}/{name}") for name in ("even", "odd")]
 
-    def labels(self) -> list[str]:
-        """The labels of the finished upserts, in order."""
-        return [label.removesuffix(self._WHOLE) for label in self._batches.labels()]
+    def last_label(self) -> str | None:
+        """The label of the last finished batch."""
+        return max(self._in_turn(None)[0], default=None)
 
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Insert or replace one row per key, or remove it if an optional column `deleted` says so.
 
-        Labels must be equally long and rise from batch to batch.
+        Labels must rise from batch to batch, and only the last batch may be written again.
         """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        live = self._live_batches(before=label)
-        if len(live) < self.fold_after:
-            self._batches.put(changes, label)
+        live, current, spare = self._in_turn(label)
+        if 0 < len(live) < self.fold_after:
+            current.put(changes, label)
+        elif live:
+            history = current.read_labelled(*live).unionByName(changes.withColumn(BATCH, F.lit(label)))
+            spare.start_over(newest_per_key(history, self.keys).where(~col(DELETED)), label)
         else:
-            history = self._batches.read_labelled(*live).unionByName(changes.withColumn(BATCH, F.lit(label)))
-            self._batches.put(self._newest(history).where(~col(DELETED)), label + self._WHOLE)
+            spare.start_over(changes, label)
+
+    def replace(self, rows: DataFrame, label: str) -> None:
+        """Make `rows` the whole table as of a batch."""
+        self._in_turn(label)[2].start_over(rows.withColumn(DELETED, F.lit(False)), label)
 
     def read(self) -> DataFrame:
         """The current rows."""
         rows = self.read_before(None)
         if rows is None:
-            raise FileNotFoundError(f"No table at {self._batches.path}")
+            raise FileNotFoundError(f"No table at {self.path}")
         return rows
 
     def read_before(self, label: str | None, matching: DataFrame | None = None) -> DataFrame | None:
@@ -114,20 +156,23 @@ class KeyedTable:
 
         Given values of some key columns in `matching`, only their rows are taken, before versions are compared.
         """
-        live = self._live_batches(label)
+        live, current, _ = self._in_turn(label)
         if not live:
             return None
-        history = self._batches.read_labelled(*live)
+        history = current.read_labelled(*live)
         if matching is not None:
             history = history.join(matching.distinct(), matching.columns, "left_semi")
-        rows = self._newest(history) if len(live) > 1 else history.drop(BATCH)
+        rows = newest_per_key(history, self.keys) if len(live) > 1 else history.drop(BATCH)
         return rows.where(~col(DELETED)).drop(DELETED)
 
-    def _live_batches(self, before: str | None) -> list[str]:
-        labels = self._batches.labels(before)
-        last_whole = max((label for label in labels if label.endswith(self._WHOLE)), default="")
-        return [label for label in labels if label >= last_whole]
+    def _in_turn(self, before: str | None) -> tuple[list[str], BatchTable, BatchTable]:
+        """The batches that make up the table `before` a label, the folder that holds them, and the other folder."""
+        labels = [folder.labels(before) if folder.is_whole() else [] for folder in self._folders]
+        turn = labels.index(max(labels))
+        return labels[turn], self._folders[turn], self._folders[1 - turn]
+
 
-    def _newest(self, history: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
-        return history.withColumn("_age", age).where(col("_age") == 1).drop("_age", BATCH)
+def newest_per_key(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of each key's last `batch`."""
+    age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(BATCH)))
+    return history.withColumn("_age", age).where(col("_age") == 1).drop("_age", BATCH)

@@ -1,5 +1,6 @@
 """The event topic: its message format, and its two homes, a Kafka cluster or a stored table."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -8,13 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
+from airmart.functions.conditions import any_of
 from airmart.functions.json_text import to_object
 from airmart.functions.numbers import or_zero
 from airmart.functions.text import null_if_empty
 from airmart.schema import EVENT_FIELDS
 from airmart.sources import files
 from airmart.sources.event_json import decode_events
-from airmart.sources.inbox import Inbox
+from airmart.sources.inbox import BYTES_PER_BATCH, Inbox
 
 MESSAGE_SCHEMA = (
     "partition_id bigint, message_offset bigint, sent_at timestamp, message_key binary, message_value binary"
@@ -29,6 +31,10 @@ FALLBACK_KEY = "invalid-aircraft"
 
 # Left to itself, Spark reads each Kafka partition in one task, however much of the topic it holds.
 MESSAGES_PER_TASK = 500_000
+MESSAGES_PER_BATCH = 500_000_000
+
+# The next offset to read, for some partitions.
+Positions = Mapping[int, int]
 
 
 def message_key(icao24: Column) -> Column:
@@ -63,30 +69,53 @@ def message_lines(messages: DataFrame) -> DataFrame:
     return checked.select(*MESSAGE_POSITION, *EVENT_IDENTITY, one_line.alias("line_text"))
 
 
+def unread(messages: DataFrame, start: Positions | None) -> DataFrame:
+    """The messages at or after their partition's position, by a filter that reaches a Parquet scan."""
+    if not start:
+        return messages
+    partition, offset = map(col, MESSAGE_POSITION)
+    ahead = [(partition == number) & (offset >= position) for number, position in start.items()]
+    return messages.where(any_of([*ahead, ~partition.isin(*start)]))
+
+
 class Topic(Protocol):
     """A partitioned message log. Reads have the columns of `MESSAGE_SCHEMA`."""
 
     def publish(self, messages: DataFrame) -> None:
         """Append `message_key` and `message_value` rows."""
 
-    def read(self) -> DataFrame:
-        """All retained messages."""
+    def read(self, start: Positions | None = None) -> DataFrame:
+        """The retained messages from `start` on. A partition without a position is read from its earliest offset."""
 
-    def stream(self) -> DataFrame:
-        """The messages as a stream from the earliest offsets."""
+    def stream(self, start: Positions | None = None, *, in_order: bool = False) -> DataFrame:
+        """Like `read`, in bounded micro-batches. If `in_order`, none has a lower offset than an earlier one."""
 
 
-def event_stream(topic: Topic) -> DataFrame:
+def event_stream(topic: Topic, *, in_order: bool = True) -> DataFrame:
     """The topic as a stream of events, each with its message's `partition_id`, `message_offset` and `sent_at`."""
-    return decode_messages(topic.stream(), keep=[*MESSAGE_POSITION, "sent_at"])
+    return decode_messages(topic.stream(in_order=in_order), keep=[*MESSAGE_POSITION, "sent_at"])
 
 
 @dataclass(frozen=True)
-class TableTopic(Inbox):
+class TableTopic:
     """A topic kept as a Parquet folder, for archives and for runs without a broker. It takes one writer at a time."""
 
-    schema: str = MESSAGE_SCHEMA
+    spark: SparkSession
+    path: str
     partitions: int = 8
+    bytes_per_batch: int = BYTES_PER_BATCH
+
+    def read(self, start: Positions | None = None) -> DataFrame:
+        """The messages from `start` on. Row groups that lie before it are skipped."""
+        return unread(self._inbox.read(), start)
+
+    def stream(self, start: Positions | None = None, *, in_order: bool = False) -> DataFrame:
+        """Like `read`, as a stream. The files of one delivery are in no order, so `in_order` takes all new ones."""
+        return unread(self._inbox.stream(None if in_order else self.bytes_per_batch), start)
+
+    def append(self, messages: DataFrame) -> None:
+        """Add messages that already have their positions."""
+        self._inbox.append(messages)
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages, partitioned by key. Offsets rise with gaps, which lets tasks number them independently."""
@@ -100,6 +129,10 @@ class TableTopic(Inbox):
             )
         )
 
+    @property
+    def _inbox(self) -> Inbox:
+        return Inbox(self.spark, self.path, MESSAGE_SCHEMA)
+
     def _next_offset(self) -> int:
         if not files.exists(self.spark, self.path):
             return 0
@@ -108,33 +141,42 @@ class TableTopic(Inbox):
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a Kafka cluster. It needs Spark's `spark-sql-kafka-0-10` package, which also gets `options`."""
+    """A topic on a Kafka cluster. It needs Spark's `spark-sql-kafka-0-10` package, which also gets `options`.
+
+    To seek, the connector must be told of all partitions. Give their number if the last ones may lack a position.
+    """
 
     spark: SparkSession
     bootstrap_servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int = 0
 
     def publish(self, messages: DataFrame) -> None:
         """Send messages. Kafka delivers at least once, so a retried task may repeat some."""
         records = messages.select(col("message_key").alias("key"), col("message_value").alias("value"))
         records.write.save(format="kafka", mode="append", **self._options(topic=self.name))
 
-    def read(self) -> DataFrame:
-        """All retained messages."""
-        return self._messages(self.spark.read)
+    def read(self, start: Positions | None = None) -> DataFrame:
+        """The retained messages from `start` on."""
+        return self._messages(self.spark.read, start)
 
-    def stream(self) -> DataFrame:
-        """The messages as a stream from the earliest offsets."""
-        return self._messages(self.spark.readStream)
+    def stream(self, start: Positions | None = None, *, in_order: bool = False) -> DataFrame:
+        """Like `read`, as a stream that is always in order. A restart does not seek, so `start` is also a filter."""
+        return unread(self._messages(self.spark.readStream, start, maxOffsetsPerTrigger=str(MESSAGES_PER_BATCH)), start)
 
     def _options(self, **defaults: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **defaults, **self.options}
 
-    def _messages(self, reader) -> DataFrame:
-        options = self._options(
-            subscribe=self.name, startingOffsets="earliest", maxRecordsPerPartition=str(MESSAGES_PER_TASK)
-        )
+    def _starting_offsets(self, start: Positions | None) -> str:
+        if not start:
+            return "earliest"
+        partitions, earliest = range(max(self.partitions, max(start) + 1)), -2
+        return json.dumps({self.name: {number: start.get(number, earliest) for number in partitions}})
+
+    def _messages(self, reader, start: Positions | None, **limits: str) -> DataFrame:
+        limits["maxRecordsPerPartition"] = str(MESSAGES_PER_TASK)
+        options = self._options(subscribe=self.name, startingOffsets=self._starting_offsets(start), **limits)
         return reader.load(format="kafka", **options).select(
             col("partition").cast("long").alias("partition_id"),
             col("offset").alias("message_offset"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airmart.session import concurrently
 from airmart.sources import files
-from airmart.sources.tables import BATCH, BatchTable
+from airmart.sources.tables import BATCH, SUCCESSOR_INFIX, BatchTable, newest_per_key
 
 BRONZE = "bronze.aircraft_state_events"
 CLEAN = "silver.aircraft_positions_clean"
@@ -20,6 +20,19 @@ RUN_SUMMARY = "gold.pipeline_run_summary"
 MARTS = (COUNTRY_MART, ALTITUDE_MART, LATEST_MART)
 GOLD = (*MARTS, RUN_SUMMARY)
 PUBLISHED = (BRONZE, CLEAN, REJECTED, *GOLD)
+MODELS = "models"
+
+_LAYERS = ("bronze", "silver", "gold", MODELS)
+# What readers see of the gold tables whose stored `{rows}` are not the whole story.
+_PRESENTATION = {
+    COUNTRY_MART: f"""
+        SELECT * EXCEPT ({BATCH}) FROM {{rows}} ORDER BY aircraft_count DESC, position_events DESC, origin_country""",
+    ALTITUDE_MART: f"SELECT * EXCEPT ({BATCH}) FROM {{rows}} ORDER BY position_events DESC, altitude_band",
+    LATEST_MART: f"""
+        SELECT * EXCEPT ({BATCH}, age)
+        FROM (SELECT *, rank() OVER (PARTITION BY icao24 ORDER BY {BATCH} DESC) AS age FROM {{rows}})
+        WHERE age = 1""",
+}
 
 
 class Warehouse:
@@ -35,8 +48,11 @@ class Warehouse:
         return self._tables.setdefault(name, BatchTable(self.spark, f"{self.root}/{name.replace('.', '/')}"))
 
     def read(self, name: str) -> DataFrame:
-        """The stored rows of a table. A missing table raises `FileNotFoundError`."""
-        return self.table(name).read()
+        """The current rows of a table. A missing table raises `FileNotFoundError`."""
+        table = self.table(name)
+        # A batch of the latest-state mart holds only the aircraft that it touched, and supersedes their earlier rows.
+        is_upserted = name == LATEST_MART and len(table.labels()) > 1
+        return newest_per_key(table.read_labelled(), ["icao24"]) if is_upserted else table.read()
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables side by side. Each changes as a whole, but not all at the same moment."""
@@ -46,11 +62,35 @@ class Warehouse:
         """Add one batch to each of several tables, side by side."""
         concurrently(self.spark, *(partial(self.table(name).put, rows, label) for name, rows in tables.items()))
 
+    def define_view(self, name: str, statement: str) -> None:
+        """Keep a view over the tables in the warehouse itself, where every session that registers it finds it."""
+        files.write_text(self.spark, f"{self.table(name).path}.sql", statement)
+
     def register(self) -> None:
-        """Expose the stored tables as catalog views, for SQL such as `SELECT * FROM gold.mart_country_airspace`."""
-        for layer in files.names_matching(self.spark, f"{self.root}/{{bronze,silver,gold,models}}"):
+        """Make the tables and views known to the session, for SQL such as `SELECT * FROM gold.mart_country_airspace`.
+
+        Models also answer to their bare names. The warehouse stays unchanged; a missing one raises `FileNotFoundError`.
+        """
+        layers = [name for name in _LAYERS if files.exists(self.spark, f"{self.root}/{name}")]
+        if not layers:
+            raise FileNotFoundError(f"No warehouse at {self.root}")
+        for layer in layers:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-            for table in files.names_matching(self.spark, f"{self.root}/{layer}/[a-z]*"):
-                folder = f"{self.root}/{layer}/{table}".replace("`", "``")
-                rows = f"SELECT * EXCEPT ({BATCH}) FROM parquet.`{folder}`"
-                self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS {rows}")
+            entries = files.names_matching(self.spark, f"{self.root}/{layer}/[a-z]*")
+            for entry in (entry for entry in entries if SUCCESSOR_INFIX not in entry):
+                name = entry.removesuffix(".sql")
+                self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {self._definition(layer, entry)}")
+                if layer == MODELS:
+                    self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS TABLE {layer}.{name}")
+
+    def sql(self, statement: str) -> DataFrame:
+        """Register the warehouse and run a statement on it."""
+        self.register()
+        return self.spark.sql(statement)
+
+    def _definition(self, layer: str, entry: str) -> str:
+        if entry.endswith(".sql"):
+            return files.read_text(self.spark, f"{self.root}/{layer}/{entry}")
+        folder = self.table(f"{layer}.{entry}").readable_path().replace("`", "``")
+        statement = _PRESENTATION.get(f"{layer}.{entry}", f"SELECT * EXCEPT ({BATCH}) FROM {{rows}}")
+        return statement.format(rows=f"parquet.`{folder}`")

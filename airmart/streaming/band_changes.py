@@ -6,11 +6,11 @@ from pyspark.sql.functions import col
 
 from airmart.operators import curation
 from airmart.operators.sequences import by_offset, with_max_before
+from airmart.scratch import materialize
 from airmart.session import concurrently
 from airmart.sources.tables import KeyedTable
 from airmart.sources.topic import MESSAGE_POSITION
 from airmart.streaming.live_tables import AppendedTable
-from airmart.streaming.runner import cached
 
 _FOLLOWED = ["partition_id", "icao24"]
 
@@ -23,6 +23,8 @@ class BandChanges(AppendedTable):
     computed in parallel, whereas a per-key state function would walk a busy address in a single task.
     """
 
+    needs_offset_order = True
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self._states = KeyedTable(spark, f"{location}/states", _FOLLOWED)
@@ -33,14 +35,11 @@ class BandChanges(AppendedTable):
         return curation.clean(events, keep=MESSAGE_POSITION).select(*_FOLLOWED, "message_offset", state.alias("state"))
 
     def _store(self, rows: DataFrame, label: str) -> None:
-        with cached(rows) as arrived:
-            reports = self._with_stored_states(arrived, label)
-            current = reports.groupBy(*_FOLLOWED).agg(F.max("state").alias("state"))
-            concurrently(
-                self.spark,
-                lambda: self._table.put(_changes(reports), label),
-                lambda: self._states.upsert(current, label),
-            )
+        reports = self._with_stored_states(materialize(rows), label)
+        current = reports.groupBy(*_FOLLOWED).agg(F.max("state").alias("state"))
+        concurrently(
+            self.spark, lambda: self._table.put(_changes(reports), label), lambda: self._states.upsert(current, label)
+        )
 
     def _with_stored_states(self, reports: DataFrame, label: str) -> DataFrame:
         """Add the messages that gave the reports' aircraft their states before this batch."""

@@ -9,13 +9,13 @@ from airmart.functions.numbers import or_zero
 from airmart.operators.frames import no_rows, stack
 from airmart.operators.marts import LAYER_COUNTS
 from airmart.plans import build
-from airmart.session import concurrently
 from airmart.sources import files
 from airmart.sources.event_json import decode_with_additive_fields
+from airmart.sources.inbox import BYTES_PER_BATCH
 from airmart.sources.raw_log import RawLog, file_name_of
-from airmart.sources.topic import Topic, message_lines, with_value_text
+from airmart.sources.topic import Topic, message_lines
 from airmart.sources.warehouse import BRONZE, CLEAN, REJECTED, Warehouse
-from airmart.streaming.drain import ConsumerGroup, append_batch
+from airmart.streaming.drain import ConsumerGroup, LoggedBatch, append_batch
 from airmart.streaming.runner import current_stream_id, run_stream
 
 
@@ -25,23 +25,27 @@ def curate_topic(
     """Add each micro-batch of the topic to the raw log and the warehouse, and refresh the gold tables after it."""
     group.use_for(log.spark, "curation")
 
-    def handle(messages: DataFrame, label: str) -> None:
+    def handle(lines: DataFrame, label: str) -> None:
         _claim(warehouse)
-        concurrently(
-            warehouse.spark,
-            lambda: append_batch(message_lines(messages), group, log, label),
-            lambda: build.add_batch(decode_with_additive_fields(with_value_text(messages)), warehouse, label),
-        )
-        build.refresh_gold(warehouse, label)
+        curate_logged_batch(log, warehouse, append_batch(lines, group, log, label))
 
-    return run_stream(topic.stream(), handle, group.checkpoint, every=every)
+    return run_stream(message_lines(topic.stream()), handle, group.checkpoint, every=every)
+
+
+def curate_logged_batch(log: RawLog, warehouse: Warehouse, batch: LoggedBatch) -> None:
+    """Add a micro-batch's log file to the warehouse and refresh gold, unless a full build has taken the file in."""
+    _claim(warehouse)
+    if not (batch.is_retry and build.was_rebuilt_with(warehouse, batch.file_name)):
+        events = decode_with_additive_fields(log.only(batch.file_name).read(), keep=["file_path"])
+        build.add_batch(events, warehouse, batch.label)
+        build.refresh_gold(warehouse, batch.label)
 
 
 def curate_log(
-    log: RawLog, warehouse: Warehouse, checkpoint: str, every: str | None = None, max_bytes_per_batch: int | None = None
+    log: RawLog, warehouse: Warehouse, checkpoint: str, every: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> StreamingQuery:
     """Watch the raw folder and split each finished file once. Every stored row names its `file_path`."""
-    events = decode_with_additive_fields(log.stream(max_bytes_per_batch), keep=["file_path"])
+    events = decode_with_additive_fields(log.stream(bytes_per_batch), keep=["file_path"])
 
     def handle(batch: DataFrame, label: str) -> None:
         _claim(warehouse)

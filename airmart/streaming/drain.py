@@ -1,6 +1,8 @@
 """Consumers that copy the topic into the raw log."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airmart.operators.skew import in_few_tasks
 from airmart.operators.topic_audit import current_positions
-from airmart.scratch import materialize
+from airmart.scratch import materialize, release
 from airmart.sources import files
 from airmart.sources.raw_log import FINISHED_SUFFIX, TOPIC_PREFIX, RawLog
 from airmart.sources.tables import BatchTable, version_label
@@ -46,9 +48,21 @@ class ConsumerGroup:
         return BatchTable(spark, f"{self.progress_dir}/{self.name}/commits")
 
     def receipts(self, spark: SparkSession) -> BatchTable:
-        """The messages that `resume_from_commits` took, since log lines don't tell their offsets."""
+        """The messages that those two took, since log lines don't tell their offsets."""
         return BatchTable(spark, f"{self.progress_dir}/{self.name}/receipts")
 
+    def file_name(self, batch_name: str) -> str:
+        """The log file of one of the group's batches."""
+        return f"{TOPIC_PREFIX}{self.name}_{batch_name}{FINISHED_SUFFIX}"
+
+
+class LoggedBatch(NamedTuple):
+    """A micro-batch whose lines are safe in the log. If it `is_retry`, readers may have had the file for some time."""
+
+    label: str
+    file_name: str
+    is_retry: bool
+
 
 def drain_topic(topic: Topic, group: ConsumerGroup, log: RawLog, every: str | None = None) -> StreamingQuery:
     """Append each message that the group hasn't read to the log, as one line with all its fields."""
@@ -64,44 +78,67 @@ def drain_capped(topic: Topic, group: ConsumerGroup, log: RawLog, max_messages:
     """Append the group's `max_messages` unread messages with the lowest offsets to the log; return which they were.
 
     Progress is kept in the group's `commits`, from which the next capped drain or `resume_from_commits` goes on.
+    If a capped drain stopped after writing its lines, the next one only completes it.
     """
     if max_messages <= 0:
         raise ValueError(f"max_messages must be positive, not {max_messages}")
-    group.use_for(log.spark, _COMMITTING)
-    messages, commits = topic.read(), group.commits(log.spark)
-    if finished := commits.labels():
-        messages = _unread(messages, materialize(current_positions(commits.read())))
-    taken = materialize(message_lines(_earliest(messages, max_messages)))
-    label = f"capped-{version_label(len(finished))}"
-    log.write(taken, f"{TOPIC_PREFIX}{group.name}_{label}{FINISHED_SUFFIX}")
-    _commit(taken, group, label)
-    return taken.drop("line_text")
+    finished = sum(name.startswith("capped-") for name in group.commits(log.spark).labels())
+    batch_name, receipts = f"capped-{version_label(finished)}", group.receipts(log.spark)
+    start = _positions(group, log)
+    if not log.written(group.file_name(batch_name)):
+        taken = materialize(message_lines(_earliest(topic.read(start), max_messages)))
+        receipts.put(taken.drop("line_text"), batch_name)
+        log.write(taken, group.file_name(batch_name))
+        _commit(group, log.spark, batch_name)
+        release(taken)
+    return receipts.read(batch_name)
 
 
 def resume_from_commits(
-    topic: Topic, commits: DataFrame, group: ConsumerGroup, log: RawLog, every: str | None = None
+    topic: Topic,
+    commits: DataFrame,
+    group: ConsumerGroup,
+    log: RawLog,
+    every: str | None = None,
+    then: Callable[[LoggedBatch], None] | None = None,
 ) -> StreamingQuery:
     """Take over a group from the positions in a commit log, and append only its unread messages to the log.
 
-    A partition without a commit is read from its start. New positions are stored only after their lines are safe.
+    Each partition is read from its commit or from where the group has come since, whichever is further, and from its
+    start if it has neither. New positions are stored only after their lines are safe. `then` gets each logged batch.
     """
-    group.use_for(log.spark, _COMMITTING)
-    positions = materialize(current_positions(commits.where(col("group_id") == group.name)))
+    start = _positions(group, log)
+    for _, partition, offset in current_positions(commits.where(col("group_id") == group.name)).collect():
+        start[partition] = max(offset, start.get(partition, offset))
 
-    def handle(messages: DataFrame, label: str) -> None:
-        with cached(message_lines(_unread(messages, positions))) as lines:
-            append_batch(lines, group, log, label)
-            group.receipts(log.spark).put(lines.drop("line_text"), label)
-            _commit(lines, group, label)
+    def handle(lines: DataFrame, label: str) -> None:
+        batch, batch_name = _logged_batch(group, log, label), _batch_name(log.spark, label)
+        if not batch.is_retry:
+            with cached(lines):
+                group.receipts(log.spark).put(lines.drop("line_text"), batch_name)
+                log.write(lines, batch.file_name)
+            _commit(group, log.spark, batch_name)
+        if then:
+            then(batch)
 
-    return run_stream(topic.stream(), handle, group.checkpoint, every=every)
+    return run_stream(message_lines(topic.stream(start)), handle, group.checkpoint, every=every)
 
 
-def append_batch(lines: DataFrame, group: ConsumerGroup, log: RawLog, label: str) -> None:
+def append_batch(lines: DataFrame, group: ConsumerGroup, log: RawLog, label: str) -> LoggedBatch:
     """Write a micro-batch as a log file of its own. A retry leaves a finished file alone, as readers may have it."""
-    name = f"{TOPIC_PREFIX}{group.name}_{current_stream_id(log.spark)}_{label}{FINISHED_SUFFIX}"
-    if not log.written(name):
-        log.write(lines, name)
+    batch = _logged_batch(group, log, label)
+    if not batch.is_retry:
+        log.write(lines, batch.file_name)
+    return batch
+
+
+def _batch_name(spark: SparkSession, label: str) -> str:
+    return f"{current_stream_id(spark)}_{label}"
+
+
+def _logged_batch(group: ConsumerGroup, log: RawLog, label: str) -> LoggedBatch:
+    file_name = group.file_name(_batch_name(log.spark, label))
+    return LoggedBatch(label, file_name, is_retry=bool(log.written(file_name)))
 
 
 def _earliest(messages: DataFrame, count: int) -> DataFrame:
@@ -111,16 +148,19 @@ def _earliest(messages: DataFrame, count: int) -> DataFrame:
     return messages.where(offset <= bound).orderBy(offset, "partition_id").limit(count)
 
 
-def _unread(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """The messages at or after their partition's position. Stored `positions` have a size that allows a broadcast."""
-    position = col("committed_offset")
-    return messages.join(positions, "partition_id", "left").where(
-        position.isNull() | (col("message_offset") >= position)
-    )
+def _positions(group: ConsumerGroup, log: RawLog) -> dict[int, int]:
+    """How far the group has come in each partition. A batch that stopped between its lines and its commit counts."""
+    group.use_for(log.spark, _COMMITTING)
+    commits = group.commits(log.spark)
+    for batch_name in set(group.receipts(log.spark).labels()) - set(commits.labels()):
+        if log.written(group.file_name(batch_name)):
+            _commit(group, log.spark, batch_name)
+    return dict(commits.read().groupBy("partition_id").max("committed_offset").collect()) if commits.labels() else {}
 
 
-def _commit(taken: DataFrame, group: ConsumerGroup, label: str) -> None:
+def _commit(group: ConsumerGroup, spark: SparkSession, batch_name: str) -> None:
+    taken = group.receipts(spark).read(batch_name)
     reached = taken.groupBy(F.lit(group.name).alias("group_id"), "partition_id").agg(
         (F.max("message_offset") + 1).alias("committed_offset"), F.current_timestamp().alias("committed_at")
     )
-    group.commits(taken.sparkSession).put(reached, label)
+    group.commits(spark).put(reached, batch_name)

@@ -1,16 +1,23 @@
-"""Tables that a stream of raw events keeps current, using Spark's own stateful operators."""
+"""Tables that a stream of raw events keeps current. A micro-batch writes only what it changes."""
 
 from abc import ABC, abstractmethod
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 from pyspark.sql.streaming import StreamingQuery
 
+from airmart.functions.instants import utc_date
 from airmart.functions.numbers import hundredths, mean_of_hundredths
 from airmart.operators import curation, faults, marts
-from airmart.schema import CLEAN_FIELDS
+from airmart.operators.frames import stack
+from airmart.plans.repairs import DatedPositions
+from airmart.schema import ALTITUDE_MART_FIELDS, CLEAN_FIELDS
+from airmart.scratch import materialize
+from airmart.session import concurrently
 from airmart.sources.tables import BatchTable, KeyedTable
+from airmart.sources.topic import Topic, event_stream
 from airmart.streaming.runner import run_stream
 
 
@@ -18,6 +25,7 @@ class LiveTable(ABC):
     """A stored table, together with the checkpoint of the stream that feeds it, under one folder."""
 
     output_mode = "append"
+    needs_offset_order = False
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -27,6 +35,10 @@ class LiveTable(ABC):
         """Feed the table from a stream of raw events, going on where the last call stopped."""
         return run_stream(self._transform(events), self._store, f"{self.location}/checkpoint", self.output_mode, every)
 
+    def follow_topic(self, topic: Topic, every: str | None = None) -> StreamingQuery:
+        """`follow` the events of a topic."""
+        return self.follow(event_stream(topic, in_order=self.needs_offset_order), every)
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The table as of the last finished micro-batch."""
@@ -111,65 +123,67 @@ class RejectionMonitor(UpsertedTable):
 
 
 class AltitudeDistribution(LiveTable):
-    """The altitude mart with exact distinct counts, of which each micro-batch publishes a version.
+    """The altitude mart with exact distinct counts, published after each micro-batch.
 
-    The state holds each band's running totals and the aircraft seen in it. A batch touches only the state of its own
-    aircraft, and adds those that are new in a band to the count of the version before.
+    The stream keeps each band's running totals and names the aircraft that a batch shows in it. Those that the stored
+    sightings lack are added to the band's count.
     """
 
     output_mode = "update"
     _TOTALS = ("position_events", "speed_total")
+    _SIGHTING = ("altitude_band", "icao24")
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self._versions = BatchTable(spark, f"{location}/versions")
+        self._mart = KeyedTable(spark, f"{location}/mart", ["altitude_band"])
+        self._sightings = KeyedTable(spark, f"{location}/sightings", self._SIGHTING)
 
     def read(self) -> DataFrame:
-        newest = self._versions.read(*self._versions.labels()[-1:])
-        return newest.select("altitude_band", "position_events", "aircraft_count", "avg_speed_kmh")
+        return self._mart.read().select(*ALTITUDE_MART_FIELDS)
 
     def _transform(self, events: DataFrame) -> DataFrame:
-        band, is_whole_band = "altitude_band", col("icao24").isNull()
-        return (
-            _with_batch_time(marts.activity(curation.clean(events)))
-            .groupingSets([[band, "icao24"], [band]], band, "icao24")
-            .agg(_is_new().alias("is_new"), *(F.sum(name).alias(name) for name in self._TOTALS))
-            .select(
-                band,
-                (col("is_new") & ~is_whole_band).cast("long").alias("aircraft_count"),
-                *(F.when(is_whole_band, col(name)).alias(name) for name in self._TOTALS),
-            )
-        )
+        activity = marts.activity(curation.clean(events))
+        groups = activity.groupingSets([self._SIGHTING, ["altitude_band"]], *self._SIGHTING)
+        return groups.agg(*(F.sum(name).alias(name) for name in self._TOTALS))
 
     def _store(self, rows: DataFrame, label: str) -> None:
+        updates = materialize(rows)
+        parts, new = [updates.where(col("icao24").isNull())], updates.select(*self._SIGHTING).dropna()
+        if (known := self._sightings.read_before(label, matching=new)) is not None:
+            new = new.join(known, list(self._SIGHTING), "left_anti")
+            parts.append(self._mart.read_before(label))
         # Running totals never fall, so the greatest is the current one.
-        version = (
-            self._versions.with_batch_before(rows, label)
+        mart = (
+            stack([*parts, new.withColumn("aircraft_count", F.lit(1))])
             .groupBy("altitude_band")
             .agg(F.sum("aircraft_count").alias("aircraft_count"), *(F.max(name).alias(name) for name in self._TOTALS))
             .withColumn("avg_speed_kmh", mean_of_hundredths(col("speed_total"), col("position_events"), rounded=True))
         )
-        self._versions.put(version, label)
+        concurrently(self.spark, partial(self._sightings.upsert, new, label), partial(self._mart.replace, mart, label))
 
 
-class DistinctPositions(AppendedTable):
+class DistinctPositions(LiveTable):
     """Each distinct clean position once, however far apart and however spelled its copies arrive.
 
-    On a stream, `dropDuplicates` would send all copies of a position to one task. An aggregation merges them first.
+    The stored table is the only memory. A batch merges its own copies before they are shuffled, and is compared with
+    the stored positions of its own event dates.
     """
 
-    output_mode = "update"
-
-    def _transform(self, events: DataFrame) -> DataFrame:
-        seen = _with_batch_time(curation.clean(events)).groupBy(*CLEAN_FIELDS).agg(_is_new().alias("is_new"))
-        return seen.where("is_new").drop("is_new")
-
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self._table = DatedPositions(spark, f"{location}/table")
 
-def _with_batch_time(rows: DataFrame) -> DataFrame:
-    """Add `batch_at`. In a stream, the current timestamp is that of the micro-batch, and a retry gets the same one."""
-    return rows.withColumn("batch_at", F.current_timestamp())
+    def read(self) -> DataFrame:
+        return self._table.read().select(*CLEAN_FIELDS)
 
+    def _transform(self, events: DataFrame) -> DataFrame:
+        return curation.clean(events)
 
-def _is_new() -> Column:
-    """An aggregate that tells whether this micro-batch is the first with rows of a group."""
-    return F.min("batch_at") == F.max("batch_at")
+    def _store(self, rows: DataFrame, label: str) -> None:
+        arrived = materialize(rows.distinct())
+        dates = [day for (day,) in arrived.select(utc_date("observed_at").cast("string")).distinct().collect()]
+        # As structs, positions also match where they hold nulls.
+        position = marts.position().alias("position")
+        seen = self._table.read_dates(dates).where(col("delivery") != label).select(position)
+        new = arrived.select(position).join(seen, "position", "left_anti")
+        self._table.add_positions(new.select("position.*"), label)

@@ -12,7 +12,10 @@ from tests.support import assert_same_rows, expected, plan_of, records, settings
 
 QUERIES = all_queries()
 EXACT = [name for name in QUERIES if has_plain_sql(name)]
-NEED_A_RAW_FILE = ["load_bronze", "carry_additive_fields", "build_warehouse", "compact_raw_log"]
+NEED_A_RAW_FILE = [
+    *("load_bronze", "carry_additive_fields", "type_additive_fields", "build_warehouse", "catch_up_warehouse"),
+    *("compact_raw_log", "repair_log_from_topic"),
+]
 
 
 @pytest.fixture(scope="class")

@@ -9,9 +9,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from airmart.operators import quality
-from airmart.plans import build, gates, models, release
+from airmart.plans import build, gates, models, release, runs
 from airmart.schema import CLEAN_FIELDS
-from airmart.sources.warehouse import ALTITUDE_MART, CLEAN, GOLD, LATEST_MART, PUBLISHED, REJECTED, Warehouse
+from airmart.sources.warehouse import ALTITUDE_MART, BRONZE, CLEAN, GOLD, LATEST_MART, PUBLISHED, REJECTED, Warehouse
 from tests.support import NAN, assert_same_rows, at, event, frame, stored_files, tuples, write_log_file
 
 FAULTS = [{"latitude": 91.0}, {"icao24": ""}, {"velocity": None}, {"baro_altitude": -5.0}, {"observed_at": None}]
@@ -135,7 +135,9 @@ def test_tasks_that_die_while_writing_neither_lose_nor_double_an_event(spark, tm
     assert list(evidence["metrics"].values()) == [500, 495, 5, 40, 7, 4, 99.0]
 
 
-@pytest.mark.parametrize("job", [lambda missing: gates.check_warehouse(missing, missing.root), models.build_models])
+@pytest.mark.parametrize(
+    "job", [lambda missing: gates.check_warehouse(missing, missing.root), models.build_models, Warehouse.register]
+)
 def test_a_missing_warehouse_is_an_error(spark, tmp_path, job):
     with pytest.raises(FileNotFoundError):
         job(Warehouse(spark, str(tmp_path)))
@@ -150,6 +152,23 @@ def test_models_agree_with_the_marts_and_staging_copies_nothing(spark, site):
     assert tuples(models.model_test_results(site.warehouse), "status") == [("PASS",)] * 10
 
 
+def test_a_new_session_reads_named_logs_typed_fields_and_a_current_staging_view(spark, tmp_path):
+    site = release.Site(spark, str(tmp_path))
+    for name, count in (("first", 9), ("second", 2), ("first", 1)):
+        release.land_feeds({name: frame(spark, [event(icao24=name)] * count)}, site)
+    write_log_file(Path(site.log.folder), "outside.jsonl", [event(squawk="7700")])
+    build.build_warehouse(site.log, site.warehouse, typed_fields=True)
+    models.build_models(site.warehouse)
+    by_log = runs.summaries_by_log(site.warehouse, ["none"])
+    assert tuples(by_log, "log_name", "raw_events") == [("first", 1), ("none", 0), ("outside.jsonl", 1), ("second", 2)]
+
+    site.warehouse.table(CLEAN).put(site.warehouse.read(CLEAN).limit(1), "later")
+    before, opened = stored_files(site.warehouse.root), Warehouse(spark.newSession(), site.warehouse.root)
+    answers = opened.sql(f"SELECT (SELECT max(squawk) FROM {BRONZE}), (SELECT count(*) FROM {models.STAGING})")
+    assert tuple(answers.first()) == ("7700", 5)
+    assert stored_files(site.warehouse.root) == before
+
+
 def test_column_tests_count_rows_or_values(spark):
     rows = spark.createDataFrame([(band,) for band in ("low", "odd", "odd", "odd", None, None)], "band string")
     tests = [quality.not_null("band"), quality.unique("band"), quality.accepted_values("band", ["low"])]

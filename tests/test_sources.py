@@ -24,11 +24,13 @@ from tests.support import (
     column,
     event,
     frame,
+    interrupted,
     log_lines,
     message,
     plan_of,
     positions,
     records,
+    settings,
     tuples,
     write_log_file,
 )
@@ -50,8 +52,24 @@ def test_decoding_widens_numbers_and_spells_scalars_as_text(spark):
     assert tuples(decoded, "icao24", "callsign", "longitude", "latitude") == [("123", "true", 7.0, None)]
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    text = r'{"icao24":400e12, "\u0063allsign" : 1.50 , "source": "\"icao24\":1.0}", "note": {"source": 1e2}}'
+    decoded = decode_events(lines(spark, text))
+    assert tuples(decoded, "icao24", "callsign", "source") == [("400e12", "1.50", '"icao24":1.0}')]
+
+
+def test_the_standard_words_for_what_is_not_finite_are_numbers(spark):
+    text = '{"velocity": "NaN", "longitude": Infinity, "latitude": "-Infinity", "note": {"velocity": "+INF"}}'
+    decoded = decode_events(lines(spark, text)).select("velocity", "longitude", "latitude")
+    assert_same_rows(decoded, [{"velocity": NAN, "longitude": INF, "latitude": -INF}])
+
+
 @pytest.mark.parametrize(
-    "text", ['{"icao24": "a"', "[]", "null", "{} {}", '{"longitude": "1"}', '{"on_ground": 1}', '{"velocity": true}']
+    "text",
+    [
+        *('{"icao24": "a"', "[]", "null", "{} {}", '{"icao24":"a"},null]} junk', '{"icao24": 01}'),
+        *('{"longitude": "1"}', '{"on_ground": 1}', '{"velocity": true}', '{"velocity": "+INF"}', '{"velocity": -INF}'),
+    ],
 )
 def test_decoding_fails_on_malformed_and_incompatible_lines(spark, text):
     with pytest.raises(Exception, match="Malformed or incompatible JSON"):
@@ -174,6 +192,26 @@ def test_kafka_records_map_to_messages_and_back(spark, monkeypatch):
     save.assert_called_once_with(mode="append", topic="states", **shared)
 
 
+def test_a_kafka_stream_seeks_and_bounds_its_batches(spark):
+    """No broker takes part here either."""
+    messages = frame(spark, [message(offset, event(), partition=1) for offset in (4, 5)], "topic_messages")
+    session = Mock()
+    session.readStream.load.return_value = messages.toDF("partition", "offset", "timestamp", "key", "value")
+    stream = KafkaTopic(session, "broker.example:9092", "states", partitions=3).stream({1: 5})
+    options = session.readStream.load.call_args.kwargs
+    assert json.loads(options["startingOffsets"]) == {"states": {"0": -2, "1": 5, "2": -2}}
+    assert int(options["maxOffsetsPerTrigger"]) > 0
+    assert column(stream, "message_offset") == [5]
+
+
+def test_positions_reach_the_scan_of_a_stored_topic(spark, tmp_path):
+    topic = TableTopic(spark, str(tmp_path))
+    topic.append(frame(spark, [message(offset, event(), offset % 2) for offset in range(6)], "topic_messages"))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThanOrEqual(message_offset,3)" in plan_of(topic.read({0: 3}))
+    assert sorted(column(topic.read({0: 3}), "message_offset")) == [1, 3, 4, 5]
+
+
 def test_csv_keeps_every_value(spark, tmp_path):
     texts = [None, "", " ", " padded ", 'a,"b"', '""', "back\\", '\\"', "line\nbreak", "cr\r\nlf\r", "#雲砂"]
     texts += ["nul,\0", "x" * 5000]
@@ -194,6 +232,28 @@ def test_a_batch_written_again_replaces_itself(spark, tmp_path):
     assert column(table.read(), "id") == [7]
 
 
+@pytest.mark.parametrize("writes", [1, 2])
+def test_a_replacement_that_stops_leaves_a_readable_table(spark, tmp_path, writes):
+    table = BatchTable(spark, str(tmp_path / "table"))
+    for label in "ab":
+        table.put(spark.range(1), label)
+    with interrupted(DataFrameWriter, "parquet", after_calls=writes):
+        table.replace(spark.range(7, 8))
+    wanted = [0, 0] if writes == 1 else [7]
+    assert column(BatchTable(spark, table.path).read(), "id") == wanted
+    table.put(spark.range(9, 10), "c")
+    assert sorted(column(table.read(), "id")) == [*wanted, 9]
+
+
+def test_forty_upserts_leave_few_folders(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], fold_after=4)
+    for version in range(40):
+        row = spark.range(version, version + 1, numPartitions=1).withColumn("key", F.lit(version % 3))
+        table.upsert(row, version_label(version))
+    assert sorted(column(table.read(), "id")) == [37, 38, 39]
+    assert len(list(tmp_path.rglob("batch=*"))) == 8
+
+
 def test_upserts_and_deletions_survive_folding_and_retries(spark, tmp_path):
     table, wanted = KeyedTable(spark, str(tmp_path / "table"), ["key"], fold_after=2), {}
     changes = [{"a": 1, None: 1}, {"b": 2}, {"a": None, "b": 3}, {None: 4}, {"a": 5, "b": None}]

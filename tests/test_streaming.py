@@ -1,18 +1,19 @@
 """Streams across restarts, retried micro-batches and late events."""
 
 import json
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.functions import col
 
-from airmart.plans import build, release, repairs
-from airmart.sources import dataset
+from airmart.plans import build, release, repairs, runs
+from airmart.sources import dataset, files
 from airmart.sources.inbox import Inbox, deliveries
 from airmart.sources.raw_log import RawLog
-from airmart.sources.tables import BatchTable
 from airmart.sources.topic import TableTopic, event_stream
-from airmart.sources.warehouse import RUN_SUMMARY, Warehouse
+from airmart.sources.warehouse import BRONZE, GOLD, LATEST_MART, RUN_SUMMARY, Warehouse
 from airmart.streaming import live_tables
 from airmart.streaming.band_changes import BandChanges
 from airmart.streaming.contact_sessions import ContactSessions
@@ -28,6 +29,7 @@ from tests.support import (
     frame,
     interrupted,
     message,
+    records,
     stored_files,
     tuples,
     write_log_file,
@@ -138,6 +140,77 @@ def test_resuming_commits_only_after_the_lines_are_safe(spark, topic, group, log
     assert logged(log) == [2, 5, 6]
 
 
+def test_resuming_goes_on_from_a_capped_drain(spark, topic, group, log):
+    no_commits = frame(spark, [], "consumer_commits")
+    send(topic, 0, 1)
+    resume_from_commits(topic, no_commits, group, log)
+    send(topic, 2, 3)
+    drain_capped(topic, group, log, 1)
+    resume_from_commits(topic, no_commits, group, log)
+    assert logged(log) == [0, 1, 2, 3]
+
+    send(topic, 4)
+    with interrupted(RawLog, "write"):
+        resume_from_commits(topic, no_commits, group, log)
+    drain_capped(topic, group, log, 1)
+    resume_from_commits(topic, no_commits, group, log)
+    assert logged(log) == [0, 1, 2, 3, 4]
+
+
+def test_a_backlog_drains_fully_in_several_committed_batches(topic, group, log):
+    for offset in range(3):
+        send(topic, offset)
+    drain_topic(replace(topic, bytes_per_batch=3000), group, log)
+    assert logged(log) == [0, 1, 2]
+    assert len(log.written("*")) == len(list(Path(group.checkpoint, "commits").glob("[0-9]*"))) >= 3
+
+
+@pytest.mark.parametrize("rebuild", [lambda site: build.rebuild_gold(site.warehouse), runs.full_run])
+def test_a_rebuild_between_a_stop_and_the_retry_doubles_nothing(spark, tmp_path, topic, rebuild):
+    site = release.Site(spark, str(tmp_path / "site"))
+    send(topic, 0, 1)
+    with interrupted(build, "add_batch"):
+        release.follow_topic(topic, site)
+    rebuild(site)
+    send(topic, 2)
+    assert release.release_topic(topic, site)["metrics"]["raw_events"] == site.warehouse.read(BRONZE).count() == 3
+
+
+def test_a_stopped_catch_up_is_credited_to_the_next_run(spark, tmp_path, topic):
+    site, no_commits = release.Site(spark, str(tmp_path / "site")), frame(spark, [], "consumer_commits")
+    send(topic, 0, 1)
+    with interrupted(RawLog, "write"):
+        runs.catch_up_run(topic, no_commits, site)
+    runs.full_run(site)
+    send(topic, 2)
+    runs.catch_up_run(topic, no_commits, site)
+    history = site.warehouse.read(runs.RUN_HISTORY)
+    assert tuples(history, "run_no", "new_events", "changed_aircraft", "raw_events") == [(1, 2, 1, 2), (2, 1, 1, 3)]
+
+
+def test_a_batch_writes_only_its_own_aircraft_and_the_marts_equal_a_rebuild(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(build, "FOLD_AFTER", 2)
+    warehouse = Warehouse(spark, str(tmp_path))
+
+    def add(label, events):
+        build.add_batch(frame(spark, events), warehouse, label)
+        build.refresh_gold(warehouse, label)
+
+    add("v0", [event(icao24=f"a{number}") for number in range(20)])
+    for _ in range(2):
+        add("v1", [event(9, icao24="a7", origin_country=None, on_ground=True), event(velocity=None)])
+    for table in ("state/aircraft_activity/*", "gold/mart_aircraft_latest_state"):
+        assert set(column(spark.read.parquet(f"{tmp_path}/{table}/batch=v1"), "icao24")) == {"a7"}
+    assert_same_rows(warehouse.sql(f"TABLE {LATEST_MART}"), warehouse.read(LATEST_MART))
+
+    add("v2", [event(5, icao24="a7", origin_country="Y"), event(icao24="new")])
+    assert warehouse.table(LATEST_MART).labels() == ["base"]
+    incremental = {name: records(warehouse.read(name).drop("completed_at")) for name in GOLD}
+    build.rebuild_gold(warehouse)
+    for name, rows in incremental.items():
+        assert_same_rows(rows, warehouse.read(name).drop("completed_at"))
+
+
 def test_a_streamed_warehouse_survives_a_stop_and_a_batch_rebuild(spark, tmp_path, topic):
     root = str(tmp_path / "site")
     send(topic, 0, 1)
@@ -203,7 +276,7 @@ def follow_with_a_retry(kind, inbox, as_stream, history, location):
     inbox.append(first)
     kind(inbox.spark, location).follow(as_stream(inbox))
     inbox.append(second)
-    with interrupted(BatchTable, "put_labelled"):
+    with interrupted(files, "swap_partitions"):
         kind(inbox.spark, location).follow(as_stream(inbox))
     inbox.append(third)
     kind(inbox.spark, location).follow(as_stream(inbox))
@@ -224,15 +297,18 @@ def test_a_batch_touches_only_its_own_part_of_the_altitude_mart(spark, tmp_path)
     assert tuples(mart.read(), "*") == [("ground", 5, 5, 360.0), ("medium", 17, 16, 324.0)]
 
 
-def test_copies_merge_before_they_are_shuffled_and_come_out_once(spark, tmp_path, capsys):
+def test_copies_come_out_once_without_stream_state_or_a_look_at_other_dates(spark, tmp_path):
     inbox = Inbox(spark, str(tmp_path / "inbox"), dataset.STATE_EVENT_SCHEMA)
     distinct = live_tables.DistinctPositions(spark, str(tmp_path / "live"))
+    # A file corrupted on purpose, which would fail any batch that read its date.
+    unreadable = tmp_path / "live/table/event_date=2020-01-01/delivery=old/part-0.parquet"
+    unreadable.parent.mkdir(parents=True)
+    unreadable.write_text("no Parquet")
     for zero in (0.0, -0.0):
-        inbox.append(frame(spark, [event(vertical_rate=zero, true_track=NAN)] * 100))
-        stream = distinct.follow(inbox.stream())
+        inbox.append(frame(spark, [event(vertical_rate=zero, true_track=NAN, callsign=None)] * 100))
+        assert state_rows_updated(distinct.follow(inbox.stream())) == 0
+    unreadable.unlink()
     assert distinct.read().count() == 1
-    stream.explain()
-    assert "HashAggregate" in capsys.readouterr().out.rpartition("Exchange")[2]
 
 
 def test_a_late_event_bridges_two_sessions(spark, tmp_path):

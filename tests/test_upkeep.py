@@ -6,11 +6,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from airmart.plans import build, compaction, incremental, repairs
+from airmart.plans import build, compaction, incremental, log_repair, repairs
 from airmart.queries import upkeep
 from airmart.sources.dataset import state_events
 from airmart.sources.raw_log import RawLog
 from airmart.sources.tables import BatchTable
+from airmart.sources.topic import TableTopic
 from airmart.sources.warehouse import BRONZE, CLEAN, REJECTED, Warehouse
 from tests.support import (
     INF,
@@ -21,6 +22,7 @@ from tests.support import (
     expected,
     frame,
     interrupted,
+    message,
     records,
     stored_files,
     tuples,
@@ -49,6 +51,19 @@ def test_a_mart_goes_on_after_a_stop_without_the_events_it_has_seen(spark, awkwa
     assert stored_files(tmp_path) == before
 
 
+@pytest.mark.parametrize("kind", [incremental.LatestStateMart, incremental.CountryMartHistory])
+def test_catching_up_in_the_middle_of_a_day_loses_nothing(spark, tmp_path, kind):
+    landings = [(0, "a"), (DAY, "a"), (DAY + 60, "b"), (DAY + 90, "a"), (2 * DAY, "c")]
+    events = frame(spark, [event(second, icao24=name, landed_at=at(second)) for second, name in landings])
+    early, whole = (kind(spark, str(tmp_path / name)) for name in ("early", "whole"))
+    early.catch_up(events.where(F.col("landed_at") <= at(DAY + 60)))
+    with pytest.raises(ValueError, match="only 1 are given"):
+        early.catch_up(events.where(F.col("landed_at") > at(DAY + 60)))
+    for mart in (early, whole):
+        mart.catch_up(events)
+    assert_same_rows(early.read(), whole.read())
+
+
 def test_a_day_of_only_invalid_events_still_gets_a_version(spark, tmp_path):
     history = incremental.CountryMartHistory(spark, str(tmp_path))
     invalid = [event(velocity=None, landed_at=at(day * DAY)) for day in (-1, 1)]
@@ -131,6 +146,27 @@ def test_compaction_keeps_every_line_spreads_copies_and_replaces_its_output(spar
     assert rebuilt.read(BRONZE).count() == 300
 
 
+def test_a_log_of_blank_lines_compacts_to_nothing(spark, tmp_path):
+    write_log_file(tmp_path / "source", "blank.jsonl", ["", " \t"])
+    source, target = (RawLog(spark, str(tmp_path / name)) for name in ("source", "target"))
+    assert compaction.compact_log(source, target).collect() == []
+
+
 def test_a_log_is_not_compacted_into_itself(spark, tmp_path):
     with pytest.raises(ValueError, match="own folder"):
         compaction.compact_log(RawLog(spark, str(tmp_path)), RawLog(spark, f"{tmp_path}/"))
+
+
+def test_a_repair_mends_only_the_drained_files_and_a_second_finds_nothing(spark, tmp_path):
+    source, repaired, again = (RawLog(spark, str(tmp_path / name)) for name in ("source", "repaired", "again"))
+    topic, values = TableTopic(spark, str(tmp_path / "topic")), ["retried", "retried", "doubled", "lost"]
+    topic.append(frame(spark, [message(*numbered) for numbered in enumerate(values)], "topic_messages"))
+    write_log_file(tmp_path / "source", "topic_a.jsonl", ["retried", "doubled", "doubled", "expired", "expired"])
+    write_log_file(tmp_path / "source", "direct_a.jsonl", ["doubled"])
+    before = stored_files(source.folder)
+
+    mended = log_repair.repair_log(topic, source, repaired)
+    assert tuples(mended, "*") == [("doubled", 1, 2), ("lost", 1, 0), ("retried", 2, 1)]
+    assert log_repair.repair_log(topic, repaired, again).collect() == []
+    assert sorted(column(again.read(), "line_text")) == sorted([*values, "expired", "expired", "doubled"])
+    assert stored_files(source.folder) == before
