@@ -53,7 +53,7 @@ def main_text(page: Page, template: Template) -> str:
 
     A slot weighs what it holds on the host's average page, so a short article still wins over a long advert. Ties go
     to the earlier frame. If that frame lies in an `article` element, all of that is kept; otherwise the text from the
-    frame's first block to its last, and the headline before it.
+    frame's first block to its last, with the headline and lead before it.
     """
     layout = template.match(page.tokens)
     blocks = _without_menus([block for block in page.blocks if _is_content(block, page, template, layout)])
@@ -75,7 +75,8 @@ def main_text(page: Page, template: Template) -> str:
     frames = [places[block.element].frame for block in blocks]
     first, end = frames.index(main), len(frames) - frames[::-1].index(main)
     headline = max((i for i in range(end) if blocks[i].element.tag == "h1"), default=first)
-    lead = [blocks[i] for i in range(headline, first) if frames[i] is frames[headline]]
+    wraps_both = main.parent and places[main.parent].frame is frames[headline] and frames[headline].tag != "body"
+    lead = [blocks[i] for i in range(headline, first) if wraps_both or frames[i] is frames[headline]]
     return " ".join(block.text for block in (*lead, *blocks[first:end]))
 
 

@@ -13,12 +13,12 @@ import xxhash
 
 # Elements that only arrange their content, and those that hold a paragraph's worth of text or a list of such.
 BOX_TAGS = frozenset("html body div section article main header footer nav aside form td center dialog menu".split())
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TEXT_TAGS = frozenset(
-    "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table tr th caption figure figcaption address details "
-    "summary fieldset".split()
+    "p ul ol li dl dt dd blockquote pre table tr th caption figure figcaption address details summary fieldset".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_BLOCK_TAGS = BOX_TAGS | _TEXT_TAGS
+_BLOCK_TAGS = BOX_TAGS | _HEADING_TAGS | _TEXT_TAGS
 # The open elements that a tag ends without a closing tag. Any block ends a paragraph.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"tr", "td", "th"}
@@ -31,7 +31,8 @@ _FURNITURE_WORDS = frozenset(
     "popup modal dialog newsletter subscribe signup ad ads advert adverts advertisement promo sponsor sponsored "
     "comment comments replies".split()
 )
-_HEADER_WORDS = frozenset({"header", "masthead", "topbar"})
+_HEADER_WORDS = frozenset({"header", "masthead", "topbar", "navbar", "banner", "logo"})
+_ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 # A class such as "has-sidebar" describes the layout around an element and not the element.
 _LAYOUT_WORDS = frozenset({"has", "with", "without", "no", "tag", "category"})
 
@@ -56,6 +57,7 @@ class Element:
     role: int
     parent: "Element | None"
     is_furniture: bool = False
+    is_header: bool = False
     unnamed_boxes: int = 0
 
 
@@ -112,7 +114,7 @@ class Page:
             self._pieces.append(" " if tag in ("br", "hr") else "")
             return
         self._in_link = tag == "a" or (self._in_link and tag not in BOX_TAGS)
-        name, is_furniture = self._describe(tag, attributes)
+        name, is_furniture, is_header = self._describe(tag, attributes)
         if tag not in _BLOCK_TAGS and not is_furniture:
             return
         self._end_block()
@@ -122,15 +124,25 @@ class Page:
         if not name and (tag == "td" or (tag == "div" and parent.tag == "body")):
             parent.unnamed_boxes += 1
             name = str(parent.unnamed_boxes)
-        self._current = Element(tag, _token(parent.role, f"<{tag} {name}"), parent, is_furniture)
+        self._current = Element(tag, _token(parent.role, f"<{tag} {name}"), parent, is_furniture, is_header)
         self._open_tags[tag] += 1
         self.elements.append(self._current)
         self.tokens.append(self._current.role)
-        if not self._has_content and (tag == "main" or (tag == "h1" and self._open_tags["article"])):
-            # Whatever wraps the declared content is no furniture, even if it is a form or is named after its sidebar.
-            self._has_content = True
-            while parent:
-                parent.is_furniture, parent = False, parent.parent
+        if not self._has_content and tag in ("main", "h1"):
+            self._clear_wrappers(is_declared=tag == "main" or self._open_tags["article"] > 0)
+
+    def _clear_wrappers(self, is_declared: bool) -> None:
+        """What wraps the content is no furniture, even if it is a form or is named after its sidebar.
+
+        A headline outside an article marks the content only if it isn't in a header, where it would name the site.
+        """
+        wrappers = [self._current]
+        while wrappers[-1].parent:
+            wrappers.append(wrappers[-1].parent)
+        if is_declared or not any(wrapper.is_header for wrapper in wrappers):
+            for wrapper in wrappers:
+                wrapper.is_furniture &= wrapper.tag in ("aside", "nav", "footer")
+            self._has_content = not any(wrapper.is_furniture for wrapper in wrappers)
 
     def _close(self, tag: str) -> None:
         if tag == "a" or tag in _BLOCK_TAGS:
@@ -146,15 +158,17 @@ class Page:
         self._open_tags[self._current.tag] -= 1
         self._current = self._current.parent
 
-    def _describe(self, tag: str, attributes: str) -> tuple[str, bool]:
-        """The name that tells an element from its siblings, and whether the markup calls it furniture."""
-        if tag in ("html", "body"):
-            return "", False
+    def _describe(self, tag: str, attributes: str) -> tuple[str, bool, bool]:
+        """The name that tells an element from its siblings, and whether the markup calls it furniture and a header."""
+        if tag in ("html", "body") or self._open_tags["pre"]:
+            return "", False, False
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-        names = [name for key in ("class", "id", "role") if key in values for name in values[key].split()]
+        # The id of a heading is usually made from its text.
+        keys = ("class",) if tag in _HEADING_TAGS else ("class", "id", "role")
+        names = [name for key in keys if key in values for name in values[key].split()]
         phrases = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names]
         words = set().union(*filter(_LAYOUT_WORDS.isdisjoint, phrases))
-        is_header = tag == "header" or not words.isdisjoint(_HEADER_WORDS)
+        is_header = (tag == "header" or not words.isdisjoint(_HEADER_WORDS)) and words.isdisjoint(_ARTICLE_WORDS)
         is_furniture = (
             tag in _FURNITURE_TAGS
             or not words.isdisjoint(_FURNITURE_WORDS)
@@ -163,7 +177,7 @@ class Page:
             or ("style" in values and _INVISIBLE.search(values["style"]) is not None)
             or (tag not in _BLOCK_TAGS and self._open_tags[tag] > 0)
         )
-        return _SERIAL_NUMBER.sub("", names[0]) if names else "", is_furniture
+        return _SERIAL_NUMBER.sub("", names[0]) if names else "", is_furniture, is_header
 
 
 def _token(parent_role: int, content: str) -> int:

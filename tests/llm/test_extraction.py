@@ -89,6 +89,9 @@ def test_classes_that_cross_or_are_out_of_order_do_not_fit():
         ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>no --><p>yes</i></div>', "yes"),
         ("<p>a <span hidden>b <span>c</span> d</span> e<p style='display: none'>f", "a e"),
         ("<p>See <a href=x>it</a>.<ul><li>one<li>two</ul><ol><li><a>home</a><li><a>up</a>", "See it. one two"),
+        ("<div id=masthead><h1>Site</h1></div><div class=sidebar-left><h1>T</h1><p>x<p class=ad>y</div>", "T x"),
+        ("<div id=a><h1>T</h1><div id=b>lead</div><div id=c><p>long text</div><div id=d>by</div>", "T lead long text"),
+        ("<h2 id=related-work>Work</h2><pre>x <span class=comment># y</span></pre>", "Work x # y"),
         ("<p>cut<a href='", "cut"),
         ("<nav>only a menu</nav>", ""),
     ],
