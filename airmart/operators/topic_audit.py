@@ -1,6 +1,6 @@
 """Audits of the topic and its consumers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
@@ -48,8 +48,8 @@ def current_positions(commits: DataFrame) -> DataFrame:
 def consumer_lag(messages: DataFrame, commits: DataFrame, block_size: int = OFFSETS_PER_SLICE) -> DataFrame:
     """The unread messages of every consumer group in every partition. Gaps in the offsets don't count.
 
-    Messages are summed once per block of offsets. A group takes the blocks after its position whole, and looks at
-    single messages only in the block that holds it, so the work doesn't multiply by the number of groups.
+    Messages are summed once per block of offsets. A group takes the running sum of the blocks after its position, and
+    looks at single messages only in the block that holds it, so the work doesn't multiply by the number of groups.
     """
     numbered = messages.select(*MESSAGE_POSITION, "sent_at", F.floor(col("message_offset") / block_size).alias("block"))
     blocks = materialize(
@@ -65,14 +65,19 @@ def consumer_lag(messages: DataFrame, commits: DataFrame, block_size: int = OFFS
         .join(current_positions(commits), pair, "left")
         .withColumn("own_block", F.floor(col("committed_offset") / block_size))
     )
-    whole_blocks = positions.join(blocks, "partition_id").where(own_block.isNull() | (col("block") > own_block))
+    from_here_on = Window.partitionBy("partition_id").orderBy(F.desc_nulls_last("block"))
+    whole_blocks = (
+        stack([blocks, positions.withColumn("block", own_block + 1)])
+        .withColumns({"unread": F.sum("unread").over(from_here_on), "sent_at": F.min("sent_at").over(from_here_on)})
+        .where(col("group_id").isNotNull())
+    )
     single_messages = (
         positions.join(numbered.withColumnRenamed("block", "own_block"), ["partition_id", "own_block"])
         .where(col("message_offset") >= col("committed_offset"))
         .withColumn("unread", F.lit(1))
     )
     return (
-        stack([positions, whole_blocks, single_messages])
+        stack([whole_blocks, single_messages])
         .groupBy(*pair, "committed_offset")
         .agg(or_zero(F.sum("unread")).alias("unread_messages"), F.min("sent_at").alias("oldest_unread_at"))
     )

@@ -8,7 +8,6 @@ from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from airmart.scratch import temporary_dir
@@ -39,7 +38,7 @@ def replay_log(spark: SparkSession, data_dir: str, job: Callable[[RawLog], Resul
     """Lay `raw_log_lines` out in a new raw folder, whole files at a time. Returns the job's last result."""
     with temporary_dir(spark, "raw") as folder:
         log = RawLog(spark, folder)
-        for lines in deliveries(dataset.raw_log_lines(spark, data_dir), F.hash("file_name"), count):
+        for lines in deliveries(dataset.raw_log_lines(spark, data_dir), col("file_name"), count):
             log.restore(lines)
             result = job(log)
         return result

@@ -6,6 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType
 
 BYTES_PER_BATCH = 64 * 2**30
 
@@ -42,15 +43,22 @@ def file_stream(spark: SparkSession, max_bytes_per_batch: int | None) -> DataStr
 
 
 def deliveries(history: DataFrame, order: Column, count: int) -> list[DataFrame]:
-    """Cut `history` into up to `count` consecutive, similarly large ranges of a non-null integer or timestamp."""
-    if count <= 1:
-        return [history]
-    shares = [part / count for part in range(1, count)]
-    quantiles = history.select(F.percentile_approx(order.cast("long"), shares, _CUT_ACCURACY)).first()[0]
-    if not quantiles:
+    """Cut `history` into up to `count` consecutive ranges of a non-null integer, timestamp or string.
+
+    The bounds reach the scan, so that each delivery reads only its own row groups.
+    """
+    cuts = _cuts(history, order, count) if count > 1 else []
+    if not cuts:
         return [history]
-    # In the column's own type, the bounds reach the scan, and each delivery reads only its row groups.
-    data_type = history.select(order).schema[0].dataType
-    cuts = [F.lit(quantile).cast(data_type) for quantile in sorted(set(quantiles))]
     between = [(order > low) & (order <= high) for low, high in pairwise(cuts)]
     return [history.where(condition) for condition in (order <= cuts[0], *between, order > cuts[-1])]
+
+
+def _cuts(history: DataFrame, order: Column, count: int) -> list[Column]:
+    """Quantiles or, as strings have none, values drawn by their hash."""
+    data_type = history.select(order).schema[0].dataType
+    if data_type == StringType():
+        values = F.array_compact(F.array(*(F.min_by(order, F.hash(order, F.lit(part))) for part in range(1, count))))
+    else:
+        values = F.percentile_approx(order.cast("long"), [part / count for part in range(1, count)], _CUT_ACCURACY)
+    return [F.lit(value).cast(data_type) for value in sorted(set(history.select(values).first()[0] or []))]
