@@ -46,6 +46,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+[0-9]*|[A-Z0-9]+")
+# Python refuses to convert numbers of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+")
 
 
@@ -100,7 +102,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if text:
-            self._pieces.append(html.unescape(text))
+            self._pieces.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)))
             self._linked += self._in_link * len(self._pieces[-1])
 
     def _end_block(self) -> None:

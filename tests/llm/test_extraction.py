@@ -93,6 +93,7 @@ def test_classes_that_cross_or_are_out_of_order_do_not_fit():
         ("<div id=a><h1>T</h1><div id=b>lead</div><div id=c><p>long text</div><div id=d>by</div>", "T lead long text"),
         ("<h2 id=related-work>Work</h2><pre>x <span class=comment># y</span></pre>", "Work x # y"),
         ("<p>cut<a href='", "cut"),
+        pytest.param(f"a&#{'9' * 5000};b", "a\ufffdb", id="endless reference"),
         ("<nav>only a menu</nav>", ""),
     ],
 )
