@@ -89,7 +89,8 @@ def render(messages: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, loss_
 
     The spans, in code points from 0 with `end` exclusive, cover exactly the escaped texts of `loss_role`. Every row is
     a turn, repeated or not. A null turn comes last, ties go by role and text, null roles and texts are empty, and other
-    columns are ignored. A conversation becomes one string, so it must fit in a row.
+    columns are ignored. A conversation becomes one string. To render endless ones in parts of bounded size, make
+    `conv_id` a struct of the id and `floor(turn / n)`.
     """
     role, text = text_or_empty("role").alias("role"), text_or_empty().alias("text")
     in_order = F.sort_array(F.collect_list(F.struct(col("turn").isNull(), "turn", role, text)))

@@ -4,10 +4,11 @@ import re
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from airmart.llm import chat, queries
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
-from tests.support import plan_of, records, tuples
+from tests.support import column, plan_of, records, tuples
 
 EVENTS = "conv_id long, sequence long, message_id string, kind string, role string, text string"
 MESSAGES = "conv_id long, turn long, role string, text string"
@@ -67,6 +68,13 @@ def test_no_text_can_forge_a_turn(spark, template):
         assert sum(map(row["formatted"].count, template.control_strings)) == 3 * len(turns)
 
 
+def test_an_endless_conversation_can_be_rendered_in_parts(spark):
+    messages = spark.createDataFrame([(1, turn, "assistant", str(turn)) for turn in range(100)], MESSAGES)
+    parts = chat.render(messages.withColumn("conv_id", F.struct("conv_id", F.floor(F.col("turn") / 30))))
+    texts = column(parts.orderBy("conv_id"), "formatted")
+    assert (len(texts), ["".join(texts)]) == (4, column(chat.render(messages), "formatted"))
+
+
 def test_markers_that_could_overlap_are_refused():
     with pytest.raises(ValueError, match="brackets"):
         chat.ChatTemplate(turn_start="<<SYS>>")
