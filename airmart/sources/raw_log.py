@@ -87,7 +87,8 @@ class RawLog:
         return lines.where(has_content("line_text"))
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        either_kind = f"{self.folder}/{{,{_FOLDER_PREFIX}}}{self.pattern}"
+        # With the slash inside the braces, Hadoop finds a single named file without listing the folder.
+        either_kind = f"{self.folder.rstrip('/')}{{/,/{_FOLDER_PREFIX}}}{self.pattern}"
         with default_settings(self.spark, files.small_file_settings(self.spark)):
             return reader.option("recursiveFileLookup", True).load(either_kind)
 

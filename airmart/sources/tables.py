@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 from pyspark.sql.types import StructType
 
-from airmart.scratch import materialize
 from airmart.sources import files
 
 BATCH = "batch"
