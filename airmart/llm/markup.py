@@ -26,10 +26,15 @@ _ENDED_BY["tr"] = {"tr", "td", "th"}
 # How pages mark what surrounds an article: by tag, or by a word in the class, id or role of an element.
 _FURNITURE_TAGS = frozenset("nav aside footer form dialog menu button select label svg video audio object".split())
 _FURNITURE_WORDS = frozenset(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar footer contentinfo copyright "
-    "sidebar complementary widget related recommended share sharing social notice alert banner cookie cookies consent "
-    "popup modal dialog newsletter subscribe signup ad ads advert adverts advertisement promo sponsor sponsored "
-    "comment comments replies".split()
+    """
+    nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar
+    footer foot contentinfo copyright disclaimer
+    sidebar side aside rail complementary widget related recommended teaser share sharing social
+    notice alert banner cookie cookies consent gdpr popup modal dialog
+    ad ads advert adverts advertisement advertising promo promotion sponsor sponsored
+    newsletter subscribe signup login
+    comment comments discussion reply replies
+    """.split()
 )
 _HEADER_WORDS = frozenset({"header", "masthead", "topbar", "navbar", "banner", "logo"})
 _ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
@@ -168,8 +173,9 @@ class Page:
         # The id of a heading is usually made from its text.
         keys = ("class",) if tag in _HEADING_TAGS else ("class", "id", "role")
         names = [name for key in keys if key in values for name in values[key].split()]
-        phrases = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names]
-        words = set().union(*filter(_LAYOUT_WORDS.isdisjoint, phrases))
+        words_in = {name: {word.lower() for word in _NAME_WORD.findall(name)} for name in names}
+        names = [name for name in names if _LAYOUT_WORDS.isdisjoint(words_in[name])]
+        words = set().union(*map(words_in.get, names))
         is_header = (tag == "header" or not words.isdisjoint(_HEADER_WORDS)) and words.isdisjoint(_ARTICLE_WORDS)
         is_furniture = (
             tag in _FURNITURE_TAGS
@@ -179,7 +185,7 @@ class Page:
             or ("style" in values and _INVISIBLE.search(values["style"]) is not None)
             or (tag not in _BLOCK_TAGS and self._open_tags[tag] > 0)
         )
-        return _SERIAL_NUMBER.sub("", names[0]) if names else "", is_furniture, is_header
+        return _SERIAL_NUMBER.sub("", " ".join(names)), is_furniture, is_header
 
 
 def _token(parent_role: int, content: str) -> int:

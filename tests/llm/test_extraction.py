@@ -21,9 +21,9 @@ LAYOUTS = {
         <div id="cookieBar">{filler}</div><form><main><article><header><h1>{title}</h1></header>{paragraphs}
         <div class="inline-ad">{filler}</div><section id="comments">{comments}</section></article></main></form>
         <aside><article>{filler}</article></aside><footer>{filler}</footer>""",
-    "boxes.test": """<body><div class="k1">{links}</div><div class="k2">{filler}</div><div class="k3">
-        <div class="k4"><h1>{title}</h1><p class="k8">Printed on request.</p>{paragraphs}<p>Tell a friend!</p></div>
-        <div class="k5">{comments}</div></div><div class="k6">{legal}</div></body>""",
+    "boxes.test": """<body><div class="box k1">{links}</div><div class="box k2">{filler}</div><div class="box k3">
+        <div class="box k4"><h1>{title}</h1><p class="box k8">Printed on request.</p>{paragraphs}<p>Tell a friend!</p></div>
+        <div class="box k5">{comments}</div></div><div class="box k6">{legal}</div></body>""",
     "table.test": """<body><table><tr><td>{links}<br>{filler}<td><h1>{title}</h1>{paragraphs}<td>{legal}</table>""",
     "bare.test": """<body><div>{legal}</div><div><h1>{title}</h1><div>{paragraphs}</div></div><div>{filler}</div>""",
 }
@@ -39,7 +39,7 @@ def site(host: str, pages: int, random: Random) -> list[tuple[str, str, str]]:
             title=title,
             paragraphs="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
             links="".join(f'<a href="/{link}">{prose(random, 3)}</a> ' for link in range(random.randint(3, 40))),
-            comments="".join(f'<div class="k7"><p>{prose(random, 70)}</div>' for _ in range(random.randint(0, 6))),
+            comments="".join(f'<div class="box k7"><p>{prose(random, 70)}</div>' for _ in range(random.randint(0, 6))),
             filler=prose(random, 25),
             legal=legal,
         )
@@ -66,12 +66,14 @@ def test_unmarked_layouts_need_their_template():
         assert extraction.main_text(Page(source), Template(None)) != article
 
 
-def test_a_template_nests_its_repeating_classes_in_the_slots_of_the_outermost(crawl):
-    classes = json.loads(by_id(crawl[1], "template", key="host")["boxes.test"])["classes"]
+@pytest.mark.parametrize(("host", "tokens"), [("bare.test", 2), ("boxes.test", 4)], ids=["paragraphs", "comments"])
+def test_a_template_nests_its_repeating_class_in_a_slot_of_the_outermost(crawl, host, tokens):
+    """With boxes, one paragraph holds fixed text of the outermost class, so the paragraphs' class crosses it."""
+    classes = json.loads(by_id(crawl[1], "template", key="host")[host])["classes"]
     (outermost,) = (found for found in classes if found["slot"] == OUTERMOST)
     assert (outermost["pages"], outermost["repeats"]) == (24, False)
     nested = [(len(found["tokens"]), found["repeats"]) for found in classes if found["slot"] in outermost["tokens"]]
-    assert sorted(nested) == [(2, True), (4, True)]
+    assert nested == [(tokens, True)]
 
 
 def test_classes_that_cross_or_are_out_of_order_do_not_fit():
