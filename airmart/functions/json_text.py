@@ -1,18 +1,23 @@
 """Strict reading of JSON objects, on top of Spark's forgiving parser."""
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airmart.functions.conditions import any_of
+from airmart.schema import ddl
+
 # What `marked_fields` puts in front of every name and every string.
 STRING_MARK = " "
 
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
-# No text can know this name, so none can pass for the end of the object that `_parse` wraps it in.
+# No text can know this name, so none can close or reopen the object that `_parse` wraps it in.
 _SENTINEL = f"end{uuid.uuid4().hex[:16]}"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# What Spark makes of numbers such as 1.50, 4e14, -0 and 1e999 when it reads them into a string.
+_RESPELLED = r'^(?:-?\d++\.\d++(?:E-?\d++)?|0|"-?Infinity")\z'
 
 
 def parse_object(text: Column, data_type: str) -> Column:
@@ -26,15 +31,24 @@ def try_parse_object(text: Column, data_type: str) -> Column:
     return _parse(text, data_type, None)
 
 
-def numbers_as_written(text: Column, names: Iterable[str]) -> Column:
-    """Quote the numbers that the named fields hold. Spark would read 1.50 into a string as "1.5"."""
-    return F.regexp_replace(text, rf"({_field(names)})({_NUMBER})(?=\s*[,}}])", '$1"$2"')
+def parse_record(text: Column, types: Mapping[str, str]) -> Column:
+    """`parse_object` for fields of plain types, by name, without Spark's liberties with numbers.
+
+    A number in a string field keeps its spelling, and +INF, -INF and +Infinity are no doubles.
+    """
+    strings, doubles = ([name for name in types if types[name] == wanted] for wanted in ("string", "double"))
+    if doubles:
+        spoiled = F.regexp_replace(text, rf'({_field(doubles)})("?)([+-]INF|\+Infinity)\2', '$1"$3 "')
+        text = F.when(text.contains("INF") | text.contains("+I"), spoiled).otherwise(text)
+    data_type = f"struct<{ddl(types)}>"
 
+    def as_written(record: Column) -> Column:
+        # Quoting the numbers costs more than the parse, so it is left to the rare lines that may need it.
+        suspects = [(record[name] < ":") & record[name].rlike(_RESPELLED) for name in strings]
+        quoted = F.regexp_replace(text, rf"({_field(strings)})({_NUMBER})(?=\s*[,}}])", '$1"$2"')
+        return F.when(any_of([F.lit(False), *suspects]), parse_object(quoted, data_type)).otherwise(record)
 
-def standard_infinities(text: Column, names: Iterable[str]) -> Column:
-    """Make a mere string of the spellings +INF, -INF and +Infinity, which Spark would read as numbers."""
-    spoiled = F.regexp_replace(text, rf'({_field(names)})("?)([+-]INF|\+Infinity)\2', '$1"$3 "')
-    return F.when(text.contains("INF") | text.contains("+I"), spoiled).otherwise(text)
+    return _let(parse_object(text, data_type), as_written)
 
 
 def to_object(columns: Iterable[str]) -> Column:
@@ -95,17 +109,16 @@ def _field(names: Iterable[str]) -> str:
 
 
 def _parse(text: Column, data_type: str, otherwise: Column | None, **options: str) -> Column:
-    # from_json stops after the first value and ignores what follows. In a list whose second and last entry is the
-    # sentinel, two objects glued together or trailing junk become errors instead of silently lost data.
-    wrapped = F.concat(F.lit(f'{{"{_SENTINEL}":['), text, F.lit(f',{{"{_SENTINEL}":""}}]}}'))
-    item_type = data_type.replace("struct<", f"struct<{_SENTINEL} string, ", 1)
+    # from_json stops after the first value and ignores what follows. As the only item of a list that the sentinel must
+    # follow directly, two objects glued together or trailing junk become errors instead of silently lost data.
+    wrapped = F.concat(F.lit(f'{{"{_SENTINEL}":{{"items":['), text, F.lit(f'],"{_SENTINEL}":null}}}}'))
 
     def only_item(parsed: Column) -> Column:
-        item, last = F.get(parsed[_SENTINEL], 0), F.get(parsed[_SENTINEL], 1)
-        is_whole = parsed["broken"].isNull() & item.isNotNull() & last[_SENTINEL].isNotNull()
-        return F.when(is_whole, item if item_type == data_type else item.dropFields(_SENTINEL)).otherwise(otherwise)
+        names, items = F.map_keys(parsed[_SENTINEL]), F.get(F.map_values(parsed[_SENTINEL]), 0)
+        is_whole = parsed["broken"].isNull() & (F.get(names, 1) == _SENTINEL) & (F.size(items) == 1)
+        return F.coalesce(F.when(is_whole, items[0]), F.lit(otherwise))
 
-    wrapper_type = f"{_SENTINEL} array<{item_type}>, broken string"
+    wrapper_type = f"{_SENTINEL} map<string,array<{data_type}>>, broken string"
     return _let(F.from_json(wrapped, wrapper_type, _PARSER_OPTIONS | options), only_item)
 
 

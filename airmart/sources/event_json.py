@@ -7,14 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from airmart.functions.json_text import (
-    map_of_last_values,
-    numbers_as_written,
-    parse_object,
-    standard_infinities,
-    to_object,
-)
-from airmart.schema import ADDITIVE_FIELDS, EVENT_FIELDS, ddl
+from airmart.functions.json_text import map_of_last_values, parse_record, to_object
+from airmart.schema import ADDITIVE_FIELDS, EVENT_FIELDS
 
 
 def encode_lines(events: DataFrame) -> DataFrame:
@@ -29,12 +23,7 @@ def decode_events(lines: DataFrame, keep: Sequence[str] = (), fields: Sequence[s
     the job. A number in a text field keeps its spelling, and NaN, Infinity and -Infinity are numbers, quoted or not.
     The parse sits in a generator so that later filters can't be pushed into it and repeat it per field.
     """
-    types, line = {name: EVENT_FIELDS[name] for name in fields}, col("line_text")
-    for data_type, prepare in (("double", standard_infinities), ("string", numbers_as_written)):
-        if names := [name for name in types if types[name] == data_type]:
-            line = prepare(line, names)
-    event = parse_object(line, f"struct<{ddl(types)}>")
-    return lines.select(F.inline(F.array(event)), *keep)
+    return lines.select(F.inline(F.array(_event(*fields))), *keep)
 
 
 def decode_with_additive_fields(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -47,6 +36,11 @@ def decode_with_additive_fields(lines: DataFrame, keep: Sequence[str] = ()) -> D
     return events.select(*EVENT_FIELDS, _additive_fields(), *keep)
 
 
+@cache
+def _event(*fields: str) -> Column:
+    return parse_record(col("line_text"), {name: EVENT_FIELDS[name] for name in fields})
+
+
 @cache
 def _additive_fields() -> Column:
     line = col("line_text")

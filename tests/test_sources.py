@@ -58,6 +58,11 @@ def test_numbers_in_text_fields_keep_their_spelling(spark):
     assert tuples(decoded, "icao24", "callsign", "source") == [("400e12", "1.50", '"icao24":1.0}')]
 
 
+def test_every_kind_of_number_keeps_its_spelling(spark):
+    numbers = ["-0", "0", "1e999", "-1E400", "1e-400", "0.10", "12345678901234567890123", "1e2", "-7"]
+    assert column(decode_events(lines(spark, *(f'{{"icao24": {number}}}' for number in numbers))), "icao24") == numbers
+
+
 def test_the_standard_words_for_what_is_not_finite_are_numbers(spark):
     text = '{"velocity": "NaN", "longitude": Infinity, "latitude": "-Infinity", "note": {"velocity": "+INF"}}'
     decoded = decode_events(lines(spark, text)).select("velocity", "longitude", "latitude")
@@ -79,7 +84,9 @@ def test_decoding_fails_on_malformed_and_incompatible_lines(spark, text):
 def test_a_filter_on_decoded_fields_does_not_parse_again(spark, tmp_path):
     write_log_file(tmp_path, "a.jsonl", [event()])
     decoded = decode_events(RawLog(spark, str(tmp_path)).read())
-    assert plan_of(decoded.where("longitude > 0 AND latitude > 0")).count("from_json") == 1
+    # The second parse is for the few lines with a number in a text field.
+    filtered = decoded.where("longitude > 0 AND latitude > 0")
+    assert plan_of(filtered).count("from_json") == plan_of(decoded).count("from_json") == 2
 
 
 def test_additive_fields_are_carried_and_can_become_columns(spark):
