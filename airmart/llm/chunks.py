@@ -1,7 +1,7 @@
 """Encoding texts with a byte-level tokenizer while tokenizing each distinct stretch of text only once.
 
-Such tokenizers always start a new word at a space that precedes a visible character. Cut there, a text falls into
-*chunks* that can be encoded separately, and most chunks of a corpus are repeats.
+At some places, such as a space before a visible character, these tokenizers start a new word whatever the context.
+Cut there, a text falls into *chunks* that can be encoded separately, and most chunks of a corpus are repeats.
 """
 
 import os
@@ -23,6 +23,7 @@ _NEW_BYTES_AT_ONCE = 256 * 2**10
 # The first bytes of all white space beyond ASCII in UTF-8.
 _WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _STARTS_VISIBLE = np.array([byte > 0x20 and byte not in _WHITE_SPACE_LEADS for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -39,8 +40,7 @@ class ChunkedEncoder:
     def encode(self, texts: pa.Array, tokenize: Tokenize) -> tuple[np.ndarray, np.ndarray]:
         """The bounds of each text's ids, and all the ids. `tokenize` maps new chunks to `ID_LISTS`."""
         text_bounds, data = to_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & _STARTS_VISIBLE[data[1:]]
+        is_cut = _sure_word_starts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -63,3 +63,15 @@ class ChunkedEncoder:
 
     def _forget(self) -> None:
         self._chunks, self._ids = pa.array([], pa.binary()), pa.array([], ID_LISTS)
+
+
+def _sure_word_starts(data: np.ndarray) -> np.ndarray:
+    """Mark a space before something visible, a comma or full stop after a letter, and a line after a full stop."""
+    is_start = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_start[spaces] = _STARTS_VISIBLE[data[spaces + 1]]
+    stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    is_start[stops] = _IS_LETTER[data[stops - 1]]
+    lines = np.flatnonzero((data[:-2] == ord(".")) & (data[1:-1] == ord("\n"))) + 2
+    is_start[lines[_STARTS_VISIBLE[data[lines]]]] = True
+    return is_start

@@ -1,7 +1,9 @@
 """Packing documents into training sequences of a fixed length, cutting only those that are longer than one."""
 
+import json
 import math
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -12,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 from tokenizers import Tokenizer
 
-from airmart.llm.batches import bounds_of, from_bytes, owners, row_slices
+from airmart.llm.batches import bounds_of, from_bytes, owners, row_slices, to_bytes
 from airmart.llm.bin_completion import complete_bins
-from airmart.llm.chunks import ID_LISTS, ChunkedEncoder
+from airmart.llm.chunks import TOKEN_ID, ChunkedEncoder, Tokenize
 from airmart.llm.expressions import text_or_empty
 from airmart.scratch import materialize
 
@@ -23,6 +25,9 @@ END_OF_DOCUMENT = 2
 PIECES_PER_SHARD = 20_000
 SEARCH_STEPS = 500_000
 
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+_CHUNKS_PER_CALL = 200
+
 
 def cut_pieces(
     docs: DataFrame, tokenizer_json: Path | str, sequence_length: int = SEQUENCE_LENGTH, end_id: int = END_OF_DOCUMENT
@@ -34,15 +39,10 @@ def cut_pieces(
     are ordinary text. A null or empty text is `end_id` alone, repeated rows and null ids are cut like any other, and
     other columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_json).read_text(encoding="utf-8"))
+    definition = docs.sparkSession.sparkContext.broadcast(_read_byte_level_tokenizer(tokenizer_json))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, encoder = Tokenizer.from_str(definition.value), ChunkedEncoder()
-        tokenizer.encode_special_tokens = True
-
-        def tokenize(chunks: list[str]) -> pa.ListArray:
-            return pa.array([tokenizer.encode(chunk, add_special_tokens=False).ids for chunk in chunks], ID_LISTS)
-
+        tokenize, encoder = _chunk_tokenizer(definition.value), ChunkedEncoder()
         for batch in row_slices(batches, "text"):
             bounds, ids = encoder.encode(batch["text"], tokenize)
             yield _pieces(batch["doc_id"], np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id), sequence_length)
@@ -105,6 +105,33 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
+def _chunk_tokenizer(definition: str) -> Tokenize:
+    """Encode many chunks in one call, and tell their ids apart again by the bytes that they spell."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    # A byte-level vocabulary writes each byte as one character.
+    token_bytes = np.array([len(tokenizer.id_to_token(number) or "") for number in range(tokenizer.get_vocab_size())])
+
+    def tokenize(chunks: list[str]) -> pa.ListArray:
+        groups = (chunks[start : start + _CHUNKS_PER_CALL] for start in range(0, len(chunks), _CHUNKS_PER_CALL))
+        encode = partial(tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        ids = np.concatenate([np.array(encode([group])[0].ids, TOKEN_ID) for group in groups])
+        chunk_bounds, _ = to_bytes(pa.array(chunks))
+        return pa.ListArray.from_arrays(np.searchsorted(bounds_of(token_bytes[ids]), chunk_bounds), ids)
+
+    return tokenize
+
+
+def _read_byte_level_tokenizer(path: Path | str) -> str:
+    definition = Path(path).read_text(encoding="utf-8")
+    steps = json.loads(definition)
+    splitting = {"use_regex": True} | (steps["pre_tokenizer"] or {})
+    is_plain = not any(steps[name] for name in ("normalizer", "truncation", "padding"))
+    if not (is_plain and _BYTE_LEVEL.items() <= splitting.items()):
+        raise ValueError(f"{path} is no plain byte-level tokenizer")
+    return definition
+
+
 def _pieces(doc_ids: pa.Array, token_counts: np.ndarray, ids: np.ndarray, sequence_length: int) -> pa.RecordBatch:
     piece_bounds = bounds_of(-(-token_counts // sequence_length))
     doc = owners(piece_bounds)

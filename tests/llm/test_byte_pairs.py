@@ -26,7 +26,7 @@ def tiktoken_for(vocabulary) -> tiktoken.Encoding:
 @pytest.mark.parametrize("rank_file", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_awkward_texts_encode_as_tiktoken_does_and_decode_exactly(spark, rank_file):
     random, vocabulary = Random(1), byte_pairs.Vocabulary.read(tokenizer_file(rank_file))
-    parts = [*"ab1'.é文😀\n\t\x00\x1c\x85  　", " ", " ", "  ", "'s", "'ll", " the", "<|endoftext|>"]
+    parts = [*"ab1'.é文😀\n\t\x00\x1c\x85  　", " ", " ", "  ", "'s", "'ll", " the", "a,", ".\n", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(random.choices(parts, k=30)) for _ in range(300))]
     texts += ["a" * 20_001, " " * 999, "=" * 1001, "ab" * 700, "0" * 777]
     texts += ["".join(random.choices(letters, k=5000)) for letters in ("acgt", "abcdefghijklmnopqrstuvwxyz")]

@@ -98,6 +98,11 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     assert queries.packing_plan(documents(spark, [])).collect() == []
 
 
+def test_a_tokenizer_that_could_not_be_applied_chunk_by_chunk_is_refused(spark):
+    with pytest.raises(ValueError, match="no plain byte-level"):
+        packing.cut_pieces(documents(spark, []), tokenizer_file("word_bpe_49k.json"))
+
+
 def test_lengths_that_fit_no_sequence_are_left_unplaced(spark):
     packed = packing.pack(spark.createDataFrame([(None,), (0,), (9,), (8,)], "length int"), 8)
     assert by_id(packed, "offset", key="length") == {None: None, 0: None, 9: None, 8: 0}
