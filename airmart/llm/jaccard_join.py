@@ -29,7 +29,7 @@ from airmart.scratch import materialize, release
 
 DEFAULT_FOREST = Forest()
 SETS_PER_BLOCK = 1024
-SHINGLES_PER_BLOCK = 1_000_000
+SHINGLES_PER_BLOCK = 400_000
 
 _TILE = ("subtree", "low_block", "high_block")
 _ENTRY_BYTES = 1024
