@@ -22,8 +22,8 @@ LAYOUTS = {
         <div class="inline-ad">{filler}</div><section id="comments">{comments}</section></article></main></form>
         <aside><article>{filler}</article></aside><footer>{filler}</footer>""",
     "boxes.test": """<body><div class="box k1">{links}</div><div class="box k2">{filler}</div><div class="box k3">
-        <div class="box k4"><h1>{title}</h1><p class="box k8">Printed on request.</p>{paragraphs}<p>Tell a friend!</p></div>
-        <div class="box k5">{comments}</div></div><div class="box k6">{legal}</div></body>""",
+        <div class="box k4"><h1>{title}</h1><p class="box k8">Printed on request.</p>{paragraphs}
+        <p>Tell a friend!</p></div><div class="box k5">{comments}</div></div><div class="box k6">{legal}</div></body>""",
     "table.test": """<body><table><tr><td>{links}<br>{filler}<td><h1>{title}</h1>{paragraphs}<td>{legal}</table>""",
     "bare.test": """<body><div>{legal}</div><div><h1>{title}</h1><div>{paragraphs}</div></div><div>{filler}</div>""",
 }
