@@ -63,12 +63,11 @@ def rebuild_gold(warehouse: Warehouse) -> None:
     activity, totals = _state(warehouse)
     label = max([activity.last_label() or "", *warehouse.table(BRONZE).labels()]).removesuffix(_REBUILT) + _REBUILT
     activity.replace(marts.roll_up(clean), label)
-    rolled_up = activity.read()
-    summed = running_totals.totals(rolled_up, marts.layer_counts(bronze, clean, rejected))
+    rolled_up, counts = activity.read(), marts.layer_counts(bronze, clean, rejected)
     concurrently(
         warehouse.spark,
-        partial(_publish_totals, warehouse, totals, summed, label),
-        partial(warehouse.table(LATEST_MART).replace, marts.latest_state(rolled_up)),
+        lambda: warehouse.replace(gold_tables(rolled_up, marts.run_summary(counts, rolled_up))),
+        lambda: totals.replace(running_totals.totals(rolled_up, counts), label),
     )
 
 

@@ -7,6 +7,7 @@ folder of parts, `file_name=<name>.jsonl/`, so that many tasks can share a long
 import re
 from collections.abc import Collection
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,10 @@ class RawLog:
         )
         files.swap_partitions(lines.drop("line_no"), self.folder, "file_name", file_format="text")
 
+    def parts_of(self, name: str) -> str:
+        """A `file_path` that stands for all parts of a file that Spark writes here."""
+        return f"{quote(self.folder, safe=':/')}/{_FOLDER_PREFIX}{name}/*"
+
     def written(self, pattern: str) -> list[str]:
         """The names of the files that Spark wrote here and that match a glob pattern."""
         folders = files.names_matching(self.spark, f"{self.folder}/{_FOLDER_PREFIX}{pattern}")

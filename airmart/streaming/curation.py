@@ -9,13 +9,14 @@ from airmart.functions.numbers import or_zero
 from airmart.operators.frames import no_rows, stack
 from airmart.operators.marts import LAYER_COUNTS
 from airmart.plans import build
+from airmart.session import concurrently
 from airmart.sources import files
 from airmart.sources.event_json import decode_with_additive_fields
 from airmart.sources.inbox import BYTES_PER_BATCH
 from airmart.sources.raw_log import RawLog, file_name_of
-from airmart.sources.topic import Topic, message_lines
+from airmart.sources.topic import Topic, message_lines, with_value_text
 from airmart.sources.warehouse import BRONZE, CLEAN, REJECTED, Warehouse
-from airmart.streaming.drain import ConsumerGroup, LoggedBatch, append_batch
+from airmart.streaming.drain import ConsumerGroup, LoggedBatch, logged_batch
 from airmart.streaming.runner import current_stream_id, run_stream
 
 
@@ -25,11 +26,21 @@ def curate_topic(
     """Add each micro-batch of the topic to the raw log and the warehouse, and refresh the gold tables after it."""
     group.use_for(log.spark, "curation")
 
-    def handle(lines: DataFrame, label: str) -> None:
+    def handle(messages: DataFrame, label: str) -> None:
         _claim(warehouse)
-        curate_logged_batch(log, warehouse, append_batch(lines, group, log, label))
-
-    return run_stream(message_lines(topic.stream()), handle, group.checkpoint, every=every)
+        batch = logged_batch(group, log, label)
+        if batch.is_retry:
+            curate_logged_batch(log, warehouse, batch)
+            return
+        lines = with_value_text(messages).withColumn("file_path", F.lit(log.parts_of(batch.file_name)))
+        concurrently(
+            warehouse.spark,
+            lambda: log.write(message_lines(messages), batch.file_name),
+            lambda: build.add_batch(decode_with_additive_fields(lines, keep=["file_path"]), warehouse, label),
+        )
+        build.refresh_gold(warehouse, label)
+
+    return run_stream(topic.stream(), handle, group.checkpoint, every=every)
 
 
 def curate_logged_batch(log: RawLog, warehouse: Warehouse, batch: LoggedBatch) -> None:

@@ -57,7 +57,7 @@ class ConsumerGroup:
 
 
 class LoggedBatch(NamedTuple):
-    """A micro-batch whose lines are safe in the log. If it `is_retry`, readers may have had the file for some time."""
+    """A micro-batch and its log file. If it `is_retry`, the file is finished and must stay, as readers may have it."""
 
     label: str
     file_name: str
@@ -69,7 +69,9 @@ def drain_topic(topic: Topic, group: ConsumerGroup, log: RawLog, every: str | No
     group.use_for(log.spark, "streaming-drains")
 
     def handle(lines: DataFrame, label: str) -> None:
-        append_batch(lines, group, log, label)
+        batch = logged_batch(group, log, label)
+        if not batch.is_retry:
+            log.write(lines, batch.file_name)
 
     return run_stream(message_lines(topic.stream()), handle, group.checkpoint, every=every)
 
@@ -112,7 +114,7 @@ def resume_from_commits(
         start[partition] = max(offset, start.get(partition, offset))
 
     def handle(lines: DataFrame, label: str) -> None:
-        batch, batch_name = _logged_batch(group, log, label), _batch_name(log.spark, label)
+        batch, batch_name = logged_batch(group, log, label), _batch_name(log.spark, label)
         if not batch.is_retry:
             with cached(lines):
                 group.receipts(log.spark).put(lines.drop("line_text"), batch_name)
@@ -124,23 +126,16 @@ def resume_from_commits(
     return run_stream(message_lines(topic.stream(start)), handle, group.checkpoint, every=every)
 
 
-def append_batch(lines: DataFrame, group: ConsumerGroup, log: RawLog, label: str) -> LoggedBatch:
-    """Write a micro-batch as a log file of its own. A retry leaves a finished file alone, as readers may have it."""
-    batch = _logged_batch(group, log, label)
-    if not batch.is_retry:
-        log.write(lines, batch.file_name)
-    return batch
+def logged_batch(group: ConsumerGroup, log: RawLog, label: str) -> LoggedBatch:
+    """Within a micro-batch, its file in the log."""
+    file_name = group.file_name(_batch_name(log.spark, label))
+    return LoggedBatch(label, file_name, is_retry=bool(log.written(file_name)))
 
 
 def _batch_name(spark: SparkSession, label: str) -> str:
     return f"{current_stream_id(spark)}_{label}"
 
 
-def _logged_batch(group: ConsumerGroup, log: RawLog, label: str) -> LoggedBatch:
-    file_name = group.file_name(_batch_name(log.spark, label))
-    return LoggedBatch(label, file_name, is_retry=bool(log.written(file_name)))
-
-
 def _earliest(messages: DataFrame, count: int) -> DataFrame:
     """The messages with the lowest offsets. The bound comes from offsets alone, so few values have to be read."""
     offset = col("message_offset")
