@@ -1,65 +1,107 @@
 """Interpolated Kneser-Ney bigram models, one for each class of text, that back off to counts shared by all classes."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-
-DISCOUNT = 0.75
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
+from airmart.llm.bigrams import ANY_CONTEXT
+from airmart.operators.frames import stack
+from airmart.operators.skew import lookup_join
+from airmart.scratch import materialize
 
-def places_in(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The place of each value among sorted keys, or -1."""
-    if not len(keys):
-        return np.full(len(values), -1)
-    places = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
-    return np.where(keys[places] == values, places, -1)
+DISCOUNT = 0.75
 
 
 @dataclass(frozen=True)
 class ClassModels:
-    """P(word | context) = `direct`[bigram] + `backoff`[context] * `continuation`[word], with one column per class.
+    """P(word | context) = direct(bigram) + backoff(context) * continuation(word), with one struct column per class.
 
-    `bigrams` holds context * vocabulary size + word in order. `direct` ends in a row of zeros for all other bigrams.
+    `words` has the `backoff` and `continuation` of every `word`. `bigrams` has the two summands, `direct` and
+    `backed_off`, of every listed `context` and `word`. For all other bigrams the first summand is 0.
     """
 
-    bigrams: np.ndarray
-    direct: np.ndarray
-    backoff: np.ndarray
-    continuation: np.ndarray
+    words: DataFrame
+    bigrams: DataFrame
 
     @classmethod
-    def estimate(
-        cls,
-        bigrams: np.ndarray,
-        counts: np.ndarray,
-        context_totals: np.ndarray,
-        word_totals: np.ndarray,
-        predecessors: np.ndarray,
-    ) -> "ClassModels":
-        """Estimate from the `counts` by class of some sorted `bigrams`, and the totals by class of all bigrams.
-
-        The counts of unlisted bigrams pass to the lower order in full, as in revised Kneser pruning (Siivola and
-        others, 2007). The lowest order is the same for all classes: half by each word's distinct `predecessors` in any
-        class, and half uniform. So a word that one class has never seen counts against it only as far as evidence goes.
+    def estimate(cls, counts: DataFrame, vocabulary: DataFrame, classes: Sequence[str]) -> "ClassModels":
+        """Estimate for every `word` of a vocabulary, from the count in each class of every `context` and `word`.
+
+        Unless a bigram `is_listed`, its counts pass to the lower order in full, as in revised Kneser pruning (Siivola
+        and others, 2007). The lowest order is the same for all classes: half by each word's distinct predecessors in
+        any class, and half uniform. So a word that one class has never seen counts against it only as evidence goes.
         """
-        size = len(predecessors)
-        contexts, words = np.divmod(bigrams, size)
-
-        def summed_by(ids: np.ndarray, values: np.ndarray) -> np.ndarray:
-            return np.column_stack([np.bincount(ids, column, size) for column in values.T])
-
-        direct = np.maximum(counts - DISCOUNT, 0) / np.maximum(context_totals[contexts], DISCOUNT)
-        continuations = word_totals - summed_by(words, np.maximum(counts - 1, 0))
-        own = np.maximum(continuations - DISCOUNT, 0) / continuations.sum(axis=0)
-        shared = (predecessors / predecessors.sum() + 1 / size) / 2
-        return cls(
-            bigrams,
-            np.vstack([direct, np.zeros(counts.shape[1])]),
-            1 - summed_by(contexts, direct),
-            own + np.outer(shared, 1 - own.sum(axis=0)),
+        words = _lower_order(_sums_by_word(counts, vocabulary, classes), classes)
+        listed = counts.where("is_listed").select("context", "word", *classes)
+        for place in ("context", "word"):
+            known = words.select(col("word").alias(place), F.struct(*classes).alias(f"of_{place}"))
+            listed = lookup_join(listed, known, [place])
+
+        def summands(name: str) -> Column:
+            context, word = col("of_context")[name], col("of_word")[name]
+            direct = _less(col(name), DISCOUNT) / context["total"]
+            return F.struct(direct.alias("direct"), (context["backoff"] * word["continuation"]).alias("backed_off"))
+
+        return cls(words, listed.select("context", "word", *(summands(name).alias(name) for name in classes)))
+
+    def log_ratio_weights(self, of: str, against: str) -> DataFrame:
+        """A `weight` by `context` and `word`, whose sum over a text is the log-likelihood ratio of two classes.
+
+        From boundary to boundary every word is a context once and is predicted once. So in `ANY_CONTEXT` it weighs
+        its backoff and its continuation, and a listed bigram adds only what it gains over backing off.
+        """
+
+        def log_backed_off(name: str) -> Column:
+            return F.log(col(name)["backoff"] * col(name)["continuation"])
+
+        def log_gain(name: str) -> Column:
+            return F.log1p(col(name)["direct"] / col(name)["backed_off"])
+
+        words = self.words.select(F.lit(ANY_CONTEXT), "word", log_backed_off(of) - log_backed_off(against))
+        return self.bigrams.select("context", "word", (log_gain(of) - log_gain(against)).alias("weight")).union(words)
+
+
+def _less(count: Column, discount: float) -> Column:
+    return F.greatest(count - discount, F.lit(0.0))
+
+
+def _sums_by_word(counts: DataFrame, vocabulary: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """Each word's `predecessors`, and by class its `continuations_`, its `total_` as a context and the part `kept_`."""
+
+    def kept(name: str, discount: float) -> Column:
+        return F.when(col("is_listed"), _less(col(name), discount)).otherwise(0.0)
+
+    as_context = counts.select(
+        col("context").alias("word"),
+        *(col(name).alias(f"total_{name}") for name in classes),
+        *(kept(name, DISCOUNT).alias(f"kept_{name}") for name in classes),
+    )
+    continuations = ((col(name) - kept(name, 1)).alias(f"continuations_{name}") for name in classes)
+    as_word = counts.select("word", F.lit(1).alias("predecessors"), *continuations)
+    parts = stack([vocabulary.select("word"), as_context, as_word])
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in parts.drop("word").columns)
+    return materialize(parts.groupBy("word").agg(*sums))
+
+
+def _lower_order(sums: DataFrame, classes: Sequence[str]) -> DataFrame:
+    overall = sums.agg(
+        F.count("*").alias("words"),
+        F.sum("predecessors").alias("predecessors"),
+        *(F.sum(f"continuations_{name}").alias(f"continuations_{name}") for name in classes),
+        *(F.sum(_less(col(f"continuations_{name}"), DISCOUNT)).alias(f"own_{name}") for name in classes),
+    ).first()
+    shared = (col("predecessors") / overall["predecessors"] + 1 / overall["words"]) / 2
+
+    def model(name: str) -> Column:
+        total, continuations = F.greatest(f"total_{name}", F.lit(DISCOUNT)), overall[f"continuations_{name}"]
+        smoothed = _less(col(f"continuations_{name}"), DISCOUNT) + (continuations - overall[f"own_{name}"]) * shared
+        return F.struct(
+            total.alias("total"),
+            (1 - col(f"kept_{name}") / total).alias("backoff"),
+            (smoothed / continuations).alias("continuation"),
         )
 
-    def probabilities(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """P(word | context) for each pair and class."""
-        places = places_in(self.bigrams, contexts * len(self.backoff) + words)
-        return self.direct.take(places, 0) + self.backoff.take(contexts, 0) * self.continuation.take(words, 0)
+    return sums.select("word", *(model(name).alias(name) for name in classes))

@@ -3,38 +3,36 @@
 Spark counts words and bigrams over all labelled documents. The classes keep counts of their own for *markers*, the
 expressions that toxic documents use far more often beyond chance, and share the counts of all others. So neither the
 accidents of sparse counts nor the classes' mix of languages and topics drown a few offensive words in a long text.
-A word that is neither common nor a marker is read as its stem, or else as "some other word".
+A word that is neither common nor a marker is read as its stem, or else as "some other word". Both tests go by
+evidence alone, so the models grow with the labelled text, and they are kept as tables.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from airmart.llm.attention import sigmoid
-from airmart.llm.batches import map_slices, owners, row_slices
+from airmart.llm.batches import row_slices
+from airmart.llm.bigrams import MAX_SHIPPED_ROWS, BigramWeights, Lexicon, Vocabulary, readings, uses_by_text
 from airmart.llm.expressions import text_or_empty
-from airmart.llm.kneser_ney import ClassModels, places_in
+from airmart.llm.kneser_ney import ClassModels
 from airmart.llm.labels import agreed_labels
-from airmart.llm.words import Words, hashes
-from airmart.operators.skew import in_few_tasks, lookup_join
+from airmart.llm.words import Words
+from airmart.operators.skew import lookup_join
 from airmart.scratch import materialize, release
 
 THRESHOLD = 0.3
-MAX_TERMS = 200_000
-MAX_BIGRAMS = 1_000_000
-STEM_LETTERS = (5, 4)
 # Every text counts as this many words longer, so that one odd word does not decide a very short one.
 NEUTRAL_WORDS = 50
 
-_BOUNDARY, _OTHER_WORD, _FIRST_TERM = range(3)
-_USES = ("ordinary_uses", "toxic_uses")
+_USES = ("ordinary", "toxic")
 _DOCUMENTS = ("ordinary_documents", "toxic_documents")
+_TALLIES = (*_USES, *_DOCUMENTS)
 # An expression is common if even the smaller class should have it in this many documents.
 _COMMON_DOCUMENTS = 20
 # A marker is this many times as usual in toxic documents.
@@ -47,40 +45,31 @@ _NEWTON_STEPS = 200
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the known `terms`, their class `models`, and the logistic curve from ratios to scores."""
+    """The logistic curve from ratios to scores, the class `models`, and the `weights` that add up to their ratio."""
 
-    terms: np.ndarray | None = None
+    slope: float
+    intercept: float
     models: ClassModels | None = None
-    slope: float = 0.0
-    intercept: float = -np.inf
+    weights: BigramWeights | None = None
 
-    def ratios(self, texts: pa.Array) -> pa.Array:
-        """For each text, its toxic minus its ordinary log-likelihood, per word."""
-        if self.models is None:
-            return pa.repeat(0.0, len(texts))
-        bounds, contexts, words = _bigrams(texts, self.terms)
-        ordinary, toxic = np.add.reduceat(np.log(self.models.probabilities(contexts, words)), bounds[:-1]).T
-        return pa.array((toxic - ordinary) / (np.diff(bounds) + NEUTRAL_WORDS))
 
-
-def fit(
-    docs: DataFrame, labels: DataFrame, max_terms: int = MAX_TERMS, max_bigrams: int = MAX_BIGRAMS
-) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, max_shipped_rows: int = MAX_SHIPPED_ROWS) -> ToxicityModel:
     """Learn from all documents whose `doc_id` has a `label`: 1 for toxic, 0 for ordinary. Equal texts count once.
 
-    `max_terms` and `max_bigrams` bound the size of the model, at 32 MB by default, but not the text that is counted:
-    the most telling expressions stay, and the counts of all others go to what they back off to.
-    Without a toxic example every score is 0, and with only toxic ones 1.
+    Tables of the model with more than `max_shipped_rows` are joined to the texts instead of being sent to every task,
+    which changes no score. Without a toxic example every score is 0, and with only toxic ones 1.
     """
     known = materialize(agreed_labels(labels))
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     examples = materialize(lookup_join(texts, known, ["doc_id"]).select("label", "text").distinct())
     least, greatest = examples.agg(F.min("label"), F.max("label")).first()
     if least == greatest:
-        model = ToxicityModel(intercept=np.inf if greatest else -np.inf)
+        model = ToxicityModel(0.0, np.inf if greatest else -np.inf)
     else:
-        terms, is_marker = _choose_terms(examples, max_terms)
-        model = _calibrate(ToxicityModel(terms, _estimate(examples, terms, is_marker, max_bigrams)), examples)
+        lexicon = Lexicon(_telling_terms(examples), max_shipped_rows)
+        models = ClassModels.estimate(_bigram_counts(examples, lexicon), lexicon.words(), _USES)
+        weights = BigramWeights(lexicon, materialize(models.log_ratio_weights("toxic", against="ordinary")))
+        model = ToxicityModel(*_calibrate(_with_ratio(examples, weights)), models, weights)
     release(known, examples)
     return model
 
@@ -90,103 +79,82 @@ def score(docs: DataFrame, model: ToxicityModel, output: str = "score") -> DataF
 
     Only the text counts, so equal texts score alike, and null is the empty text. All rows and columns are kept.
     """
-    return docs.withColumn(output, _score(model))
+    return _scored(docs, model).select(col("row").withField(f"`{output}`", col("score")).alias("row")).select("row.*")
 
 
 def keep_ordinary(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows whose score is below `threshold`, unchanged."""
-    return docs.where(_score(model) < threshold)
-
-
-def _score(model: ToxicityModel) -> Column:
-    return 1 / (1 + F.exp(-model.slope * _ratio(model) - model.intercept))
-
+    return _scored(docs, model).where(col("score") < threshold).select("row.*")
 
-def _ratio(model: ToxicityModel) -> Column:
-    return map_slices(text_or_empty(), "double", lambda: model.ratios)
 
+def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Each `row` as a struct, so that its names cannot clash, and its `score`."""
+    rows = docs.select(F.struct("*").alias("row"), text_or_empty().alias("text"))
+    rated = _with_ratio(rows, model.weights) if model.weights else rows.withColumn("ratio", F.lit(0.0))
+    return rated.select("row", (1 / (1 + F.exp(-model.slope * col("ratio") - model.intercept))).alias("score"))
 
-def _readings(spellings: pa.Array) -> Iterator[np.ndarray]:
-    """The hashes of words, and then of their ever shorter stems."""
-    yield hashes(spellings).view(np.int64)
-    for letters in STEM_LETTERS:
-        stems = pc.utf8_slice_codeunits(spellings, 0, letters).dictionary_encode()
-        yield hashes(stems.dictionary, seed=letters).view(np.int64)[stems.indices.to_numpy()]
 
+def _with_ratio(rows: DataFrame, weights: BigramWeights) -> DataFrame:
+    """Add the `ratio` of each `text`: its toxic minus its ordinary log-likelihood, per word."""
+    return weights.sum_over(rows).withColumn("ratio", col("weight") / (col("bigrams") + NEUTRAL_WORDS))
 
-def _bigrams(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bounds of each text's bigrams, from boundary to boundary, and the ids of their first and second words."""
-    words = Words.of(texts).lowercase_terms()
-    places = np.full(len(words.spellings), -1)
-    for reading in _readings(words.spellings):
-        places[places < 0] = places_in(terms, reading[places < 0])
-    ids = np.where(places >= 0, places + _FIRST_TERM, _OTHER_WORD)[words.codes]
-    bounds = words.bounds + np.arange(len(words.bounds))
-    return bounds, np.insert(ids, words.bounds[:-1], _BOUNDARY), np.insert(ids, words.bounds[1:], _BOUNDARY)
 
-
-def _choose_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the words and stems to know, and which of them are markers."""
+def _telling_terms(examples: DataFrame) -> DataFrame:
+    """Store the words and stems to know. Markers get the odd numbers, so that no join is needed to tell them."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches, "text"):
             words = Words.of(batch["text"]).lowercase_terms()
-            for reading in _readings(words.spellings):
+            for reading in readings(words.spellings):
                 terms, codes = np.unique(reading, return_inverse=True)
-                yield _tally(terms, codes[words.codes], words.bounds, batch["label"].to_numpy())
+                yield pa.record_batch({"term": terms, **_tally(len(terms), codes[words.codes], words.bounds, batch)})
 
-    counts = materialize(_summed(examples, count_terms).where(sum(map(col, _DOCUMENTS)) > 1))
-    chosen = _most_telling(_weighed(counts, words=1), max_terms)
+    tallies = examples.mapInArrow(count_terms, _tally_schema("term"))
+    counts = materialize(_summed(tallies).where(sum(map(col, _DOCUMENTS)) > 1))
+    word = 2 * F.monotonically_increasing_id() + col("is_marker").cast("long")
+    terms = materialize(_weighed(counts, words=1).where("is_telling").select("term", word.alias("word")))
     release(counts)
-    return chosen["expression"].to_numpy(), chosen["is_marker"].to_numpy()
+    return terms
 
 
-def _estimate(examples: DataFrame, terms: np.ndarray, is_marker: np.ndarray, max_bigrams: int) -> ClassModels:
-    size = len(terms) + _FIRST_TERM
+def _bigram_counts(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each class's own uses of the bigrams that are or hold a marker, and its share of the uses of all others."""
 
-    def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches, "text"):
-            bounds, contexts, words = _bigrams(batch["text"], terms)
-            yield _tally(*np.unique(contexts * size + words, return_inverse=True), bounds, batch["label"].to_numpy())
-
-    counts = materialize(_summed(examples, count_bigrams))
-    ids = F.array(F.floor(col("expression") / size), col("expression") % size)
-    marks = F.lit(bytes(_FIRST_TERM) + is_marker.tobytes())
-    has_marker = col("is_marker") | F.exists(ids, lambda id_: F.substr(marks, id_ + 1, F.lit(1)) == F.lit(b"\1"))
-    bigrams = _weighed(counts, words=2).withColumns(
-        {name: F.when(has_marker, col(name)).otherwise(col(f"expected_{name}")) for name in _USES}
-    )
-    listed = _most_telling(bigrams, max_bigrams)
-    by_place = bigrams.select(F.posexplode(ids).alias("place", "id"), *_USES).groupBy("place", "id")
-    sums = by_place.agg(*(F.sum(name).alias(name) for name in _USES), F.count("*").alias("kinds")).toArrow()
-    release(counts)
+    def count_bigrams(batch: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
+        codes, bounds = vocabulary.bigrams(batch["text"])
+        distinct, places = np.unique(codes, return_inverse=True)
+        return pa.record_batch({**vocabulary.decode(distinct), **_tally(len(distinct), places, bounds, batch)})
 
-    totals, kinds = np.zeros((2, size, len(_USES))), np.zeros((2, size))
-    cells = sums["place"].to_numpy(), sums["id"].to_numpy()
-    totals[cells], kinds[cells] = _uses(sums), sums["kinds"].to_numpy()
-    return ClassModels.estimate(listed["expression"].to_numpy(), _uses(listed), *totals, predecessors=kinds[1])
+    with lexicon.read(examples, count_bigrams, _tally_schema("context", "word")) as tallies:
+        counts = materialize(_summed(tallies))
+    has_marker = col("is_marker") | (col("context") % 2 == 1) | (col("word") % 2 == 1)
+    uses = (F.when(has_marker, col(name)).otherwise(col(f"expected_{name}")).alias(name) for name in _USES)
+    return _weighed(counts, words=2).select("context", "word", col("is_telling").alias("is_listed"), *uses)
 
 
-def _tally(expressions: np.ndarray, codes: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
-    """By class, how often and in how many of the texts that `bounds` delimit each expression is used."""
-    pairs, uses = np.unique(codes * len(labels) + owners(bounds), return_counts=True)
-    code, text = np.divmod(pairs, len(labels))
-    cells = labels[text] * len(expressions) + code
-    counts = [np.bincount(cells, weights, 2 * len(expressions)).astype(np.int64) for weights in (uses, None)]
-    return pa.record_batch([expressions, *np.split(np.concatenate(counts), 4)], ["expression", *_USES, *_DOCUMENTS])
+def _tally(size: int, codes: np.ndarray, bounds: np.ndarray, examples: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """By class, how often and in how many of the examples that `bounds` delimit each code below `size` is used."""
+    code, text, uses = uses_by_text(codes, bounds)
+    cells = examples["label"].to_numpy()[text] * size + code
+    counts = [np.bincount(cells, weights, 2 * size).astype(np.int64) for weights in (uses, None)]
+    return dict(zip(_TALLIES, np.split(np.concatenate(counts), len(_TALLIES)), strict=True))
 
 
-def _summed(examples: DataFrame, count: Callable) -> DataFrame:
-    tallies = examples.mapInArrow(count, ", ".join(f"{name} long" for name in ("expression", *_USES, *_DOCUMENTS)))
-    return tallies.groupBy("expression").agg(*(F.sum(name).alias(name) for name in (*_USES, *_DOCUMENTS)))
+def _tally_schema(*keys: str) -> str:
+    return ", ".join(f"{name} long" for name in (*keys, *_TALLIES))
+
+
+def _summed(tallies: DataFrame) -> DataFrame:
+    keys = tallies.drop(*_TALLIES).columns
+    return tallies.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _TALLIES))
 
 
 def _weighed(counts: DataFrame, words: int) -> DataFrame:
     """Add each class's `expected_` share of the counts, the `evidence` against that share, and `is_marker`.
 
-    Evidence goes by documents, which one repetitive text cannot inflate.
+    Evidence goes by documents, which one repetitive text cannot inflate. A marker or common expression `is_telling`.
     """
-    totals = counts.agg(*(F.greatest(F.sum(name), F.lit(1)).alias(name) for name in (*_USES, *_DOCUMENTS))).first()
+    totals = counts.agg(*(F.greatest(F.sum(name), F.lit(1)).alias(name) for name in _TALLIES)).first()
     expected = {
         name: sum(map(col, pair)) * (totals[name] / sum(totals[other] for other in pair))
         for pair in (_USES, _DOCUMENTS)
@@ -195,24 +163,14 @@ def _weighed(counts: DataFrame, words: int) -> DataFrame:
     ordinary, toxic = lifts = [col(name) / expected[name] for name in _DOCUMENTS]
     evidence = 2 * sum(F.zeroifnull(col(name) * F.log(lift)) for name, lift in zip(_DOCUMENTS, lifts, strict=True))
     is_marker = (evidence >= words * _EVIDENCE_PER_WORD) & (toxic >= _MARKER_LIFT * ordinary)
+    is_telling = is_marker | (F.least(*(expected[name] for name in _DOCUMENTS)) >= _COMMON_DOCUMENTS)
     shares = {f"expected_{name}": share for name, share in expected.items()}
-    return counts.withColumns({**shares, "evidence": evidence, "is_marker": is_marker})
-
-
-def _most_telling(weighed: DataFrame, limit: int) -> pa.Table:
-    """The markers and the common expressions, in order; beyond `limit`, those with the most evidence."""
-    is_common = F.least(*(f"expected_{name}" for name in _DOCUMENTS)) >= _COMMON_DOCUMENTS
-    telling = in_few_tasks(weighed.where(col("is_marker") | is_common)).orderBy(F.desc("evidence"), "expression")
-    return telling.limit(limit).select("expression", "is_marker", *_USES).toArrow().sort_by("expression")
-
-
-def _uses(counts: pa.Table) -> np.ndarray:
-    return np.column_stack([counts[name].to_numpy() for name in _USES])
+    return counts.withColumns({**shares, "evidence": evidence, "is_marker": is_marker, "is_telling": is_telling})
 
 
-def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    """Fit a logistic curve to a histogram of the examples' ratios, by damped Newton steps."""
-    rounded = examples.select("label", F.round(_ratio(model), _RATIO_DIGITS).alias("ratio"))
+def _calibrate(examples: DataFrame) -> tuple[float, float]:
+    """The slope and intercept of a logistic curve through a histogram of the `ratio`s, by damped Newton steps."""
+    rounded = examples.select("label", F.round("ratio", _RATIO_DIGITS).alias("ratio"))
     label, ratio, count = (column.to_numpy() for column in rounded.groupBy("label", "ratio").count().toArrow().columns)
     inputs, curve = np.column_stack([ratio, np.ones(len(ratio))]), np.zeros(2)
     # A weak prior keeps the slope finite when the ratios separate the classes perfectly.
@@ -221,4 +179,4 @@ def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
         scores = sigmoid(inputs @ curve)
         gradient = inputs.T @ (count * (scores - label)) + precision @ curve
         curve -= np.linalg.solve(inputs.T * (count * scores * (1 - scores)) @ inputs + precision, gradient) / 4
-    return replace(model, slope=float(curve[0]), intercept=float(curve[1]))
+    return float(curve[0]), float(curve[1])

@@ -4,6 +4,7 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from airmart.llm import queries, tables, toxicity
@@ -20,38 +21,76 @@ def sprinkled(random: Random, words: int, expressions: list[str]) -> str:
     return " ".join(f"{prose(random, 40)} {random.choice(expressions)}" for _ in range(words // 40))
 
 
+def probabilities(models: ClassModels, name: str) -> np.ndarray:
+    """One class's P(word | context), by context and word in the order of their numbers."""
+    words = {row["word"]: row[name] for row in models.words.orderBy("word").collect()}
+    table = np.outer(*([word[factor] for word in words.values()] for factor in ("backoff", "continuation")))
+    place = {word: number for number, word in enumerate(words)}
+    for row in models.bigrams.collect():
+        table[place[row["context"]], place[row["word"]]] += row[name]["direct"]
+    return table
+
+
 @pytest.fixture(scope="module")
-def model(spark):
+def examples(spark):
     random = Random(18)
     texts = [sprinkled(random, 200, ["blue", "teapot"]) for _ in range(300)]
     texts += [sprinkled(random, 200, [INSULTS[number % 4].format(ending=number)]) for number in range(100)]
     labels = spark.createDataFrame([(doc_id, int(300 <= doc_id < 400)) for doc_id in range(410)], LABELS)
-    return toxicity.fit(with_clashing_columns(documents(spark, [*texts, *ODD_TEXTS])), labels)
+    return with_clashing_columns(documents(spark, [*texts, *ODD_TEXTS])), labels
 
 
-def test_unpruned_models_are_textbook_kneser_ney_over_a_shared_base():
+@pytest.fixture(scope="module")
+def model(examples):
+    return toxicity.fit(*examples)
+
+
+def test_unpruned_models_are_textbook_kneser_ney_over_a_shared_base(spark):
     size = 6
     table = np.random.default_rng(19).poisson(0.9, (size, size, 2)).astype(float)
     predecessors = (table.sum(axis=2) > 0).sum(axis=0)
-    everything = np.arange(size * size)
-    models = ClassModels.estimate(everything, table.reshape(-1, 2), table.sum(axis=1), table.sum(axis=0), predecessors)
+    seen = [(*bigram, True, *table[bigram].tolist()) for bigram in np.ndindex(size, size) if table[bigram].any()]
+    counts = spark.createDataFrame(seen, "context long, word long, is_listed boolean, a double, b double")
+    models = ClassModels.estimate(counts, spark.range(size).toDF("word"), ["a", "b"])
 
     def discounted(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
         return (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * (counts > 0).sum() * lower) / counts.sum()
 
     shared = (predecessors / predecessors.sum() + 1 / size) / 2
-    for kind in range(2):
+    for kind, name in enumerate("ab"):
         continuation = discounted((table[:, :, kind] > 0).sum(axis=0), shared)
         wanted = np.concatenate([discounted(row, continuation) for row in table[:, :, kind]])
-        assert models.probabilities(*np.divmod(everything, size))[:, kind] == pytest.approx(wanted)
-
-
-def test_fitted_models_are_distributions_in_every_context(model):
-    words = np.arange(len(model.models.backoff))
-    for context in words:
-        probabilities = model.models.probabilities(np.full(len(words), context), words)
-        assert (probabilities > 0).all()
-        assert probabilities.sum(axis=0) == pytest.approx([1, 1])
+        assert probabilities(models, name).ravel() == pytest.approx(wanted)
+
+
+@pytest.mark.parametrize("name", ["ordinary", "toxic"])
+def test_fitted_models_are_distributions_in_every_context(model, name):
+    table = probabilities(model.models, name)
+    assert (table > 0).all()
+    assert table.sum(axis=1) == pytest.approx(1)
+
+
+def test_weights_add_up_to_the_log_likelihood_ratio(spark, model):
+    random, vocabulary = Random(21), model.weights.lexicon.shipped
+    texts = ["", "grobnik", *(sprinkled(random, 120, [insult]) for insult in INSULTS)]
+    ratios = np.log(probabilities(model.models, "toxic") / probabilities(model.models, "ordinary"))
+    found = by_id(model.weights.sum_over(documents(spark, texts)), "weight")
+    known = sorted(column(model.models.words, "word"))
+    for doc_id, text in enumerate(texts):
+        bigrams = vocabulary.decode(vocabulary.bigrams(pa.array([text]))[0])
+        contexts, words = (np.searchsorted(known, numbers) for numbers in bigrams.values())
+        assert found[doc_id] == pytest.approx(ratios[contexts, words].sum())
+
+
+def test_a_model_too_large_to_ship_gives_the_same_scores(spark, examples, model):
+    random, joined = Random(22), toxicity.fit(*examples, max_shipped_rows=3)
+    texts = [*ODD_TEXTS, {"doc_id": None, "text": "one"}, *(sprinkled(random, 200, [insult]) for insult in INSULTS)]
+    docs = with_clashing_columns(documents(spark, texts))
+    wanted = by_id(toxicity.score(docs, model), "score")
+    assert by_id(toxicity.score(docs, joined), "score") == pytest.approx(wanted, rel=1e-9, abs=0)
+    kept = Counter(toxicity.keep_ordinary(docs.union(docs), joined).collect())
+    assert kept == Counter(2 * toxicity.keep_ordinary(docs, model).collect())
+    assert toxicity.score(documents(spark, []), joined).collect() == []
 
 
 def test_words_new_inflections_and_phrases_of_harmless_words_are_caught(spark, model):
