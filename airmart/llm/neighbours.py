@@ -47,22 +47,24 @@ def search(
     The neighbours are `query_id`, `rank` (from 1), `vec_id` and `score`, the exact cosine in double precision. Ties go
     to the smaller id, a query never finds its own id, and it finds all other rows if there are no more than `k`.
 
-    A sample of at most `audited_queries` is first searched by brute force, which tells how many lists to probe. If
-    the recall of the finished search on that sample is still below `target_recall`, it is repeated with twice as many.
+    Two samples of at most `audited_queries`, which overlap only if the queries are too few, are searched by brute
+    force. The first tells how many lists to probe, and the second measures the recall of the finished search. While
+    that is below `target_recall`, the search is repeated with twice as many lists.
     """
     asked = materialize(usable_vectors(queries).where(F.size("vector") == len(index.rotation)))
-    audited = draw(asked, asked.count(), audited_queries).sort_by("vec_id")
-    truth = exact_neighbours(index, audited, k).toArrow() if len(audited) else _NO_MATCHES
+    drawn = draw(asked, asked.count(), 2 * audited_queries)
+    truth = exact_neighbours(index, drawn, k).toArrow() if len(drawn) else _NO_MATCHES
     if not len(truth):
         nothing = asked.sparkSession.createDataFrame([], _MATCH_SCHEMA)
         return SearchResult(_top(nothing, k).drop("list_id"), probed=0, recall=1.0)
 
+    tuning, audit = drawn[:audited_queries].sort_by("vec_id"), _matches_of(drawn[-audited_queries:], truth)
     # Half of the tolerated misses may lie in lists that are not probed. The rest is left to the tests and to chance.
-    probed = _lists_to_probe(index, audited, truth, (1 + target_recall) / 2)
-    true_pairs = asked.sparkSession.createDataFrame(truth.select(["query_id", "vec_id"]))
+    probed = _lists_to_probe(index, tuning, _matches_of(tuning, truth), (1 + target_recall) / 2)
+    true_pairs = asked.sparkSession.createDataFrame(audit.select(["query_id", "vec_id"]))
     while True:
         neighbours = _probe(index, asked, probed, k, queries_per_block)
-        recall = neighbours.join(F.broadcast(true_pairs), true_pairs.columns).count() / len(truth)
+        recall = neighbours.join(F.broadcast(true_pairs), true_pairs.columns).count() / len(audit)
         if recall >= target_recall or probed == len(index.centroids):
             release(asked)
             return SearchResult(neighbours, probed, recall)
@@ -83,9 +85,13 @@ def exact_neighbours(index: VectorIndex, queries: pa.Table, k: int) -> DataFrame
     return _top(index.shards.mapInArrow(scan, _MATCH_SCHEMA), k)
 
 
-def _lists_to_probe(index: VectorIndex, audited: pa.Table, truth: pa.Table, share: float) -> int:
-    places = np.argsort(list_order(index.centroids, matrix(audited["vector"])), axis=1)
-    query = np.searchsorted(audited["vec_id"].to_numpy(), truth["query_id"].to_numpy())
+def _matches_of(queries: pa.Table, matches: pa.Table) -> pa.Table:
+    return matches.filter(np.isin(matches["query_id"].to_numpy(), queries["vec_id"].to_numpy())).combine_chunks()
+
+
+def _lists_to_probe(index: VectorIndex, queries: pa.Table, truth: pa.Table, share: float) -> int:
+    places = np.argsort(list_order(index.centroids, matrix(queries["vector"])), axis=1)
+    query = np.searchsorted(queries["vec_id"].to_numpy(), truth["query_id"].to_numpy())
     return int(np.quantile(places[query, truth["list_id"].to_numpy()], share, method="higher")) + 1
 
 

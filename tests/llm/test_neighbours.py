@@ -6,7 +6,7 @@ from pyspark.sql.functions import col
 
 from airmart.llm import neighbours, queries, tables
 from airmart.llm.dimension_scan import column_blocks, survivors, unit
-from airmart.llm.vector_index import build_index, read_shard
+from airmart.llm.vector_index import build_index, draw, read_shard, usable_vectors
 from tests.llm.support import by_id, with_clashing_columns
 from tests.support import INF, NAN, records, tuples
 
@@ -51,6 +51,18 @@ def test_clusters_need_few_probes_and_a_much_copied_vector_fills_many_shards(spa
     assert tuples(tied, "rank", "vec_id") == [(1, 3), (2, 6), (3, 9), (4, 12), (5, 15)]
 
 
+def test_recall_is_measured_on_other_queries_than_the_probes_were_tuned_on(spark):
+    rows = embeddings(spark, enumerate(np.random.default_rng(15).normal(size=(600, 16)).tolist()))
+    index = build_index(rows)
+    result = neighbours.search(index, rows, target_recall=0.2, audited_queries=20)
+    found, drawn = set(tuples(result.neighbours, "query_id", "vec_id")), draw(usable_vectors(rows), 600, 40)
+    tuned_on, unseen = (
+        len(found.intersection(tuples(neighbours.exact_neighbours(index, sample, 5), "query_id", "vec_id"))) / 100
+        for sample in (drawn[:20], drawn[20:])
+    )
+    assert result.recall == unseen != tuned_on
+
+
 def test_the_tests_abandon_far_candidates_before_their_last_dimensions_are_read():
     random = np.random.default_rng(14)
     rotation, query = np.linalg.qr(random.normal(size=(128, 128))).Q, random.normal(size=(1, 128))
