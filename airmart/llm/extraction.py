@@ -11,8 +11,7 @@ from pyspark.sql.functions import col
 
 from airmart.llm.expressions import text_or_empty
 from airmart.llm.markup import BOX_TAGS, Block, Element, Page
-from airmart.llm.templates import Layout, Template, deduce_templates, host_of, with_templates
-from airmart.operators.skew import lookup_join
+from airmart.llm.templates import Layout, Template, deduce_templates, host_of, join_templates, with_templates
 
 # Text among the article's own paragraphs counts as the template's only once this many pages have it.
 _PAGES_TO_DROP_A_PARAGRAPH = 10
@@ -43,20 +42,20 @@ def extract(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
         host_of(col("url")).alias("host"),
         text_or_empty("html").alias("html"),
     )
-    with_template = lookup_join(sources, templates, ["host"], "left")
-    texts = with_template.mapInArrow(_texts, "page_id long, url string, text string")
+    texts = join_templates(sources, templates).mapInArrow(_texts, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def main_text(page: Page, template: Template) -> str:
+def main_text(page: Page, template: Template, *narrower: Template) -> str:
     """Take the template's own text, menus and furniture from a page, and keep the frame whose slots hold most prose.
 
     A slot weighs what it holds on the host's average page, so a short article still wins over a long advert. Ties go
     to the earlier frame. If that frame lies in an `article` element, all of that is kept; otherwise the text from the
-    frame's first block to its last, with the headline and lead before it.
+    frame's first block to its last, with the headline and lead before it. On a host with rare layouts, a page
+    also has the `narrower` templates of its own layout.
     """
-    layout = template.match(page.tokens)
-    blocks = _without_menus([block for block in page.blocks if _is_content(block, page, template, layout)])
+    template, layout, blocks = _apply_templates(page, [template, *narrower])
+    blocks = _without_menus(blocks)
     if not blocks:
         return ""
     places = _places(page, template, layout)
@@ -82,10 +81,28 @@ def main_text(page: Page, template: Template) -> str:
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, templates in with_templates(batches, "html"):
-        texts = map(main_text, map(Page, batch["html"].to_pylist()), templates)
+        pages = map(Page, batch["html"].to_pylist())
+        texts = [main_text(page, *own) for page, own in zip(pages, templates, strict=True)]
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
+def _apply_templates(page: Page, templates: list[Template]) -> tuple[Template, Layout, list[Block]]:
+    """The widest template that knows most of a page's boxes, its layout, and the blocks that no template wrote."""
+    boxes = {e.role for e in page.elements if (e.tag in BOX_TAGS or e.tag == "h1") and not e.is_furniture}
+    chosen = max(range(len(templates)), key=lambda i: len(boxes & templates[i].class_of.keys()))
+    layouts, blocks = [template.match(page.tokens) for template in templates], page.blocks
+    for i, (template, layout) in enumerate(zip(templates, layouts, strict=True)):
+        content = [block for block in blocks if _is_content(block, page, template, layout)]
+        # Pages that share their headline and have no boxes of their own are versions of an article, not a layout.
+        if i <= chosen or _has_headline(content) == _has_headline(blocks):
+            blocks = content
+    return templates[chosen], layouts[chosen], blocks
+
+
+def _has_headline(blocks: list[Block]) -> bool:
+    return any(block.element.tag == "h1" for block in blocks)
+
+
 def _is_content(block: Block, page: Page, template: Template, layout: Layout) -> bool:
     number = template.class_of.get(page.tokens[block.position])
     is_fixed = number in layout.orders and (

@@ -3,6 +3,9 @@
 A token's occurrence vector says how often it occurs on each page of a host. Tokens that one piece of a template writes
 together have the same vector, and so form a class. A class is valid if its tokens keep one order and its occurrences
 nest with those of the other classes. The valid classes are the template, and the gaps between their tokens its *slots*.
+
+A host may have any number of layouts, which one template of bounded size cannot hold. So the pages of each rare layout
+form a *group* of their own, and the deduction is repeated within the groups until no rare layout is left.
 """
 
 import json
@@ -17,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from airmart.llm.batches import row_slices
+from airmart.llm.batches import map_slices, row_slices
 from airmart.llm.expressions import text_or_empty
-from airmart.llm.markup import Page
+from airmart.llm.markup import BOX_TAGS, Page
+from airmart.operators.frames import stack
 from airmart.operators.skew import lookup_join
 from airmart.scratch import materialize, release
 
@@ -28,13 +32,14 @@ MIN_PAGE_SHARE = 0.05
 MIN_AGREEMENT = 0.9
 # The slot of all that lies outside every class. Any other slot is named by the token that precedes it.
 OUTERMOST = 0
+# The mark that every page has, and that leads to the pages without a rare one.
+_REST = 0
 
+_TOKENS = pa.list_(pa.int64())
 _SKELETON = pa.schema(
-    {"host": pa.string(), "content": pa.binary(), "tokens": pa.list_(pa.int64()), "prose": pa.list_(pa.int32())}
-)
-_EVIDENCE = pa.schema(
-    {"host": "string", "tokens": pa.list_(pa.int64()), "slot": "int64", "pages": "int64", "prose": "int64"}
+    {"host": "string", "content": "binary", "outline": "int64", "tokens": _TOKENS, "prose": pa.list_(pa.int32())}
 )
+_EVIDENCE = pa.schema({"group": "string", "tokens": _TOKENS, "slot": "int64", "pages": "int64", "prose": "int64"})
 
 
 class Layout(NamedTuple):
@@ -91,62 +96,149 @@ def host_of(url: Column) -> Column:
     return F.nullif(name, F.lit(""))
 
 
-def with_templates(batches: Iterator[pa.RecordBatch], widest_column: str) -> Iterator[tuple[pa.RecordBatch, list]]:
-    """Slices of rows, each with the `Template` of every row's `template`."""
-    parse = lru_cache(maxsize=256)(Template)
-    for batch in row_slices(batches, widest_column):
-        yield batch, list(map(parse, batch["template"].to_pylist()))
-
-
 def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_PAGE_SHARE) -> DataFrame:
-    """For each `host` of pages (`url`, `html`) that has one, its `template` as JSON, in a stored table.
+    """For each `host` of pages (`url`, `html`) and each of its rare layouts, a `template` as JSON, in a stored table.
 
     A template lists its `classes`, each with its `tokens` in order, the `slot` that it is nested in, its `pages` and
     whether it `repeats` within a page, and for its `slots` the mean characters of `prose` that they hold.
 
-    A class must hold a tag, since text that merely recurs is content, and occur on `min_pages` pages and `min_share`
-    of the host's. So a template has at most 1 / `min_share` times the tokens of an average page, however large the
-    host. Pages with the same text count once, and those without a host not at all. The HTML is never shuffled.
+    A class must hold a tag, since text that merely recurs is content, and occur on `min_pages` pages. A class or an
+    outline of boxes on under `min_share` of a group's pages *marks* them as a narrower group with a further template.
+    The unmarked rest then forms one too, since foreign pages split a layout's classes. `marks` leads from the whole
+    host, where it is empty, to the group. So a template has at most 1 / `min_share` times the tokens of an average
+    page, however large the host. Groups shrink with every pass, and a host without rare layouts needs only one.
+
+    Pages with the same text count once, and those without a host not at all. The HTML is never shuffled.
     """
     sources = pages.select(host_of(col("url")).alias("host"), text_or_empty("html").alias("html")).dropna()
-    read = sources.mapInArrow(_skeletons, "host string, content binary, tokens array<long>, prose array<int>")
-    distinct = read.groupBy("host", "content").agg(F.min(F.struct("tokens", "prose")).alias("page"))
-    skeletons = materialize(distinct.select("host", "content", "page.*"))
-    classes = materialize(_equivalence_classes(skeletons, min_pages, min_share))
-
-    proposed = classes.groupBy("host").agg(_as_json(classes=F.collect_list(F.struct("tokens", "pages"))))
-    trials = lookup_join(skeletons.drop("content"), proposed, ["host"])
-    seen = trials.mapInArrow(_try_classes, "host string, tokens array<long>, slot long, pages long, prose long")
+    schema = "host string, content binary, outline long, tokens array<long>, prose array<int>"
+    read = sources.mapInArrow(_skeletons, schema)
+    distinct = read.groupBy("host", "content").agg(F.min(F.struct("tokens", "prose", "outline")).alias("page"))
+    remaining, passes = distinct.select("host", _no_marks().alias("marks"), "content", "page.*"), []
+    group = F.concat_ws("/", "host", col("marks.mark").cast("array<string>"))
+    skeletons = materialize(remaining.withColumn("group", group))
+    while skeletons is not None:
+        groups = materialize(skeletons.groupBy("group", "host", "marks").agg(F.count("*").alias("group_pages")))
+        sizes, is_rare = groups.select("group", "group_pages"), col("pages") < min(min_share, 1) * col("group_pages")
+        outlines = skeletons.groupBy("group", col("outline").alias("mark")).agg(F.count("*").alias("pages"))
+        classes = _equivalence_classes(skeletons, min_pages).withColumn("mark", F.array_min(_tags(col("tokens"))))
+        found = materialize(lookup_join(stack([classes, outlines.where(col("pages") >= min_pages)]), sizes, ["group"]))
+        passes.append(_group_templates(skeletons, groups, found.where(~is_rare & col("tokens").isNotNull())))
+
+        finished, rare = skeletons, found.where(is_rare).select("group", "mark", "pages")
+        skeletons = None if rare.isEmpty() else materialize(_marked_pages(finished, rare).withColumn("group", group))
+        release(finished, groups, found)
+    templates = materialize(stack(passes))
+    release(*passes)
+    return templates
+
+
+def join_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add to pages (`host`, `html`) their `templates` as lines of JSON: the host's, then those of narrower groups.
+
+    Only the pages of hosts with rare layouts are read for their marks, and stored so that this happens once.
+    """
+    narrow = templates.where(F.size("marks") > 0).select("host", "marks", F.element_at("marks.mark", -1).alias("mark"))
+    if narrow.isEmpty():
+        return lookup_join(pages, templates.select("host", col("template").alias("templates")), ["host"], "left")
+
+    hosts = lookup_join(pages, narrow.select("host", F.lit(True).alias("is_mixed")).distinct(), ["host"], "left")
+    own_marks = map_slices(col("html"), "array<long>", lambda: _possible_marks)
+    mixed = materialize(hosts.where("is_mixed").withColumn("own", own_marks)).withColumn("shape", F.xxhash64("own"))
+    shapes = mixed.select("host", "shape", "own").distinct().withColumn("mark", F.explode("own"))
+    fitting = lookup_join(shapes, narrow, ["host", "mark"]).where(F.size(F.array_except("marks.mark", "own")) == 0)
+    # The greatest path takes the most common mark at every step, as the deduction does.
+    routes = materialize(fitting.groupBy("host", "shape").agg(F.max("marks").alias("marks")))
+    routed = stack([hosts.where(col("is_mixed").isNull()), lookup_join(mixed, routes, ["host", "shape"], "left")])
+    marked = routed.select(*pages.columns, F.coalesce("marks", _no_marks()).alias("path"))
+    return lookup_join(marked, _lineages(templates), ["host", "path"], "left").drop("path")
+
+
+def with_templates(batches: Iterator[pa.RecordBatch], widest_column: str) -> Iterator[tuple[pa.RecordBatch, list]]:
+    """Slices of rows, each with the `Template`s of every row's `templates`. A row without any gets an empty one."""
+    parse = lru_cache(maxsize=256)(Template)
+    for batch in row_slices(batches, widest_column):
+        yield batch, [list(map(parse, (lines or "").split("\n"))) for lines in batch["templates"].to_pylist()]
+
+
+def _no_marks() -> Column:
+    return F.array().cast("array<struct<pages: long, mark: long>>")
+
+
+def _tags(tokens: Column) -> Column:
+    return F.filter(tokens, lambda token: token % 2 == 0)
+
+
+def _outline(page: Page) -> int:
+    """A digest of a page's boxes, which tells a layout even if all of its tags also occur in others."""
+    boxes = {element.role for element in page.elements if element.tag in BOX_TAGS and not element.is_furniture}
+    return xxhash.xxh3_64_intdigest(repr(sorted(boxes)).encode()) >> 1
+
+
+def _possible_marks(sources: pa.Array) -> pa.Array:
+    def marks(page: Page) -> list[int]:
+        return sorted({_REST, _outline(page), *(token for token in page.tokens if token % 2 == 0)})
+
+    return pa.array([marks(Page(source)) for source in sources.to_pylist()], _TOKENS)
+
+
+def _marked_pages(skeletons: DataFrame, rare: DataFrame) -> DataFrame:
+    """The pages of groups with a rare `mark`, each with its most common one, or else `_REST`, appended to `marks`."""
+    rests = rare.select("group", F.lit(_REST).alias("mark"), F.lit(0).alias("pages")).distinct()
+    own = F.explode(F.array_union(_tags(col("tokens")), F.array("outline", F.lit(_REST)))).alias("mark")
+    found = lookup_join(skeletons.select("group", "content", own), stack([rare, rests]), ["group", "mark"])
+    chosen = found.groupBy("group", "content").agg(F.max(F.struct("pages", "mark")).alias("chosen"))
+    path = F.concat("marks", F.array("chosen"))
+    return skeletons.join(chosen, ["group", "content"]).withColumn("marks", path).drop("chosen")
+
+
+def _lineages(templates: DataFrame) -> DataFrame:
+    """Store by `host` and `path` of marks the `templates` along that path, widest first."""
+    starts = F.transform(F.sequence(F.lit(0), F.size("marks")), lambda length: F.slice("marks", 1, length))
+    steps = templates.select("host", col("marks").alias("path"), F.explode(starts).alias("marks"))
+    in_order = F.sort_array(F.collect_list(F.struct("marks", "template")))["template"]
+    along = lookup_join(steps, templates, ["host", "marks"]).groupBy("host", "path")
+    return materialize(along.agg(F.array_join(in_order, "\n").alias("templates")))
+
+
+def _group_templates(skeletons: DataFrame, groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """Try the classes on the pages of their group, and store the `template` that the valid ones make."""
+    listed = _as_json(classes=F.collect_list(F.struct("tokens", "pages")))
+    proposed = classes.groupBy("group").agg(listed.alias("templates"))
+    trials = lookup_join(skeletons.select("group", "tokens", "prose"), proposed, ["group"])
+    seen = trials.mapInArrow(_try_classes, "group string, tokens array<long>, slot long, pages long, prose long")
     totals = (F.sum(name).alias(name) for name in ("pages", "prose"))
-    evidence = materialize(seen.groupBy("host", "tokens", "slot").agg(*totals))
+    evidence = materialize(seen.groupBy("group", "tokens", "slot").agg(*totals))
 
     mean_prose = F.struct("slot", (col("prose") / col("pages")).alias("prose"))
-    slots = evidence.where(col("tokens").isNull()).groupBy("host").agg(F.collect_list(mean_prose).alias("slots"))
-    nested = _valid_classes(classes, evidence.where(col("tokens").isNotNull())).join(slots, "host", "left")
-    templates = materialize(nested.select("host", _as_json(classes=col("classes"), slots=col("slots"))))
-    release(skeletons, classes, evidence)
+    slots = evidence.where(col("tokens").isNull()).groupBy("group").agg(F.collect_list(mean_prose).alias("slots"))
+    nested = _valid_classes(classes, evidence.where(col("tokens").isNotNull())).join(slots, "group", "left")
+    template = _as_json(classes=col("classes"), slots=col("slots")).alias("template")
+    templates = materialize(nested.join(groups, "group").select("host", "marks", template))
+    release(evidence)
     return templates
 
 
 def _skeletons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page: a digest of its `content`, its `tokens`, and the characters of `prose` at each of them."""
+    """For each page: digests of its `content` and `outline`, its `tokens`, and the characters of `prose` at each."""
     for batch in row_slices(batches, "html"):
-        contents, tokens, prose = [], [], []
+        contents, outlines, tokens, prose = [], [], [], []
         for page in map(Page, batch["html"].to_pylist()):
             blocks = {block.position: block.prose for block in page.blocks if not block.element.is_furniture}
             contents.append(xxhash.xxh3_128_digest(repr([page.tokens[position] for position in blocks]).encode()))
+            outlines.append(_outline(page))
             tokens.append(page.tokens)
             prose.append([blocks.get(position, 0) for position in range(len(page.tokens))])
-        yield pa.record_batch([batch["host"], contents, tokens, prose], schema=_SKELETON)
+        yield pa.record_batch([batch["host"], contents, outlines, tokens, prose], schema=_SKELETON)
 
 
-def _equivalence_classes(skeletons: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+def _equivalence_classes(skeletons: DataFrame, min_pages: int) -> DataFrame:
     """Group tokens by two random projections of their occurrence vectors, which add up page by page in any order."""
     once_per_page = skeletons.select(
-        "host", F.explode(F.array_distinct("tokens")).alias("token"), F.lit(1).alias("pages")
+        "group", F.explode(F.array_distinct("tokens")).alias("token"), F.lit(1).alias("pages")
     )
     each_time = skeletons.select(
-        "host",
+        "group",
         F.explode("tokens").alias("token"),
         F.lit(1).alias("occurrences"),
         F.hash("content").alias("first_projection"),
@@ -155,49 +247,47 @@ def _equivalence_classes(skeletons: DataFrame, min_pages: int, min_share: float)
     vector = ("pages", "occurrences", "first_projection", "second_projection")
     tokens = (
         once_per_page.unionByName(each_time, allowMissingColumns=True)
-        .groupBy("host", "token")
+        .groupBy("group", "token")
         .agg(*(F.sum(name).alias(name) for name in vector))
         .where(col("pages") >= min_pages)
     )
-    host_sizes = skeletons.groupBy("host").agg(F.count("*").alias("host_pages"))
     return (
-        lookup_join(tokens, host_sizes, ["host"])
-        .where(col("pages") >= min_share * col("host_pages"))
-        .groupBy("host", *vector)
+        tokens.groupBy("group", *vector)
         .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
         .where(F.exists("tokens", lambda token: token % 2 == 0))
-        .select("host", "tokens", "pages", (col("occurrences") > col("pages")).alias("repeats"))
+        .select("group", "tokens", "pages", (col("occurrences") > col("pages")).alias("repeats"))
     )
 
 
 def _try_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the pages on which a class has an order of `tokens` within a `slot`, and (null tokens) a slot's prose."""
-    for batch, templates in with_templates(batches, "template"):
+    for batch, templates in with_templates(batches, "templates"):
         pages, prose = Counter(), Counter()
-        columns = (batch[name].to_pylist() for name in ("host", "tokens", "prose"))
-        for template, host, tokens, lengths in zip(templates, *columns, strict=True):
+        columns = (batch[name].to_pylist() for name in ("group", "tokens", "prose"))
+        for (template,), group, tokens, lengths in zip(templates, *columns, strict=True):
             layout, filled = template.match(tokens), Counter()
             for token, slot, length in zip(tokens, layout.slots, lengths, strict=True):
                 if length and token not in template.class_of:
-                    filled[host, None, slot] += length
-            pages.update([*filled, *((host, order, layout.parents[number]) for number, order in layout.orders.items())])
+                    filled[group, None, slot] += length
+            fitted = ((group, order, layout.parents[number]) for number, order in layout.orders.items())
+            pages.update([*filled, *fitted])
             prose.update(filled)
         rows = [dict(zip(_EVIDENCE.names, (*key, count, prose[key]), strict=True)) for key, count in pages.items()]
         yield pa.RecordBatch.from_pylist(rows, _EVIDENCE)
 
 
 def _valid_classes(classes: DataFrame, orders: DataFrame) -> DataFrame:
-    """By host, the `classes` that fit nearly all of their pages in one and the same order."""
+    """By group, the `classes` that fit nearly all of their pages in one and the same order."""
     usual_slot = F.max_by("slot", F.struct("pages", "slot")).alias("slot")
-    agreed = orders.groupBy("host", "tokens").agg(F.sum("pages").alias("agreeing"), usual_slot)
+    agreed = orders.groupBy("group", "tokens").agg(F.sum("pages").alias("agreeing"), usual_slot)
     return (
         agreed.withColumn("members", F.sort_array("tokens"))
-        .join(classes.withColumnRenamed("tokens", "members"), ["host", "members"])
+        .join(classes.withColumnRenamed("tokens", "members"), ["group", "members"])
         .where(col("agreeing") >= MIN_AGREEMENT * col("pages"))
-        .groupBy("host")
+        .groupBy("group")
         .agg(F.collect_list(F.struct("tokens", "slot", "pages", "repeats")).alias("classes"))
     )
 
 
 def _as_json(**fields: Column) -> Column:
-    return F.to_json(F.struct(*(F.sort_array(value).alias(name) for name, value in fields.items()))).alias("template")
+    return F.to_json(F.struct(*(F.sort_array(value).alias(name) for name, value in fields.items())))

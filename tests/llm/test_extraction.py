@@ -3,6 +3,7 @@
 import html
 import json
 import re
+from collections import Counter
 from random import Random
 
 import pytest
@@ -29,13 +30,13 @@ LAYOUTS = {
 }
 
 
-def site(host: str, pages: int, random: Random) -> list[tuple[str, str, str]]:
+def site(host: str, pages: int, random: Random, layout: str = "") -> list[tuple[str, str, str]]:
     """The URL, HTML and article of each page. A third carry the same article, and one is shorter than its adverts."""
     legal, copied, made = prose(random, 400), [prose(random, 40) for _ in range(3)], []
     for number in range(pages):
         blocks = copied if number % 3 == 0 else [prose(random, 50) for _ in range(random.randint(2, 6))]
         title, *paragraphs = blocks = ["Brief", "Nothing new."] if number == 1 else blocks
-        source = LAYOUTS[host].format(
+        source = (layout or LAYOUTS[host]).format(
             title=title,
             paragraphs="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
             links="".join(f'<a href="/{link}">{prose(random, 3)}</a> ' for link in range(random.randint(3, 40))),
@@ -60,6 +61,27 @@ def test_articles_come_out_of_every_layout(crawl):
     assert by_id(extraction.extract(pages, templates), "text", key="page_id") == dict(enumerate(articles))
 
 
+def test_rare_layouts_of_large_hosts_get_templates_of_their_own(spark):
+    random, bare, boxes = Random(1), LAYOUTS["bare.test"], LAYOUTS["boxes.test"]
+    shop = {name: layout.replace("<body>", "<body><div id=shop>") for name, layout in LAYOUTS.items()}
+    mixes = {
+        "two-percent.test": [(boxes, 1176), (bare, 24)],
+        "same-boxes.test": [("<body><div><h1>{title}</h1>{paragraphs}</div><div>{filler}</div>", 500), (bare, 24)],
+        "fewer-boxes.test": [(bare + "<div>{links}</div>", 500), (bare, 24)],
+        "all-rare.test": [(bare.replace("<div>", f"<div id=s{n}a>", 1), 6) for n in range(25)],
+        "rare-in-rare.test": [(bare, 1700), (shop["boxes.test"], 80), (shop["table.test"], 4)],
+        "variant.test": [(boxes, 100), (boxes.replace("</h1>", "</h1><p class=k9>Corrected.</p>"), 3)],
+        "plain.test": [(bare, 24)],
+    }
+    made = [page for host, mix in mixes.items() for layout, count in mix for page in site(host, count, random, layout)]
+    version = "<body><div><h1>One story</h1><p>Take {}</p><blockquote>Quoted.</blockquote></div><div>x</div>"
+    made += [(f"//same-boxes.test/v{n}", version.format(n), f"One story Take {n} Quoted.") for n in range(12)]
+    pages = spark.createDataFrame([(number, url, source) for number, (url, source, _) in enumerate(made)], PAGES)
+    texts = by_id(extraction.extract(pages), "text", key="page_id")
+    wrong = [url for number, (url, _, article) in enumerate(made) if texts[number] != article]
+    assert not Counter(url.split("/")[2].removeprefix("WWW.") for url in wrong)
+
+
 def test_unmarked_layouts_need_their_template():
     for host in ("boxes.test", "table.test", "bare.test"):
         _, source, article = site(host, 2, Random(host))[1]
