@@ -18,6 +18,8 @@ _PAGES_TO_DROP_A_PARAGRAPH = 10
 _MIN_PROSE_SHARE = 0.3
 # Text in repeated boxes, such as comments and teasers, counts less in the search for the article.
 _RECORD_WEIGHT = 0.25
+# Text in an `article` element counts more, but cards and teasers carry that tag too.
+_ARTICLE_WEIGHT = 2
 
 
 class _Place(NamedTuple):
@@ -49,10 +51,10 @@ def extract(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
 def main_text(page: Page, template: Template, *narrower: Template) -> str:
     """Take the template's own text, menus and furniture from a page, and keep the frame whose slots hold most prose.
 
-    A slot weighs what it holds on the host's average page, so a short article still wins over a long advert. Ties go
-    to the earlier frame. If that frame lies in an `article` element, all of that is kept; otherwise the text from the
-    frame's first block to its last, with the headline and lead before it. On a host with rare layouts, a page
-    also has the `narrower` templates of its own layout.
+    A slot weighs what it holds on the host's average page, so a short article still wins over a long advert. An
+    `article` element is weighed as one frame, counts double and wins ties; other ties go to the earlier frame. Of an
+    `article` all is kept; otherwise the text from the frame's first block to its last, with the headline and lead
+    before it. On a host with rare layouts, a page also has the `narrower` templates of its own layout.
     """
     template, layout, blocks = _apply_templates(page, [template, *narrower])
     blocks = _without_menus(blocks)
@@ -66,8 +68,9 @@ def main_text(page: Page, template: Template, *narrower: Template) -> str:
     for block in blocks:
         slot, place = layout.slots[block.position], places[block.element]
         usual_prose = block.prose and block.prose / in_slot[slot] * template.prose.get(slot, in_slot[slot])
-        weights[place.frame] += usual_prose * (_RECORD_WEIGHT if place.in_record else 1)
-    main = max(weights, key=lambda frame: (places[frame].article is not None, weights[frame]))
+        factor = (_RECORD_WEIGHT if place.in_record else 1) * (_ARTICLE_WEIGHT if place.article else 1)
+        weights[place.article or place.frame] += usual_prose * factor
+    main = max(weights, key=lambda frame: (weights[frame], places[frame].article is not None))
 
     if article := places[main].article:
         return " ".join(block.text for block in blocks if places[block.element].article is article)

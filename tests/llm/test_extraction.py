@@ -82,6 +82,17 @@ def test_rare_layouts_of_large_hosts_get_templates_of_their_own(spark):
     assert not Counter(url.split("/")[2].removeprefix("WWW.") for url in wrong)
 
 
+def test_an_article_element_wins_by_what_it_holds():
+    def text(source: str) -> str:
+        return extraction.main_text(Page(source), Template(None))
+
+    story, card = prose(Random(2), 100), "<article class=card><p>Read this next.</article>"
+    assert text(f"<body><div><h1>Title</h1><p>{story}</div>{card}") == f"Title {story}"
+    assert text(f"<body>{card}<div><h1>Title</h1><p>{story}</div>") == f"Title {story}"
+    parts = "".join(f"<section id={name}>{story}</section>" for name in "abc")
+    assert text(f"<body><div>{story * 4}</div><article>{parts}</article>") == " ".join([story] * 3)
+
+
 def test_unmarked_layouts_need_their_template():
     for host in ("boxes.test", "table.test", "bare.test"):
         _, source, article = site(host, 2, Random(host))[1]
