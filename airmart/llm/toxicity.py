@@ -1,8 +1,8 @@
 """A toxicity classifier that asks which of two language models, one of toxic and one of ordinary text, fits better.
 
-Spark counts words and bigrams over all labelled documents. The classes keep counts of their own for *markers*, the
-expressions that toxic documents use far more often beyond chance, and share the counts of all others. So neither the
-accidents of sparse counts nor the classes' mix of languages and topics drown a few offensive words in a long text.
+Spark counts words and bigrams over all labelled documents. Each class's counts are shrunk towards the shared ones,
+the less the stronger the evidence that the classes differ. So the accidents of sparse counts do not drown a few
+offensive words in a long text. *Markers* are the expressions whose use differs beyond chance, by whatever factor.
 A word that is neither common nor a marker is read as its stem, or else as "some other word". Both tests go by
 evidence alone, so the models grow with the labelled text, and they are kept as tables.
 """
@@ -35,10 +35,9 @@ _DOCUMENTS = ("ordinary_documents", "toxic_documents")
 _TALLIES = (*_USES, *_DOCUMENTS)
 # An expression is common if even the smaller class should have it in this many documents.
 _COMMON_DOCUMENTS = 20
-# A marker is this many times as usual in toxic documents.
-_MARKER_LIFT = 10
 # For each word of an expression, the likelihood-ratio statistic that chance exceeds once in two thousand times.
 _EVIDENCE_PER_WORD = 12.0
+_TRUST_STEPS = 256
 _RATIO_DIGITS = 3
 _NEWTON_STEPS = 200
 
@@ -100,7 +99,7 @@ def _with_ratio(rows: DataFrame, weights: BigramWeights) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame) -> DataFrame:
-    """Store the words and stems to know. Markers get the odd numbers, so that no join is needed to tell them."""
+    """Store the words and stems to know. A word's number ends in its `trust`, so that no join is needed for that."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches, "text"):
@@ -111,14 +110,14 @@ def _telling_terms(examples: DataFrame) -> DataFrame:
 
     tallies = examples.mapInArrow(count_terms, _tally_schema("term"))
     counts = materialize(_summed(tallies).where(sum(map(col, _DOCUMENTS)) > 1))
-    word = 2 * F.monotonically_increasing_id() + col("is_marker").cast("long")
+    word = _TRUST_STEPS * F.monotonically_increasing_id() + F.round((_TRUST_STEPS - 1) * col("trust")).cast("long")
     terms = materialize(_weighed(counts, words=1).where("is_telling").select("term", word.alias("word")))
     release(counts)
     return terms
 
 
 def _bigram_counts(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each class's own uses of the bigrams that are or hold a marker, and its share of the uses of all others."""
+    """Each class's share of a bigram's uses, moved towards its own uses by the most `trust` in it or its words."""
 
     def count_bigrams(batch: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
         codes, bounds = vocabulary.bigrams(batch["text"])
@@ -127,8 +126,9 @@ def _bigram_counts(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     with lexicon.read(examples, count_bigrams, _tally_schema("context", "word")) as tallies:
         counts = materialize(_summed(tallies))
-    has_marker = col("is_marker") | (col("context") % 2 == 1) | (col("word") % 2 == 1)
-    uses = (F.when(has_marker, col(name)).otherwise(col(f"expected_{name}")).alias(name) for name in _USES)
+    of_words = (F.greatest(place, F.lit(0)) % _TRUST_STEPS / (_TRUST_STEPS - 1) for place in ("context", "word"))
+    trust = F.greatest("trust", *of_words)
+    uses = ((trust * col(name) + (1 - trust) * col(f"expected_{name}")).alias(name) for name in _USES)
     return _weighed(counts, words=2).select("context", "word", col("is_telling").alias("is_listed"), *uses)
 
 
@@ -150,7 +150,7 @@ def _summed(tallies: DataFrame) -> DataFrame:
 
 
 def _weighed(counts: DataFrame, words: int) -> DataFrame:
-    """Add each class's `expected_` share of the counts, the `evidence` against that share, and `is_marker`.
+    """Add each class's `expected_` share of the counts, and from 0 to 1 the `trust` in its own counts instead.
 
     Evidence goes by documents, which one repetitive text cannot inflate. A marker or common expression `is_telling`.
     """
@@ -160,12 +160,14 @@ def _weighed(counts: DataFrame, words: int) -> DataFrame:
         for pair in (_USES, _DOCUMENTS)
         for name in pair
     }
-    ordinary, toxic = lifts = [col(name) / expected[name] for name in _DOCUMENTS]
+    lifts = [col(name) / expected[name] for name in _DOCUMENTS]
     evidence = 2 * sum(F.zeroifnull(col(name) * F.log(lift)) for name, lift in zip(_DOCUMENTS, lifts, strict=True))
-    is_marker = (evidence >= words * _EVIDENCE_PER_WORD) & (toxic >= _MARKER_LIFT * ordinary)
+    is_marker = evidence >= words * _EVIDENCE_PER_WORD
+    # The chance that the classes differ, from their likelihood ratio and prior odds that a marker just makes even.
+    trust = 1 / (1 + F.exp((words * _EVIDENCE_PER_WORD - evidence) / 2))
     is_telling = is_marker | (F.least(*(expected[name] for name in _DOCUMENTS)) >= _COMMON_DOCUMENTS)
     shares = {f"expected_{name}": share for name, share in expected.items()}
-    return counts.withColumns({**shares, "evidence": evidence, "is_marker": is_marker, "is_telling": is_telling})
+    return counts.withColumns({**shares, "trust": trust, "is_telling": is_telling})
 
 
 def _calibrate(examples: DataFrame) -> tuple[float, float]:

@@ -101,6 +101,15 @@ def test_words_new_inflections_and_phrases_of_harmless_words_are_caught(spark, m
     assert [scores[doc_id] >= toxicity.THRESHOLD for doc_id in range(14)] == [True] * 10 + [False] * 4
 
 
+def test_a_word_only_four_times_as_usual_in_toxic_text_counts_given_evidence(spark):
+    random, labels = Random(23), [(doc_id, int(doc_id >= 900)) for doc_id in range(1200)]
+    texts = [f"{prose(random, 20)} {'grobnik' * (i % 5 < 1 + 3 * toxic)} {prose(random, 20)}" for i, toxic in labels]
+    model = toxicity.fit(documents(spark, texts), spark.createDataFrame(labels, LABELS))
+    unseen = [f"{prose(random, 20)} {word} {prose(random, 20)}" for word in ["grobnik", ""] * 10]
+    scores = by_id(toxicity.score(documents(spark, unseen), model), "score")
+    assert [scores[doc_id] >= toxicity.THRESHOLD for doc_id in range(20)] == [True, False] * 10
+
+
 def test_odd_rows_are_ordinary(spark, model):
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, {"doc_id": None, "text": "one"}]))
     scores = by_id(toxicity.score(docs, model), "score")
