@@ -39,17 +39,27 @@ class CharacterClass:
         return f"(?<![{members}])[{members}]{{{self.window},}}"
 
 
-# Random windows of twenty have 3.4 bits on average in hexadecimal and 4.0 in base64.
+# Random windows of twenty have 3.4 bits on average in hexadecimal and 4.0 in base64. In a single case they have 3.9
+# with all digits, 3.8 in base32 and 3.7 with letters alone.
 CHARACTER_CLASSES = (
     CharacterClass(string.hexdigits, window=20, min_bits=2.9),
     CharacterClass(string.ascii_letters + string.digits + "+/_-", window=20, min_bits=3.7),
+    CharacterClass(string.ascii_lowercase + string.digits, window=20, min_bits=3.2),
+    CharacterClass(string.ascii_uppercase + string.digits, window=20, min_bits=3.2),
 )
 
+# Two letters that seldom meet in words. Three such pairs tell a key in a single case from words run together.
+_ODD_PAIR = (
+    r"(?i:q[a-tv-z]|j[hlnrsy]|v[hnsy]|[xz][lnrs]|[hls][jxz]"
+    r"|(?!bb|cc|dd|ff|gg|mm|pp|tt|zz|c[kt]|m[bp]|p[ft]|[fx]t|tz)[bcdfgjkmpqtvwxz]{2})"
+)
+_UNPRONOUNCEABLE = rf"(?=[a-z0-9]*+$|[A-Z0-9]*+$)(?>.*?(?={_ODD_PAIR}).){{3}}"
+
 ALLOW_LIST = (
     # Numbers and rules.
     r"^[^A-Za-z]*$",
-    # Words, identifiers and paths: no digits between letters, and no capitals in quick succession within a word.
-    r"^(?!.*(?:[A-Za-z][0-9]+[A-Za-z]|[a-z][A-Z][a-z]?[A-Z]))",
+    # Words, identifiers and paths: pronounceable, without digits between letters or capitals in quick succession.
+    rf"^(?!.*(?:[A-Za-z][0-9]+[A-Za-z]|[a-z][A-Z][a-z]?[A-Z]))(?!{_UNPRONOUNCEABLE})",
     # UUIDs.
     r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     # Placeholders.

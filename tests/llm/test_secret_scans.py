@@ -3,6 +3,7 @@
 import hashlib
 import math
 import re
+import string
 from collections import Counter
 from random import Random
 
@@ -13,7 +14,6 @@ from airmart.llm import queries, secret_scans, tables
 from tests.llm.support import ODD_TEXTS, by_id, documents, with_clashing_columns
 from tests.support import plan_of, records
 
-HEXADECIMAL, BASE64 = secret_scans.CHARACTER_CLASSES
 RANDOM_KEY = "q7Zk2LwP9xVb4NcR8tYm3HdJ"
 
 
@@ -43,14 +43,14 @@ def test_patterns_are_located_in_code_points(spark):
     assert {kind for own in found for kind, _, _ in own} == set(secret_scans.PATTERN_KINDS)
 
 
-@pytest.mark.parametrize("of", [HEXADECIMAL, BASE64])
+@pytest.mark.parametrize("of", secret_scans.CHARACTER_CLASSES)
 def test_incremental_entropy_equals_counting_every_window_afresh(spark, of):
     def entropy(window: str) -> float:
         return -sum(count / of.window * math.log2(count / of.window) for count in Counter(window).values())
 
     random = Random(5)
     runs = ["".join(random.choices(of.alphabet[-size:], k=random.randint(20, 90))) for size in range(1, 65)]
-    rows = documents(spark, [*runs, "abc"]).withColumn("peak", secret_scans.peak_entropy(col("text"), of))
+    rows = documents(spark, [*runs, of.alphabet[:3]]).withColumn("peak", secret_scans.peak_entropy(col("text"), of))
     wanted = [max(entropy(run[i : i + of.window]) for i in range(len(run) - of.window + 1)) for run in runs]
     assert by_id(rows, "peak") == pytest.approx(dict(enumerate([*wanted, None])))
 
@@ -61,6 +61,18 @@ def test_entropy_finds_keys_that_no_pattern_knows_even_in_padding(spark):
     assert findings(spark, texts) == [[("entropy", 2, 26)], [("entropy", 0, 424)], [("entropy", 0, 20)]]
 
 
+def test_keys_of_small_alphabets_are_found_but_long_words_are_not(spark):
+    random, lower, upper = Random(6), string.ascii_lowercase, string.ascii_uppercase
+    least_found = {lower + string.digits: 0.98, upper + "234567": 0.98, lower: 0.93, upper: 0.93}
+    forms = [(alphabet, length) for alphabet in least_found for length in (20, 24)]
+    keys = ["".join(random.choices(alphabet, k=length)) for alphabet, length in forms * 1000]
+    words = ["uncharacteristically", "donaudampfschifffahrtsgesellschaft", "INACTIVESELECTBACKGROUND"]
+    found = findings(spark, keys + words)
+    hits = Counter(form for form, own in zip(forms * 1000, found, strict=False) if ("entropy", 0, form[1]) in own)
+    assert not {form: hits[form] for form in forms if hits[form] < 1000 * least_found[form[0]]}
+    assert not any(found[len(keys) :])
+
+
 def test_the_allow_list_suppresses_harmless_runs(spark):
     harmless = [
         "the-quick-brown-fox-jumps-over",
