@@ -34,7 +34,7 @@ def country_band_totals(positions: DataFrame) -> DataFrame:
     """Countries crossed with bands, with subtotals and a grand total. The cube multiplies a roll-up, not events."""
     grains = F.lit(["country_band", "country", "band", "total"])
     return (
-        marts.roll_up(positions)
+        marts.roll_up(positions, marts.TOTALS)
         .cube("origin_country", "altitude_band")
         .agg(
             F.get(grains, F.grouping_id().cast("int")).alias("grain"),

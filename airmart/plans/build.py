@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airmart.operators import curation, marts, running_totals
 from airmart.operators.typed_fields import with_typed_fields
+from airmart.scratch import releasing_stages
 from airmart.session import concurrently, default_settings
 from airmart.sources.csv_files import write_csv
 from airmart.sources.event_json import decode_with_additive_fields
@@ -57,6 +58,7 @@ def load_events(events: DataFrame, warehouse: Warehouse) -> None:
     warehouse.replace({BRONZE: events, CLEAN: curation.clean(events), REJECTED: curation.quarantine(events)})
 
 
+@releasing_stages()
 def rebuild_gold(warehouse: Warehouse) -> None:
     """Replace the marts and the run summary with those of the stored bronze and silver tables."""
     bronze, clean, rejected = map(warehouse.read, _LAYERS)
@@ -98,14 +100,15 @@ def was_rebuilt_with(warehouse: Warehouse, file_name: str) -> bool:
     return not rebuilt.select("file_path").distinct().where(file_name_of(F.col("file_path")) == file_name).isEmpty()
 
 
+@releasing_stages()
 def refresh_gold(warehouse: Warehouse, label: str) -> None:
     """Bring the gold tables up to date with an added batch, unless a rebuild has done so since."""
     activity, totals = _state(warehouse)
     if (totals.last_label() or "") > label:
         return
     bronze, clean, rejected = (warehouse.table(name).read(label) for name in _LAYERS)
-    added, known = marts.activity(clean), activity.read_before(label, matching=clean.select("icao24"))
-    touched = marts.merge_activity(added if known is None else added.unionByName(known), *marts.ACTIVITY_GRAIN)
+    added, known = marts.roll_up(clean), activity.read_before(label, matching=clean.select("icao24"))
+    touched = added if known is None else marts.merge_activity(added.unionByName(known), *marts.ACTIVITY_GRAIN)
     summed = running_totals.totals(added, marts.layer_counts(bronze, clean, rejected), known, totals.read_before(label))
     concurrently(
         warehouse.spark,

@@ -17,7 +17,7 @@ from airmart.functions.numbers import or_zero
 from airmart.operators import curation, marts
 from airmart.operators.frames import no_rows
 from airmart.schema import CLEAN_FIELDS, COUNTRY_MART_FIELDS
-from airmart.scratch import temporary_dir
+from airmart.scratch import releasing_stages, temporary_dir
 from airmart.session import concurrently
 from airmart.sources import files
 from airmart.sources.tables import BatchTable, KeyedTable
@@ -33,9 +33,10 @@ class LatestStateMart:
         self.path = path
         self._table = KeyedTable(spark, path, ["icao24"])
 
+    @releasing_stages()
     def catch_up(self, events: DataFrame) -> None:
         """Merge the batches in `events` that follow the last finished one, oldest first."""
-        for day, candidates in _pending_batches(events, self.path, ["icao24"], ["latest"]):
+        for day, candidates in _pending_batches(events, self.path, ["icao24"], marts.NEWEST):
             self._merge(day, candidates)
 
     def read(self) -> DataFrame:
@@ -122,7 +123,7 @@ def _pending_batches(
         events = events.where(col("landed_at") >= period_start(F.unix_date(F.lit(last_day)).cast("long"), DAY_S))
     dated = events.withColumn("batch_date", utc_date("landed_at"))
     activity = marts.activity(curation.clean(dated, keep=["batch_date"]), "batch_date")
-    reduced = marts.merge_activity(activity.select("batch_date", *grain, *measures), *grain, "batch_date")
+    reduced = marts.condense_activity(activity.select("batch_date", *grain, *measures), *grain, "batch_date")
 
     with temporary_dir(spark, "batches") as staged:
         days, _ = concurrently(
